@@ -7,8 +7,11 @@ else, quotes and backslashes are plain text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Possessive quantifiers keep the match linear in time and flat on the stack for very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -16,13 +19,24 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is well quoted up to a last field that is still open."""
+    return line.rlike(rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def csv_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on, or null if it is not well quoted."""
+    """The fields of a line with their quoting undone, or null if it is not well quoted."""
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), tokens)
+    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
+    return without_quotes.when(is_well_quoted(line), F.transform(tokens, _unquoted))
+
+
+def header_fields(line: Column) -> Column:
+    """The column names in the first line of a file; none if it is empty or badly quoted."""
+    text = F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}", "")
+    return F.coalesce(F.when(text != "", csv_fields(text)), F.array().cast("array<string>"))
 
 
-def unquoted(field: Column) -> Column:
-    """The value of a field that `csv_fields` returned."""
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

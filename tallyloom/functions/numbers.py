@@ -3,11 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import WHITE_SPACE, padded
+from tallyloom.functions.text import WHITE_SPACE, has_visible_ends, padded
 
 _INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = _DECIMAL + r"(?:[eE][+-]?\d++)?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Spark's decimal cast refuses `0e99` and takes minutes over `1e-99999999`. Both mean zero.
 _ZERO_WITH_EXPONENT = r"^[^1-9]*[eE]|[eE]-0*+\d{6}"
@@ -28,10 +27,15 @@ def money(text: Column) -> Column:
 
     Money is decimal because sums of doubles change with the partitioning.
     """
-    unusual = F.when(text.rlike(_ZERO_WITH_EXPONENT), "0").otherwise(
-        F.btrim(text, F.lit(WHITE_SPACE))
+    # Without padding, exponent or other scripts' digits, the cast accepts exactly the numbers.
+    is_ascii = F.octet_length(text) == F.length(text)
+    is_plain = has_visible_ends(text) & is_ascii & ~text.contains("e") & ~text.contains("E")
+    digits = (
+        F.when(is_plain, text)
+        .when(~is_number(text), None)
+        .when(text.rlike(_ZERO_WITH_EXPONENT), "0")
+        .otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
     )
-    digits = F.when(text.rlike(rf"^{_DECIMAL}\z"), text).when(is_number(text), unusual)
     return digits.try_cast("decimal(18,2)")
 
 

@@ -42,24 +42,34 @@ def text_array(values: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)")
 
 
+def is_present(text: Column) -> Column:
+    """False for the empty string and an exact marker, and null for null. Padding makes a value."""
+    is_long = F.octet_length(text) > max(map(len, MISSING_MARKERS))
+    return is_long | ~text.isin("", *MISSING_MARKERS)
+
+
 def is_missing(text: Column) -> Column:
-    """True for null, the empty string and an exact marker. A padded marker is ordinary text."""
-    return F.array_contains(text_array(("", *MISSING_MARKERS)), F.coalesce(text, F.lit("")))
+    """True for null, the empty string and an exact marker; never null."""
+    return ~is_present(text).eqNullSafe(True)
 
 
 def null_if_missing(text: Column) -> Column:
     """Turn every spelling of a missing value into null."""
-    return F.when(~is_missing(text), text)
+    return F.when(is_present(text), text)
+
+
+def has_visible_ends(text: Column) -> Column:
+    """Whether text starts and ends with visible ASCII, which takes only a look at two bytes."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return (text >= "!") & (text < "\x7f") & last_byte.between(b"!", b"~")
 
 
 def trimmed(text: Column) -> Column:
     """Strip outer Unicode white space; Spark's own `trim` only knows the ASCII space.
 
-    Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    Trimming by a set of characters is slow, so text that clearly needs none skips it.
     """
-    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    is_bare = (F.least(first, last) > 0x20) & (F.greatest(first, last) < 0x7F)
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_visible_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def padded(pattern: str) -> str:
@@ -69,4 +79,4 @@ def padded(pattern: str) -> str:
 
 def tidied(text: Column) -> Column:
     """Null if missing, else trimmed. Blank text becomes the empty string, not null."""
-    return F.when(~is_missing(text), trimmed(text))
+    return F.when(is_present(text), trimmed(text))

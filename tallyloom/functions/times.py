@@ -56,8 +56,10 @@ def first_fitting_time(text: Column, formats: Sequence[str]) -> Column:
 
 def first_fitting_format(text: Column, formats: Sequence[str]) -> Column:
     """The position, from 1, of the first of `formats` that fits, or null."""
-    fits = (parse_time(text, time_format).isNotNull() for time_format in formats)
-    return F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits, 1)))
+    position = F.when(parse_time(text, formats[0]).isNotNull(), 1)
+    for number, time_format in enumerate(formats[1:], 2):
+        position = position.when(parse_time(text, time_format).isNotNull(), number)
+    return position
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -99,6 +99,15 @@ def clean(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return finished(typed(raw, spec).distinct(), spec)
 
 
+def clean_with_repeats(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The rows of `clean`, each as often as it was exported.
+
+    Where it only matters which values occur, and not how often, this saves a shuffle of whole rows
+    and lets the scan skip the columns that are not used.
+    """
+    return finished(typed(raw, spec), spec)
+
+
 def clean_clustered(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The rows of `clean`, partitioned by the cleaned key.
 

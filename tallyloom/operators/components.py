@@ -5,8 +5,6 @@ removes a constant share of the nodes whatever the graph's shape, so even a chai
 only O(log n) passes, and each pass works on a smaller graph than the one before.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("node", "neighbour").where("node != neighbour").selectExpr(_BOTH_WAYS)
     edges = materialize(edges)
-    merges = []
-    for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
-        edges = materialize(_contracted(edges, Lookup(merges[-1], "node")))
-        if edges.isEmpty():
-            break
+    merges = [Lookup(_merge_targets(edges, seed=0), "node")]
+    while not (edges := materialize(_contracted(edges, merges[-1]))).isEmpty():
+        merges.append(Lookup(_merge_targets(edges, seed=len(merges)), "node"))
 
+    # Going back from the smallest graph, a node takes the label of the one that it merged into.
     labels = merges.pop()
     for merge in reversed(merges):
-        later = Lookup(labels.toDF("component", "merged_into"), "component")
-        labels = materialize(
-            later.attach(merge).selectExpr("node", "coalesce(merged_into, component) AS component")
-        )
-    return labels
+        merged = labels.attach(merge.rows.toDF("member", "node"))
+        inherited = merged.selectExpr("member AS node", "coalesce(component, node) AS component")
+        labels = Lookup(inherited, "node")
+    return labels.rows
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

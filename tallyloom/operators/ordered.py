@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
@@ -94,15 +94,30 @@ class OrderedGroups:
 
     _rows: DataFrame
     _group: tuple[str, ...]
-    _edge_groups: DataFrame
+    _edge_groups: DataFrame | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        group_by: Sequence[str],
+        order_by: Sequence[Column | str],
+        may_be_huge: bool = True,
     ) -> "OrderedGroups":
-        """Sort `rows` into segments. `group_by` must not hold nulls; if empty, there is one group."""
+        """Sort `rows` into segments.
+
+        Args:
+            group_by: Columns without nulls. If there are none, all rows are one group.
+            order_by: The order within a group.
+            may_be_huge: Pass false if the groups are known to have no hot key. Each is then one
+                segment, and scans are plain window functions.
+        """
         if not group_by:
             rows, group_by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
+        elif not may_be_huge:
+            place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+            whole_groups = rows.withColumns({"_segment": F.lit(0), "_place": place})
+            return cls(whole_groups, tuple(group_by), None)
         order = [*group_by, *order_by]
         # The incoming partition is the last sort key, so that even a run of ties can be cut. The
         # cuts come from a sample, and only materializing makes all later reads see the same ones.
@@ -121,12 +136,19 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. A later call may use the columns of an earlier one."""
+        over_rows = f"PARTITION BY {', '.join(self._group)}, _segment ORDER BY _place"
+        results = [f"{s.result(f'_{name}', over_rows)} AS {name}" for name, s in scans.items()]
+        scanned = self._with_carries(scans).selectExpr(*map(quoted, self._rows.columns), *results)
+        return replace(self, _rows=scanned)
+
+    def _with_carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """The rows with what their segment takes over for each scan, as `_<name of the scan>`."""
+        if self._edge_groups is None:
+            return self._rows.withColumns({f"_{name}": F.lit(None) for name in scans})
         group = list(self._group)
         over_segments = f"PARTITION BY {', '.join(group)} ORDER BY _segment"
-        over_rows = f"PARTITION BY {', '.join(group)}, _segment ORDER BY _place"
         summaries = [F.expr(f"{s.summary()} AS _{name}") for name, s in scans.items()]
         carries = [f"{s.carry(f'_{name}', over_segments)} AS _{name}" for name, s in scans.items()]
-        results = [f"{s.result(f'_{name}', over_rows)} AS {name}" for name, s in scans.items()]
         # At most two rows per segment, its first group and its last, whatever the data's size.
         carried = (
             self._rows.join(F.broadcast(self._edge_groups), group, "left_semi")
@@ -134,8 +156,7 @@ class OrderedGroups:
             .agg(*summaries)
             .selectExpr(*group, "_segment", *carries)
         )
-        joined = self._rows.join(F.broadcast(carried), [*group, "_segment"], "left")
-        return replace(self, _rows=joined.selectExpr(*map(quoted, self._rows.columns), *results))
+        return self._rows.join(F.broadcast(carried), [*group, "_segment"], "left")
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows, in the same order, for the scans that follow."""
@@ -167,14 +188,14 @@ def interpolate(groups: OrderedGroups, column: str) -> DataFrame:
     )
 
 
-def lower_medians(rows: DataFrame, key: str, column: str) -> DataFrame:
+def lower_medians(rows: DataFrame, key: str, column: str, may_be_huge: bool = True) -> DataFrame:
     """Per key, the exact lower median of `column` as `median` and its row count as `n_values`.
 
     Neither column may be null. Equal values are counted first, so only distinct ones are sorted.
     """
     counts = rows.groupBy(key, column).count()
     return (
-        OrderedGroups.of(counts, [key], [column])
+        OrderedGroups.of(counts, [key], [column], may_be_huge)
         .scan(reached=RunningSum("count"), n_values=GroupSum("count"))
         .rows()
         .where("(n_values + 1) div 2 BETWEEN reached - count + 1 AND reached")

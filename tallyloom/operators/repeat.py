@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.text import quoted
-from tallyloom.operators.skew import shuffle_partitions
+from tallyloom.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 

@@ -6,43 +6,39 @@ stale list of them can make a join slower, but never changes its result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
 from tallyloom.operators.aggregates import append_by_name
-from tallyloom.storage.files import file_size
+from tallyloom.session import input_bytes, shuffle_partitions
+from tallyloom.storage.scratch import materialize
 
 HotKeys = frozenset[str | None]
 
 NO_HOT_KEYS: HotKeys = frozenset()
-SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 64 * 2**20
-SMALL_FILE_BYTES = 4 * 2**20
+
+# No key of a table up to this size can overload a task, so it is not sampled at all.
+SMALL_TABLE_BYTES = 4 * 2**20
 
 _BROADCAST_BYTES_PER_ROW = 64
 _SALT, _SPLIT, _MATCHED = "_salt", "_split", "_matched"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle starts out with in this session."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
     """For each table and column, the values that would fill half a shuffle partition alone.
 
     A single job samples all of them. Values come back as text, and null is one like any other.
     """
     samples = [
-        table.sample(SAMPLE_FRACTION, seed=0).selectExpr(
+        table.sample(_sample_fraction(size), seed=0).selectExpr(
             f"{number} AS probe", f"string({quoted(name)}) AS value"
         )
         for number, (table, name) in enumerate(columns)
-        if not _fits_one_task(table)
+        if (size := input_bytes(table)) > SMALL_TABLE_BYTES
     ]
     hot = _heavy_values(append_by_name(samples), len(samples)) if samples else []
     return [
@@ -51,17 +47,16 @@ def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
     ]
 
 
-def _fits_one_task(table: DataFrame) -> bool:
-    """Whether the table is one file, too small for any of its keys to overload a task."""
-    files = table.inputFiles()
-    return len(files) == 1 and file_size(table.sparkSession, files[0]) <= SMALL_FILE_BYTES
+def _sample_fraction(table_bytes: int) -> float:
+    """About a gigabyte's worth of rows, but between 0.01% and 1% of them."""
+    return min(max(2**30 / table_bytes, 0.0001), 0.01)
 
 
 def _heavy_values(sample: DataFrame, probes: int) -> list[Row]:
     counts = (
-        sample.rollup("probe", "value")
+        sample.groupingSets([["probe", "value"], ["probe"]], "probe", "value")
         .agg(F.expr("grouping(value) AS is_total"), F.expr("count(*) AS n"))
-        .where(f"probe IS NOT NULL AND n >= {MIN_SAMPLED_ROWS}")
+        .where(f"n >= {MIN_SAMPLED_ROWS}")
         .orderBy("is_total", "n", ascending=False)
         .take(probes + MAX_HOT_KEYS)
     )
@@ -145,37 +140,33 @@ def _slice_number(slices: int, sliced: Column) -> Column:
 
 
 def _salted(rows: DataFrame, slices: int, sliced: Column, copied: Column) -> DataFrame:
-    first = _slice_number(slices, sliced)
-    last = F.when(copied, slices - 1).otherwise(first)
-    return rows.withColumn(_SALT, F.sequence(first, last)).withColumn(_SALT, F.explode(_SALT))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether `table` is small enough to send to every executor."""
-    text = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in table.columns)
-    row_bytes = f"{_BROADCAST_BYTES_PER_ROW} + octet_length(concat_ws('', {text}))"
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    last = F.when(copied, slices - 1).otherwise(F.col(_SALT))
+    numbered = rows.withColumn(_SALT, _slice_number(slices, sliced))
+    return numbered.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
 
 class Lookup:
     """A table with one row per key, whose size decides how other tables are joined to it.
 
-    It is measured once. If it is small it is broadcast, and the other side is not shuffled at all.
-    If not, each join samples the other side for hot keys and is balanced. Both sides are thus read
-    more than once, and should be stored or materialized.
+    It is materialized as `rows` and measured on the way. If it is small it is broadcast, and the
+    other side is not shuffled at all. If not, each join samples the other side for hot keys and is
+    balanced. That side is then read twice, and should be stored or materialized.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
-        self._table = table
+        text = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in table.columns)
+        row_bytes = f"{_BROADCAST_BYTES_PER_ROW} + octet_length(concat_ws('', {text}))"
+        size = Observation()
+        self.rows = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+        self._bytes = size.get["bytes"] or 0
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._small = fits_broadcast(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table, keeping their columns first and in order."""
-        if self._small:
-            return balanced_join(rows, F.broadcast(self._table), self._keys, how, NO_HOT_KEYS)
+        if self._bytes <= MAX_BROADCAST_BYTES:
+            return balanced_join(rows, F.broadcast(self.rows), self._keys, how, NO_HOT_KEYS)
         [hot] = find_hot_keys((rows, self._keys[0]))
-        return balanced_join(rows, self._table, self._keys, how, hot)
+        return balanced_join(rows, self.rows.hint("merge"), self._keys, how, hot)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""

@@ -7,7 +7,7 @@ from tallyloom.functions.text import is_missing, quoted, text_array, trimmed
 from tallyloom.operators.aggregates import append_labelled
 from tallyloom.operators.cleaning import cleaned_columns, is_allowed, typed, typed_columns
 from tallyloom.sources.exports import read_exports
-from tallyloom.sources.spec import Money, Rule, SourceSpec, Text, Time
+from tallyloom.sources.spec import Money, Rule, SourceSpec, Time
 
 
 def _side_by_side(typed_rows: DataFrame, raw: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -48,37 +48,42 @@ def audit_columns(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def _change_kind(rule: Rule, old: Column, new: Column) -> Column:
-    if isinstance(rule, Time):
-        return F.when(old.isNotNull() & new.isNull(), "time_lost")
-    if isinstance(rule, Money):
-        altered = F.lit("clipped")
-    elif isinstance(rule, Text):
-        altered = F.when(new == trimmed(old), "trimmed").otherwise("recased")
-    else:
-        altered = F.lit("replaced")
-    return F.when(old.eqNullSafe(new), None).when(old.isNull(), "filled").otherwise(altered)
+def _change(name: str, rule: Rule, new: Column) -> Column:
+    """A cell's `column_name`, `old_value` and `new_value`, or null if cleaning leaves it alone."""
+    old = F.col(quoted(name))
+    is_changed = old.isNotNull() & new.isNull() if isinstance(rule, Time) else ~old.eqNullSafe(new)
+    change = F.struct(
+        F.lit(name).alias("column_name"),
+        old.cast("string").alias("old_value"),
+        new.cast("string").alias("new_value"),
+    )
+    return F.when(is_changed, change)
 
 
 def changed_cells(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The rows of `cell_change_log` for one export."""
-    kinds, changes = {}, []
-    for n, field in enumerate(raw.schema):
-        old, new = quoted(field.name), f"_new_{n}"
-        kinds[f"_kind_{n}"] = _change_kind(spec.rule_for(field), F.col(old), F.col(new))
-        changes.append(f"{n}, _kind_{n}, string({old}), string({new})")
-    # Few rows change at all, and Spark finds them before it shuffles to drop repeats.
+    changes = (
+        _change(field.name, spec.rule_for(field), F.col(f"_new_{n}"))
+        for n, field in enumerate(raw.schema)
+    )
+    key = F.expr(f"string(_new_{raw.columns.index(spec.key)}) AS _key")
+    name, old, new = F.col("column_name"), F.col("old_value"), F.col("new_value")
+    kind = (
+        F.when(old.isNull(), "filled")
+        .when(name.isin(spec.columns_with(Money)), "clipped")
+        .when(name.isin(spec.columns_with(Time)), "time_lost")
+        .when(new == trimmed(old), "trimmed")
+        .otherwise("recased")
+    )
+    # Few cells change at all, so repeats are dropped among those rather than among all rows.
     return (
-        _side_by_side(typed(raw, spec).distinct(), raw, spec)
-        .withColumns(kinds)
-        .where(f"_kept AND coalesce({', '.join(kinds)}) IS NOT NULL")
-        .selectExpr(
-            f"string(_new_{raw.columns.index(spec.key)}) AS key_value",
-            f"stack({len(changes)}, {', '.join(changes)})"
-            " AS (column_name, change_kind, old_value, new_value)",
-        )
-        .where("change_kind IS NOT NULL")
-        .withColumn("column_name", F.get(text_array(raw.columns), "column_name"))
+        _side_by_side(typed(raw, spec), raw, spec)
+        .where("_kept")
+        .select(*map(quoted, raw.columns), key, F.explode(F.array(*changes)).alias("_change"))
+        .where("_change IS NOT NULL")
+        .distinct()
+        .selectExpr("_key AS key_value", "_change.*")
+        .select("key_value", name, kind.alias("change_kind"), old, new)
     )
 
 

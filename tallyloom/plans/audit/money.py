@@ -77,7 +77,7 @@ def audit_sample(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
     population = materialize(
         summarize_baskets(items, products.rows)
         .join(summarize_payments(payments.rows), "order_id")
-        .join(orders.rows.select("order_id").distinct(), "order_id")
+        .join(orders.distinct_keys(), "order_id")
         .select("order_id", "dominant_category", "total_paid")
     )
     # A bound on row_number is applied in each task before the shuffle, so categories never gather.

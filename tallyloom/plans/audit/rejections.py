@@ -21,7 +21,7 @@ from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyloom.sources.exports import read_exports
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.publish import publish
-from tallyloom.storage.scratch import materialize, scratch_folder
+from tallyloom.storage.scratch import scratch_folder
 
 # By source, when a distinct row is discarded. The counts are null for an order that reconciles.
 _CHILD_REASONS = {
@@ -76,7 +76,7 @@ def rejected_rows(spark: SparkSession, folder: str, output: str | None = None) -
     """
     output = output or scratch_folder(spark, "rejected")
     exports = read_exports(spark, folder)
-    incomplete = Lookup(materialize(_incomplete_orders(exports)), "key_value")
+    incomplete = Lookup(_incomplete_orders(exports), "key_value")
     writes = (
         partial(publish, _discarded(raw, spec, incomplete), f"{output}/{spec.name}.parquet")
         for spec, raw in exports.items()

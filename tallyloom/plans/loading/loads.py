@@ -12,7 +12,8 @@ from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.cleaning import COPIES, finished, with_copy_counts
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tallyloom.sources.exports import Source, read_export, read_exports, stored_sources
+from tallyloom.sources.exports import read_export, read_exports
+from tallyloom.sources.source import Source, stored_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.files import temporary_folder
 from tallyloom.storage.publish import publish

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.aggregates import append_labelled
 from tallyloom.operators.cleaning import cleaned_key
 from tallyloom.operators.sketches import frequent_values, key_sketch, money_quantiles
-from tallyloom.plans.reconciliation.orders import reconciled_without_category
+from tallyloom.plans.reconciliation.orders import reconciled_payments
 from tallyloom.sources.catalog import LINKS, ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyloom.sources.exports import read_exports
 from tallyloom.sources.spec import SourceSpec
@@ -52,7 +52,7 @@ def approx_hot_keys(spark: SparkSession, folder: str, min_share: float = 0.0075)
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and the upper percentiles of what reconciled orders paid, per customer state."""
     return money_quantiles(
-        reconciled_without_category(spark, folder),
+        reconciled_payments(spark, folder),
         "customer_state",
         "total_paid",
         {"p50": 0.5, "p90": 0.9, "p99": 0.99},

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.text import quoted
-from tallyloom.plans.reconciliation.rollups import sum_items, summarize_baskets, summarize_payments
+from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, SOURCES
-from tallyloom.sources.exports import Source, open_sources
+from tallyloom.sources.exports import open_sources
+from tallyloom.sources.source import Source
 
 
 def assemble(
@@ -30,7 +31,7 @@ def reconcile(
 ) -> DataFrame:
     """Combine five cleaned sources into the reconciled table."""
     baskets = summarize_baskets(items, products.rows)
-    return assemble(orders, baskets, summarize_payments(payments.rows), customers)
+    return assemble(orders, baskets, summarize_payments(payments.by_key()), customers)
 
 
 def reconciled_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +44,9 @@ def reconciled_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(*open_sources(spark, folder, *SOURCES))
 
 
-def reconciled_without_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of `reconciled_orders` without the category, which spares the join to products."""
+def reconciled_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `reconciled_orders` without the item columns, so only item ids are read."""
     orders, items, payments, customers = open_sources(
         spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS, CUSTOMERS
     )
-    return assemble(orders, sum_items(items.rows), summarize_payments(payments.rows), customers)
+    return assemble(orders, items.distinct_keys(), summarize_payments(payments.rows), customers)

@@ -7,7 +7,8 @@ from tallyloom.functions.numbers import count_total, percentage
 from tallyloom.functions.times import month_label
 from tallyloom.operators.aggregates import tally
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
-from tallyloom.sources.exports import Source, open_sources
+from tallyloom.sources.exports import open_sources
+from tallyloom.sources.source import Source
 
 
 def order_ledger(items: DataFrame, payments: DataFrame, *more: DataFrame) -> DataFrame:
@@ -33,16 +34,15 @@ def order_rows(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_id", "1 AS order_rows")
 
 
-def with_gap_flags(orders: Source, items: DataFrame, payments: DataFrame) -> DataFrame:
+def with_gap_flags(orders: Source, items: Source, payments: Source) -> DataFrame:
     """The required columns of every order row, with the flags `no_items` and `no_payment`."""
-    present = order_ledger(items, payments).select("order_id", "has_items", "has_payment")
+    with_items = items.distinct_keys().withColumn("has_items", F.lit(True))
+    with_payment = payments.distinct_keys().withColumn("has_payment", F.lit(True))
     return (
-        orders.select(*ORDERS.required)
-        .join(present, "order_id")
+        orders.with_rows(orders.select(*ORDERS.required).join(with_items, "order_id"))
+        .join(with_payment, "order_id")
         .selectExpr(
-            *ORDERS.required,
-            "has_items IS NOT TRUE AS no_items",
-            "has_payment IS NOT TRUE AS no_payment",
+            *ORDERS.required, "has_items IS NULL AS no_items", "has_payment IS NULL AS no_payment"
         )
     )
 
@@ -89,7 +89,7 @@ def reconciliation_stats(spark: SparkSession, folder: str) -> DataFrame:
 def unreconciled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order rows that reconciliation drops for lack of items or a payment, for follow-up."""
     orders, items, payments = open_sources(spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS)
-    return with_gap_flags(orders, items.rows, payments.rows).where("no_items OR no_payment")
+    return with_gap_flags(orders, items, payments).where("no_items OR no_payment")
 
 
 def monthly_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +97,9 @@ def monthly_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     orders, items, payments, customers = open_sources(
         spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS, CUSTOMERS
     )
-    accounts = customers.rows.select("customer_id").distinct().withColumn("is_known", F.lit(True))
+    accounts = customers.distinct_keys().withColumn("is_known", F.lit(True))
     return (
-        orders.with_rows(with_gap_flags(orders, items.rows, payments.rows))
+        orders.with_rows(with_gap_flags(orders, items, payments))
         .join(accounts, "customer_id")
         .groupBy(month_label(F.col(PURCHASED_AT)).alias("purchase_month"))
         .agg(

@@ -7,7 +7,8 @@ from tallyloom.operators.aggregates import most_voted
 from tallyloom.operators.cleaning import typed
 from tallyloom.operators.skew import balanced_join, find_hot_keys
 from tallyloom.sources.catalog import CATEGORY, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, UNKNOWN
-from tallyloom.sources.exports import Source, open_sources, read_exports
+from tallyloom.sources.exports import open_sources, read_exports
+from tallyloom.sources.source import Source
 
 
 def sum_items(items: DataFrame) -> DataFrame:
@@ -29,31 +30,30 @@ def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
     An item votes once for each product row with its id. Where those rows disagree, the item joins
     several categories, and its amounts count only with the first of them.
     """
-    is_further = f"row_number() OVER (PARTITION BY product_id ORDER BY {CATEGORY}) > 1"
+    is_further = "row_number() OVER (PARTITION BY product_id ORDER BY _label) > 1"
     labels = (
         products.where("product_id IS NOT NULL")
-        .groupBy("product_id", CATEGORY)
-        .agg(F.count("*").alias("votes"))
-        .selectExpr("*", f"{is_further} AS is_further_label")
+        .groupBy("product_id", F.col(CATEGORY).alias("_label"))
+        .agg(F.count("*").alias("_votes"))
+        .selectExpr("*", f"{is_further} AS _is_further_label")
     )
-    once = "FILTER (WHERE is_further_label IS NOT TRUE)"
+    once = "FILTER (WHERE _is_further_label IS NOT TRUE)"
     return (
-        items.where("order_id IS NOT NULL")
-        .select("order_id", "product_id", "price", "freight_value")
-        .join(labels, "product_id")
-        .groupBy("order_id", CATEGORY)
+        items.join_by_key(labels, "product_id")
+        .where("order_id IS NOT NULL")
+        .groupBy("order_id", "_label")
         .agg(
             F.expr(f"sum(price) {once} AS price"),
             F.expr(f"sum(freight_value) {once} AS freight"),
             F.expr(f"count(product_id) {once} AS items"),
-            F.expr("sum(votes) AS votes"),
+            F.expr("sum(_votes) AS votes"),
         )
         .groupBy("order_id")
         .agg(
             F.expr("CAST(sum(price) AS DECIMAL(28, 2)) AS total_price"),
             F.expr("CAST(sum(freight) AS DECIMAL(28, 2)) AS total_freight"),
             F.expr("sum(items) AS n_items"),
-            F.coalesce(most_voted(CATEGORY, "votes"), F.lit(UNKNOWN)).alias("dominant_category"),
+            F.coalesce(most_voted("_label", "votes"), F.lit(UNKNOWN)).alias("dominant_category"),
         )
     )
 

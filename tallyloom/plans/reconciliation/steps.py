@@ -62,7 +62,7 @@ def join_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def _orders_without(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
     orders, children = open_sources(spark, folder, ORDERS, spec)
-    return orders.join(children.rows.select("order_id").distinct(), "order_id", "left_anti")
+    return orders.join(children.distinct_keys(), "order_id", "left_anti")
 
 
 def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from tallyloom.operators.keys import require_unique
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.repairs.products import with_translation
 from tallyloom.sources.catalog import CATEGORY, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tallyloom.sources.exports import Source, open_sources, read_table
+from tallyloom.sources.exports import open_sources, read_table
+from tallyloom.sources.source import Source
 from tallyloom.sources.spec import Time
 from tallyloom.storage.publish import publish
 from tallyloom.storage.scratch import materialize, scratch_folder

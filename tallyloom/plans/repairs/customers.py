@@ -60,7 +60,7 @@ def _token_links(customers: DataFrame, max_holders: int) -> DataFrame:
         .where("token != ''")
         .distinct()
     )
-    shared = materialize(
+    shared = (
         holdings.groupBy("token", "kind")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_holders))

@@ -2,8 +2,8 @@
 -- bytes, so this statement holds for ASCII ids only.
 WITH orphans AS (
     SELECT order_id AS payment_order_id, total_paid, lower(order_id) AS id
-    FROM payment_summary p
-    WHERE NOT EXISTS (FROM raw_orders o WHERE tidied(o.order_id) = p.order_id)
+    FROM payment_summary
+    ANTI JOIN (SELECT DISTINCT tidied(order_id) AS order_id FROM raw_orders) USING (order_id)
 ),
 unpaid AS (
     SELECT DISTINCT order_id, lower(order_id) AS id, unnest(range(-1, 2)) + length(order_id) AS n

@@ -51,6 +51,9 @@ def interpolate_values(spark: SparkSession, folder: str) -> DataFrame:
     order = ("purchase_time", "order_id", "item_number", "price")
     sales = items.where("product_id IS NOT NULL").join(purchase_times, "order_id", "inner")
     by_product = OrderedGroups.of(
-        sales.select("product_id", *order), ["product_id"], [F.asc_nulls_last(c) for c in order]
+        sales.select("product_id", *order),
+        ["product_id"],
+        [F.asc_nulls_last(name) for name in order],
+        may_be_huge=bool(items.hot("product_id")),
     )
     return interpolate(by_product, "price").select("product_id", "seq", *order, "interpolated")

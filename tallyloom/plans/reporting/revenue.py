@@ -101,9 +101,7 @@ def category_revenue_allocated(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS
     )
     labels = products.rows.groupBy("product_id").agg(F.min(CATEGORY).alias("category"))
-    paid = summarize_payments(payments.rows).join(
-        orders.rows.select("order_id").distinct(), "order_id"
-    )
+    paid = summarize_payments(payments.rows).join(orders.distinct_keys(), "order_id")
     share = """coalesce(
         try_divide(double(price), double(sum(price) OVER (PARTITION BY order_id))),
         item_rows / sum(item_rows) OVER (PARTITION BY order_id))"""

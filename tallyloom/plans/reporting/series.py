@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import month_start
 from tallyloom.operators.calendar import fill_calendar
-from tallyloom.plans.reconciliation.orders import reconciled_without_category
+from tallyloom.plans.reconciliation.orders import reconciled_payments
 from tallyloom.sources.catalog import PURCHASED_AT
 
 
@@ -18,14 +18,14 @@ def volume_by(reconciled: DataFrame, *columns: Column | str) -> DataFrame:
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and revenue per calendar month, with zeros for months without orders."""
-    dated = reconciled_without_category(spark, folder).where(F.isnotnull(PURCHASED_AT))
+    dated = reconciled_payments(spark, folder).where(F.isnotnull(PURCHASED_AT))
     months = volume_by(dated, month_start(F.col(PURCHASED_AT)).alias(PURCHASED_AT))
     return fill_calendar(months, PURCHASED_AT, "month")
 
 
 def state_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and a trailing seven-day total for every state and every calendar day."""
-    placed = reconciled_without_category(spark, folder).where(
+    placed = reconciled_payments(spark, folder).where(
         f"{PURCHASED_AT} IS NOT NULL AND customer_state IS NOT NULL"
     )
     days = volume_by(placed, "customer_state", F.expr(f"date({PURCHASED_AT}) AS purchase_date"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.calendar import fill_calendar
 from tallyloom.operators.cleaning import cleaned_key
 from tallyloom.operators.ordered import Following, GroupSum, OrderedGroups, Previous, RunningSum
+from tallyloom.operators.skew import find_hot_keys
 from tallyloom.plans.reconciliation.rollups import sum_items
 from tallyloom.plans.updates.feeds import UPDATE_VERSION, cleaned_updates
 from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
@@ -21,10 +22,10 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
         cleaned_updates(read_table(spark, folder, "order_updates"))
         .select("order_id", "order_status", *UPDATE_VERSION)
         .dropna()
-        .distinct()
     )
+    [hot] = find_hot_keys((updates, "order_id"))
     return (
-        OrderedGroups.of(updates, ["order_id"], UPDATE_VERSION)
+        OrderedGroups.of(updates.distinct(), ["order_id"], UPDATE_VERSION, may_be_huge=bool(hot))
         .scan(seq=RunningSum("1"), total=GroupSum("1"), status_before=Previous("order_status"))
         .where("order_status IS DISTINCT FROM status_before")
         .scan(run_no=RunningSum("1"), next_run=Following("struct(seq, changed_at)"))

@@ -16,7 +16,8 @@ from tallyloom.plans.updates.feeds import split_by_arrival
 from tallyloom.plans.updates.order_book import OrderBook
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tallyloom.sources.exports import prepare_sources, read_exports, read_table, stored_sources
+from tallyloom.sources.exports import read_exports, read_table
+from tallyloom.sources.source import prepare_sources, stored_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.scratch import materialize, scratch_folder
 from tallyloom.storage.tables import AppendTable, KeyedTable

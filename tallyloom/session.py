@@ -1,11 +1,11 @@
-"""Starting a Spark session, and running independent jobs side by side in it."""
+"""Start a Spark session, ask it about sizes, and run independent jobs side by side in it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which a very wide export would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -33,3 +36,15 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with in this session."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that `frame` reads: exact for files, else Spark's estimate. Runs no job."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(n).computeStats().sizeInBytes() for n in range(inputs.size()))

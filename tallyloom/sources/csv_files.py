@@ -5,21 +5,25 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.errors import UnreadableSourceError
-from tallyloom.functions.csv_text import csv_fields, is_well_quoted
-from tallyloom.session import concurrently
-from tallyloom.sources.catalog import SOURCES
+from tallyloom.functions.csv_text import csv_fields, ends_inside_quotes, header_fields
+from tallyloom.functions.text import text_array
+from tallyloom.session import concurrently, input_bytes
+from tallyloom.sources.catalog import SOURCES, UNKNOWN
 from tallyloom.sources.spec import SourceSpec
+from tallyloom.sources.text_lines import join_into_records, read_lines, without_carriage_return
 from tallyloom.storage.files import list_names
 
 # Files up to this size are read by one task each anyway.
 SPLIT_FILES_OVER_BYTES = 128 * 2**20
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _IRREGULAR = "_irregular_record"
+_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+_READING = {**_DIALECT, "enforceSchema": "false", "columnNameOfCorruptRecord": _IRREGULAR}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -36,29 +40,49 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, with all columns as text.
 
     A short record is padded with nulls. A record with surplus fields or a file with another header
-    fails the read, since its values would otherwise be lost or land in the wrong columns.
+    fails the read, since its values would otherwise be lost or land in the wrong columns. A large
+    file is read by many tasks, even if its fields hold line feeds.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        multiLine=not _is_worth_splitting(spark, path),
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_IRREGULAR,
-    )
-    schema = reader.csv(path).schema
-    width = len(schema)
+    layout = spark.read.options(**_READING).csv(path, multiLine=True).schema
+    width = len(layout)
+    layout.add(_IRREGULAR, "string")
+    if not _has_large_file(spark, path):
+        rows = spark.read.options(**_READING).csv(path, layout, multiLine=True)
+    elif spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+        rows = spark.read.options(**_READING).csv(path, layout)
+    else:
+        rows = _parsed(join_into_records(read_lines(spark, path)), layout)
     record = F.col(_IRREGULAR)
-    has_surplus = F.array_size(csv_fields(record)) > width
-    refusal = F.raise_error(F.concat(F.lit(f"a record has more than {width} fields: "), record))
-    rows = reader.csv(path, schema=schema.add(_IRREGULAR, "string"))
-    return rows.where(F.when(has_surplus, refusal).otherwise(True)).drop(_IRREGULAR)
+    complaint = F.concat(F.lit(f"a record has more than {width} fields: "), record)
+    return _refusing(rows, F.array_size(csv_fields(record)) > width, complaint).drop(_IRREGULAR)
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether there is a large file, and no record spans lines, so that tasks can share a file."""
-    sizes = spark.read.format("binaryFile").load(path)
-    if sizes.where(f"length > {SPLIT_FILES_OVER_BYTES}").count() == 0:
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    if input_bytes(files) <= SPLIT_FILES_OVER_BYTES:
         return False
-    return spark.read.text(path).where(~is_well_quoted(F.col("value"))).isEmpty()
+    return files.where(f"length > {SPLIT_FILES_OVER_BYTES}").count() > 0
+
+
+def _parsed(records: DataFrame, layout: StructType) -> DataFrame:
+    text = F.col("line_text")
+    is_other_header = header_fields(text) != text_array(layout.names[:-1])
+    complaint = F.concat("file_path", F.lit(" has another header: "), text)
+    return (
+        _refusing(records, (F.col("line_no") == 1) & is_other_header, complaint)
+        .where("line_no > 1 AND line_text != ''")
+        .select(F.from_csv(text, layout.toDDL(), _READING).alias("record"))
+        .select("record.*")
+    )
+
+
+def _refusing(rows: DataFrame, is_bad: Column, complaint: Column) -> DataFrame:
+    return rows.where(F.when(is_bad, F.raise_error(complaint)).otherwise(True))
+
+
+def _file_name_pattern(spec: SourceSpec) -> str:
+    """Matches the names of CSV files that hold the source's name as a word."""
+    return rf"(?i)(?<![a-z]){re.escape(spec.name)}(?![a-z]).*\.csv(\.\w+)?$"
 
 
 def locate_csv_export(spark: SparkSession, folder: str, spec: SourceSpec) -> str:
@@ -68,9 +92,8 @@ def locate_csv_export(spark: SparkSession, folder: str, spec: SourceSpec) -> str
     with that word in its name, such as `shop_orders_2024.csv.gz`.
     """
     names = [name for name in list_names(spark, folder) if not name.startswith((".", "_"))]
-    as_word = re.compile(rf"(?<![a-z]){re.escape(spec.name)}(?![a-z]).*\.csv(\.\w+)?$", re.I)
     exact = [name for name in names if name in (spec.name, f"{spec.name}.csv")]
-    found = exact or [name for name in names if as_word.search(name)]
+    found = exact or [name for name in names if re.search(_file_name_pattern(spec), name)]
     if not found:
         raise UnreadableSourceError(spec.name, f"{folder} holds no CSV export with that name")
     if len(found) > 1:
@@ -99,3 +122,18 @@ def write_csv_exports(exports: Mapping[SourceSpec, DataFrame], folder: str) -> N
     spark = next(iter(exports.values())).sparkSession
     writes = (partial(write_csv, raw, f"{folder}/{spec.name}") for spec, raw in exports.items())
     concurrently(spark, writes)
+
+
+def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as the table of lines that `Delivery` takes.
+
+    A file belongs to the first source that its name mentions, or else to the source 'unknown'.
+    """
+    name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    sources = (F.when(name.rlike(_file_name_pattern(spec)), spec.name) for spec in SOURCES)
+    return read_lines(spark, folder).select(
+        name.alias("file_name"),
+        F.coalesce(*sources, F.lit(UNKNOWN)).alias("source_name"),
+        "line_no",
+        without_carriage_return(F.col("line_text")).alias("line_text"),
+    )

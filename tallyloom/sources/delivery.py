@@ -10,8 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.csv_text import csv_fields, unquoted
-from tallyloom.functions.text import is_missing, null_if_missing, text_array, trimmed
+from tallyloom.functions.csv_text import csv_fields, header_fields
+from tallyloom.functions.text import is_present, null_if_missing, text_array, trimmed
 from tallyloom.operators.cleaning import typed
 from tallyloom.operators.skew import Lookup
 from tallyloom.sources.catalog import SOURCES
@@ -48,14 +48,11 @@ class Delivery:
         self._headers = Lookup(self._read_headers(aliases), FILE)
 
     def _read_headers(self, aliases: Mapping[str, str] | None) -> DataFrame:
-        text = F.nullif(F.regexp_replace("line_text", "^﻿", ""), F.lit(""))
-        names = F.coalesce(F.transform(csv_fields(F.col("text")), unquoted), text_array([]))
         as_written = F.col("as_written")
         header = as_written if aliases is None else _renamed(as_written, aliases)
         return (
             self._lines.where("line_no = 1")
-            .withColumn("text", text)
-            .withColumn("as_written", names)
+            .withColumn("as_written", header_fields(F.col("line_text")))
             .select(
                 *FILE,
                 header.alias("header"),
@@ -101,7 +98,8 @@ class Delivery:
 
         Values under other names than the source's usual ones are kept in the map `other_values`.
         """
-        readable = self._loadable(spec).where(_unreadable_columns(spec) == "")
+        checked = _with_unreadable_columns(self._loadable(spec), [spec])
+        readable = checked.where("unreadable = ''")
         others = F.array_except("header", text_array(spec.layout.names))
         other_values = F.transform(others, lambda name: null_if_missing(value_under(name)))
         rows = readable.select(
@@ -117,16 +115,11 @@ class Delivery:
         With `check_values`, that includes records in which an amount or time is present but
         unreadable; `bad_columns` then names the columns.
         """
-        unreadable = F.lit("")
-        for spec in self._specs if check_values else ():
-            is_source = F.col("source_name") == spec.name
-            unreadable = F.when(is_source, _unreadable_columns(spec)).otherwise(unreadable)
         reason = """CASE WHEN accepted IS NOT TRUE THEN 'file_rejected'
                          WHEN NOT well_formed THEN 'malformed'
                          WHEN unreadable != '' THEN 'bad_value' END"""
         return (
-            self.records()
-            .withColumn("unreadable", unreadable)
+            _with_unreadable_columns(self.records(), self._specs if check_values else [])
             .withColumn("reason", F.expr(reason))
             .where("reason IS NOT NULL")
             .withColumn("bad_columns", F.expr("IF(reason = 'bad_value', unreadable, NULL)"))
@@ -138,16 +131,15 @@ class Delivery:
         return (
             self.records()
             .where("well_formed")
-            .selectExpr("source_name", "header", "posexplode(fields) AS (position, field)")
+            .selectExpr("source_name", "header", "posexplode(fields) AS (position, value)")
             .where("array_position(header, header[position]) = position + 1")
-            .withColumns({"column_name": F.expr("header[position]")})
-            .select("source_name", "column_name", unquoted(F.col("field")).alias("value"))
+            .selectExpr("source_name", "header[position] AS column_name", "value")
         )
 
 
 def value_under(name: Column | str) -> Column:
     """A record's value under the first header name that equals `name`, or null."""
-    return unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
 def _values(names: Iterable[str]) -> list[Column]:
@@ -160,11 +152,19 @@ def _renamed(header: Column, aliases: Mapping[str, str]) -> Column:
     return F.transform(folded, lambda name: F.coalesce(F.try_element_at(mapping, name), name))
 
 
-def _unreadable_columns(spec: SourceSpec) -> Column:
-    """The sorted names, joined by commas, of a record's amounts and times that read as null."""
-    failures = []
-    for name in sorted(spec.columns_with(Money) + spec.columns_with(Time)):
-        rule, text = spec.rules[name], value_under(name)
-        read = rule.typed(text) if isinstance(rule, Money) else rule.cleaned(text)
-        failures.append(F.when(read.isNull() & ~is_missing(text), name))
-    return F.concat_ws(",", *failures)
+def _with_unreadable_columns(records: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
+    """Add `unreadable`: the sorted names, joined by commas, of amounts and times that read as null."""
+    texts, failures = {}, []
+    for spec in specs:
+        for name in sorted(spec.columns_with(Money) + spec.columns_with(Time)):
+            alias = f"_text_{len(texts)}"
+            texts[alias] = F.when(F.col("source_name") == spec.name, value_under(name))
+            rule, text = spec.rules[name], F.col(alias)
+            read = rule.typed(text) if isinstance(rule, Money) else rule.cleaned(text)
+            failures.append(F.when(is_present(text) & read.isNull(), name))
+    # Filters are not pushed through `stack`; otherwise each would get its own copy of the parsing.
+    return (
+        records.withColumns(texts)
+        .withColumn("unreadable", F.concat_ws(",", *failures))
+        .selectExpr(*records.columns, "stack(1, unreadable) AS unreadable")
+    )

@@ -1,71 +1,19 @@
 """Open the exports in a folder of Parquet tables, ready to be joined."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import UnreadableSourceError
-from tallyloom.operators.cleaning import clean, clean_clustered, cleaned_key, finished, typed
-from tallyloom.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, balanced_join, find_hot_keys
+from tallyloom.operators.cleaning import clean, clean_with_repeats
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import SOURCES
+from tallyloom.sources.source import Source, prepare_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.files import exists
 
 
-@dataclass(frozen=True)
-class Source:
-    """The cleaned rows of an export, and the keys that are too frequent to leave to one task."""
-
-    spec: SourceSpec
-    rows: DataFrame
-    hot_keys: Mapping[str, HotKeys] = field(default_factory=dict)
-
-    def hot(self, column: str) -> HotKeys:
-        """The hot values of a join column."""
-        return self.hot_keys.get(column, NO_HOT_KEYS)
-
-    def with_rows(self, rows: DataFrame) -> "Source":
-        """The same source after a further step, such as a join or a repair."""
-        return replace(self, rows=rows)
-
-    def select(self, *columns: Column | str) -> "Source":
-        """The same source with fewer columns."""
-        return self.with_rows(self.rows.select(*columns))
-
-    def where(self, condition: Column | str) -> "Source":
-        """The same source with fewer rows."""
-        return self.with_rows(self.rows.where(condition))
-
-    def referred_to_by(self, children: DataFrame) -> "Source":
-        """The rows that `children` refer to. For few children this avoids shuffling the rest."""
-        keys = children.select(self.spec.key).distinct()
-        return self.with_rows(Lookup(keys, self.spec.key).restrict(self.rows))
-
-    def join(self, table: DataFrame, on: str, how: str = "left") -> DataFrame:
-        """Join the rows to a table that has few rows per key, spreading out the hot keys."""
-        return balanced_join(self.rows, table, on, how, self.hot(on))
-
-    def attach(self, parent: "Source") -> DataFrame:
-        """Add all columns of the parent rows that each row refers to, or nulls if there are none.
-
-        A name that both sides use gets `_x` here and `_y` there, unless that side requires it.
-        """
-        key = parent.spec.key
-        left = self.yielding_to(parent.rows.columns, "_x").rows
-        right = parent.yielding_to(self.rows.columns, "_y").rows
-        return balanced_join(left, right, key, "left", self.hot(key), parent.hot(key))
-
-    def yielding_to(self, names: Iterable[str], suffix: str) -> "Source":
-        """Add `suffix` to the optional columns that have one of these names, in any case."""
-        taken = {name.lower() for name in names}
-        optional = (name for name in self.rows.columns if name not in self.spec.required)
-        renames = {name: name + suffix for name in optional if name.lower() in taken}
-        return self.with_rows(self.rows.withColumnsRenamed(renames)) if renames else self
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet`."""
     path = f"{folder}/{name}.parquet"
@@ -95,40 +43,8 @@ def read_cleaned(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFram
 
 
 def read_occurring(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
-    """The cleaned rows of an export with their repeats left in.
-
-    Where it only matters which values occur, and not how often, this saves a shuffle of whole rows
-    and lets the scan skip the columns that are not used.
-    """
-    return finished(typed(read_export(spark, folder, spec), spec), spec)
-
-
-def _profile(keys: Mapping[SourceSpec, DataFrame]) -> dict[SourceSpec, dict[str, HotKeys]]:
-    """The hot values in every join column of tables whose keys are clean."""
-    columns = [(spec, name) for spec in keys for name in spec.join_columns]
-    found = find_hot_keys(*((keys[spec], name) for spec, name in columns))
-    profile = {spec: {} for spec in keys}
-    for (spec, name), hot in zip(columns, found):
-        profile[spec][name] = hot
-    return profile
-
-
-def prepare_sources(exports: Mapping[SourceSpec, DataFrame]) -> list[Source]:
-    """Clean raw exports for joining, each in the cheapest way that its keys allow."""
-    keys = {
-        spec: raw.select([cleaned_key(raw, spec, name) for name in spec.join_columns])
-        for spec, raw in exports.items()
-    }
-    sources = []
-    for spec, hot_keys in _profile(keys).items():
-        cleaner = clean if hot_keys[spec.key] else clean_clustered
-        sources.append(Source(spec, cleaner(exports[spec], spec), hot_keys))
-    return sources
-
-
-def stored_sources(cleaned: Mapping[SourceSpec, DataFrame]) -> list[Source]:
-    """Make sources of stored tables that are clean already."""
-    return [Source(spec, cleaned[spec], hot_keys) for spec, hot_keys in _profile(cleaned).items()]
+    """The cleaned rows of an export with their repeats left in, which takes no shuffle."""
+    return clean_with_repeats(read_export(spark, folder, spec), spec)
 
 
 def open_sources(spark: SparkSession, folder: str, *specs: SourceSpec) -> list[Source]:

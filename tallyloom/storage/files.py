@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file as `DataFrame.inputFiles` names it."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

@@ -21,15 +21,8 @@ from tallyloom.sources.catalog import (
     PRODUCTS,
     PURCHASED_AT,
 )
-from tallyloom.sources.exports import (
-    Source,
-    open_sources,
-    prepare_sources,
-    read_export,
-    read_exports,
-    read_occurring,
-    stored_sources,
-)
+from tallyloom.sources.exports import open_sources, read_export, read_exports, read_occurring
+from tallyloom.sources.source import Source, prepare_sources, stored_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.scratch import materialize
 from tallyloom.storage.tables import BATCH, AppendTable, KeyedTable
