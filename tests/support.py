@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -75,7 +76,7 @@ def _is_close(first: object, second: object) -> bool:
     return first == second
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], place: str = "") -> None:
     """Compare as multisets: exactly, except for rounding error in doubles."""
     actual, expected = _ordered(actual), _ordered(expected)
     if len(actual) == len(expected) and all(
@@ -84,7 +85,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         return
     got, wanted = Counter(map(repr, actual)), Counter(map(repr, expected))
     raise AssertionError(
-        f"{len(actual)} rows instead of {len(expected)}\n"
+        f"{len(actual)} rows instead of {len(expected)} {place}\n"
         f"unexpected: {list(got - wanted)[:3]}\nabsent: {list(wanted - got)[:3]}"
     )
 
@@ -93,4 +94,22 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the columns and the rows of the statement over the same tables."""
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns
-    assert_same_rows(rows_of(result), rows)
+    assert_same_rows(rows_of(result), rows, f"over {folder}")
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
