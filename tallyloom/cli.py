@@ -82,7 +82,12 @@ def _list_queries(_: argparse.Namespace) -> None:
 def _run_query(options: argparse.Namespace) -> None:
     """Run a query on a folder of input tables, write its result if asked, and show a few rows."""
     query = partial(find_queries()[options.name], build_session(), options.input)
-    if "output" in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if options.strict:
+        if "strict" not in parameters:
+            raise TallyloomError(f"the query {options.name} has no strict mode")
+        query = partial(query, strict=True)
+    if "output" in parameters:
         result = query(output=options.output)
     else:
         result = publish(query(), options.output) if options.output else query()
@@ -122,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _run_query, _run_query, "--input")
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="see the command list")
     query.add_argument("--output", metavar="FOLDER")
+    query.add_argument("--strict", action="store_true", help="make a check fail, not just report")
 
     stream = add("stream", _run_stream, _run_stream, "--input", "--output")
     stream.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_TABLES])

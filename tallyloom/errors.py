@@ -34,6 +34,10 @@ class RepeatedKeyError(TallyloomError):
         self.repeated_keys = repeated_keys
 
 
+class QualityGateError(TallyloomError):
+    """The exports hold more of some defect than its limit allows."""
+
+
 class TooManyColumnsError(TallyloomError):
     """A cross-tab would be wider than the session allows."""
 

@@ -19,7 +19,8 @@ EXPORT_TIME_FORMATS = (
     "dd.MM.yyyy",
 )
 
-_ISO_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
+_YEAR = r"(?!0000)\d{4}"
+_ISO_SHAPE = _YEAR + r"-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
 _FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 
@@ -43,7 +44,8 @@ def _rearranged(text: Column, time_format: str) -> Column:
     fields = _FIELD.findall(time_format)
     if not {"yyyy", "MM", "dd"} <= set(fields):
         raise ValueError(f"time format {time_format!r} needs yyyy, MM and dd")
-    shape = padded(_FIELD.sub(lambda m: rf"(\d{{{len(m[0])}}})", re.escape(time_format)))
+    digits = {field: f"({_YEAR})" if field == "yyyy" else r"(\d\d)" for field in fields}
+    shape = padded(_FIELD.sub(lambda m: digits[m[0]], re.escape(time_format)))
     groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
     iso_layout = _FIELD.sub(lambda m: groups.get(m[0], "00"), "yyyy-MM-dd HH:mm:ss")
     return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_layout))
@@ -54,12 +56,12 @@ def first_fitting_time(text: Column, formats: Sequence[str]) -> Column:
     return F.coalesce(*(parse_time(text, time_format) for time_format in formats))
 
 
-def first_fitting_format(text: Column, formats: Sequence[str]) -> Column:
-    """The position, from 1, of the first of `formats` that fits, or null."""
-    position = F.when(parse_time(text, formats[0]).isNotNull(), 1)
-    for number, time_format in enumerate(formats[1:], 2):
+def first_fitting_format(text: Column, time: Column, formats: Sequence[str]) -> Column:
+    """The position, from 1, of the format by which `first_fitting_time` read `text` as `time`."""
+    position = F.when(time.isNull(), None)
+    for number, time_format in enumerate(formats[:-1], 1):
         position = position.when(parse_time(text, time_format).isNotNull(), number)
-    return position
+    return position.otherwise(len(formats))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

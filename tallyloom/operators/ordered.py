@@ -1,7 +1,7 @@
 """Running totals and neighbouring values within groups of any size.
 
 A window function sends a whole group to one task. Here the rows are sorted across all tasks
-instead, which cuts a large group into consecutive *segments*. Windows run per segment, and a small
+instead, and cut into consecutive *segments* of equal size. Windows run per segment, and a small
 table carries over what each segment needs to know about the others:
 
     sales = OrderedGroups.of(sales, ["product_id"], ["sold_at"])
@@ -12,10 +12,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
+from tallyloom.operators.skew import slice_count
 from tallyloom.storage.scratch import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -119,20 +120,22 @@ class OrderedGroups:
             whole_groups = rows.withColumns({"_segment": F.lit(0), "_place": place})
             return cls(whole_groups, tuple(group_by), None)
         order = [*group_by, *order_by]
-        # The incoming partition is the last sort key, so that even a run of ties can be cut. The
-        # cuts come from a sample, and only materializing makes all later reads see the same ones.
-        segments = materialize(
-            rows.withColumn("_segment", F.spark_partition_id())
-            .repartitionByRange(*order, "_segment")
+        size = Observation()
+        # The incoming partition is the last sort key, so that even a run of ties is shared out. The
+        # sort starts from a sample, and only materializing makes all later reads see the same one.
+        placed = materialize(
+            rows.withColumn("_place", F.spark_partition_id())
+            .repartitionByRange(*order, "_place")
             .sortWithinPartitions(*order)
-            .withColumns(
-                {"_segment": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-            )
+            .withColumn("_place", F.monotonically_increasing_id())
+            .observe(size, F.expr("count(*) AS n"))
         )
-        # A group that was cut is the first in some segment. The low 33 bits of the place count a
-        # segment's rows, so there is at most one such group per task.
-        edge_groups = segments.where(f"_place % {2**33} = 0").select(*group_by)
-        return cls(segments, tuple(group_by), edge_groups)
+        segment_rows = size.get["n"] // slice_count(rows) + 1
+        segments = placed.withColumn("_segment", F.expr(f"_place div {segment_rows}"))
+        # A group that was cut is the first in some segment, so there are only a few per task. Places
+        # are consecutive, except that they jump to a multiple of 2**33 at the start of a partition.
+        starts = segments.where(f"_place % {segment_rows} = 0 OR _place % {2**33} = 0")
+        return cls(segments, tuple(group_by), starts.select(*group_by))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. A later call may use the columns of an earlier one."""

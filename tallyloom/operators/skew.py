@@ -24,8 +24,11 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # No key of a table up to this size can overload a task, so it is not sampled at all.
 SMALL_TABLE_BYTES = 4 * 2**20
 
+# Slices are hashed to tasks, so it takes several per task for all tasks to get about as many.
+SLICES_PER_TASK = 8
+
 _BROADCAST_BYTES_PER_ROW = 64
-_SALT, _SPLIT, _MATCHED = "_salt", "_split", "_matched"
+_SLICE, _SPLIT, _MATCHED = "_slice", "_split", "_matched"
 
 
 def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
@@ -72,6 +75,7 @@ def balanced_join(
     how: str,
     left_hot: HotKeys,
     right_hot: HotKeys = NO_HOT_KEYS,
+    slice_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An equi-join in which the rows of each hot key are cut into slices that join separately.
 
@@ -83,46 +87,37 @@ def balanced_join(
         how: "inner", "left", "left_semi" or "left_anti".
         left_hot: The keys that many rows of `left` have.
         right_hot: The same for `right`, which only inner and left joins need.
+        slice_by: The columns that tell rows of `left` apart, by default all. Naming fewer lets
+            Spark skip the others where the result does not use them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be balanced")
     right_hot = right_hot - left_hot - {None} if how in ("inner", "left") else NO_HOT_KEYS
-    if left_hot or right_hot:
-        return _left_columns_first(_sliced_join(left, right, keys, how, left_hot, right_hot), left)
-    return _left_columns_first(left.join(right, keys, how), left)
-
-
-def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
-    names = left.columns + [name for name in joined.columns if name not in left.columns]
-    return joined if names == joined.columns else joined.selectExpr(*map(quoted, names))
-
+    if not left_hot and not right_hot:
+        return _left_columns_first(left.join(right, keys, how), left)
 
-def _sliced_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    how: str,
-    left_hot: HotKeys,
-    right_hot: HotKeys,
-) -> DataFrame:
-    slices = shuffle_partitions(left.sparkSession)
     hot_on_left, hot_on_right = _is_among(keys[0], left_hot), _is_among(keys[0], right_hot)
-    salted_right = _salted(right, slices, sliced=hot_on_right, copied=hot_on_left)
+    sliced_left = _sliced(left, hot_on_left, slice_by)
     if not right_hot:
-        salted_left = left.withColumn(_SALT, _slice_number(slices, hot_on_left))
-        return salted_left.join(salted_right, [*keys, _SALT], how).drop(_SALT)
+        copied_right = _copied(right.withColumn(_SLICE, F.lit(0)), hot_on_left)
+        joined = sliced_left.join(copied_right, [*keys, _SLICE], how)
+        return _left_columns_first(joined.drop(_SLICE), left)
 
     # A copied left row finds no partner in an empty slice, which must not count as being unmatched.
     # That takes knowing which hot keys really occur on the right.
-    split_keys = right.where(hot_on_right).select(*keys, F.lit(True).alias(_SPLIT)).distinct()
-    flagged_left = balanced_join(left, split_keys, keys, "left", left_hot)
-    salted_left = _salted(flagged_left, slices, sliced=hot_on_left, copied=F.col(_SPLIT))
-    return (
-        salted_left.join(salted_right.withColumn(_MATCHED, F.lit(True)), [*keys, _SALT], how)
-        .where(f"{_MATCHED} OR {_SPLIT} IS NULL")
-        .drop(_SALT, _SPLIT, _MATCHED)
-    )
+    split_keys = right.where(hot_on_right).select(*keys).distinct()
+    flags = split_keys.withColumns({_SLICE: F.lit(0), _SPLIT: F.lit(True)})
+    copied_left = _copied(sliced_left.join(flags, [*keys, _SLICE], "left"), F.col(_SPLIT))
+    copied_right = _copied(_sliced(right, hot_on_right), hot_on_left)
+    joined = copied_left.join(copied_right.withColumn(_MATCHED, F.lit(True)), [*keys, _SLICE], how)
+    joined = joined.where(f"{_MATCHED} OR {_SPLIT} IS NULL")
+    return _left_columns_first(joined.drop(_SLICE, _SPLIT, _MATCHED), left)
+
+
+def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    names = left.columns + [name for name in joined.columns if name not in left.columns]
+    return joined if names == joined.columns else joined.selectExpr(*map(quoted, names))
 
 
 def _is_among(key: str, hot: HotKeys) -> Column:
@@ -130,19 +125,27 @@ def _is_among(key: str, hot: HotKeys) -> Column:
     return listed | F.isnull(key) if None in hot else listed
 
 
-def _slice_number(slices: int, sliced: Column) -> Column:
-    """A row's slice is the partition it comes from.
+def slice_count(rows: DataFrame) -> int:
+    """Into how many parts a huge group of these rows is cut."""
+    return SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
+def _sliced(rows: DataFrame, is_hot: Column, by: Sequence[str] | None = None) -> DataFrame:
+    """Put each hot row into a slice by its values and its partition, and all others into slice 0.
 
-    Unlike a hash of its values, this also spreads identical rows; unlike `rand()`, it gives a
-    retried task the same answer in whatever order its rows arrive.
+    The partition also spreads identical rows. Unlike `rand()`, this gives a retried task the same
+    answer in whatever order its rows arrive.
     """
-    return F.when(sliced, F.spark_partition_id() % slices).otherwise(0)
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    values = [quoted(name) for name in hashable if by is None or name in by]
+    number = F.pmod(F.hash(F.spark_partition_id(), *values), slice_count(rows))
+    return rows.withColumn(_SLICE, F.when(is_hot, number).otherwise(0))
 
 
-def _salted(rows: DataFrame, slices: int, sliced: Column, copied: Column) -> DataFrame:
-    last = F.when(copied, slices - 1).otherwise(F.col(_SALT))
-    numbered = rows.withColumn(_SALT, _slice_number(slices, sliced))
-    return numbered.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+def _copied(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Copy each hot row from slice 0 into all slices."""
+    last = F.when(is_hot, slice_count(rows) - 1).otherwise(F.col(_SLICE))
+    return rows.withColumn(_SLICE, F.explode(F.sequence(_SLICE, last)))
 
 
 class Lookup:

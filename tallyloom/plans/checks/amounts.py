@@ -1,16 +1,21 @@
 """Amounts that do not add up, or do not look like their peers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.operators.aggregates import tally
 from tallyloom.operators.ordered import lower_medians
 from tallyloom.plans.reconciliation.outcome import order_ledger, order_rows
-from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
-from tallyloom.sources.exports import open_sources
+from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
+from tallyloom.sources.exports import open_sources, read_occurring
 from tallyloom.storage.scratch import materialize
 
 # A difference of up to one cent is put down to rounding.
 ROUNDING_TOLERANCE = "0.01"
 
+# The ages in days at which the bands of open balances begin.
+AGE_BANDS = (0, 31, 61, 91, 366)
+
 
 def paid_vs_billed(spark: SparkSession, folder: str) -> DataFrame:
     """Compare what each reconciled order was billed, freight included, with what was paid for it."""
@@ -31,6 +36,40 @@ def paid_vs_billed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """What is still owed for unpaid and underpaid orders, by their age at the latest purchase.
+
+    Reconciliation drops the first kind and does not notice the second. An order counts once, from
+    its earliest purchase time, unless any of its rows is canceled. `min_age_days` names a band of
+    `AGE_BANDS`, and is null for undated orders.
+    """
+    items, payments = open_sources(spark, folder, ORDER_ITEMS, PAYMENTS)
+    is_open = f"NOT is_canceled AND has_items AND billed - total_paid > {ROUNDING_TOLERANCE}"
+    by_day = materialize(
+        read_occurring(spark, folder, ORDERS)
+        .where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.expr(f"date(min({PURCHASED_AT})) AS day"),
+            F.expr("any(order_status = 'canceled') AS is_canceled"),
+        )
+        .join(order_ledger(items.rows, payments.rows), "order_id", "left")
+        .groupBy("day")
+        .agg(
+            F.expr(f"count_if({is_open} AND NOT has_payment) AS unpaid_orders"),
+            F.expr(f"count_if({is_open} AND has_payment) AS underpaid_orders"),
+            F.expr(f"sum(billed - total_paid) FILTER (WHERE {is_open}) AS open_amount"),
+        )
+    )
+    band = F.greatest(*(F.when(F.col("age") >= start, start) for start in AGE_BANDS))
+    return tally(
+        "min_age_days",
+        by_day.where("open_amount IS NOT NULL")
+        .withColumn("age", F.datediff(by_day.select(F.max("day")).scalar(), "day"))
+        .select(band.alias("min_age_days"), "unpaid_orders", "underpaid_orders", "open_amount"),
+    )
+
+
 def price_outliers(
     spark: SparkSession, folder: str, factor: int = 10, min_prices: int = 5
 ) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Order times that are absent, or contradict each other or the status."""
+"""Order times that are absent, contradict each other or the status, or leave holes in the year."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.operators.calendar import fill_calendar
 from tallyloom.sources.catalog import DELIVERED_AT, ORDERS, PURCHASED_AT
 from tallyloom.sources.exports import read_cleaned
 
@@ -31,3 +33,29 @@ def order_date_checks(spark: SparkSession, folder: str) -> DataFrame:
         .where("is_broken")
         .drop("is_broken")
     )
+
+
+def daily_volume_checks(spark: SparkSession, folder: str, lookback_days: int = 56) -> DataFrame:
+    """Judge each day's number of orders, to find days that an export lost or holds twice.
+
+    `usual_count` is the median over the days with orders among the `lookback_days` before. A day is
+    'low' or 'high' if it is off by half of that or more, and by over four standard deviations of a
+    Poisson count, so that chance does not flag a small shop. Any other day is 'normal'.
+    """
+    counts = (
+        read_cleaned(spark, folder, ORDERS)
+        .groupBy(F.expr(f"date({PURCHASED_AT}) AS purchase_date"))
+        .agg(F.count("*").alias("order_count"))
+        .dropna()
+    )
+    days = fill_calendar(counts, "purchase_date", "day")
+    usual = (
+        days.where("order_count > 0")
+        .selectExpr("*", f"explode(sequence(1, {lookback_days})) AS days_later")
+        .groupBy(F.expr("date_add(purchase_date, days_later) AS purchase_date"))
+        .agg(F.median("order_count").alias("usual_count"))
+    )
+    deviation = "abs(order_count - usual_count)"
+    is_off = f"{deviation} >= usual_count / 2 AND {deviation} > 4 * sqrt(usual_count)"
+    verdict = f"IF({is_off}, IF(order_count < usual_count, 'low', 'high'), 'normal') AS verdict"
+    return days.join(usual, "purchase_date", "left").selectExpr("*", verdict)

@@ -11,8 +11,8 @@ from tallyloom.functions.text import is_missing
 from tallyloom.functions.times import parse_time
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.cleaning import typed
-from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS
-from tallyloom.sources.delivery import PLACE, Delivery, value_under
+from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, SOURCES
+from tallyloom.sources.delivery import PLACE, Delivery, names_by_source, value_under
 from tallyloom.sources.exports import read_export, read_table
 from tallyloom.sources.spec import Rule, SourceSpec
 from tallyloom.storage.publish import publish
@@ -59,6 +59,33 @@ def validate_export_headers(spark: SparkSession, folder: str) -> DataFrame:
     return Delivery(read_table(spark, folder, "export_lines")).files()
 
 
+def header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct headers that each source is delivered with, and how they depart from its layout.
+
+    This shows drift that validation lets pass, such as a new column or an optional one that is gone,
+    and which aliases `remap_export_columns` needs. Lists of names are joined by commas.
+    """
+    usual = names_by_source({spec: spec.layout.names for spec in SOURCES})
+    return (
+        Delivery(read_table(spark, folder, "export_lines"))
+        .headers()
+        .where(usual.isNotNull())
+        .groupBy("source_name", "header", "accepted")
+        .agg(F.count("*").alias("n_files"), F.min("file_name").alias("first_file"))
+        .select(
+            "source_name",
+            "first_file",
+            "n_files",
+            "accepted",
+            F.concat_ws(",", F.array_except(usual, "header")).alias("absent_columns"),
+            F.concat_ws(",", F.array_except("header", usual)).alias("extra_columns"),
+            (F.array_intersect("header", usual) != F.array_intersect(usual, "header")).alias(
+                "reordered"
+            ),
+        )
+    )
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed records of the accepted item files, typed and bound by column name."""
     return _typed_records(_files_of(spark, folder, ORDER_ITEMS), ORDER_ITEMS, *PLACE)

@@ -12,6 +12,7 @@ from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.cleaning import COPIES, finished, with_copy_counts
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from tallyloom.sources.csv_files import refusals_as_errors_of
 from tallyloom.sources.exports import read_export, read_exports
 from tallyloom.sources.source import Source, stored_sources
 from tallyloom.sources.spec import SourceSpec
@@ -27,7 +28,8 @@ def load(raw: DataFrame, spec: SourceSpec, output: str | None = None) -> DataFra
     repeats = Observation()
     distinct = with_copy_counts(raw, spec).observe(repeats, F.expr(f"sum({COPIES} - 1) AS n"))
     output = output or scratch_folder(raw.sparkSession, spec.name)
-    cleaned = publish(finished(distinct.drop(COPIES), spec), output)
+    with refusals_as_errors_of(spec):
+        cleaned = publish(finished(distinct.drop(COPIES), spec), output)
     logger.info("%s: dropped %d repeated rows", spec.name, repeats.get["n"] or 0)
     return cleaned
 

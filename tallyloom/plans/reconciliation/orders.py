@@ -1,7 +1,5 @@
 """The reconciled table: one wide row per order that has both items and a payment."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.text import quoted
@@ -20,8 +18,7 @@ def assemble(
     """
     facts = baskets.join(payments, "order_id")
     matched = orders.yielding_to(facts.columns, "_x").join(facts, "order_id", "inner")
-    spec = replace(orders.spec, required=(*orders.spec.required, *facts.columns))
-    wide = Source(spec, matched, orders.hot_keys).attach(customers)
+    wide = orders.with_rows(matched).attach(customers, keep=facts.columns)
     category_last = sorted(wide.columns, key=lambda name: name == "dominant_category")
     return wide.selectExpr(*map(quoted, category_last))
 

@@ -24,11 +24,13 @@ def parse_mixed_dates(
     spark: SparkSession, folder: str, formats: tuple[str, ...] = EXPORT_TIME_FORMATS
 ) -> DataFrame:
     """Both times of every raw order under the first format that fits, with that format's number."""
-    readings = []
+    orders, columns = read_export(spark, folder, ORDERS), ["order_id"]
     for prefix, name in (("purchase", PURCHASED_AT), ("delivered", DELIVERED_AT)):
-        readings.append(first_fitting_time(F.col(name), formats).alias(f"{prefix}_time"))
-        readings.append(first_fitting_format(F.col(name), formats).alias(f"{prefix}_format"))
-    return read_export(spark, folder, ORDERS).select("order_id", *readings)
+        text, time = F.col(name), f"{prefix}_time"
+        orders = orders.withColumn(time, first_fitting_time(text, formats))
+        number = first_fitting_format(text, F.col(time), formats)
+        columns += [time, number.alias(f"{prefix}_format")]
+    return orders.select(columns)
 
 
 def match_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:

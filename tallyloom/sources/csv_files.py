@@ -1,10 +1,11 @@
 """Headered UTF-8 CSV files, read and written so that no value changes on the way."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,11 +69,11 @@ def _parsed(records: DataFrame, layout: StructType) -> DataFrame:
     text = F.col("line_text")
     is_other_header = header_fields(text) != text_array(layout.names[:-1])
     complaint = F.concat("file_path", F.lit(" has another header: "), text)
+    # Filters are not pushed through `inline`, so none ever sees a part of a record on its own.
     return (
         _refusing(records, (F.col("line_no") == 1) & is_other_header, complaint)
         .where("line_no > 1 AND line_text != ''")
-        .select(F.from_csv(text, layout.toDDL(), _READING).alias("record"))
-        .select("record.*")
+        .select(F.inline(F.array(F.from_csv(text, layout.toDDL(), _READING))))
     )
 
 
@@ -80,6 +81,18 @@ def _refusing(rows: DataFrame, is_bad: Column, complaint: Column) -> DataFrame:
     return rows.where(F.when(is_bad, F.raise_error(complaint)).otherwise(True))
 
 
+@contextmanager
+def refusals_as_errors_of(spec: SourceSpec) -> Iterator[None]:
+    """Raise `UnreadableSourceError` if an action meets a record that `read_csv` refuses."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        problem = error.getMessageParameters()["errorMessage"]
+        raise UnreadableSourceError(spec.name, problem) from error
+
+
 def _file_name_pattern(spec: SourceSpec) -> str:
     """Matches the names of CSV files that hold the source's name as a word."""
     return rf"(?i)(?<![a-z]){re.escape(spec.name)}(?![a-z]).*\.csv(\.\w+)?$"

@@ -41,10 +41,7 @@ class Delivery:
     ):
         self._lines = lines
         self._specs = specs
-        self._required = F.lit(None).cast("array<string>")
-        for spec in specs:
-            is_source = F.col("source_name") == spec.name
-            self._required = F.when(is_source, text_array(spec.required)).otherwise(self._required)
+        self._required = names_by_source({spec: spec.required for spec in specs})
         self._headers = Lookup(self._read_headers(aliases), FILE)
 
     def _read_headers(self, aliases: Mapping[str, str] | None) -> DataFrame:
@@ -64,6 +61,10 @@ class Delivery:
     def _is_complete(self, header: Column) -> Column:
         return F.array_size(F.array_except(self._required, header)).eqNullSafe(0)
 
+    def headers(self) -> DataFrame:
+        """One row per file that has a first line: its `header` and whether it is `accepted`."""
+        return self._headers.rows
+
     def files(self) -> DataFrame:
         """One row per file: its `missing_columns`, whether it is `accepted`, and `n_records`."""
         sizes = self._lines.groupBy(*FILE).agg(F.expr(f"count_if({_IS_RECORD}) AS n_records"))
@@ -137,6 +138,12 @@ class Delivery:
         )
 
 
+def names_by_source(names: Mapping[SourceSpec, Sequence[str]]) -> Column:
+    """The names listed for a row's `source_name` as an array, or null for any other source."""
+    lists = (F.when(F.col("source_name") == s.name, text_array(n)) for s, n in names.items())
+    return F.coalesce(*lists)
+
+
 def value_under(name: Column | str) -> Column:
     """A record's value under the first header name that equals `name`, or null."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)

@@ -63,7 +63,7 @@ class Source:
 
     def join(self, table: DataFrame, on: str, how: str = "left") -> DataFrame:
         """Join the rows to a table that has few rows per key, spreading out the hot keys."""
-        return balanced_join(self.rows, table, on, how, self.hot(on))
+        return balanced_join(self.rows, table, on, how, self.hot(on), slice_by=self.spec.required)
 
     def join_by_key(self, table: DataFrame, on: str) -> DataFrame:
         """A left `join` to a table of distinct rows, with the result partitioned as in `by_key`.
@@ -79,20 +79,22 @@ class Source:
         spec = self.spec.with_rules(**dict.fromkeys(referred.columns, Rule()))
         return clean_clustered(joined.drop(_REFERENCE), spec)
 
-    def attach(self, parent: "Source") -> DataFrame:
+    def attach(self, parent: "Source", keep: Iterable[str] = ()) -> DataFrame:
         """Add all columns of the parent rows that each row refers to, or nulls if there are none.
 
-        A name that both sides use gets `_x` here and `_y` there, unless that side requires it.
+        A name that both sides use gets `_x` here and `_y` there, unless that side requires it. The
+        columns in `keep` count as required here.
         """
         key = parent.spec.key
-        left = self.yielding_to(parent.rows.columns, "_x").rows
+        left = self.yielding_to(parent.rows.columns, "_x", keep).rows
         right = parent.yielding_to(self.rows.columns, "_y").rows
-        return balanced_join(left, right, key, "left", self.hot(key), parent.hot(key))
+        hot = self.hot(key), parent.hot(key)
+        return balanced_join(left, right, key, "left", *hot, slice_by=self.spec.required)
 
-    def yielding_to(self, names: Iterable[str], suffix: str) -> "Source":
+    def yielding_to(self, names: Iterable[str], suffix: str, keep: Iterable[str] = ()) -> "Source":
         """Add `suffix` to the optional columns that have one of these names, in any case."""
         taken = {name.lower() for name in names}
-        optional = (name for name in self.rows.columns if name not in self.spec.required)
+        optional = set(self.rows.columns) - {*self.spec.required, *keep}
         renames = {name: name + suffix for name in optional if name.lower() in taken}
         return self.with_rows(self.rows.withColumnsRenamed(renames)) if renames else self
 

@@ -18,7 +18,6 @@ from tallyloom.storage.files import exists, list_names, write_lines
 
 BATCH = "batch_id"
 
-_MARKER = "_COMMITTED"
 _IS_TOMBSTONE = "is_tombstone"
 
 
@@ -29,13 +28,19 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
         self._schema: StructType | None = None
+        self._committed: set[int] = set()
 
     def _path(self, batch_id: int) -> str:
         return f"{self._folder}/{BATCH}={batch_id}"
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self._path(batch_id)}/_COMMITTED"
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch is committed."""
-        return exists(self._spark, f"{self._path(batch_id)}/{_MARKER}")
+        if batch_id not in self._committed and exists(self._spark, self._marker(batch_id)):
+            self._committed.add(batch_id)
+        return batch_id in self._committed
 
     def batch_ids(self, after: int = -1) -> list[int]:
         """The committed batches, in ascending order."""
@@ -57,7 +62,7 @@ class AppendTable:
         if self._schema is None and not self.batch_ids():
             self._schema = rows.schema
         rows.write.mode("overwrite").parquet(self._path(batch_id))
-        write_lines(self._spark, f"{self._path(batch_id)}/{_MARKER}")
+        write_lines(self._spark, self._marker(batch_id))
 
     def read_batches(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of these batches, by default all, with their batch in the column `BATCH`."""

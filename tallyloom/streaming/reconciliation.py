@@ -9,6 +9,7 @@ from tallyloom.functions.times import month_start
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.calendar import fill_calendar
 from tallyloom.operators.cleaning import clean, cleaned_key, typed_columns
+from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import with_fan_out
 from tallyloom.session import concurrently
@@ -145,7 +146,8 @@ class MonthlyVolumeStream(StreamJob):
             )
         )
         return (
-            per_order.join(self._order_months.read(), "order_id")
+            Lookup(per_order, "order_id")
+            .attach(self._order_months.read(), "inner")
             .groupBy(F.col("month").alias(PURCHASED_AT))
             .agg(
                 F.expr("sum(IF(was_unpaid, n_rows, 0)) AS order_count"),

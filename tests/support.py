@@ -39,7 +39,8 @@ def arrow_table(layout: StructType, rows: Iterable[Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame with columns given as DDL."""
-    return spark.createDataFrame(arrow_table(StructType.fromDDL(columns), rows))
+    layout = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(layout, rows), layout)
 
 
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
