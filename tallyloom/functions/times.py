@@ -56,14 +56,6 @@ def first_fitting_time(text: Column, formats: Sequence[str]) -> Column:
     return F.coalesce(*(parse_time(text, time_format) for time_format in formats))
 
 
-def first_fitting_format(text: Column, time: Column, formats: Sequence[str]) -> Column:
-    """The position, from 1, of the format by which `first_fitting_time` read `text` as `time`."""
-    position = F.when(time.isNull(), None)
-    for number, time_format in enumerate(formats[:-1], 1):
-        position = position.when(parse_time(text, time_format).isNotNull(), number)
-    return position.otherwise(len(formats))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from `start` to `end` in seconds, with its fraction."""
     return (end - start).cast("decimal(18,6)")

@@ -1,4 +1,4 @@
-"""Per-key summaries. Each shrinks its input before the shuffle, so a huge key costs nothing extra."""
+"""Per-key summaries. Each shrinks its input before the shuffle, so a huge key does no harm."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -33,7 +33,7 @@ def tally(key: str | Sequence[str], *parts: DataFrame) -> DataFrame:
 
 
 def most_voted(label: str, votes: str) -> Column:
-    """Aggregate rows of distinct labels to the non-null one with most votes, ties to the smallest."""
+    """Aggregate distinct labels to the non-null one with most votes; ties go to the smallest."""
     ballot = f"named_struct('against', -{votes}, 'label', {label})"
     return F.expr(f"min(CASE WHEN {label} IS NOT NULL THEN {ballot} END).label")
 

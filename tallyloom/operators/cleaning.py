@@ -99,13 +99,19 @@ def clean(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return finished(typed(raw, spec).distinct(), spec)
 
 
+def cleaned_values(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Every row of an export with its values cleaned; none is dropped. It works on streams too."""
+    spec.require_columns(raw.columns)
+    return raw.select([_typed_and_cleaned_column(spec.rule_for(f), f.name) for f in raw.schema])
+
+
 def clean_with_repeats(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The rows of `clean`, each as often as it was exported.
 
     Where it only matters which values occur, and not how often, this saves a shuffle of whole rows
     and lets the scan skip the columns that are not used.
     """
-    return finished(typed(raw, spec), spec)
+    return _filtered(cleaned_values(raw, spec), spec)
 
 
 def clean_clustered(raw: DataFrame, spec: SourceSpec) -> DataFrame:

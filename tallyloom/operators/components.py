@@ -43,7 +43,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: Lookup) -> DataFrame:
-    """Move both ends of every edge to their targets, by moving one end and turning the edge twice."""
+    """Move both ends of every edge to their targets: twice, move one end and turn the edge."""
     for _ in range(2):
         edges = targets.attach(edges).selectExpr("neighbour AS node", "component AS neighbour")
     return edges.where("node != neighbour").distinct()

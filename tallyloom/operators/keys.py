@@ -12,7 +12,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row per non-null key that has several rows.
 
     Gives `key_value`, `n_rows`, the distinct rows as `n_versions`, and the sorted names of the
-    columns in which they disagree, joined by commas, as `differing_columns`. Null counts as a value.
+    columns in which they disagree, joined by commas, as `differing_columns`. Null is a value.
     """
     differing = []
     for name in sorted(set(rows.columns) - {key}):

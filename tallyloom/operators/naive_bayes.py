@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # The model's size: it chooses among this many of the commonest labels.
 MAX_CLASSES = 1000
 
-# A class's variance is drawn towards the pooled one as if by this many rows, which steadies rare ones.
+# To steady rare classes, a variance is drawn towards the pooled one as if by this many rows.
 _PRIOR_ROWS = 5
 _MIN_VARIANCE = 1e-6
 _MODEL_TYPE = "array<struct<label: string, prior: double, mean: array<double>, var: array<double>>>"
@@ -36,12 +36,13 @@ def fit(training: DataFrame, label: str, features: Sequence[str]) -> list[dict]:
     model = []
     for row, gaussians in zip(classes, zip(*by_feature)):
         means, variances = zip(*gaussians)
-        model.append({"label": row[label], "prior": math.log(row.n), "mean": means, "var": variances})
+        prior = math.log(row.n)
+        model.append({"label": row[label], "prior": prior, "mean": means, "var": variances})
     return model
 
 
 def _gaussians(moments: Sequence[Row]) -> list[tuple[float, float]]:
-    """One feature's mean and variance per class. A class that never has it gets those of all rows."""
+    """One feature's mean and variance per class. A class without it gets those of all rows."""
     rows = max(sum(m.n for m in moments), 1)
     overall = sum(m.n * m.mean for m in moments) / rows
     within = sum(m.n * m.var for m in moments) / rows + _MIN_VARIANCE
@@ -65,9 +66,10 @@ def predict(rows: DataFrame, model: list[dict], features: Sequence[str]) -> Data
     )
     score = f"c.prior - ({' + '.join(terms)}) / 2"
     odds = "aggregate(_scores, 0D, (total, other) -> total + exp(other.score - _best.score))"
+    outcome = ("_best.label AS prediction", f"try_divide(1, {odds}) AS confidence")
     return (
         rows.withColumn("_model", F.from_json(F.lit(json.dumps(model)), _MODEL_TYPE))
         .withColumn("_scores", F.expr(f"transform(_model, c -> struct({score} AS score, c.label))"))
         .withColumn("_best", F.array_max("_scores"))
-        .selectExpr(*rows.columns, "_best.label AS prediction", f"try_divide(1, {odds}) AS confidence")
+        .selectExpr(*rows.columns, *outcome)
     )

@@ -132,8 +132,8 @@ class OrderedGroups:
         )
         segment_rows = size.get["n"] // slice_count(rows) + 1
         segments = placed.withColumn("_segment", F.expr(f"_place div {segment_rows}"))
-        # A group that was cut is the first in some segment, so there are only a few per task. Places
-        # are consecutive, except that they jump to a multiple of 2**33 at the start of a partition.
+        # A group that was cut is the first in some segment, so there are only a few per task.
+        # Places are consecutive, but jump to a multiple of 2**33 at the start of each partition.
         starts = segments.where(f"_place % {segment_rows} = 0 OR _place % {2**33} = 0")
         return cls(segments, tuple(group_by), starts.select(*group_by))
 
@@ -173,8 +173,8 @@ class OrderedGroups:
 def interpolate(groups: OrderedGroups, column: str) -> DataFrame:
     """Fill the nulls between known values along a straight line, by position in the group.
 
-    `column` becomes a double; nulls before the first or after the last known value stay. Adds `seq`,
-    the position from 1, and `interpolated`, which is true where a null was filled.
+    `column` becomes a double; nulls before the first or after the last known value stay. Adds
+    `seq`, the position from 1, and `interpolated`, which is true where a null was filled.
     """
     known = f"CASE WHEN {column} IS NOT NULL THEN struct(seq AS x, double({column}) AS y) END"
     on_line = "_before.y + (_after.y - _before.y) * (seq - _before.x) / (_after.x - _before.x)"

@@ -21,7 +21,7 @@ _EXACT_AS_DOUBLE = 10**13
 
 
 def key_sketch(keys: DataFrame) -> DataFrame:
-    """One row for the non-null values of a one-column table: `n_rows` and a HyperLogLog `sketch`."""
+    """The non-null values of a one-column table as `n_rows` and a HyperLogLog `sketch`."""
     # The sketch would skip empty strings, so it is given their hashes.
     return (
         keys.toDF("key")
@@ -41,12 +41,13 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     """
     reported = int(2 / min_share)
     tracked = int(20 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})")
     return (
         values.toDF("value")
         .dropna()
         .selectExpr("string(value) AS value", _MERGE_GROUP)
         .groupBy("merge_group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy(F.lit(True))
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {reported}))")
@@ -64,7 +65,9 @@ def money_quantiles(
     """
     rows = rows.select(key, amount).dropna()
     sketched = F.percentile_approx(F.col(amount).cast("double"), list(quantiles.values()), 10_000)
-    estimates = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), sketched.alias("q")))
+    estimates = materialize(
+        rows.groupBy(key).agg(F.count("*").alias("n_rows"), sketched.alias("q"))
+    )
     if estimates.where(f"exists(q, value -> abs(value) >= {_EXACT_AS_DOUBLE})").isEmpty():
         money_type = rows.schema[amount].dataType.simpleString()
         values = (f"CAST(q[{n}] AS {money_type}) AS {name}" for n, name in enumerate(quantiles))

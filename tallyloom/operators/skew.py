@@ -68,6 +68,27 @@ def _heavy_values(sample: DataFrame, probes: int) -> list[Row]:
     return [row for row in counts if not row.is_total and row.n * shares >= totals[row.probe]]
 
 
+class KeyProfile:
+    """The hot keys of a table's columns, each looked for once and only if it is asked about."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self._found: dict[str, HotKeys] = {}
+
+    def hot(self, column: str) -> HotKeys:
+        """The hot values of a column."""
+        if column not in self._found:
+            KeyProfile.look_ahead([(self, column)])
+        return self._found[column]
+
+    @staticmethod
+    def look_ahead(columns: Sequence[tuple["KeyProfile", str]]) -> None:
+        """Sample, in one job, several columns that will be asked about."""
+        found = find_hot_keys(*((profile._table, name) for profile, name in columns))
+        for (profile, name), hot in zip(columns, found):
+            profile._found[name] = hot
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

@@ -16,8 +16,8 @@ def join_within_days(
 ) -> DataFrame:
     """The pairs with one key in which the later row follows within `days`, both ends included.
 
-    `times` names the time column of each side. Time is cut into periods of that many days, and a row
-    is only compared with its own period and the next, not with the key's whole history.
+    `times` names the time column of each side. Time is cut into periods of that many days, and
+    a row is only compared with its own period and the next, not with the key's whole history.
     """
     start, end = times
     own, other = (f"floor(unix_date(date({time})) / {max(days, 1)})" for time in times)

@@ -88,7 +88,7 @@ def changed_cells(raw: DataFrame, spec: SourceSpec) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column of every export, the rows and nulls before and after cleaning, and those filled."""
+    """Per exported column, the rows and nulls before and after cleaning, and those filled."""
     exports = read_exports(spark, folder).items()
     return append_labelled("source_name", {s.name: audit_columns(raw, s) for s, raw in exports})
 

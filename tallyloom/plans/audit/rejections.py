@@ -71,8 +71,8 @@ def rejected_rows(spark: SparkSession, folder: str, output: str | None = None) -
     """Write each source's discarded rows, as typed, with their reasons; return keys and reasons.
 
     A row is discarded as a 'duplicate', for an 'invalid_status', as an order with 'no_items' or
-    'no_payment' (or both, giving two rows), or as an item or payment with 'no_parent_order' or whose
-    order was left out ('parent_dropped').
+    'no_payment' (or both, giving two rows), or as an item or payment with 'no_parent_order' or
+    whose order was left out ('parent_dropped').
     """
     output = output or scratch_folder(spark, "rejected")
     exports = read_exports(spark, folder)

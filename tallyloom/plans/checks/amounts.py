@@ -18,7 +18,7 @@ AGE_BANDS = (0, 31, 61, 91, 366)
 
 
 def paid_vs_billed(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare what each reconciled order was billed, freight included, with what was paid for it."""
+    """Compare what each reconciled order was billed, freight included, with what was paid."""
     orders, items, payments = open_sources(spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS)
     verdict = f"""CASE WHEN difference < -{ROUNDING_TOLERANCE} THEN 'underpaid'
                        WHEN difference > {ROUNDING_TOLERANCE} THEN 'overpaid'

@@ -27,7 +27,7 @@ def _extra_rows(rows: DataFrame, amount: str) -> DataFrame:
 
 
 def hidden_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order, the items and payments that only cleaning made identical, and the money they add."""
+    """Per order, the items and payments that only cleaning made equal, and the money they add."""
     items, payments = open_sources(spark, folder, ORDER_ITEMS, PAYMENTS)
     extras = {
         ORDER_ITEMS.name: _extra_rows(items.rows, "price + freight_value"),

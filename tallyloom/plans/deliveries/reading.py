@@ -62,7 +62,7 @@ def validate_export_headers(spark: SparkSession, folder: str) -> DataFrame:
 def header_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct headers that each source is delivered with, and how they depart from its layout.
 
-    This shows drift that validation lets pass, such as a new column or an optional one that is gone,
+    This shows drift that validation lets pass, such as a new column or a lost optional one,
     and which aliases `remap_export_columns` needs. Lists of names are joined by commas.
     """
     usual = names_by_source({spec: spec.layout.names for spec in SOURCES})

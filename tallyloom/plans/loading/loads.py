@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 
 def load(raw: DataFrame, spec: SourceSpec, output: str | None = None) -> DataFrame:
-    """Clean an export into a Parquet table and return that. Repeats are counted in the same pass."""
+    """Clean an export into a Parquet table and return that. Repeats are counted on the way."""
     repeats = Observation()
     distinct = with_copy_counts(raw, spec).observe(repeats, F.expr(f"sum({COPIES} - 1) AS n"))
     output = output or scratch_folder(raw.sparkSession, spec.name)

@@ -41,8 +41,8 @@ class _AllCells:
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Which spellings of a missing value each text column uses.
 
-    `n_missing` counts the cells that are exactly the token and become null. `n_escaped` counts those
-    that only equal it once trimmed, and so slip through cleaning as ordinary text.
+    `n_missing` counts the cells that are exactly the token and become null. `n_escaped` counts
+    those that only equal it once trimmed, and so slip through cleaning as ordinary text.
     """
     cells = _AllCells(spark, folder, text_only=True)
     token = "CASE WHEN text IS NULL THEN '(null)' WHEN bare = '' THEN '(empty)' ELSE bare END"
@@ -58,7 +58,7 @@ def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw column: missing cells, exact distinct values, padding, lengths and commonest value."""
+    """Per raw column: missing cells, exact distinct values, padding, lengths and top value."""
     cells = _AllCells(spark, folder, text_only=False)
     values = cells.rows.groupBy("column_no", null_if_missing(F.col("text")).alias("text")).count()
     every_column = spark.range(0, len(cells.columns), 1, 1).selectExpr("int(id) AS column_no")

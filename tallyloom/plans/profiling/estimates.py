@@ -17,20 +17,20 @@ def _keys(raw: DataFrame, spec: SourceSpec, column: str) -> DataFrame:
 
 def _coverage(children: DataFrame, parents: DataFrame) -> DataFrame:
     sides = append_labelled("side", {"child": key_sketch(children), "parent": key_sketch(parents)})
-    overlap = "least(child_keys + parent_keys - all_keys, child_keys, parent_keys)"
+    overlap = "greatest(least(child_keys + parent_keys - all_keys, child_keys, parent_keys), 0)"
     return sides.selectExpr(
         "sum(n_rows) FILTER (WHERE side = 'child') AS child_rows",
         "sum(hll_sketch_estimate(sketch)) FILTER (WHERE side = 'child') AS child_keys",
         "sum(hll_sketch_estimate(sketch)) FILTER (WHERE side = 'parent') AS parent_keys",
         "hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE n_rows > 0)) AS all_keys",
-    ).selectExpr("child_rows", "child_keys", "parent_keys", f"greatest({overlap}, 0) AS shared_keys")
+    ).selectExpr("child_rows", "child_keys", "parent_keys", f"{overlap} AS shared_keys")
 
 
 def approx_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For each link between the raw exports, roughly how many keys each side has and both share."""
     raw = read_exports(spark, folder)
     coverage = {
-        name: _coverage(_keys(raw[child], child, parent.key), _keys(raw[parent], parent, parent.key))
+        name: _coverage(*(_keys(raw[side], side, parent.key) for side in (child, parent)))
         for name, (child, parent) in LINKS.items()
     }
     return append_labelled("link", coverage)

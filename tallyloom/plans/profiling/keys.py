@@ -6,6 +6,14 @@ from tallyloom.operators.aggregates import append_labelled
 from tallyloom.operators.keys import link_health, repeated_keys, require_unique
 from tallyloom.sources.catalog import CUSTOMERS, LINKS, ORDERS, PRODUCTS, SOURCES
 from tallyloom.sources.exports import open_sources
+from tallyloom.sources.source import Source
+
+
+def _conflicts(source: Source) -> DataFrame:
+    """Comparing all columns is costly, so it is only done for the few keys that repeat."""
+    key = source.spec.key
+    repeating = source.rows.groupBy(key).count().where("count > 1")
+    return repeated_keys(source.join(repeating.select(key), key, "left_semi"), key)
 
 
 def duplicate_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -18,7 +26,7 @@ def duplicate_keys(spark: SparkSession, folder: str, strict: bool = False) -> Da
     if strict:
         for source in sources:
             require_unique(source.rows, source.spec.key, source.spec.name)
-    repeats = {source.spec.name: repeated_keys(source.rows, source.spec.key) for source in sources}
+    repeats = {source.spec.name: _conflicts(source) for source in sources}
     return append_labelled("source_name", repeats)
 
 

@@ -1,4 +1,4 @@
-"""Items and payments summed up per order. Joining them row by row would multiply one by the other."""
+"""Items and payments summed up per order, as a join of their rows would multiply them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,5 @@
 """Repairs to customers, from what other customers have in common with them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ def standardize_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_state_from_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Propose a state for each customer without one, by vote of the customers with the same zip."""
-    [customers] = open_sources(spark, folder, replace(CUSTOMERS, references=("customer_zip",)))
+    [customers] = open_sources(spark, folder, CUSTOMERS)
     elections = (
         customers.rows.where(f"NOT {HAS_NO_STATE} AND customer_zip != ''")
         .groupBy("customer_zip", "customer_state")
@@ -55,7 +53,8 @@ def _token_links(customers: DataFrame, max_holders: int) -> DataFrame:
     holdings = materialize(
         customers.where("customer_id IS NOT NULL")
         .selectExpr(
-            "customer_id", "stack(2, 1, customer_person_id, 2, customer_contact_id) AS (kind, token)"
+            "customer_id",
+            "stack(2, 1, customer_person_id, 2, customer_contact_id) AS (kind, token)",
         )
         .where("token != ''")
         .distinct()

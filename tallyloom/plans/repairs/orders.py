@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import EXPORT_TIME_FORMATS, first_fitting_format, first_fitting_time
+from tallyloom.functions.times import EXPORT_TIME_FORMATS, parse_time
 from tallyloom.operators.aggregates import most_complete_rows
-from tallyloom.operators.cleaning import is_allowed, repaired, typed
+from tallyloom.operators.cleaning import cleaned_values, is_allowed
 from tallyloom.operators.near_match import near_matches
 from tallyloom.plans.checks.amounts import ROUNDING_TOLERANCE
 from tallyloom.plans.reconciliation.outcome import order_ledger
@@ -24,13 +24,13 @@ def parse_mixed_dates(
     spark: SparkSession, folder: str, formats: tuple[str, ...] = EXPORT_TIME_FORMATS
 ) -> DataFrame:
     """Both times of every raw order under the first format that fits, with that format's number."""
-    orders, columns = read_export(spark, folder, ORDERS), ["order_id"]
+    readings, results = {}, []
     for prefix, name in (("purchase", PURCHASED_AT), ("delivered", DELIVERED_AT)):
-        text, time = F.col(name), f"{prefix}_time"
-        orders = orders.withColumn(time, first_fitting_time(text, formats))
-        number = first_fitting_format(text, F.col(time), formats)
-        columns += [time, number.alias(f"{prefix}_format")]
-    return orders.select(columns)
+        readings[prefix] = F.array(*(parse_time(F.col(name), each) for each in formats))
+        time = F.coalesce(*(F.get(prefix, position) for position in range(len(formats))))
+        number = F.array_position(prefix, time).cast("int")
+        results += [time.alias(f"{prefix}_time"), number.alias(f"{prefix}_format")]
+    return read_export(spark, folder, ORDERS).withColumns(readings).select("order_id", *results)
 
 
 def match_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +40,13 @@ def match_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     are proposed, and `amounts_agree` marks those in which the payment also settles the bill.
     """
     items, payments = open_sources(spark, folder, ORDER_ITEMS, PAYMENTS)
-    orders = repaired(typed(read_export(spark, folder, ORDERS), ORDERS), ORDERS).select(
+    orders = cleaned_values(read_export(spark, folder, ORDERS), ORDERS).select(
         "order_id", F.lit(1).alias("known"), is_allowed(ORDERS).cast("int").alias("valid")
     )
     loose_ends = materialize(
         order_ledger(items.rows, payments.rows, orders)
         .where("order_id IS NOT NULL AND IF(has_payment, known = 0, valid > 0)")
-        .select("order_id", "has_payment", "total_paid", F.expr("IF(has_items, billed, NULL) billed"))
+        .selectExpr("order_id", "has_payment", "total_paid", "IF(has_items, billed, NULL) billed")
     )
     orphans = loose_ends.where("has_payment").selectExpr("order_id payment_order_id", "total_paid")
     unpaid = loose_ends.where("NOT has_payment").select("order_id", "billed")

@@ -54,19 +54,16 @@ def melt_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories_by_state(spark: SparkSession, folder: str, places: int = 3) -> DataFrame:
     """Each state's highest-earning categories, with their share of its revenue."""
+    revenue = materialize(state_category_revenue(spark, folder))
+    totals = revenue.groupBy("customer_state").agg(F.sum("total_paid").alias("state_total"))
     state = Window.partitionBy("customer_state")
-    revenue = F.col("total_paid")
-    share = F.try_divide(revenue.cast("double"), F.sum(revenue).over(state).cast("double"))
+    ranking = state.orderBy(F.desc("total_paid"), "dominant_category")
+    share = "try_divide(double(total_paid), double(state_total)) AS state_share"
     return (
-        state_category_revenue(spark, folder)
-        .select(
-            "customer_state",
-            F.row_number().over(state.orderBy(revenue.desc(), "dominant_category")).alias("place"),
-            "dominant_category",
-            "total_paid",
-            share.alias("state_share"),
-        )
+        revenue.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .join(totals, "customer_state")
+        .selectExpr("customer_state", "place", "dominant_category", "total_paid", share)
     )
 
 

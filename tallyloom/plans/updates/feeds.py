@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import append_by_name
-from tallyloom.operators.cleaning import repaired, typed
+from tallyloom.operators.cleaning import cleaned_values
 from tallyloom.sources.catalog import ORDERS
 
 # Of two updates to an order, the one that is greater in these columns is the newer.
@@ -15,7 +15,7 @@ UPDATE_VERSION = ("changed_at", "update_id")
 
 def cleaned_updates(updates: DataFrame) -> DataFrame:
     """Order updates with their values cleaned as those of orders are; no row is dropped."""
-    return repaired(typed(updates, ORDERS), ORDERS)
+    return cleaned_values(updates, ORDERS)
 
 
 def split_by_arrival(*feeds: DataFrame, deliveries: int) -> Iterator[list[DataFrame]]:

@@ -12,7 +12,7 @@ from tallyloom.operators.cleaning import clean, cleaned_key
 from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import assemble
 from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
-from tallyloom.plans.updates.feeds import split_by_arrival
+from tallyloom.plans.updates.feeds import cleaned_updates, split_by_arrival
 from tallyloom.plans.updates.order_book import OrderBook
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
@@ -65,7 +65,7 @@ class ReconciledStore:
         redoes them too. Updates and payments that the store has seen before change nothing.
         """
         payments = _under_order_id(late_payments.drop("received_at"))
-        ids = [updates.select(cleaned_key(updates, ORDERS, "order_id")), payments.select("order_id")]
+        ids = [feed.select("order_id") for feed in (cleaned_updates(updates), payments)]
         batch_id = max(self._touched.last_batch_id(), 0) + 1
         self._touched.append(batch_id, append_by_name(ids).dropna().distinct())
         writes = [

@@ -15,8 +15,8 @@ from tallyloom.storage.tables import KeyedTable
 class OrderBook:
     """Cleaned orders in which the newest update of an order replaces all of its rows.
 
-    An order that is updated to an invalid status is hidden but stays stored, so that an older update
-    which arrives late cannot bring it back.
+    An order that is updated to an invalid status is hidden but stays stored, so that an older
+    update which arrives late cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,7 +28,7 @@ class OrderBook:
         self._table.create(orders.selectExpr("*", *no_version))
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge in a delivery of raw updates. Only those newer than what is stored have an effect."""
+        """Merge in a delivery of raw updates. Only those newer than the stored order count."""
         arrived = cleaned_updates(updates.drop("received_at"))
         newest = latest_rows(arrived, "order_id", UPDATE_VERSION).drop("n_rows")
         stored = self._table.history().where("update_id IS NOT NULL")
@@ -45,7 +45,7 @@ class OrderBook:
 def upsert_order_updates(
     spark: SparkSession, folder: str, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Store the cleaned orders, merge all updates into them in order of arrival, and read them back.
+    """Store the cleaned orders, merge in all updates in order of arrival, and read them back.
 
     An update replaces, inserts or removes its order. Running this again on the same `output` picks
     up new updates and changes nothing else.

@@ -46,7 +46,6 @@ ORDERS = SourceSpec(
     required=("order_id", "customer_id", "order_status", PURCHASED_AT),
     rules={PURCHASED_AT: Time(), DELIVERED_AT: Time()},
     allowed={"order_status": VALID_STATUSES},
-    references=("customer_id",),
 )
 
 ORDER_ITEMS = SourceSpec(
@@ -57,7 +56,6 @@ ORDER_ITEMS = SourceSpec(
     ),
     required=("order_id", "product_id", "price", "freight_value"),
     rules={"price": Money(fill=0, floor=0), "freight_value": Money(fill=0)},
-    references=("product_id",),
 )
 
 PAYMENTS = SourceSpec(

@@ -160,7 +160,7 @@ def _renamed(header: Column, aliases: Mapping[str, str]) -> Column:
 
 
 def _with_unreadable_columns(records: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
-    """Add `unreadable`: the sorted names, joined by commas, of amounts and times that read as null."""
+    """Add `unreadable`: the amounts and times that read as null, sorted and joined by commas."""
     texts, failures = {}, []
     for spec in specs:
         for name in sorted(spec.columns_with(Money) + spec.columns_with(Time)):

@@ -1,12 +1,18 @@
 """Cleaned exports that know their hot keys, and so the cheapest safe way to be joined."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from tallyloom.operators.cleaning import clean, clean_clustered, clean_with_repeats, cleaned_key
-from tallyloom.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, balanced_join, find_hot_keys
+from tallyloom.operators.cleaning import (
+    clean,
+    clean_clustered,
+    clean_with_repeats,
+    cleaned_key,
+    cleaned_values,
+)
+from tallyloom.operators.skew import HotKeys, KeyProfile, Lookup, balanced_join
 from tallyloom.sources.spec import Rule, SourceSpec
 
 _REFERENCE = "_reference"
@@ -19,19 +25,19 @@ class Source:
     Attributes:
         spec: How the export is cleaned.
         rows: The cleaned rows.
-        hot_keys: By join column, the values that are too frequent to leave to one task.
+        profile: Tells the values of a column that are too frequent to leave to one task.
         raw: The export itself, as long as `rows` is just its cleaned form. Some results are cheaper
             to get from it.
     """
 
     spec: SourceSpec
     rows: DataFrame
-    hot_keys: Mapping[str, HotKeys] = field(default_factory=dict)
+    profile: KeyProfile
     raw: DataFrame | None = None
 
     def hot(self, column: str) -> HotKeys:
-        """The hot values of a join column."""
-        return self.hot_keys.get(column, NO_HOT_KEYS)
+        """The hot values of one of the export's columns."""
+        return self.profile.hot(column)
 
     def with_rows(self, rows: DataFrame) -> "Source":
         """The same source after a further step, such as a join or a repair."""
@@ -99,29 +105,26 @@ class Source:
         return self.with_rows(self.rows.withColumnsRenamed(renames)) if renames else self
 
 
-def _profile(keys: Mapping[SourceSpec, DataFrame]) -> dict[SourceSpec, dict[str, HotKeys]]:
-    """The hot values in every join column of tables whose keys are clean."""
-    columns = [(spec, name) for spec in keys for name in spec.join_columns]
-    found = find_hot_keys(*((keys[spec], name) for spec, name in columns))
-    profile = {spec: {} for spec in keys}
-    for (spec, name), hot in zip(columns, found):
-        profile[spec][name] = hot
-    return profile
+def _profiles(tables: Mapping[SourceSpec, DataFrame]) -> dict[SourceSpec, KeyProfile]:
+    """Profile tables of cleaned values, starting with the columns by which they will be joined."""
+    keys = {spec.key for spec in tables}
+    profiles = {spec: KeyProfile(rows) for spec, rows in tables.items()}
+    KeyProfile.look_ahead(
+        [(profiles[spec], name) for spec in tables for name in spec.required if name in keys]
+    )
+    return profiles
 
 
 def prepare_sources(exports: Mapping[SourceSpec, DataFrame]) -> list[Source]:
     """Clean raw exports for joining, each in the cheapest way that its keys allow."""
-    keys = {
-        spec: raw.select([cleaned_key(raw, spec, name) for name in spec.join_columns])
-        for spec, raw in exports.items()
-    }
+    values = {spec: cleaned_values(raw, spec) for spec, raw in exports.items()}
     sources = []
-    for spec, hot_keys in _profile(keys).items():
-        cleaner = clean if hot_keys[spec.key] else clean_clustered
-        sources.append(Source(spec, cleaner(exports[spec], spec), hot_keys, exports[spec]))
+    for spec, profile in _profiles(values).items():
+        cleaner = clean if profile.hot(spec.key) else clean_clustered
+        sources.append(Source(spec, cleaner(exports[spec], spec), profile, exports[spec]))
     return sources
 
 
 def stored_sources(cleaned: Mapping[SourceSpec, DataFrame]) -> list[Source]:
     """Make sources of stored tables that are clean already."""
-    return [Source(spec, cleaned[spec], hot_keys) for spec, hot_keys in _profile(cleaned).items()]
+    return [Source(spec, cleaned[spec], profile) for spec, profile in _profiles(cleaned).items()]

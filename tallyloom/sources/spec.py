@@ -1,8 +1,8 @@
 """Declarations of sources and of the rules for their columns.
 
 A value passes two stages. *Typing* only says what the text means: missing values become null and
-money becomes a number. *Cleaning* changes it: trimming, parsing times, filling and so on. Rows count
-as repeats when they are equal between the two, so `10.0` repeats `10.00` but ` card` is not `card`.
+money becomes a number. *Cleaning* changes it: trimming, parsing times, filling and so on. Rows
+that are equal between the two are repeats, so `10.0` repeats `10.00` but ` card` is not `card`.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -97,7 +97,6 @@ class SourceSpec:
         required: The columns without which it is refused.
         rules: Rules by column. Other text columns are trimmed and the rest is left alone.
         allowed: By column, the cleaned values that a row must have to be kept.
-        references: Further columns by which it is joined to other sources.
         extra_steps: Transformations of your own, applied last.
     """
 
@@ -107,14 +106,8 @@ class SourceSpec:
     required: tuple[str, ...]
     rules: Mapping[str, Rule] = field(default_factory=dict)
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    references: tuple[str, ...] = ()
     extra_steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
-    @property
-    def join_columns(self) -> tuple[str, ...]:
-        """The key and the references."""
-        return (self.key, *self.references)
-
     def rule_for(self, column: StructField) -> Rule:
         """The declared rule of a column, or else the default for its type."""
         if column.name in self.rules:

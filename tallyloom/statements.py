@@ -1,7 +1,7 @@
-"""The queries restated in plain DuckDB SQL, as a readable definition that tests compare them with.
+"""The queries restated in plain DuckDB SQL, a readable definition that tests compare them with.
 
-Each `.sql` file in the package is one SELECT over the input tables. It may use any other file's name
-as a table, and the shorthands below with a column as their argument.
+Each `.sql` file in the package is one SELECT over the input tables. It may use any other file's
+name as a table, and the shorthands below with a column as their argument.
 """
 
 import re
@@ -33,7 +33,7 @@ SHORTHANDS = {
 
 
 def statement(name: str, *more_folders: Path) -> str:
-    """The named file as one runnable statement, with all that it uses as common table expressions."""
+    """The named file as one statement, with all that it uses as common table expressions."""
     files = {path.stem: path for f in (PACKAGE_FOLDER, *more_folders) for path in f.rglob("*.sql")}
     bodies = dict(_with_dependencies(name, files))
     tables = ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items())

@@ -49,8 +49,9 @@ class PaidAfterCancelStream(StreamJob):
         events = materialize(self._events.read_sharing("order_id", batch_id))
         new, old = events.where(f"{BATCH} = {batch_id}"), events.where(f"{BATCH} < {batch_id}")
         hot = find_hot_keys((_cancellations(events), "order_id"), (_payments(events), "order_id"))
+        times = ("canceled_at", "paid_at")
         pairs = (
-            join_within_days(canceled, paid, "order_id", ("canceled_at", "paid_at"), self._days, *hot)
+            join_within_days(canceled, paid, "order_id", times, self._days, *hot)
             for canceled, paid in (
                 (_cancellations(new), _payments(events)),
                 (_cancellations(old), _payments(new)),

@@ -18,7 +18,7 @@ from tallyloom.streaming.repeats import first_arrivals
 
 
 class CleaningStream(StreamJob):
-    """Appends a source's cleaned rows to a table, dropping repeats however far apart they arrive."""
+    """Appends a source's cleaned rows to a table, dropping repeats however far apart they are."""
 
     output_mode = "update"
 
@@ -60,7 +60,8 @@ class ExportIntakeStream(StreamJob):
         delivery = Delivery(materialize(batch.distinct()))
         contents = {table: delivery.good_records(spec) for spec, table in self.loaded.items()}
         contents[self.quarantine] = delivery.bad_records()
-        concurrently(self.spark, (partial(t.append, batch_id, rows) for t, rows in contents.items()))
+        writes = (partial(table.append, batch_id, rows) for table, rows in contents.items())
+        concurrently(self.spark, writes)
         # The ledger comes last, since a file that it lists is never looked at again.
         self._ledger.append(batch_id, _ledger(delivery, self.quarantine.read_batches([batch_id])))
 

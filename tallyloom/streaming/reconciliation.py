@@ -88,8 +88,8 @@ def _references(arrived: DataFrame, spec: SourceSpec, column: str) -> DataFrame:
 class MonthlyVolumeStream(StreamJob):
     """Restates the monthly order count and revenue as the feed `late_payments` comes in.
 
-    A payment counts in its order's purchase month, and only once, even if the export had it already.
-    An order's first payment also adds it to the count. Each batch adds its difference to the series.
+    A payment counts in its order's purchase month, and only once, even if the export had it.
+    An order's first payment also adds it to the count. A batch adds its difference to the series.
 
     The series starts from the tables in `static_folder` as they are when the job first runs.
     """
@@ -113,7 +113,7 @@ class MonthlyVolumeStream(StreamJob):
         self._restate(0, self._difference(self._payments.read_batches(), 0))
 
     def _rows_if_paid(self) -> DataFrame:
-        """Per order and `month`, the `n_rows` that it has in the reconciled table once it is paid."""
+        """Per order and `month`, its `n_rows` in the reconciled table once it is paid."""
         orders, customers = open_sources(self.spark, self._static_folder, ORDERS, CUSTOMERS)
         items = read_occurring(self.spark, self._static_folder, ORDER_ITEMS)
         return (

@@ -53,7 +53,7 @@ class LatestOrdersStream(_UpdateAggregation):
 
 
 class UpdateMonitorStream(_UpdateAggregation):
-    """Keeps figures on the quality and lateness of the updates for each day on which orders changed.
+    """Keeps figures on the quality and lateness of the updates, by the day of their change.
 
     A late update still counts on its own day.
     """

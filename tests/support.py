@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tallyloom.sources.catalog import (
     ORDER_UPDATES_LAYOUT,
     SOURCES,
 )
+from tallyloom.storage.files import write_lines
 
 LAYOUTS = {
     **{f"raw_{spec.name}": spec.layout for spec in SOURCES},
@@ -51,13 +53,19 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def database_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with a view of each input table in `folder`."""
+    database = duckdb.connect()
+    for name in LAYOUTS:
+        path = Path(folder, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    return database
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in `folder`."""
-    with duckdb.connect() as database:
-        for name in LAYOUTS:
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    with database_over(folder) as database:
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
@@ -114,3 +122,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(batch_folder: str) -> Iterator[None]:
+    """Raise `Stopped` when the batch whose folder ends like this is written but not yet marked."""
+
+    def write_marker(spark: SparkSession, path: str) -> None:
+        if path.rpartition("/")[0].endswith(batch_folder):
+            raise Stopped(path)
+        write_lines(spark, path)
+
+    with patch("tallyloom.storage.tables.write_lines", write_marker):
+        yield

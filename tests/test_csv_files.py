@@ -16,7 +16,7 @@ from tallyloom.sources.text_lines import join_into_records, read_lines
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 PIECES = ['"', ",", "\n", "a", " ", "\\", "é"]
-AWKWARD_VALUES = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(PIECES, repeat=n)]
+AWKWARD_VALUES = ["".join(p) for n in (1, 2, 3) for p in itertools.product(PIECES, repeat=n)]
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -81,8 +81,9 @@ def test_python_reads_what_is_written(spark, tmp_path):
 
 
 def test_export_is_found_by_its_name(spark, tmp_path):
-    for name in ("shop_orders_2024.csv", "shop_order_items.csv.gz", "reorders.csv", "a_products.csv"):
+    for name in ("shop_orders_2024.csv", "shop_order_items.csv.gz", "reorders.csv"):
         (tmp_path / name).touch()
+    (tmp_path / "a_products.csv").touch()
     (tmp_path / "b_products.csv").touch()
     assert locate_csv_export(spark, str(tmp_path), ORDERS).endswith("shop_orders_2024.csv")
     assert locate_csv_export(spark, str(tmp_path), ORDER_ITEMS).endswith("items.csv.gz")

@@ -79,9 +79,10 @@ def test_money_at_its_limits(spark):
 
 
 def test_iso_times_must_be_complete_and_real(spark):
-    unreadable = ["2023-02-29", "2024-1-5", "2024-01-05 10:00", "2024-01-05 24:00:00", "now", "2024"]
-    unreadable += ["2024-01-05 10:00:00Z", "2024-01-05 10:00:00.1234567", "0000-01-01", None]
+    unreadable = ["2023-02-29", "2024-1-5", "2024-01-05 10:00", "2024-01-05 24:00:00", "now"]
+    unreadable += ["2024-01-05 10:00:00Z", "2024-01-05 10:00:00.1234567", "0000-01-01", "2024"]
     expected = {
+        None: None,
         "2024-02-29": datetime(2024, 2, 29),
         "\xa02024-01-05T10:00:00.5\n": datetime(2024, 1, 5, 10, 0, 0, 500_000),
     }

@@ -30,7 +30,7 @@ from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 @pytest.fixture(scope="module")
 def series():
-    """By group, its values in order. Most are null, so some segments of the huge group have none."""
+    """By group, its values in order. Some segments of the huge group hold only nulls."""
     draw = random.Random(1)
     sizes = {"first": 3, "huge": 400, "lone": 1, "small": 30}
     groups = {g: [draw.choice([None, None, n]) for n in range(size)] for g, size in sizes.items()}

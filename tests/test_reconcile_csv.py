@@ -137,7 +137,10 @@ def test_header_only_exports_give_zero_counters(spark, tmp_path):
     [
         (None, "cannot read source 'payments'"),
         ("", "'payments'"),
-        ("order_id,PAYMENT_TYPE\n", "'payments' lacks required columns: payment_type, payment_value"),
+        (
+            "order_id,PAYMENT_TYPE\n",
+            "'payments' lacks required columns: payment_type, payment_value",
+        ),
         (EXPORTS["payments"] + "o1,card,12,50\n", "'payments': a record has more than 3 fields"),
     ],
     ids=["absent", "empty", "columns absent", "surplus field"],

@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, plan_of, run_sql
 STATED = {path.stem for path in PACKAGE_FOLDER.rglob("*.sql")}
 QUERIES = {name: query for name, query in find_queries().items() if name in STATED}
 SIZE_BLIND_PACKAGES = ("tallyloom.plans.loading", "tallyloom.plans.synthetic")
-SIZE_AWARE = [name for name, q in QUERIES.items() if not q.__module__.startswith(SIZE_BLIND_PACKAGES)]
+SIZE_AWARE = [
+    name for name, query in QUERIES.items() if not query.__module__.startswith(SIZE_BLIND_PACKAGES)
+]
 
 
 def check(spark, name, folder):
