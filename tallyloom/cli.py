@@ -89,8 +89,10 @@ def _run_query(options: argparse.Namespace) -> None:
         query = partial(query, strict=True)
     if "output" in parameters:
         result = query(output=options.output)
+    elif options.output:
+        result = publish(query(), f"{options.output}/{options.name}.parquet")
     else:
-        result = publish(query(), options.output) if options.output else query()
+        result = query()
     result.show()
 
 
@@ -102,7 +104,8 @@ def _run_stream(options: argparse.Namespace) -> None:
         job = STREAMS_WITH_TABLES[options.name](build_session(), options.output, options.tables)
     else:
         raise TallyloomError(f"the stream {options.name} needs --tables")
-    job.start(Landing(options.input, options.files_per_batch), options.every).awaitTermination()
+    landing = Landing(options.input, options.files_per_batch, options.partitions)
+    job.start(landing, options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_TABLES])
     stream.add_argument("--tables", metavar="FOLDER", help="the input tables that do not stream")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
+    stream.add_argument("--partitions", type=int, metavar="N", help="fixed at the first start")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     return parser
 

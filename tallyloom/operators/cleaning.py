@@ -41,6 +41,16 @@ def cleaned_key(raw: DataFrame, spec: SourceSpec, name: str) -> Column:
     return _typed_and_cleaned_column(spec.rule_for(raw.schema[name]), name)
 
 
+def packed_under_key(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Each raw row as one column that is named after its source, beside its cleaned key."""
+    return raw.select(cleaned_key(raw, spec, spec.key), F.struct("*").alias(spec.name))
+
+
+def unpacked(packed: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The raw rows of one source, from a table of `packed_under_key` rows of any sources."""
+    return packed.where(F.isnotnull(spec.name)).select(f"{spec.name}.*")
+
+
 def typed(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Check the required columns, make missing values null and read money."""
     spec.require_columns(raw.columns)

@@ -17,9 +17,12 @@ from tallyloom.storage.scratch import materialize
 HotKeys = frozenset[str | None]
 
 NO_HOT_KEYS: HotKeys = frozenset()
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A key needs this many rows in the sample to count as hot. Only the hottest are sliced; all others
+# join in the ordinary way.
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
-MAX_BROADCAST_BYTES = 64 * 2**20
 
 # No key of a table up to this size can overload a task, so it is not sampled at all.
 SMALL_TABLE_BYTES = 4 * 2**20
@@ -127,9 +130,8 @@ def balanced_join(
 
     # A copied left row finds no partner in an empty slice, which must not count as being unmatched.
     # That takes knowing which hot keys really occur on the right.
-    split_keys = right.where(hot_on_right).select(*keys).distinct()
-    flags = split_keys.withColumns({_SLICE: F.lit(0), _SPLIT: F.lit(True)})
-    copied_left = _copied(sliced_left.join(flags, [*keys, _SLICE], "left"), F.col(_SPLIT))
+    split_keys = right.where(hot_on_right).select(*keys, F.lit(True).alias(_SPLIT)).distinct()
+    copied_left = _copied(Lookup(split_keys, keys).attach(sliced_left), F.col(_SPLIT))
     copied_right = _copied(_sliced(right, hot_on_right), hot_on_left)
     joined = copied_left.join(copied_right.withColumn(_MATCHED, F.lit(True)), [*keys, _SLICE], how)
     joined = joined.where(f"{_MATCHED} OR {_SPLIT} IS NULL")
@@ -182,12 +184,12 @@ class Lookup:
         row_bytes = f"{_BROADCAST_BYTES_PER_ROW} + octet_length(concat_ws('', {text}))"
         size = Observation()
         self.rows = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-        self._bytes = size.get["bytes"] or 0
+        self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
         self._keys = [on] if isinstance(on, str) else list(on)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table, keeping their columns first and in order."""
-        if self._bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return balanced_join(rows, F.broadcast(self.rows), self._keys, how, NO_HOT_KEYS)
         [hot] = find_hot_keys((rows, self._keys[0]))
         return balanced_join(rows, self.rows.hint("merge"), self._keys, how, hot)

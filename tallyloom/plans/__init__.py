@@ -1,6 +1,7 @@
 """The shop's queries and jobs, one package per topic.
 
 A query is a function of a session and the folder that holds the input tables. One that also writes
-takes an `output` folder, which defaults to a new one under `spark.checkpoint.dir`. The `.sql` file
-of the same name restates the query in plain SQL (see `tallyloom.statements`).
+takes an `output` folder, which defaults to a new one under `spark.checkpoint.dir`. It replaces its
+own tables in there and leaves all else alone. The `.sql` file of the same name restates the query
+in plain SQL (see `tallyloom.statements`).
 """

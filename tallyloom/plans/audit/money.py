@@ -7,7 +7,7 @@ from tallyloom.functions.numbers import grand_total
 from tallyloom.operators.aggregates import tally
 from tallyloom.operators.cleaning import COPIES, cleaned_columns, with_copy_counts
 from tallyloom.plans.reconciliation.outcome import with_fan_out
-from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
+from tallyloom.plans.reconciliation.rollups import sum_payments, summarize_baskets
 from tallyloom.sources.catalog import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -76,7 +76,7 @@ def audit_sample(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
     )
     population = materialize(
         summarize_baskets(items, products.rows)
-        .join(summarize_payments(payments.rows), "order_id")
+        .join(sum_payments(payments.rows), "order_id")
         .join(orders.distinct_keys(), "order_id")
         .select("order_id", "dominant_category", "total_paid")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.session import concurrently
-from tallyloom.sources.csv_files import read_csv_exports, read_delivery_lines
+from tallyloom.sources.csv_files import read_csv_exports, read_delivery_lines, refusals_as_errors_of
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.publish import publish
 
@@ -20,13 +20,15 @@ def _in_layout(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return raw.withColumns(columns)
 
 
+def _import_export(raw: DataFrame, spec: SourceSpec, output: str) -> None:
+    with refusals_as_errors_of(spec):
+        publish(_in_layout(raw, spec), f"{output}/raw_{spec.name}.parquet")
+
+
 def import_exports(spark: SparkSession, folder: str, output: str) -> None:
     """Store the five CSV exports of a folder, uncleaned, as the tables `raw_<source name>`."""
-    writes = (
-        partial(publish, _in_layout(raw, spec), f"{output}/raw_{spec.name}.parquet")
-        for spec, raw in read_csv_exports(spark, folder).items()
-    )
-    concurrently(spark, writes)
+    exports = read_csv_exports(spark, folder).items()
+    concurrently(spark, (partial(_import_export, raw, spec, output) for spec, raw in exports))
 
 
 def import_delivery(spark: SparkSession, folder: str, output: str) -> None:

@@ -6,6 +6,7 @@ from tallyloom.plans.loading.loads import loaded_sources
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import run_counters
 from tallyloom.plans.reporting.report import write_report
+from tallyloom.plans.reporting.sales import as_sales
 from tallyloom.sources.csv_files import read_csv_exports
 from tallyloom.storage.publish import publish
 
@@ -24,5 +25,5 @@ def reconcile_csv_folder(spark: SparkSession, folder: str, output: str) -> DataF
     with loaded_sources(spark, read_csv_exports(spark, folder)) as sources:
         orders, items, payments, customers, _ = sources
         reconciled = publish(reconcile(*sources), f"{output}/reconciled.parquet")
-        write_report(run_counters(orders, items, payments, customers), reconciled, output)
+        write_report(run_counters(orders, items, payments, customers), as_sales(reconciled), output)
     return reconciled

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import month_label
 from tallyloom.plans.reconciliation.orders import reconciled_orders
 from tallyloom.sources.catalog import ORDERS, PURCHASED_AT
-from tallyloom.sources.csv_files import read_csv, write_csv
-from tallyloom.sources.exports import read_export
+from tallyloom.sources.csv_files import read_csv_export, write_csv_exports
+from tallyloom.sources.exports import read_exports
 from tallyloom.storage.publish import publish
 from tallyloom.storage.scratch import scratch_folder
 
 
 def csv_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the raw orders as headered CSV, and return the files as read back.
+    """Export the raw orders as headered CSV into `orders`, and return the files as read back.
 
     Every value survives unchanged, except that the empty string comes back as null.
     """
-    output = output or scratch_folder(spark, "orders-csv")
-    write_csv(read_export(spark, folder, ORDERS), output)
-    return read_csv(spark, output)
+    output = output or scratch_folder(spark, "csv")
+    write_csv_exports(read_exports(spark, folder, [ORDERS]), output)
+    return read_csv_export(spark, output, ORDERS)
 
 
 def parquet_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -30,7 +30,8 @@ def parquet_sink(spark: SparkSession, folder: str, output: str | None = None) ->
     table = reconciled_orders(spark, folder).withColumn(
         "purchase_month", month_label(F.col(PURCHASED_AT))
     )
-    written = publish(table, output or scratch_folder(spark, "reconciled"), ["purchase_month"])
+    output = output or scratch_folder(spark, "monthly")
+    written = publish(table, f"{output}/reconciled_by_month.parquet", ["purchase_month"])
     return written.groupBy("purchase_month").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("order_id").alias("n_orders"),

@@ -24,12 +24,12 @@ logger = logging.getLogger(__name__)
 
 
 def load(raw: DataFrame, spec: SourceSpec, output: str | None = None) -> DataFrame:
-    """Clean an export into a Parquet table and return that. Repeats are counted on the way."""
+    """Clean an export into the table `<source name>.parquet`, counting its repeats on the way."""
     repeats = Observation()
     distinct = with_copy_counts(raw, spec).observe(repeats, F.expr(f"sum({COPIES} - 1) AS n"))
-    output = output or scratch_folder(raw.sparkSession, spec.name)
+    output = output or scratch_folder(raw.sparkSession, "cleaned")
     with refusals_as_errors_of(spec):
-        cleaned = publish(finished(distinct.drop(COPIES), spec), output)
+        cleaned = publish(finished(distinct.drop(COPIES), spec), f"{output}/{spec.name}.parquet")
     logger.info("%s: dropped %d repeated rows", spec.name, repeats.get["n"] or 0)
     return cleaned
 
@@ -40,7 +40,7 @@ def loaded_sources(
 ) -> Iterator[list[Source]]:
     """Load exports that are costly to parse into tables that last for the `with` block."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        loads = (partial(load, raw, spec, f"{folder}/{spec.name}") for spec, raw in exports.items())
+        loads = (partial(load, raw, spec, folder) for spec, raw in exports.items())
         yield stored_sources(dict(zip(exports, concurrently(spark, loads))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.aggregates import most_complete_rows
 from tallyloom.operators.ordered import OrderedGroups, RunningSum
 from tallyloom.operators.skew import Lookup
-from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
+from tallyloom.plans.reconciliation.rollups import sum_payments, summarize_baskets
 from tallyloom.sources.catalog import (
     DELIVERED_AT,
     ORDER_ITEMS,
@@ -94,7 +94,7 @@ def score_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
         most_complete_rows(orders.rows, "order_id")
         .selectExpr("order_id", f"datediff({DELIVERED_AT}, {PURCHASED_AT}) AS delivery_days")
         .join(summarize_baskets(items, products.rows), "order_id")
-        .join(summarize_payments(payments.rows).drop("payment_type"), "order_id")
+        .join(sum_payments(payments.rows), "order_id")
     )
     scored = with_anomaly_score(facts, materialize(fit_norms(facts)))
     return (

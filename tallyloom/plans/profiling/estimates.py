@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.aggregates import append_labelled
 from tallyloom.operators.cleaning import cleaned_key
 from tallyloom.operators.sketches import frequent_values, key_sketch, money_quantiles
-from tallyloom.plans.reconciliation.orders import reconciled_payments
-from tallyloom.sources.catalog import LINKS, ORDER_ITEMS, ORDERS, PAYMENTS
-from tallyloom.sources.exports import read_exports
+from tallyloom.plans.reconciliation.orders import assemble
+from tallyloom.plans.reconciliation.rollups import sum_payments
+from tallyloom.sources.catalog import CUSTOMERS, LINKS, ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyloom.sources.exports import open_sources, read_exports
 from tallyloom.sources.spec import SourceSpec
 
 
@@ -51,8 +52,11 @@ def approx_hot_keys(spark: SparkSession, folder: str, min_share: float = 0.0075)
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and the upper percentiles of what reconciled orders paid, per customer state."""
+    orders, items, payments, customers = open_sources(
+        spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS, CUSTOMERS
+    )
     return money_quantiles(
-        reconciled_payments(spark, folder),
+        assemble(orders, items.distinct_keys(), sum_payments(payments.rows), customers),
         "customer_state",
         "total_paid",
         {"p50": 0.5, "p90": 0.9, "p99": 0.99},

@@ -58,6 +58,12 @@ def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
     )
 
 
+def sum_payments(payments: DataFrame) -> DataFrame:
+    """Per order id: `total_paid`."""
+    keyed = payments.where("order_id IS NOT NULL")
+    return keyed.groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
+
+
 def summarize_payments(payments: DataFrame) -> DataFrame:
     """Per order id: `total_paid`, and the `payment_type` that most of its rows have."""
     return (

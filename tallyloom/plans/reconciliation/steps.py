@@ -6,6 +6,7 @@ from tallyloom.plans.reconciliation.outcome import reconciliation_stats
 from tallyloom.plans.reconciliation.rollups import (
     payment_summary,
     sum_items,
+    sum_payments,
     summarize_baskets,
     summarize_payments,
 )
@@ -16,7 +17,8 @@ from tallyloom.sources.spec import SourceSpec
 
 def payment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of the cleaned payments per order id."""
-    return payment_summary(spark, folder).select("order_id", "total_paid")
+    [payments] = open_sources(spark, folder, PAYMENTS)
+    return sum_payments(payments.rows)
 
 
 def payment_type_mode(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,4 +40,5 @@ def reconcile_strict(spark: SparkSession, folder: str, output: str | None = None
     orders, customers, products = map(_one_per_key, (orders, customers, products))
     table = materialize(reconcile(orders, items, payments, customers, products))
     require_unique(table, "order_id", "reconciled orders")
-    return publish(table, output or scratch_folder(spark, "reconciled"))
+    output = output or scratch_folder(spark, "strict")
+    return publish(table, f"{output}/reconciled_strict.parquet")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import month_label, month_start
 from tallyloom.operators.aggregates import append_by_name, tally
 from tallyloom.operators.calendar import fill_calendar
-from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import run_counters
+from tallyloom.plans.reconciliation.rollups import summarize_baskets
 from tallyloom.plans.reporting.page import OUTCOME, SOURCE_VOLUMES, render_page
 from tallyloom.plans.reporting.revenue import state_category_revenue
-from tallyloom.plans.reporting.series import volume_by
+from tallyloom.plans.reporting.sales import sales_of, volume_by
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import PURCHASED_AT, SOURCES
 from tallyloom.sources.exports import open_sources
@@ -43,12 +43,12 @@ def _section(name: str, rows: DataFrame, row_key: Column, metrics: list[str]) ->
     )
 
 
-def report_figures(counters: DataFrame, reconciled: DataFrame) -> DataFrame:
+def report_figures(counters: DataFrame, sales: DataFrame) -> DataFrame:
     """The report's four sections as rows of `section`, `row_key`, `metric` and `value`."""
     month = month_start(F.col(PURCHASED_AT)).alias("month")
-    volumes = volume_by(reconciled, month, "customer_state", "dominant_category")
+    volumes = volume_by(sales, month, "customer_state", "dominant_category")
     counters, volumes = concurrently(
-        reconciled.sparkSession, [partial(materialize, counters), partial(materialize, volumes)]
+        sales.sparkSession, [partial(materialize, counters), partial(materialize, volumes)]
     )
     measures = ["order_count", "revenue"]
     months = fill_calendar(volumes.select("month", *measures).dropna(), "month", "month")
@@ -64,9 +64,9 @@ def report_figures(counters: DataFrame, reconciled: DataFrame) -> DataFrame:
     )
 
 
-def write_report(counters: DataFrame, reconciled: DataFrame, output: str) -> DataFrame:
+def write_report(counters: DataFrame, sales: DataFrame, output: str) -> DataFrame:
     """Replace `report.md` and `report_figures.parquet` in `output`, and return the figures."""
-    figures = publish(report_figures(counters, reconciled), f"{output}/report_figures.parquet")
+    figures = publish(report_figures(counters, sales), f"{output}/report_figures.parquet")
     write_lines(figures.sparkSession, f"{output}/report.md", render_page(figures))
     return figures
 
@@ -76,7 +76,7 @@ def quality_report(spark: SparkSession, folder: str, output: str | None = None)
     orders, items, payments, customers, products = open_sources(spark, folder, *SOURCES)
     return write_report(
         run_counters(orders, items, payments, customers),
-        reconcile(orders, items, payments, customers, products),
+        sales_of(orders, summarize_baskets(items, products.rows), payments, customers),
         output or scratch_folder(spark, "report"),
     )
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import month_start
 from tallyloom.operators.crosstab import crosstab, melt, packed
-from tallyloom.plans.reconciliation.orders import reconciled_orders
-from tallyloom.plans.reconciliation.rollups import summarize_payments
+from tallyloom.plans.reconciliation.rollups import sum_payments
+from tallyloom.plans.reporting.sales import read_sales
 from tallyloom.sources.catalog import (
     CATEGORY,
     ORDER_ITEMS,
@@ -26,10 +26,10 @@ _AXES = ("customer_state", "dominant_category")
 def state_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer state and dominant category, without orders of unknown customers."""
     return (
-        reconciled_orders(spark, folder)
+        read_sales(spark, folder, with_category=True)
         .where("customer_state IS NOT NULL")
         .groupBy(*_AXES)
-        .agg(F.sum("total_paid").alias("total_paid"))
+        .agg(F.sum("revenue").alias("total_paid"))
     )
 
 
@@ -42,7 +42,8 @@ def state_category_pivot(spark: SparkSession, folder: str, output: str | None =
 
     As those columns vary, the rows are returned with their labels and cells packed into arrays.
     """
-    wide = publish(_revenue_crosstab(spark, folder), output or scratch_folder(spark, "crosstab"))
+    output = output or scratch_folder(spark, "crosstab")
+    wide = publish(_revenue_crosstab(spark, folder), f"{output}/revenue_crosstab.parquet")
     labels, cells = packed(wide)
     return wide.select("customer_state", labels.alias("categories"), cells.alias("cells"))
 
@@ -76,14 +77,14 @@ def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     letters = {"purchase_month": "m", "customer_state": "s", "dominant_category": "c"}
     marks = (f"IF(grouping({name}) = 0, '{letter}', '-')" for name, letter in letters.items())
     return (
-        reconciled_orders(spark, folder)
+        read_sales(spark, folder, with_category=True)
         .withColumn("purchase_month", month_start(F.col(PURCHASED_AT)))
         .cube(*letters)
         .agg(
             F.expr(" || ".join(marks)).alias("grouped_by"),
-            F.count("*").alias("order_count"),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct("customer_id").alias("n_customers"),
-            F.sum("total_paid").alias("revenue"),
+            F.sum("revenue").alias("revenue"),
         )
         .select("grouped_by", *letters, "order_count", "n_customers", "revenue")
     )
@@ -98,7 +99,7 @@ def category_revenue_allocated(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS
     )
     labels = products.rows.groupBy("product_id").agg(F.min(CATEGORY).alias("category"))
-    paid = summarize_payments(payments.rows).join(orders.distinct_keys(), "order_id")
+    paid = sum_payments(payments.rows).join(orders.distinct_keys(), "order_id")
     share = """coalesce(
         try_divide(double(price), double(sum(price) OVER (PARTITION BY order_id))),
         item_rows / sum(item_rows) OVER (PARTITION BY order_id))"""

@@ -1,31 +1,24 @@
 """Orders and revenue over time. Revenue is what was paid, canceled orders included."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import month_start
 from tallyloom.operators.calendar import fill_calendar
-from tallyloom.plans.reconciliation.orders import reconciled_payments
+from tallyloom.plans.reporting.sales import read_sales, volume_by
 from tallyloom.sources.catalog import PURCHASED_AT
 
 
-def volume_by(reconciled: DataFrame, *columns: Column | str) -> DataFrame:
-    """`order_count` and `revenue` of reconciled rows per combination of the columns."""
-    return reconciled.groupBy(*columns).agg(
-        F.count("*").alias("order_count"), F.sum("total_paid").alias("revenue")
-    )
-
-
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and revenue per calendar month, with zeros for months without orders."""
-    dated = reconciled_payments(spark, folder).where(F.isnotnull(PURCHASED_AT))
+    dated = read_sales(spark, folder, with_category=False).where(F.isnotnull(PURCHASED_AT))
     months = volume_by(dated, month_start(F.col(PURCHASED_AT)).alias(PURCHASED_AT))
     return fill_calendar(months, PURCHASED_AT, "month")
 
 
 def state_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and a trailing seven-day total for every state and every calendar day."""
-    placed = reconciled_payments(spark, folder).where(
+    placed = read_sales(spark, folder, with_category=False).where(
         f"{PURCHASED_AT} IS NOT NULL AND customer_state IS NOT NULL"
     )
     days = volume_by(placed, "customer_state", F.expr(f"date({PURCHASED_AT}) AS purchase_date"))

@@ -2,22 +2,40 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.aggregates import append_by_name
+from tallyloom.operators.aggregates import append_by_name, latest_rows
 from tallyloom.operators.cleaning import cleaned_values
-from tallyloom.sources.catalog import ORDERS
+from tallyloom.sources.catalog import ORDERS, PAYMENTS
+from tallyloom.sources.exports import read_table
 
 # Of two updates to an order, the one that is greater in these columns is the newer.
 UPDATE_VERSION = ("changed_at", "update_id")
 
 
+def read_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The tables `order_updates` and `late_payments`."""
+    return [read_table(spark, folder, name) for name in ("order_updates", "late_payments")]
+
+
 def cleaned_updates(updates: DataFrame) -> DataFrame:
     """Order updates with their values cleaned as those of orders are; no row is dropped."""
     return cleaned_values(updates, ORDERS)
 
 
+def touched_orders(updates: DataFrame, late_payments: DataFrame) -> DataFrame:
+    """Each cleaned order id that either feed names."""
+    feeds = (cleaned_updates(updates), cleaned_values(late_payments, PAYMENTS))
+    return append_by_name(feed.select("order_id") for feed in feeds).dropna().distinct()
+
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """The newest of each order's updates, cleaned, whatever its status and time of arrival."""
+    arrived = cleaned_updates(updates.drop("received_at"))
+    return latest_rows(arrived, "order_id", UPDATE_VERSION).drop("n_rows")
+
+
 def split_by_arrival(*feeds: DataFrame, deliveries: int) -> Iterator[list[DataFrame]]:
     """Cut the feeds into deliveries that cover equal, consecutive spans of `received_at`."""
     arrivals = append_by_name(feed.select("received_at") for feed in feeds)

@@ -4,30 +4,22 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.functions.text import quoted
-from tallyloom.operators.aggregates import append_by_name
-from tallyloom.operators.cleaning import clean, cleaned_key
+from tallyloom.operators.cleaning import clean, packed_under_key, unpacked
 from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import assemble
 from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
-from tallyloom.plans.updates.feeds import cleaned_updates, split_by_arrival
+from tallyloom.plans.updates.feeds import read_feeds, split_by_arrival, touched_orders
 from tallyloom.plans.updates.order_book import OrderBook
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tallyloom.sources.exports import read_exports, read_table
+from tallyloom.sources.exports import read_exports
 from tallyloom.sources.source import prepare_sources, stored_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.scratch import materialize, scratch_folder
 from tallyloom.storage.tables import AppendTable, KeyedTable
 
 
-def _under_order_id(payments: DataFrame) -> DataFrame:
-    """Raw payments, packed into the column `raw` beside their cleaned order id."""
-    return payments.select(cleaned_key(payments, PAYMENTS, "order_id"), F.struct("*").alias("raw"))
-
-
 class ReconciledStore:
     """A folder with the reconciled table and all that it takes to redo any one order.
 
@@ -53,7 +45,7 @@ class ReconciledStore:
             partial(self._orders.create, clean(exports[ORDERS], ORDERS)),
             partial(self._baskets.append, 0, summarize_baskets(items, products.rows)),
             partial(self._customers.append, 0, clean(exports[CUSTOMERS], CUSTOMERS)),
-            partial(self._payments.append, 0, _under_order_id(exports[PAYMENTS])),
+            partial(self._payments.append, 0, packed_under_key(exports[PAYMENTS], PAYMENTS)),
         ]
         concurrently(self._spark, writes)
         self._reconciled.create(self._reconcile())
@@ -64,10 +56,9 @@ class ReconciledStore:
         Their ids are recorded before anything else. If the job stops halfway, the next call thus
         redoes them too. Updates and payments that the store has seen before change nothing.
         """
-        payments = _under_order_id(late_payments.drop("received_at"))
-        ids = [feed.select("order_id") for feed in (cleaned_updates(updates), payments)]
         batch_id = max(self._touched.last_batch_id(), 0) + 1
-        self._touched.append(batch_id, append_by_name(ids).dropna().distinct())
+        self._touched.append(batch_id, touched_orders(updates, late_payments))
+        payments = packed_under_key(late_payments.drop("received_at"), PAYMENTS)
         writes = [
             partial(self._orders.apply, updates),
             partial(self._payments.append, batch_id, payments),
@@ -75,8 +66,8 @@ class ReconciledStore:
         concurrently(self._spark, writes)
 
         pending = self._touched.batch_ids(after=self._reconciled.last_batch_id())
-        touched = self._touched.read_batches(pending).select("order_id").distinct()
-        self._reconciled.upsert(batch_id, self._reconcile(Lookup(touched, "order_id")), touched)
+        touched = self._touched.keys_of(pending, "order_id")
+        self._reconciled.upsert(batch_id, self._reconcile(touched), cleared=touched.rows)
 
     def _reconcile(self, only: Lookup | None = None) -> DataFrame:
         order_rows, baskets = self._orders.read().drop("update_id"), self._baskets.read()
@@ -85,72 +76,15 @@ class ReconciledStore:
             order_rows = materialize(only.restrict(order_rows))
             baskets, payments = only.restrict(baskets), only.restrict(payments)
         orders, customers = stored_sources({ORDERS: order_rows, CUSTOMERS: self._customers.read()})
-        if only:
-            customers = customers.referred_to_by(order_rows)
-        paid = summarize_payments(clean(payments.select("raw.*"), PAYMENTS))
+        if only and only.is_small:
+            customers = customers.referred_to_by(orders)
+        paid = summarize_payments(clean(unpacked(payments, PAYMENTS), PAYMENTS))
         return assemble(orders, baskets, paid, customers)
 
     def read(self) -> DataFrame:
         """The current reconciled table."""
         return self._reconciled.read()
 
-    def changes_since_creation(self) -> DataFrame:
-        """How the table differs from its first version; only touched orders need comparing."""
-        before, after = self._reconciled.read(as_of=0), self.read()
-        if not self._touched.batch_ids():
-            return compare_reconciled(before.limit(0), after.limit(0))
-        touched = Lookup(self._touched.read().distinct(), "order_id")
-        return compare_reconciled(touched.restrict(before), touched.restrict(after))
-
-
-def compare_reconciled(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per order whose rows, as a multiset, differ between two reconciled tables."""
-    sides = [
-        before.selectExpr("*", "1 AS _before", "0 AS _after"),
-        after.selectExpr("*", "0 AS _before", "1 AS _after"),
-    ]
-    by_status = (
-        append_by_name(sides)
-        .groupBy(*map(quoted, before.columns))
-        .agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
-        .groupBy("order_id", "order_status")
-        .agg(
-            F.expr("sum(_before) AS rows_before"),
-            F.expr("sum(_after) AS rows_after"),
-            F.expr("sum(_before * total_paid) AS revenue_before"),
-            F.expr("sum(_after * total_paid) AS revenue_after"),
-            F.expr("any(_before != _after) AS differs"),
-        )
-    )
-    figures = ("rows_before", "rows_after", "revenue_before", "revenue_after")
-    kind = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' END"
-    return (
-        by_status.groupBy("order_id")
-        .agg(
-            F.expr("any(differs) AS differs"),
-            F.expr("any(least(rows_before, rows_after) = 0) AS one_sided_status"),
-            *(F.sum(name).alias(name) for name in figures),
-        )
-        .where("differs")
-        .selectExpr(
-            "order_id",
-            f"coalesce({kind}, 'changed') AS change_kind",
-            *figures,
-            f"IF({kind} IS NULL, one_sided_status, NULL) AS status_changed",
-        )
-    )
-
-
-def _caught_up_store(
-    spark: SparkSession, folder: str, output: str | None, deliveries: int
-) -> ReconciledStore:
-    store = ReconciledStore(spark, output or scratch_folder(spark, "reconciled-store"))
-    store.create(read_exports(spark, folder))
-    feeds = (read_table(spark, folder, name) for name in ("order_updates", "late_payments"))
-    for updates, late_payments in split_by_arrival(*feeds, deliveries=deliveries):
-        store.apply(updates, late_payments)
-    return store
-
 
 def incremental_reconcile(
     spark: SparkSession, folder: str, output: str | None = None, deliveries: int = 3
@@ -160,9 +94,8 @@ def incremental_reconcile(
     A late payment can rescue a dropped order, a new order picks up items and payments that were
     orphans, and an order that is updated to an invalid status goes.
     """
-    return _caught_up_store(spark, folder, output, deliveries).read()
-
-
-def reconciled_diff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The orders that updates and late payments add to, remove from or change in the table."""
-    return _caught_up_store(spark, folder, output, deliveries=1).changes_since_creation()
+    store = ReconciledStore(spark, output or scratch_folder(spark, "reconciled-store"))
+    store.create(read_exports(spark, folder))
+    for delivery in split_by_arrival(*read_feeds(spark, folder), deliveries=deliveries):
+        store.apply(*delivery)
+    return store.read()

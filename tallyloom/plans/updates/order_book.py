@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.aggregates import latest_rows
 from tallyloom.operators.cleaning import is_allowed
-from tallyloom.plans.updates.feeds import UPDATE_VERSION, cleaned_updates, split_by_arrival
+from tallyloom.plans.updates.feeds import UPDATE_VERSION, newest_updates, split_by_arrival
 from tallyloom.sources.catalog import ORDERS
 from tallyloom.sources.exports import read_cleaned, read_table
 from tallyloom.storage.scratch import scratch_folder
@@ -29,12 +28,10 @@ class OrderBook:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge in a delivery of raw updates. Only those newer than the stored order count."""
-        arrived = cleaned_updates(updates.drop("received_at"))
-        newest = latest_rows(arrived, "order_id", UPDATE_VERSION).drop("n_rows")
         stored = self._table.history().where("update_id IS NOT NULL")
         stored = stored.selectExpr("order_id AS id", f"({', '.join(UPDATE_VERSION)}) AS version")
         is_outdated = F.expr(f"id = order_id AND version >= ({', '.join(UPDATE_VERSION)})")
-        news = newest.join(stored, is_outdated, "left_anti")
+        news = newest_updates(updates).join(stored, is_outdated, "left_anti")
         self._table.upsert(self._table.last_batch_id() + 1, news)
 
     def read(self) -> DataFrame:

@@ -51,10 +51,10 @@ class Source:
         """The same source with fewer rows."""
         return self.with_rows(self.rows.where(condition))
 
-    def distinct_keys(self) -> DataFrame:
-        """Each non-null key once, found without shuffling any other column."""
+    def distinct_keys(self, column: str | None = None) -> DataFrame:
+        """Each non-null value of a column, by default the key, found without shuffling the rest."""
         rows = self.rows if self.raw is None else clean_with_repeats(self.raw, self.spec)
-        return rows.select(self.spec.key).dropna().distinct()
+        return rows.select(column or self.spec.key).dropna().distinct()
 
     def by_key(self) -> DataFrame:
         """The rows, partitioned by key unless one is hot, so that roll-ups share one shuffle."""
@@ -62,9 +62,9 @@ class Source:
             return self.rows
         return self.rows.repartition(self.spec.key)
 
-    def referred_to_by(self, children: DataFrame) -> "Source":
+    def referred_to_by(self, children: "Source") -> "Source":
         """The rows that `children` refer to. For few children this avoids shuffling the rest."""
-        keys = children.select(self.spec.key).distinct()
+        keys = children.distinct_keys(self.spec.key)
         return self.with_rows(Lookup(keys, self.spec.key).restrict(self.rows))
 
     def join(self, table: DataFrame, on: str, how: str = "left") -> DataFrame:

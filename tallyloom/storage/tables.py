@@ -5,8 +5,6 @@ that stops at any point can therefore redo its last batch without losing or doub
 readers never see half of one. Each table must have a single writer.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,10 +72,9 @@ class AppendTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         return reader.parquet(*map(self._path, batch_ids))
 
-    def read_sharing(self, key: str, batch_id: int) -> DataFrame:
-        """The rows of all batches, with `BATCH`, whose `key` occurs in the given batch."""
-        keys = self.read_batches([batch_id]).select(key).distinct()
-        return Lookup(keys, key).restrict(self.read_batches())
+    def keys_of(self, batch_ids: list[int], key: str) -> Lookup:
+        """The non-null values of `key` that occur in these batches."""
+        return Lookup(self.read_batches(batch_ids).select(key).dropna().distinct(), key)
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -118,10 +115,10 @@ class KeyedTable:
         if len(pending) >= self._snapshot_every:
             self._snapshots.append(pending[-1], self.read())
 
-    def _parts(self, as_of: float = math.inf) -> tuple[list[DataFrame], list[DataFrame]]:
+    def _parts(self) -> tuple[list[DataFrame], list[DataFrame]]:
         """The latest snapshot and the changes made since, each as a list of at most one table."""
-        snapshot_id = max((n for n in self._snapshots.batch_ids() if n <= as_of), default=-1)
-        pending = [n for n in self._changes.batch_ids(after=snapshot_id) if n <= as_of]
+        snapshot_id = self._snapshots.last_batch_id()
+        pending = self._changes.batch_ids(after=snapshot_id)
         snapshot = [self._snapshots.read_batches([snapshot_id])] if snapshot_id >= 0 else []
         changes = [self._changes.read_batches(pending)] if pending or not snapshot else []
         return snapshot, changes
@@ -131,9 +128,9 @@ class KeyedTable:
         snapshot, changes = self._parts()
         return append_by_name(snapshot + changes).drop(BATCH, _IS_TOMBSTONE)
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The current rows, or those that were current after batch `as_of`."""
-        snapshot, changes = self._parts(as_of)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, changes = self._parts()
         if not changes:
             return snapshot[0].drop(BATCH)
         last_change = changes[0].groupBy(self._key).agg(F.expr(f"max({BATCH}) AS _last_change"))

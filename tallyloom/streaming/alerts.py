@@ -46,7 +46,8 @@ class PaidAfterCancelStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._events.append(batch_id, batch)
-        events = materialize(self._events.read_sharing("order_id", batch_id))
+        touched = self._events.keys_of([batch_id], "order_id")
+        events = materialize(touched.restrict(self._events.read_batches()))
         new, old = events.where(f"{BATCH} = {batch_id}"), events.where(f"{BATCH} < {batch_id}")
         hot = find_hot_keys((_cancellations(events), "order_id"), (_payments(events), "order_id"))
         times = ("canceled_at", "paid_at")

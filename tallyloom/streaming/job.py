@@ -1,14 +1,14 @@
 """What all streaming jobs share: reading feeds, checkpointing, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyloom.errors import UnreadableSourceError
+from tallyloom.session import session_settings
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.files import exists
 from tallyloom.storage.scratch import materialize
@@ -19,22 +19,34 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder in which new files appear, and the most that one batch takes from each feed."""
+    """Where new files appear, and how they are worked through.
+
+    Attributes:
+        folder: Holds one subfolder of Parquet files per feed.
+        files_per_batch: The most that one batch takes from each feed.
+        partitions: The tasks that share a batch and the job's state, if not as many as the session
+            uses for a shuffle. Spark keeps the number of a job's first start for good.
+    """
 
     folder: str
     files_per_batch: int | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, feed: str, layout: StructType) -> DataFrame:
         """The stream of the rows that land in the subfolder `feed`."""
+        path = f"{self.folder}/{feed}"
+        if not exists(spark, path):
+            raise UnreadableSourceError(feed, f"{path} does not exist")
         reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{self.folder}/{feed}")
+        return reader.parquet(path)
 
     def read_export(self, spark: SparkSession, spec: SourceSpec) -> DataFrame:
         """The stream of a source's raw rows, from the subfolder `raw_<source name>`."""
@@ -82,7 +94,11 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with _session_defaults(self.spark, STATE_DEFAULTS):
+        settings = {k: self.spark.conf.get(k, default) for k, default in STATE_DEFAULTS.items()}
+        if landing.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(landing.partitions)
+        # A query copies the session's settings when it starts.
+        with session_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, landing: Landing) -> DataFrame:
@@ -99,16 +115,3 @@ class StreamJob(ABC):
             # A table skips a batch that it has, but Spark only saves the state of a computed one.
             batch, self._may_be_replaying = materialize(batch), False
         self.store(batch, epoch + 1)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, just long enough for a starting query to copy it."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import month_start
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.calendar import fill_calendar
-from tallyloom.operators.cleaning import clean, cleaned_key, typed_columns
+from tallyloom.operators.cleaning import (
+    clean,
+    cleaned_key,
+    packed_under_key,
+    typed_columns,
+    unpacked,
+)
 from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import with_fan_out
@@ -24,7 +30,6 @@ from tallyloom.sources.catalog import (
 )
 from tallyloom.sources.exports import open_sources, read_export, read_exports, read_occurring
 from tallyloom.sources.source import Source, prepare_sources, stored_sources
-from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.scratch import materialize
 from tallyloom.storage.tables import BATCH, AppendTable, KeyedTable
 from tallyloom.streaming.job import Landing, StreamJob
@@ -59,32 +64,23 @@ class ReconciledOrdersStream(StreamJob):
         return stored_sources({spec: table.read() for spec, table in self._static.items()})
 
     def stream(self, landing: Landing) -> DataFrame:
-        feeds = {spec: landing.read_export(self.spark, spec) for spec in _STREAMED}
-        return append_by_name(
-            raw.select(cleaned_key(raw, spec, "order_id"), F.struct("*").alias(spec.name))
-            for spec, raw in feeds.items()
-        )
+        feeds = (packed_under_key(landing.read_export(self.spark, s), s) for s in _STREAMED)
+        return append_by_name(feeds)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch_id, batch)
-        arrived = materialize(self._arrivals.read_sharing("order_id", batch_id))
-        orders, items, payments = prepare_sources(
-            {s: arrived.where(F.isnotnull(s.name)).select(f"{s.name}.*") for s in _STREAMED}
-        )
+        touched = self._arrivals.keys_of([batch_id], "order_id")
+        arrived = materialize(touched.restrict(self._arrivals.read()))
+        orders, items, payments = prepare_sources({s: unpacked(arrived, s) for s in _STREAMED})
         customers, products = self._dimensions
-        customers = customers.referred_to_by(_references(arrived, ORDERS, "customer_id"))
-        products = products.referred_to_by(_references(arrived, ORDER_ITEMS, "product_id"))
+        if touched.is_small:
+            customers, products = customers.referred_to_by(orders), products.referred_to_by(items)
         self._reconciled.upsert(batch_id, reconcile(orders, items, payments, customers, products))
 
     def result(self) -> DataFrame:
         return self._reconciled.read()
 
 
-def _references(arrived: DataFrame, spec: SourceSpec, column: str) -> DataFrame:
-    raw = arrived.select(f"{spec.name}.*")
-    return raw.select(cleaned_key(raw, spec, column))
-
-
 class MonthlyVolumeStream(StreamJob):
     """Restates the monthly order count and revenue as the feed `late_payments` comes in.
 
@@ -130,7 +126,8 @@ class MonthlyVolumeStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._payments.append(batch_id, batch)
-        payments = self._payments.read_sharing("order_id", batch_id)
+        touched = self._payments.keys_of([batch_id], "order_id")
+        payments = touched.restrict(self._payments.read_batches())
         self._restate(batch_id, self.result(), self._difference(payments, batch_id))
 
     def _difference(self, payments: DataFrame, batch_id: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tallyloom.operators import skew
-from tallyloom.session import build_session
+from tallyloom.session import build_session, session_settings
 from tests.messy_shop import messy_rows
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -14,9 +14,9 @@ def test_sample_can_be_reconciled_imported_and_queried(spark, tmp_path, capsys):
     assert main(["sample", "--orders", "500", "--output", exports]) == 0
     assert main(["reconcile", "--input", exports, "--output", output]) == 0
     assert main(["import-exports", "--input", exports, "--output", tables]) == 0
-    assert main(["query", "reconciliation_stats", f"--input={tables}", f"--output={output}/s"]) == 0
+    assert main(["query", "reconciliation_stats", f"--input={tables}", f"--output={output}"]) == 0
     assert "pct_reconciled" in capsys.readouterr().out
-    stats = spark.read.parquet(f"{output}/s").first()
+    stats = spark.read.parquet(f"{output}/reconciliation_stats.parquet").first()
     assert stats.orders_after_join == spark.read.parquet(f"{output}/reconciled.parquet").count()
     assert min(stats.orders_dropped_no_items, stats.orders_dropped_no_payment) > 0
 

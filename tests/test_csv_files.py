@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyloom.errors import UnreadableSourceError
+from tallyloom.session import session_settings
 from tallyloom.sources import csv_files
 from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyloom.sources.csv_files import locate_csv_export, read_csv, read_delivery_lines, write_csv
 from tallyloom.sources.text_lines import join_into_records, read_lines
-from tests.support import assert_same_rows, frame, rows_of, session_settings
+from tests.support import assert_same_rows, frame, rows_of
 
 PIECES = ['"', ",", "\n", "a", " ", "\\", "é"]
 AWKWARD_VALUES = ["".join(p) for n in (1, 2, 3) for p in itertools.product(PIECES, repeat=n)]

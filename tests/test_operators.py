@@ -25,7 +25,8 @@ from tallyloom.operators.ordered import (
     lower_medians,
 )
 from tallyloom.operators.time_join import join_within_days
-from tests.support import assert_same_rows, frame, rows_of, session_settings
+from tallyloom.session import session_settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(scope="module")

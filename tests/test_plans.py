@@ -1,15 +1,18 @@
 """The shape of the plans that matter most on a cluster."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tallyloom.plans.deliveries.reading import csv_scan
-from tallyloom.plans.reconciliation.orders import reconciled_orders, reconciled_payments
+from tallyloom.plans.reconciliation.orders import reconciled_orders
 from tallyloom.plans.reconciliation.outcome import monthly_quality_trend, unreconciled_orders
 from tallyloom.plans.reconciliation.rollups import item_totals, payment_summary
 from tallyloom.plans.repairs.orders import resolve_key_conflicts
-from tests.support import plan_of, session_settings
+from tallyloom.plans.reporting.sales import read_sales
+from tallyloom.session import session_settings
+from tests.support import plan_of, rows_of, write_tables
 
 
 @pytest.fixture
@@ -33,7 +36,9 @@ def test_each_export_is_shuffled_once_per_join_key(spark, small_tables, without_
     assert "Python" not in plan_of(reconciled)
 
 
-@pytest.mark.parametrize("query", [reconciled_payments, unreconciled_orders, monthly_quality_trend])
+@pytest.mark.parametrize(
+    "query", [partial(read_sales, with_category=False), unreconciled_orders, monthly_quality_trend]
+)
 def test_only_ids_are_read_where_items_just_have_to_exist(spark, small_tables, query):
     scanned = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(query(spark, small_tables)))
     assert scanned and not any("price" in columns for columns in scanned)
@@ -42,3 +47,16 @@ def test_only_ids_are_read_where_items_just_have_to_exist(spark, small_tables, q
 def test_lines_of_other_sources_are_skipped_by_the_scan(spark, small_tables):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(source_name,order_items)" in plan_of(csv_scan(spark, small_tables))
+
+
+def test_reports_do_not_pair_a_guests_orders_with_its_conflicting_rows(spark, tmp_path):
+    ids = [f"o{n}" for n in range(300)]
+    folder = write_tables(
+        tmp_path,
+        raw_orders=[(order_id, "guest", "shipped") for order_id in ids],
+        raw_order_items=zip(ids),
+        raw_payments=[(order_id, 1, "card", 1, "2") for order_id in ids],
+        raw_customers=[("guest", f"person {n}") for n in range(500)],
+    )
+    sales = read_sales(spark, folder, with_category=True)
+    assert rows_of(sales, "order_count", "revenue") == [(500, 1000)] * 300

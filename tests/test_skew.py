@@ -7,10 +7,11 @@ from tallyloom.operators import skew
 from tallyloom.operators.ordered import OrderedGroups, RunningSum
 from tallyloom.operators.repeat import repeat_rows
 from tallyloom.operators.skew import NO_HOT_KEYS, Lookup, balanced_join, find_hot_keys
+from tallyloom.session import session_settings
 from tallyloom.sources.catalog import ORDER_ITEMS
 from tallyloom.sources.source import prepare_sources
 from tallyloom.storage.scratch import materialize
-from tests.support import frame, plan_of, rows_of, session_settings
+from tests.support import frame, plan_of, rows_of
 
 LEFT = [(key, n) for n, key in enumerate(["a"] * 9 + ["b", "b", "c", "lone", None, None])]
 RIGHT = [(key, n) for n, key in enumerate(["a", "a"] + ["b"] * 7 + ["c", "unused", None])]

@@ -6,11 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from tallyloom.errors import StorageError
+from tallyloom.session import session_settings
 from tallyloom.storage.files import temporary_folder, write_lines
 from tallyloom.storage.publish import publish
 from tallyloom.storage.scratch import materialize, shared_folder
 from tallyloom.storage.tables import AppendTable, KeyedTable
-from tests.support import frame, rows_of, session_settings
+from tests.support import frame, rows_of
 
 
 def pairs(spark, *rows):
@@ -33,15 +34,13 @@ def test_table_without_batches_says_so(spark, tmp_path):
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_keyed_table_replaces_clears_and_remembers(spark, tmp_path, snapshot_every):
+def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), "key", snapshot_every)
-    first = [(None, 0), ("a", 1), ("a", 1), ("b", 2), ("c", 3)]
-    table.create(pairs(spark, *first))
+    table.create(pairs(spark, (None, 0), ("a", 1), ("a", 1), ("b", 2), ("c", 3)))
     table.upsert(1, pairs(spark, ("a", 4)), cleared=pairs(spark, ("a",), ("b",), ("c",)))
     table.upsert(2, pairs(spark, ("d", 5), ("d", 5)))
     table.upsert(5, pairs(spark, ("c", 6)))
     assert rows_of(table.read()) == [(None, 0), ("a", 4), ("c", 6), ("d", 5), ("d", 5)]
-    assert rows_of(table.read(as_of=0)) == first
 
 
 def test_publishing_leaves_no_stale_folder(spark, tmp_path):

@@ -92,7 +92,7 @@ def test_rejected_rows_are_written_whole(spark, tmp_path):
 def test_monthly_folders_are_replaced_whole(spark, small_tables, messy_tables, tmp_path):
     parquet_sink(spark, small_tables, str(tmp_path))
     months = rows_of(parquet_sink(spark, messy_tables, str(tmp_path)), "purchase_month")
-    folders = sorted(path.name for path in tmp_path.iterdir() if path.is_dir())
+    folders = sorted(path.name for path in tmp_path.glob("*.parquet/*") if path.is_dir())
     assert folders == [f"purchase_month={month}" for (month,) in months]
 
 
