@@ -47,19 +47,23 @@ STREAMS_WITH_TABLES = {
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in `tallyloom.plans` that need only a session and the input folder."""
+    """The public functions in `tallyloom.plans` that make a table of a session and a folder."""
     queries = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         for name, function in functions:
-            parameters = inspect.signature(function).parameters.values()
-            needs = [given.name for given in parameters if given.default is given.empty]
-            is_own = function.__module__ == module.name and not name.startswith("_")
-            if is_own and needs == ["spark", "folder"]:
+            if function.__module__ == module.name and _is_query(function):
                 queries[name] = function
     return queries
 
 
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needs = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and needs == ["spark", "folder"] and signature.return_annotation is DataFrame
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

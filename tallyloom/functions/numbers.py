@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import WHITE_SPACE, has_visible_ends, padded
+from tallyloom.functions.text import WHITE_SPACE, has_ends_between, padded
 
 _INTEGER = r"[+-]?\d++"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -27,9 +27,11 @@ def money(text: Column) -> Column:
 
     Money is decimal because sums of doubles change with the partitioning.
     """
-    # Without padding, exponent or other scripts' digits, the cast accepts exactly the numbers.
-    is_ascii = F.octet_length(text) == F.length(text)
-    is_plain = has_visible_ends(text) & is_ascii & ~text.contains("e") & ~text.contains("E")
+    # Without padding, exponent or other scripts' digits, the cast accepts exactly the numbers, and
+    # the pattern can be skipped. A failing cast is slow, so the usual junk is kept from it as well.
+    is_plain = has_ends_between(text, "-", "9") & (F.octet_length(text) == F.length(text))
+    for character in "eE,":
+        is_plain &= ~text.contains(character)
     digits = (
         F.when(is_plain, text)
         .when(~is_number(text), None)

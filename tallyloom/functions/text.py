@@ -58,10 +58,11 @@ def null_if_missing(text: Column) -> Column:
     return F.when(is_present(text), text)
 
 
-def has_visible_ends(text: Column) -> Column:
-    """Whether text starts and ends with visible ASCII, which takes only a look at two bytes."""
+def has_ends_between(text: Column, low: str, high: str) -> Column:
+    """Whether the first and the last character lie in an ASCII range; it looks at two bytes."""
     last_byte = F.substring(text.cast("binary"), -1, 1)
-    return (text >= "!") & (text < "\x7f") & last_byte.between(b"!", b"~")
+    starts_within = (text >= low) & (text < chr(ord(high) + 1))
+    return starts_within & last_byte.between(low.encode(), high.encode())
 
 
 def trimmed(text: Column) -> Column:
@@ -69,7 +70,8 @@ def trimmed(text: Column) -> Column:
 
     Trimming by a set of characters is slow, so text that clearly needs none skips it.
     """
-    return F.when(has_visible_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    is_bare = has_ends_between(text, "!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def padded(pattern: str) -> str:

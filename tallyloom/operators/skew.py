@@ -122,16 +122,16 @@ def balanced_join(
         return _left_columns_first(left.join(right, keys, how), left)
 
     hot_on_left, hot_on_right = _is_among(keys[0], left_hot), _is_among(keys[0], right_hot)
-    sliced_left = _sliced(left, hot_on_left, slice_by)
     if not right_hot:
         copied_right = _copied(right.withColumn(_SLICE, F.lit(0)), hot_on_left)
-        joined = sliced_left.join(copied_right, [*keys, _SLICE], how)
+        joined = _sliced(left, hot_on_left, slice_by).join(copied_right, [*keys, _SLICE], how)
         return _left_columns_first(joined.drop(_SLICE), left)
 
     # A copied left row finds no partner in an empty slice, which must not count as being unmatched.
     # That takes knowing which hot keys really occur on the right.
     split_keys = right.where(hot_on_right).select(*keys, F.lit(True).alias(_SPLIT)).distinct()
-    copied_left = _copied(Lookup(split_keys, keys).attach(sliced_left), F.col(_SPLIT))
+    flagged_left = Lookup(split_keys, keys).attach(left)
+    copied_left = _copied(_sliced(flagged_left, hot_on_left, slice_by), F.col(_SPLIT))
     copied_right = _copied(_sliced(right, hot_on_right), hot_on_left)
     joined = copied_left.join(copied_right.withColumn(_MATCHED, F.lit(True)), [*keys, _SLICE], how)
     joined = joined.where(f"{_MATCHED} OR {_SPLIT} IS NULL")

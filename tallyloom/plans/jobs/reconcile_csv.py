@@ -12,11 +12,12 @@ from tallyloom.storage.publish import publish
 
 
 def reconcile_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Clean and reconcile the CSV exports in `folder`, and return the written table.
+    """Clean and reconcile a folder of five CSV exports, and write the table and the report.
 
-    Replaces `reconciled.parquet`, `report_figures.parquet` and `report.md` in `output`. All headers
-    are checked and all exports parsed before any of these is touched, so bad input leaves earlier
-    output as it was. The result depends on the input alone: after a stop, just run the job again.
+    Replaces `reconciled.parquet`, which is returned, `report_figures.parquet` and `report.md` in
+    `output`. All headers are checked and all exports parsed before any of these is touched, so bad
+    input leaves earlier output as it was. The result depends on the input alone: after a stop, just
+    run the job again.
 
     Raises:
         UnreadableSourceError: An export is absent or cannot be opened.

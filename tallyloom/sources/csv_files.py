@@ -22,6 +22,9 @@ from tallyloom.storage.files import list_names
 # Files up to this size are read by one task each anyway.
 SPLIT_FILES_OVER_BYTES = 128 * 2**20
 
+# Joining lines into records across tasks is about this many times the work of a plain read.
+_JOINING_COST = 8
+
 _IRREGULAR = "_irregular_record"
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 _READING = {**_DIALECT, "enforceSchema": "false", "columnNameOfCorruptRecord": _IRREGULAR}
@@ -47,22 +50,27 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     layout = spark.read.options(**_READING).csv(path, multiLine=True).schema
     width = len(layout)
     layout.add(_IRREGULAR, "string")
-    if not _has_large_file(spark, path):
-        rows = spark.read.options(**_READING).csv(path, layout, multiLine=True)
-    elif spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+    largest = _largest_file_bytes(spark, path)
+    if largest > SPLIT_FILES_OVER_BYTES and not _has_multi_line_record(spark, path):
         rows = spark.read.options(**_READING).csv(path, layout)
-    else:
+    elif largest > SPLIT_FILES_OVER_BYTES * _JOINING_COST:
         rows = _parsed(join_into_records(read_lines(spark, path)), layout)
+    else:
+        rows = spark.read.options(**_READING).csv(path, layout, multiLine=True)
     record = F.col(_IRREGULAR)
     complaint = F.concat(F.lit(f"a record has more than {width} fields: "), record)
     return _refusing(rows, F.array_size(csv_fields(record)) > width, complaint).drop(_IRREGULAR)
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
+def _largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file, or of all together if even that is not worth splitting."""
     files = spark.read.format("binaryFile").load(path)
-    if input_bytes(files) <= SPLIT_FILES_OVER_BYTES:
-        return False
-    return files.where(f"length > {SPLIT_FILES_OVER_BYTES}").count() > 0
+    total = input_bytes(files)
+    return total if total <= SPLIT_FILES_OVER_BYTES else files.select(F.max("length")).first()[0]
+
+
+def _has_multi_line_record(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
 
 
 def _parsed(records: DataFrame, layout: StructType) -> DataFrame:

@@ -13,8 +13,12 @@ from tallyloom.operators.cleaning import (
     cleaned_values,
 )
 from tallyloom.operators.skew import HotKeys, KeyProfile, Lookup, balanced_join
+from tallyloom.session import input_bytes
 from tallyloom.sources.spec import Rule, SourceSpec
 
+# Up to this size, shuffling a whole table costs less than the jobs that would narrow it down.
+NARROW_OVER_BYTES = 32 * 2**20
+
 _REFERENCE = "_reference"
 
 
@@ -62,8 +66,10 @@ class Source:
             return self.rows
         return self.rows.repartition(self.spec.key)
 
-    def referred_to_by(self, children: "Source") -> "Source":
-        """The rows that `children` refer to. For few children this avoids shuffling the rest."""
+    def narrowed_to(self, children: "Source") -> "Source":
+        """At least the rows that a few `children` refer to, so that a join need not shuffle all."""
+        if input_bytes(self.rows) <= NARROW_OVER_BYTES:
+            return self
         keys = children.distinct_keys(self.spec.key)
         return self.with_rows(Lookup(keys, self.spec.key).restrict(self.rows))
 

@@ -55,9 +55,7 @@ class ExportIntakeStream(StreamJob):
         return landing.read(self.spark, "export_lines", EXPORT_LINES_LAYOUT)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._ledger.batch_ids():
-            batch = Lookup(self._ledger.read().select(*FILE), FILE).attach(batch, "left_anti")
-        delivery = Delivery(materialize(batch.distinct()))
+        delivery = Delivery(self._without_resent_files(batch))
         contents = {table: delivery.good_records(spec) for spec, table in self.loaded.items()}
         contents[self.quarantine] = delivery.bad_records()
         writes = (partial(table.append, batch_id, rows) for table, rows in contents.items())
@@ -65,6 +63,14 @@ class ExportIntakeStream(StreamJob):
         # The ledger comes last, since a file that it lists is never looked at again.
         self._ledger.append(batch_id, _ledger(delivery, self.quarantine.read_batches([batch_id])))
 
+    def _without_resent_files(self, lines: DataFrame) -> DataFrame:
+        """The lines of new files, once. If each file has a single header, no shuffle is needed."""
+        files = materialize(lines.groupBy(*FILE).agg(F.expr("count_if(line_no = 1) AS headers")))
+        if self._ledger.batch_ids():
+            known = files.join(self._ledger.read(), list(FILE), "left_semi")
+            lines = Lookup(known, FILE).attach(lines, "left_anti")
+        return lines if files.where("headers != 1").isEmpty() else materialize(lines.distinct())
+
     def result(self) -> DataFrame:
         return self._ledger.read()
 

@@ -74,7 +74,7 @@ class ReconciledOrdersStream(StreamJob):
         orders, items, payments = prepare_sources({s: unpacked(arrived, s) for s in _STREAMED})
         customers, products = self._dimensions
         if touched.is_small:
-            customers, products = customers.referred_to_by(orders), products.referred_to_by(items)
+            customers, products = customers.narrowed_to(orders), products.narrowed_to(items)
         self._reconciled.upsert(batch_id, reconcile(orders, items, payments, customers, products))
 
     def result(self) -> DataFrame:

@@ -81,7 +81,7 @@ def test_batch_that_is_stored_but_replayed_still_counts_as_seen(spark, tmp_path)
 def test_export_intake(spark, messy_tables, tmp_path):
     lines = messy_rows()["export_lines"]
     batches = [[line for line in lines if len(line[0]) % 3 == n] for n in range(3)]
-    batches[2] += batches[0]
+    batches[2] += batches[0] + batches[2]
     ledger = stopped_and_resumed(
         lambda folder: ExportIntakeStream(spark, folder), tmp_path, "ledger", export_lines=batches
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tallyloom.operators.cleaning import clean
-from tallyloom.plans.updates.feeds import split_by_arrival
+from tallyloom.plans.updates.feeds import read_feeds, split_by_arrival
 from tallyloom.plans.updates.incremental import ReconciledStore, incremental_reconcile
 from tallyloom.plans.updates.order_book import OrderBook
 from tallyloom.sources.catalog import ORDER_UPDATES_LAYOUT, ORDERS
@@ -54,9 +54,9 @@ def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, messy_tables)
     assert sum(parts, []) == rows_of(feed, "received_at")
 
 
-def test_store_recovers_from_a_stop_and_ignores_a_repeat(spark, messy_tables, tmp_path):
-    feeds = [read_table(spark, messy_tables, name) for name in ("order_updates", "late_payments")]
-    earlier, later = split_by_arrival(*feeds, deliveries=2)
+def test_store_survives_a_stop_and_ignores_a_repeat(spark, messy_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.source.NARROW_OVER_BYTES", 0)
+    earlier, later = split_by_arrival(*read_feeds(spark, messy_tables), deliveries=2)
     ReconciledStore(spark, str(tmp_path)).create(read_exports(spark, messy_tables))
     with stop_before_commit("reconciled/changes/batch_id=1"), pytest.raises(Stopped):
         ReconciledStore(spark, str(tmp_path)).apply(*later)
