@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.hashing import in_holdout
 from tallyloom.operators import naive_bayes
 from tallyloom.sources.catalog import CATEGORY, ORDER_ITEMS, PRODUCT_SIZES, PRODUCTS, UNCATEGORIZED
-from tallyloom.sources.exports import read_cleaned, read_occurring
+from tallyloom.sources.exports import read_occurring
 from tallyloom.storage.scratch import materialize
 
 FEATURES = (*PRODUCT_SIZES, "price")
@@ -15,10 +15,11 @@ FEATURES = (*PRODUCT_SIZES, "price")
 def product_features(products: DataFrame, items: DataFrame) -> DataFrame:
     """Per product: its `known_category`, if its rows agree on one, and the mean log of `FEATURES`.
 
-    The logarithm of 0 is null, so zeros that stand in for unknown values count as missing.
+    The logarithm of 0 is null, so zeros that stand in for unknown values count as missing. Each
+    price that a product sold at counts once, so repeated item rows do not matter.
     """
     label = f"CASE WHEN {CATEGORY} NOT IN ('{UNCATEGORIZED}', '') THEN {CATEGORY} END"
-    prices = items.groupBy("product_id").agg(F.expr("avg(ln(price)) AS price"))
+    prices = items.groupBy("product_id").agg(F.expr("avg(DISTINCT ln(price)) AS price"))
     return (
         products.where("product_id IS NOT NULL")
         .groupBy("product_id")
@@ -37,7 +38,7 @@ def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     columns on them measures its accuracy.
     """
     features = product_features(
-        read_occurring(spark, folder, PRODUCTS), read_cleaned(spark, folder, ORDER_ITEMS)
+        read_occurring(spark, folder, PRODUCTS), read_occurring(spark, folder, ORDER_ITEMS)
     )
     held_out = F.isnotnull("known_category") & in_holdout(F.col("product_id"))
     products = materialize(features.withColumn("held_out", held_out))

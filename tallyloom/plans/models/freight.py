@@ -35,7 +35,8 @@ def _shipments(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("customer_state").alias("state"))
     )
     destinations = (
-        orders.select("order_id", "customer_id")
+        orders.with_repeats()
+        .select("order_id", "customer_id")
         .join(states, "customer_id", "inner")
         .groupBy("order_id")
         .agg(F.min("state").alias("state"))

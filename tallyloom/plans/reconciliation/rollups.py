@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import grand_total
 from tallyloom.operators.aggregates import most_voted
 from tallyloom.operators.cleaning import typed
 from tallyloom.operators.skew import balanced_join, find_hot_keys
@@ -24,6 +25,12 @@ def sum_items(items: DataFrame) -> DataFrame:
     )
 
 
+def sum_billed(items: DataFrame) -> DataFrame:
+    """Per order id: what was `billed`, which is prices plus freight."""
+    billed = grand_total(F.expr("price + freight_value"))
+    return items.where("order_id IS NOT NULL").groupBy("order_id").agg(billed.alias("billed"))
+
+
 def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
     """The columns of `sum_items` plus each order's `dominant_category`, in one pass over the items.
 

@@ -8,7 +8,7 @@ from tallyloom.operators.aggregates import most_complete_rows
 from tallyloom.operators.cleaning import cleaned_values, is_allowed
 from tallyloom.operators.near_match import near_matches
 from tallyloom.plans.checks.amounts import ROUNDING_TOLERANCE
-from tallyloom.plans.reconciliation.outcome import order_ledger
+from tallyloom.plans.reconciliation.rollups import sum_billed, sum_payments
 from tallyloom.sources.catalog import DELIVERED_AT, ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
 from tallyloom.sources.exports import open_sources, read_export
 from tallyloom.storage.scratch import materialize
@@ -40,21 +40,26 @@ def match_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     are proposed, and `amounts_agree` marks those in which the payment also settles the bill.
     """
     items, payments = open_sources(spark, folder, ORDER_ITEMS, PAYMENTS)
-    orders = cleaned_values(read_export(spark, folder, ORDERS), ORDERS).select(
-        "order_id", F.lit(1).alias("known"), is_allowed(ORDERS).cast("int").alias("valid")
+    known = (
+        cleaned_values(read_export(spark, folder, ORDERS), ORDERS)
+        .where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.bool_or(is_allowed(ORDERS)).alias("is_valid"))
     )
-    loose_ends = materialize(
-        order_ledger(items.rows, payments.rows, orders)
-        .where("order_id IS NOT NULL AND IF(has_payment, known = 0, valid > 0)")
-        .selectExpr("order_id", "has_payment", "total_paid", "IF(has_items, billed, NULL) billed")
-    )
-    orphans = loose_ends.where("has_payment").selectExpr("order_id payment_order_id", "total_paid")
-    unpaid = loose_ends.where("NOT has_payment").select("order_id", "billed")
-    return near_matches(orphans, "payment_order_id", unpaid, "order_id").selectExpr(
-        "payment_order_id",
-        "order_id",
-        "distance",
-        "total_paid",
-        "CAST(billed AS DECIMAL(38, 2)) AS billed",
-        f"(abs(billed - total_paid) <= {ROUNDING_TOLERANCE}) IS TRUE AS amounts_agree",
+    is_orphan, is_unpaid = "is_valid IS NULL", "is_valid AND total_paid IS NULL"
+    all_ids = known.join(sum_payments(payments.rows), "order_id", "full")
+    loose_ends = materialize(all_ids.where(f"{is_orphan} OR {is_unpaid}"))
+    orphans = loose_ends.where(is_orphan).selectExpr("order_id AS payment_order_id", "total_paid")
+    unpaid = loose_ends.where(is_unpaid).select("order_id")
+    return (
+        near_matches(orphans, "payment_order_id", unpaid, "order_id")
+        .join(sum_billed(items.narrowed_to(unpaid).rows), "order_id", "left")
+        .selectExpr(
+            "payment_order_id",
+            "order_id",
+            "distance",
+            "total_paid",
+            "billed",
+            f"(abs(billed - total_paid) <= {ROUNDING_TOLERANCE}) IS TRUE AS amounts_agree",
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
 from tallyloom.operators.aggregates import append_by_name
-from tallyloom.operators.cleaning import clean, is_allowed, packed_under_key, unpacked
+from tallyloom.operators.cleaning import clean, is_allowed
 from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import assemble
 from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
@@ -15,7 +15,7 @@ from tallyloom.plans.updates.feeds import UPDATE_VERSION, newest_updates, read_f
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyloom.sources.exports import read_exports
-from tallyloom.sources.source import prepare_sources
+from tallyloom.sources.source import prepare_sources, raw_rows_with
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.scratch import materialize
 
@@ -59,7 +59,7 @@ def compare_reconciled(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _rows_of(touched: Lookup, raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    return materialize(unpacked(touched.restrict(packed_under_key(raw, spec)), spec))
+    return materialize(raw_rows_with(touched, raw, spec))
 
 
 def reconciled_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ from tallyloom.operators.calendar import fill_calendar
 from tallyloom.operators.cleaning import cleaned_key
 from tallyloom.operators.ordered import Following, GroupSum, OrderedGroups, Previous, RunningSum
 from tallyloom.operators.skew import find_hot_keys
-from tallyloom.plans.reconciliation.rollups import sum_items
+from tallyloom.plans.reconciliation.rollups import sum_billed
 from tallyloom.plans.updates.feeds import UPDATE_VERSION, cleaned_updates
 from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
 from tallyloom.sources.exports import open_sources, read_occurring, read_table
+from tallyloom.storage.scratch import materialize
 
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,18 +50,20 @@ def _unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
     first_late = late.groupBy(cleaned_key(late, PAYMENTS, "order_id")).agg(
         F.expr("date(min(received_at)) AS paid_on")
     )
-    return (
+    unpaid = materialize(
         read_occurring(spark, folder, ORDERS)
         .groupBy("order_id")
         .agg(F.expr(f"date(min({PURCHASED_AT})) AS opened_on"))
         .dropna()
         .join(paid, "order_id", "left_anti")
-        .join(first_late, "order_id", "left")
-        .join(sum_items(items.rows), "order_id", "left")
+    )
+    return (
+        unpaid.join(first_late, "order_id", "left")
+        .join(sum_billed(items.narrowed_to(unpaid.select("order_id")).rows), "order_id", "left")
         .selectExpr(
             "opened_on",
             "IF(paid_on < opened_on, opened_on, paid_on) AS settled_on",
-            "coalesce(total_price + total_freight, 0) AS billed",
+            "coalesce(billed, 0) AS billed",
         )
     )
 

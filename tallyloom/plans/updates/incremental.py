@@ -77,7 +77,7 @@ class ReconciledStore:
             baskets, payments = only.restrict(baskets), only.restrict(payments)
         orders, customers = stored_sources({ORDERS: order_rows, CUSTOMERS: self._customers.read()})
         if only and only.is_small:
-            customers = customers.narrowed_to(orders)
+            customers = customers.narrowed_to(orders.distinct_keys("customer_id"))
         paid = summarize_payments(clean(unpacked(payments, PAYMENTS), PAYMENTS))
         return assemble(orders, baskets, paid, customers)
 

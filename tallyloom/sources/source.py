@@ -11,6 +11,8 @@ from tallyloom.operators.cleaning import (
     clean_with_repeats,
     cleaned_key,
     cleaned_values,
+    packed_under_key,
+    unpacked,
 )
 from tallyloom.operators.skew import HotKeys, KeyProfile, Lookup, balanced_join
 from tallyloom.session import input_bytes
@@ -19,7 +21,7 @@ from tallyloom.sources.spec import Rule, SourceSpec
 # Up to this size, shuffling a whole table costs less than the jobs that would narrow it down.
 NARROW_OVER_BYTES = 32 * 2**20
 
-_REFERENCE = "_reference"
+_JOIN_KEY = "_join_key"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,12 @@ class Source:
     profile: KeyProfile
     raw: DataFrame | None = None
 
+    @classmethod
+    def of_export(cls, raw: DataFrame, spec: SourceSpec, profile: KeyProfile) -> "Source":
+        """Clean an export in the cheapest way that its keys allow."""
+        cleaner = clean if profile.hot(spec.key) else clean_clustered
+        return cls(spec, cleaner(raw, spec), profile, raw)
+
     def hot(self, column: str) -> HotKeys:
         """The hot values of one of the export's columns."""
         return self.profile.hot(column)
@@ -55,10 +63,13 @@ class Source:
         """The same source with fewer rows."""
         return self.with_rows(self.rows.where(condition))
 
+    def with_repeats(self) -> "Source":
+        """The same source, possibly with its repeats left in, which saves shuffling whole rows."""
+        return self if self.raw is None else self.with_rows(clean_with_repeats(self.raw, self.spec))
+
     def distinct_keys(self, column: str | None = None) -> DataFrame:
-        """Each non-null value of a column, by default the key, found without shuffling the rest."""
-        rows = self.rows if self.raw is None else clean_with_repeats(self.raw, self.spec)
-        return rows.select(column or self.spec.key).dropna().distinct()
+        """Each non-null value of a column once, by default of the key."""
+        return self.with_repeats().rows.select(column or self.spec.key).dropna().distinct()
 
     def by_key(self) -> DataFrame:
         """The rows, partitioned by key unless one is hot, so that roll-ups share one shuffle."""
@@ -66,12 +77,19 @@ class Source:
             return self.rows
         return self.rows.repartition(self.spec.key)
 
-    def narrowed_to(self, children: "Source") -> "Source":
-        """At least the rows that a few `children` refer to, so that a join need not shuffle all."""
+    def narrowed_to(self, keys: DataFrame) -> "Source":
+        """At least the rows with one of these distinct keys, ahead of a join to them.
+
+        If the keys are few enough to broadcast, all other rows go before anything is shuffled.
+        """
         if input_bytes(self.rows) <= NARROW_OVER_BYTES:
             return self
-        keys = children.distinct_keys(self.spec.key)
-        return self.with_rows(Lookup(keys, self.spec.key).restrict(self.rows))
+        wanted = Lookup(keys, self.spec.key)
+        if not wanted.is_small:
+            return self
+        if self.raw is None:
+            return self.with_rows(wanted.restrict(self.rows))
+        return Source.of_export(raw_rows_with(wanted, self.raw, self.spec), self.spec, self.profile)
 
     def join(self, table: DataFrame, on: str, how: str = "left") -> DataFrame:
         """Join the rows to a table that has few rows per key, spreading out the hot keys."""
@@ -85,11 +103,11 @@ class Source:
         """
         if self.raw is None or self.hot(self.spec.key) or self.spec.extra_steps:
             return self.with_rows(self.join(table, on)).by_key()
-        referring = self.raw.withColumn(_REFERENCE, cleaned_key(self.raw, self.spec, on))
-        referred = table.withColumnRenamed(on, _REFERENCE)
-        joined = balanced_join(referring, referred, _REFERENCE, "left", self.hot(on))
+        referring = self.raw.withColumn(_JOIN_KEY, cleaned_key(self.raw, self.spec, on))
+        referred = table.withColumnRenamed(on, _JOIN_KEY)
+        joined = balanced_join(referring, referred, _JOIN_KEY, "left", self.hot(on))
         spec = self.spec.with_rules(**dict.fromkeys(referred.columns, Rule()))
-        return clean_clustered(joined.drop(_REFERENCE), spec)
+        return clean_clustered(joined.drop(_JOIN_KEY), spec)
 
     def attach(self, parent: "Source", keep: Iterable[str] = ()) -> DataFrame:
         """Add all columns of the parent rows that each row refers to, or nulls if there are none.
@@ -111,6 +129,11 @@ class Source:
         return self.with_rows(self.rows.withColumnsRenamed(renames)) if renames else self
 
 
+def raw_rows_with(keys: Lookup, raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The unchanged rows of an export whose cleaned key is among `keys`."""
+    return unpacked(keys.restrict(packed_under_key(raw, spec)), spec)
+
+
 def _profiles(tables: Mapping[SourceSpec, DataFrame]) -> dict[SourceSpec, KeyProfile]:
     """Profile tables of cleaned values, starting with the columns by which they will be joined."""
     keys = {spec.key for spec in tables}
@@ -122,13 +145,10 @@ def _profiles(tables: Mapping[SourceSpec, DataFrame]) -> dict[SourceSpec, KeyPro
 
 
 def prepare_sources(exports: Mapping[SourceSpec, DataFrame]) -> list[Source]:
-    """Clean raw exports for joining, each in the cheapest way that its keys allow."""
+    """Sample the keys of raw exports, and clean them for joining."""
     values = {spec: cleaned_values(raw, spec) for spec, raw in exports.items()}
-    sources = []
-    for spec, profile in _profiles(values).items():
-        cleaner = clean if profile.hot(spec.key) else clean_clustered
-        sources.append(Source(spec, cleaner(exports[spec], spec), profile, exports[spec]))
-    return sources
+    profiles = _profiles(values)
+    return [Source.of_export(raw, spec, profiles[spec]) for spec, raw in exports.items()]
 
 
 def stored_sources(cleaned: Mapping[SourceSpec, DataFrame]) -> list[Source]:

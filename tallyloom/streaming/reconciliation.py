@@ -74,7 +74,8 @@ class ReconciledOrdersStream(StreamJob):
         orders, items, payments = prepare_sources({s: unpacked(arrived, s) for s in _STREAMED})
         customers, products = self._dimensions
         if touched.is_small:
-            customers, products = customers.narrowed_to(orders), products.narrowed_to(items)
+            customers = customers.narrowed_to(orders.distinct_keys("customer_id"))
+            products = products.narrowed_to(items.distinct_keys("product_id"))
         self._reconciled.upsert(batch_id, reconcile(orders, items, payments, customers, products))
 
     def result(self) -> DataFrame:

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.operators import skew
-from tallyloom.session import build_session, session_settings
+from tallyloom.session import build_session
 from tests.messy_shop import messy_rows
-from tests.support import write_tables
+from tests.support import planned_as_if_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,15 +54,6 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Plan small tables like huge ones: find their hot keys, broadcast nothing, merge no tasks."""
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "_sample_fraction", lambda _: 1.0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_huge(spark):
+    with planned_as_if_huge(spark):
         yield

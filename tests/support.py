@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.session import session_settings
 from tallyloom.sources.catalog import (
     EXPORT_LINES_LAYOUT,
     LATE_PAYMENTS_LAYOUT,
@@ -53,6 +54,17 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_scattered(folder: Path, files: int, **rows: Sequence[Sequence]) -> str:
+    """Write each table as a folder of several files, so that several tasks read it."""
+    for name, layout in LAYOUTS.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True)
+        for number in range(files):
+            part = arrow_table(layout, rows[name][number::files])
+            pq.write_table(part, table / f"{number}.parquet")
+    return str(folder)
+
+
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each input table in `folder`."""
     database = duckdb.connect()
@@ -111,6 +123,27 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def planned_as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables like huge ones: find their hot keys, broadcast nothing, merge no tasks."""
+    thresholds = {
+        "SMALL_TABLE_BYTES": 0,
+        "MIN_SAMPLED_ROWS": 1,
+        "MAX_BROADCAST_BYTES": -1,
+        "_sample_fraction": lambda _: 1.0,
+    }
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        patch.multiple("tallyloom.operators.skew", **thresholds),
+        patch("tallyloom.sources.source.NARROW_OVER_BYTES", 0),
+        session_settings(spark, settings),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

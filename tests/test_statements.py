@@ -1,13 +1,20 @@
 """Every query that has an exact result against its restatement in SQL."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyloom.cli import find_queries
-from tallyloom.session import concurrently
 from tallyloom.statements import PACKAGE_FOLDER, statement
-from tests.support import assert_matches_sql, plan_of, run_sql
+from tests.messy_shop import messy_rows
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    planned_as_if_huge,
+    rows_of,
+    run_sql,
+    write_scattered,
+)
 
 STATED = {path.stem for path in PACKAGE_FOLDER.rglob("*.sql")}
 QUERIES = {name: query for name, query in find_queries().items() if name in STATED}
@@ -17,24 +24,55 @@ SIZE_AWARE = [
 ]
 
 
-def check(spark, name, folder):
+def check(spark, name, folder, needs_rows=False):
     result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, statement(name))
-    return result
+    columns, rows = run_sql(folder, statement(name))
+    assert result.columns == columns
+    assert_same_rows(rows_of(result), rows, f"over {folder}")
+    assert rows or not needs_rows
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def check_all(request, run):
+    """The outcome of `run` for the query of each selected test that uses the calling fixture.
+
+    On small tables Spark mostly waits, so the queries run side by side.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_plans(request, spark, small_tables, messy_tables, empty_tables):
+    def run(name):
+        check(spark, name, messy_tables, needs_rows=True)
+        check(spark, name, small_tables)
+        check(spark, name, empty_tables)
+
+    return check_all(request, run)
+
+
+@pytest.fixture(scope="module")
+def huge_plans(request, spark, tmp_path_factory):
+    folder = write_scattered(tmp_path_factory.mktemp("scattered"), 3, **messy_rows())
+    with planned_as_if_huge(spark):
+        return check_all(request, lambda name: check(spark, name, folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, name, small_tables, messy_tables, empty_tables):
-    folders = (small_tables, messy_tables, empty_tables)
-    concurrently(spark, (partial(check, spark, name, folder) for folder in folders))
+def test_query_matches_its_statement(name, ordinary_plans):
+    ordinary_plans[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_plan_for_huge_tables_gives_the_same_rows(spark, name, messy_tables, as_if_huge):
-    plan = plan_of(check(spark, name, messy_tables))
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan
+def test_plan_for_huge_tables_gives_the_same_rows(name, huge_plans):
+    huge_plans[name].result()
 
 
-def test_messy_tables_give_every_query_something_to_find(messy_tables):
-    assert [name for name in QUERIES if not run_sql(messy_tables, statement(name))[1]] == []
+@pytest.mark.parametrize("name", ["match_orphan_payments", "unpaid_backlog_daily"])
+def test_narrowing_the_items_gives_the_same_rows(spark, name, messy_tables, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.source.NARROW_OVER_BYTES", 0)
+    check(spark, name, messy_tables)
