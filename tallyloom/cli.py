@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -64,8 +65,8 @@ def _is_query(function: Callable) -> bool:
     return is_public and needs == ["spark", "folder"] and signature.return_annotation is DataFrame
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
 
 
 def _run_folder_job(job: Callable, options: argparse.Namespace) -> None:
@@ -79,8 +80,11 @@ def _write_sample(options: argparse.Namespace) -> None:
 
 def _list_queries(_: argparse.Namespace) -> None:
     """List the queries and what they are for."""
-    for name, query in find_queries().items():
-        print(f"{name:30}{_summary(query)}")
+    by_topic = groupby(find_queries().values(), lambda query: query.__module__.rpartition(".")[0])
+    for package, queries in by_topic:
+        print(_summary(importlib.import_module(package)))
+        for query in queries:
+            print(f"  {query.__name__:30}{_summary(query)}")
 
 
 def _run_query(options: argparse.Namespace) -> None:

@@ -48,7 +48,9 @@ def _rearranged(text: Column, time_format: str) -> Column:
     shape = padded(_FIELD.sub(lambda m: digits[m[0]], re.escape(time_format)))
     groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
     iso_layout = _FIELD.sub(lambda m: groups.get(m[0], "00"), "yyyy-MM-dd HH:mm:ss")
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_layout))
+    # Looking for a separator first is much cheaper than the pattern, and rules out most other text.
+    fits = text.contains(_FIELD.sub("", time_format)[:1]) & text.rlike(shape)
+    return F.when(fits, F.regexp_replace(text, shape, iso_layout))
 
 
 def first_fitting_time(text: Column, formats: Sequence[str]) -> Column:

@@ -37,6 +37,7 @@ def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
     An item votes once for each product row with its id. Where those rows disagree, the item joins
     several categories, and its amounts count only with the first of them.
     """
+    # The window sees each label of a product once, however many rows repeat it.
     is_further = "row_number() OVER (PARTITION BY product_id ORDER BY _label) > 1"
     labels = (
         products.where("product_id IS NOT NULL")

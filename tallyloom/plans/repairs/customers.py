@@ -19,6 +19,7 @@ def standardize_cities(spark: SparkSession, folder: str) -> DataFrame:
 
     Spellings name one town if they differ only in accents, hyphens or spacing.
     """
+    # The window sees each spelling of a town once, however many customers live there.
     by_use = Window.partitionBy("customer_state", "town").orderBy(F.desc("n_rows"), "customer_city")
     return (
         read_cleaned(spark, folder, CUSTOMERS)

@@ -100,6 +100,7 @@ def category_revenue_allocated(spark: SparkSession, folder: str) -> DataFrame:
     )
     labels = products.rows.groupBy("product_id").agg(F.min(CATEGORY).alias("category"))
     paid = sum_payments(payments.rows).join(orders.distinct_keys(), "order_id")
+    # The window sees one row per category of an order, however many items that has.
     share = """coalesce(
         try_divide(double(price), double(sum(price) OVER (PARTITION BY order_id))),
         item_rows / sum(item_rows) OVER (PARTITION BY order_id))"""

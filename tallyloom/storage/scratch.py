@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import StorageError
+from tallyloom.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +34,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, for plans that read it more than once."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into the shared folder, for plans that read it more than once.
+
+    It gets no more files than a shuffle has tasks, even if it picks a few rows out of a vast scan.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    files = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return frame.coalesce(files).checkpoint()

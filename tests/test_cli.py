@@ -1,6 +1,7 @@
 """The commands, run in the test session."""
 
 import shutil
+from pathlib import Path
 
 from tallyloom.cli import find_queries, main
 from tallyloom.sources.catalog import PRODUCTS
@@ -48,5 +49,10 @@ def test_stream_without_its_tables_fails(caplog):
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(find_queries())
+    assert [line.split()[0] for line in lines if line.startswith(" ")] == list(find_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_readme_names_every_query():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in find_queries() if f"`{name}`" not in readme] == []

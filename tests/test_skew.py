@@ -64,6 +64,13 @@ def test_lookup_with_few_but_long_rows_is_not_broadcast(spark, mostly_one_key, m
     assert "Broadcast" not in plan_of(Lookup(table, "key").attach(mostly_one_key))
 
 
+@pytest.mark.parametrize("limit, is_small", [(200 * 1064 - 1, False), (200 * 1064, True)])
+def test_lookup_measures_each_row_of_each_partition_once(spark, monkeypatch, limit, is_small):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    table = spark.range(0, 200, 1, 100).selectExpr("lpad(id, 1000, '0') AS key")
+    assert Lookup(table, "key").is_small == is_small
+
+
 def test_large_lookup_spreads_identical_rows_over_all_tasks(spark, mostly_one_key, as_if_huge):
     table = spark.range(4000).selectExpr("id AS key", "-id AS value")
     assert largest_share(mostly_one_key.join(table, "key")) > 0.8

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.errors import UnreadableSourceError
 from tallyloom.sources.catalog import ORDER_ITEMS, PRODUCTS
 from tallyloom.statements import statement
 from tallyloom.storage.tables import AppendTable
@@ -19,6 +20,7 @@ from tests.support import (
     LAYOUTS,
     arrow_table,
     assert_matches_sql,
+    frame,
     rows_of,
     stop_before_commit,
     write_tables,
@@ -163,3 +165,24 @@ def test_paid_after_cancel(spark, tmp_path):
         ],
     )
     assert rows_of(result, "order_id", "update_id", "payment_number") == [("a", 1, 3), ("b", 3, 1)]
+
+
+def test_running_job_takes_in_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    (tmp_path / "raw_products").mkdir()
+    settings = spark.conf.getAll
+    job = CleaningStream(spark, f"{tmp_path}/job", PRODUCTS)
+    query = job.start(Landing(str(tmp_path), partitions=2), every="100 milliseconds")
+    try:
+        for ids in ("ab", "bc"):
+            rows = frame(spark, PRODUCTS.layout.toDDL(), ids).coalesce(1)
+            rows.write.mode("append").parquet(f"{tmp_path}/raw_products")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "product_id") == [("a",), ("b",), ("c",)]
+    assert spark.conf.getAll == settings
+
+
+def test_absent_feed_is_named(spark, tmp_path):
+    with pytest.raises(UnreadableSourceError, match="order_updates"):
+        LatestOrdersStream(spark, f"{tmp_path}/job").catch_up(Landing(str(tmp_path)))
