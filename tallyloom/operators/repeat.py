@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.text import quoted
+from tallyloom.operators.skew import slice_count
 from tallyloom.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
@@ -11,14 +12,17 @@ COPIES_PER_CHUNK = 10_000
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 
-    A large count is cut into chunks that are dealt out over the cluster before they are expanded.
+    A large count is shared out over the cluster, and each share is expanded chunk by chunk.
     """
     columns = [quoted(name) for name in rows.columns if name != times]
-    chunk_end = f"least(_start + {COPIES_PER_CHUNK - 1}, {times})"
+    shares = f"least({times} div {COPIES_PER_CHUNK} + 1, {slice_count(rows)})"
+    chunk_end = f"least(_start + {COPIES_PER_CHUNK - 1}, _size)"
     return (
         rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(1, {times}, {COPIES_PER_CHUNK})) AS _start")
-        .repartition(shuffle_partitions(rows.sparkSession), "_start", *columns)
+        .selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _share")
+        .repartition(shuffle_partitions(rows.sparkSession), "_share", *columns)
+        .selectExpr(*columns, f"({times} + _share) div {shares} AS _size")
+        .selectExpr("*", f"explode(sequence(1, _size, {COPIES_PER_CHUNK})) AS _start")
         .selectExpr(*columns, f"explode(sequence(_start, {chunk_end})) AS _copy")
         .drop("_copy")
     )

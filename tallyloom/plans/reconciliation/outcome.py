@@ -5,28 +5,30 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import count_total, percentage
 from tallyloom.functions.times import month_label
-from tallyloom.operators.aggregates import tally
+from tallyloom.operators.aggregates import append_by_name, tally
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED_AT
 from tallyloom.sources.exports import open_sources
 from tallyloom.sources.source import Source
 
+# The null id matches nothing, whatever the sources hold under it.
+_PRESENCE = (
+    "order_id IS NOT NULL AND item_rows > 0 AS has_items",
+    "order_id IS NOT NULL AND payment_rows > 0 AS has_payment",
+)
+
 
 def order_ledger(items: DataFrame, payments: DataFrame, *more: DataFrame) -> DataFrame:
     """What the sources hold under each order id, the null id included.
 
-    Gives `item_rows`, `billed`, `payment_rows`, `total_paid` and the sums of the columns in `more`.
-    `has_items` and `has_payment` are false for the null id, which matches nothing.
+    Gives `item_rows`, `billed`, `payment_rows`, `total_paid`, the sums of the columns in `more`,
+    and the flags `has_items` and `has_payment`.
     """
     return tally(
         "order_id",
         items.selectExpr("order_id", "1 AS item_rows", "price + freight_value AS billed"),
         payments.selectExpr("order_id", "1 AS payment_rows", "payment_value AS total_paid"),
         *more,
-    ).selectExpr(
-        "*",
-        "order_id IS NOT NULL AND item_rows > 0 AS has_items",
-        "order_id IS NOT NULL AND payment_rows > 0 AS has_payment",
-    )
+    ).selectExpr("*", *_PRESENCE)
 
 
 def order_rows(orders: DataFrame) -> DataFrame:
@@ -59,6 +61,15 @@ def with_fan_out(orders: Source, customers: DataFrame) -> DataFrame:
 
 def run_counters(orders: Source, items: Source, payments: Source, customers: Source) -> DataFrame:
     """The one row of `reconciliation_stats`, counted without building the reconciled table."""
+    children = [
+        items.rows.selectExpr("order_id", "1 AS item_rows"),
+        payments.rows.selectExpr("order_id", "1 AS payment_rows"),
+    ]
+    return counters_from(orders, append_by_name(children), customers)
+
+
+def counters_from(orders: Source, child_rows: DataFrame, customers: Source) -> DataFrame:
+    """`run_counters` from a table of `item_rows` and `payment_rows` under each `order_id`."""
     weights = with_fan_out(orders, customers.rows).selectExpr(
         "order_id", "1 AS order_rows", "fan_out"
     )
@@ -71,7 +82,8 @@ def run_counters(orders: Source, items: Source, payments: Source, customers: Sou
         "orders_dropped_no_payment": "IF(has_payment, 0, order_rows)",
     }
     return (
-        order_ledger(items.rows, payments.rows, weights)
+        tally("order_id", child_rows.select("order_id", "item_rows", "payment_rows"), weights)
+        .selectExpr("*", *_PRESENCE)
         .agg(*(count_total(F.expr(rows)).alias(name) for name, rows in counters.items()))
         .withColumn("pct_reconciled", percentage(F.col("orders_after_join"), F.col("orders_in")))
     )

@@ -32,7 +32,12 @@ def sum_billed(items: DataFrame) -> DataFrame:
 
 
 def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
-    """The columns of `sum_items` plus each order's `dominant_category`, in one pass over the items.
+    """The columns of `sum_items` plus each order's `dominant_category`."""
+    return count_baskets(items, products).where("order_id IS NOT NULL").drop("item_rows")
+
+
+def count_baskets(items: Source, products: DataFrame) -> DataFrame:
+    """`summarize_baskets` with the number of `item_rows`, and with a row for the null id.
 
     An item votes once for each product row with its id. Where those rows disagree, the item joins
     several categories, and its amounts count only with the first of them.
@@ -48,12 +53,12 @@ def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
     once = "FILTER (WHERE _is_further_label IS NOT TRUE)"
     return (
         items.join_by_key(labels, "product_id")
-        .where("order_id IS NOT NULL")
         .groupBy("order_id", "_label")
         .agg(
             F.expr(f"sum(price) {once} AS price"),
             F.expr(f"sum(freight_value) {once} AS freight"),
             F.expr(f"count(product_id) {once} AS items"),
+            F.expr(f"count(*) {once} AS item_rows"),
             F.expr("sum(_votes) AS votes"),
         )
         .groupBy("order_id")
@@ -61,6 +66,7 @@ def summarize_baskets(items: Source, products: DataFrame) -> DataFrame:
             F.expr("CAST(sum(price) AS DECIMAL(28, 2)) AS total_price"),
             F.expr("CAST(sum(freight) AS DECIMAL(28, 2)) AS total_freight"),
             F.expr("sum(items) AS n_items"),
+            F.expr("sum(item_rows) AS item_rows"),
             F.coalesce(most_voted("_label", "votes"), F.lit(UNKNOWN)).alias("dominant_category"),
         )
     )

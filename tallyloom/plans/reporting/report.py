@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import month_label, month_start
 from tallyloom.operators.aggregates import append_by_name, tally
 from tallyloom.operators.calendar import fill_calendar
-from tallyloom.plans.reconciliation.outcome import run_counters
-from tallyloom.plans.reconciliation.rollups import summarize_baskets
+from tallyloom.plans.reconciliation.outcome import counters_from
+from tallyloom.plans.reconciliation.rollups import count_baskets
 from tallyloom.plans.reporting.page import OUTCOME, SOURCE_VOLUMES, render_page
 from tallyloom.plans.reporting.revenue import state_category_revenue
 from tallyloom.plans.reporting.sales import sales_of, volume_by
@@ -74,9 +74,17 @@ def write_report(counters: DataFrame, sales: DataFrame, output: str) -> DataFram
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the report: source volumes, outcome, monthly series and the first cross-tab rows."""
     orders, items, payments, customers, products = open_sources(spark, folder, *SOURCES)
+    baskets = count_baskets(items, products.rows).select(
+        "order_id", "item_rows", "dominant_category"
+    )
+    paid = payments.rows.groupBy("order_id").agg(
+        F.count("*").alias("payment_rows"), F.sum("payment_value").alias("total_paid")
+    )
+    # Counters and revenue share this summary, so the two largest exports are only cleaned once.
+    facts = materialize(baskets.join(paid, "order_id", "full"))
     return write_report(
-        run_counters(orders, items, payments, customers),
-        sales_of(orders, summarize_baskets(items, products.rows), payments, customers),
+        counters_from(orders, facts, customers),
+        sales_of(orders, facts.dropna(), customers),
         output or scratch_folder(spark, "report"),
     )
 

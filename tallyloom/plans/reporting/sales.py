@@ -13,9 +13,8 @@ from tallyloom.sources.exports import open_sources
 from tallyloom.sources.source import Source
 
 
-def sales_of(orders: Source, baskets: DataFrame, payments: Source, customers: Source) -> DataFrame:
-    """The required order columns, those of `baskets` and `customer_state`, with both measures."""
-    facts = baskets.join(sum_payments(payments.rows), "order_id")
+def sales_of(orders: Source, facts: DataFrame, customers: Source) -> DataFrame:
+    """The sales of the orders in `facts`, which has one row for each with at least `total_paid`."""
     matched = orders.select(*ORDERS.required).join(facts, "order_id", "inner")
     states = customers.rows.groupBy("customer_id", "customer_state").count()
     return (
@@ -32,7 +31,7 @@ def read_sales(spark: SparkSession, folder: str, with_category: bool) -> DataFra
     specs = SOURCES if with_category else (ORDERS, ORDER_ITEMS, PAYMENTS, CUSTOMERS)
     orders, items, payments, customers, *products = open_sources(spark, folder, *specs)
     baskets = summarize_baskets(items, products[0].rows) if products else items.distinct_keys()
-    return sales_of(orders, baskets, payments, customers)
+    return sales_of(orders, baskets.join(sum_payments(payments.rows), "order_id"), customers)
 
 
 def as_sales(reconciled: DataFrame) -> DataFrame:
