@@ -10,8 +10,8 @@ from datetime import datetime, timedelta
 
 from tallyloom.sources.catalog import SOURCES, VALID_STATUSES
 
-GAPS = [None, "", " ", "NA", "null", " NA", "#N/A N/A", "　"]
-PADDING = [" ", "\t", " ", "  ", "\x1c"]
+GAPS = [None, "", " ", "NA", "null", " NA", "#N/A N/A", "\u3000"]
+PADDING = [" ", "\t", "\u00a0", "\u2003 ", "\x1c"]
 STATUSES = [*VALID_STATUSES, "canceled", "delivered", "Delivered", "returned"]
 NOTES = [None, None, None, 'say "hi", ok', "two\nlines", "back\\slash", "día ✓ 😀", "x" * 3000]
 CITIES = ["São Vau", "sao  vau", "São-Vau", "SAO VAU", "Velodrim", "velodrm", "-velodrim"]
@@ -116,7 +116,7 @@ class _Shop(random.Random):
         usual = self.file(spec, names)
         return {
             "usual": usual,
-            "again": ["﻿" + usual[0], *usual[1:9]],
+            "again": ["\ufeff" + usual[0], *usual[1:9]],
             "NA": self.file(spec, ["storefront", *reversed(names)], csv.QUOTE_ALL),
             "narrow": self.file(spec, [*spec.required, spec.key]),
             "upper": self.file(spec, [f" {name.upper()}" for name in names]),

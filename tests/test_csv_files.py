@@ -16,6 +16,7 @@ from tallyloom.sources.csv_files import locate_csv_export, read_csv, read_delive
 from tallyloom.sources.text_lines import join_into_records, read_lines
 from tests.support import assert_same_rows, frame, rows_of
 
+# The awkward values and the broken files below are made up for these tests.
 PIECES = ['"', ",", "\n", "a", " ", "\\", "é"]
 AWKWARD_VALUES = ["".join(p) for n in (1, 2, 3) for p in itertools.product(PIECES, repeat=n)]
 SPARK_ERRORS = (PySparkException, Py4JJavaError)

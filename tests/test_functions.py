@@ -1,4 +1,4 @@
-"""Column expressions against plain Python, on ordinary and on odd text."""
+"""Column expressions against plain Python, on ordinary and broken text made up for the tests."""
 
 import hashlib
 import itertools
