@@ -19,10 +19,8 @@ HotKeys = frozenset[str | None]
 NO_HOT_KEYS: HotKeys = frozenset()
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A key needs this many rows in the sample to count as hot. Only the hottest are sliced; all others
-# join in the ordinary way.
+# A key needs this many rows in the sample to count as hot.
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 1000
 
 # No key of a table up to this size can overload a task, so it is not sampled at all.
 SMALL_TABLE_BYTES = 4 * 2**20
@@ -35,18 +33,22 @@ _SLICE, _SPLIT, _MATCHED = "_slice", "_split", "_matched"
 
 
 def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
-    """For each table and column, the values that would fill half a shuffle partition alone.
+    """For each table and column, all values that would fill half a shuffle partition alone.
 
-    A single job samples all of them. Values come back as text, and null is one like any other.
+    A column thus has at most two per partition. A single query samples all tables, each in one
+    scan. Values come back as text, and null is one like any other.
     """
+    probes: dict[DataFrame, list[str]] = {}
+    for number, (table, name) in enumerate(columns):
+        probes.setdefault(table, []).append(f"{number}, string({quoted(name)})")
     samples = [
         table.sample(_sample_fraction(size), seed=0).selectExpr(
-            f"{number} AS probe", f"string({quoted(name)}) AS value"
+            f"stack({len(cells)}, {', '.join(cells)}) AS (probe, value)"
         )
-        for number, (table, name) in enumerate(columns)
+        for table, cells in probes.items()
         if (size := input_bytes(table)) > SMALL_TABLE_BYTES
     ]
-    hot = _heavy_values(append_by_name(samples), len(samples)) if samples else []
+    hot = _heavy_values(append_by_name(samples)) if samples else []
     return [
         frozenset(row.value for row in hot if row.probe == number)
         for number in range(len(columns))
@@ -58,17 +60,15 @@ def _sample_fraction(table_bytes: int) -> float:
     return min(max(2**30 / table_bytes, 0.0001), 0.01)
 
 
-def _heavy_values(sample: DataFrame, probes: int) -> list[Row]:
-    counts = (
-        sample.groupingSets([["probe", "value"], ["probe"]], "probe", "value")
-        .agg(F.expr("grouping(value) AS is_total"), F.expr("count(*) AS n"))
-        .where(f"n >= {MIN_SAMPLED_ROWS}")
-        .orderBy("is_total", "n", ascending=False)
-        .take(probes + MAX_HOT_KEYS)
-    )
+def _heavy_values(sample: DataFrame) -> list[Row]:
+    counts = sample.groupBy("probe", "value").count()
+    totals = counts.groupBy("probe").agg(F.expr("sum(count) AS total"))
     shares = 2 * shuffle_partitions(sample.sparkSession)
-    totals = {row.probe: row.n for row in counts if row.is_total}
-    return [row for row in counts if not row.is_total and row.n * shares >= totals[row.probe]]
+    return (
+        counts.join(F.broadcast(totals), "probe")
+        .where(f"count >= {MIN_SAMPLED_ROWS} AND count * {shares} >= total")
+        .collect()
+    )
 
 
 class KeyProfile:
@@ -138,6 +138,15 @@ def balanced_join(
     return _left_columns_first(joined.drop(_SLICE, _SPLIT, _MATCHED), left)
 
 
+def spread_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """Join `rows` to a table with few rows per key, slicing the hot keys that a sample shows.
+
+    `rows` is read twice, and should be stored or materialized.
+    """
+    [hot] = find_hot_keys((rows, on if isinstance(on, str) else on[0]))
+    return balanced_join(rows, table, on, how, hot)
+
+
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     names = left.columns + [name for name in joined.columns if name not in left.columns]
     return joined if names == joined.columns else joined.selectExpr(*map(quoted, names))
@@ -191,8 +200,7 @@ class Lookup:
         """Join `rows` to the table, keeping their columns first and in order."""
         if self.is_small:
             return balanced_join(rows, F.broadcast(self.rows), self._keys, how, NO_HOT_KEYS)
-        [hot] = find_hot_keys((rows, self._keys[0]))
-        return balanced_join(rows, self.rows.hint("merge"), self._keys, how, hot)
+        return spread_join(rows, self.rows.hint("merge"), self._keys, how)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
