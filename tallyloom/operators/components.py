@@ -2,7 +2,8 @@
 
 In each pass every node merges into the member of its neighbourhood with the smallest hash. That
 removes a constant share of the nodes whatever the graph's shape, so even a chain of length n takes
-only O(log n) passes, and each pass works on a smaller graph than the one before.
+only O(log n) passes, and each pass works on a smaller graph than the one before. The first pass goes
+by the ids themselves, which finishes at once every group that is linked to its smallest node.
 """
 
 from pyspark.sql import DataFrame
@@ -36,9 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("node", "neighbour")
-    )
+    ranks = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in ("node", "neighbour")}
+    own, other = (f"struct({rank} AS rank, {end} AS id)" for end, rank in ranks.items())
     return edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS component"))
 
 

@@ -3,9 +3,12 @@
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+_LINES_PER_WRITE = 1000
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path as that file system expects it."""
@@ -27,17 +30,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:
-    """Write a small UTF-8 text file, replacing an earlier one."""
-    content = "".join(f"{line}\n" for line in lines).encode()
+def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file piece by piece, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:
+    """Write a UTF-8 text file, replacing an earlier one. Only a few lines are held at a time."""
+    ended = (f"{line}\n".encode() for line in lines)
+    write_bytes(spark, path, iter(lambda: b"".join(islice(ended, _LINES_PER_WRITE)), b""))
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder inside `parent` and remove it, and only it, afterwards."""

@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import StorageError
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import session_settings, shuffle_partitions
+from tallyloom.storage.files import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which `checkpoint()` is also set up to use.
@@ -42,3 +50,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     shared_folder(spark)
     files = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return frame.coalesce(files).checkpoint()
+
+
+def store_in(folder: str, frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a new Parquet table in `folder`, and return it as read back.
+
+    This suits large results better than `materialize`: they are compressed, later plans know their
+    size and read only the columns that they need, and the shuffles that made them are freed.
+    """
+    spark = frame.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function that stores tables in the shared folder until the end of the `with` block."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(store_in, folder)
