@@ -61,7 +61,7 @@ class GraphIndex:
     """
 
     shard_size: int = 512
-    overlap: int = 5
+    overlap: int = 6
     degree: int = 12
     alpha: float = 1.2
     entry_points: int = 8

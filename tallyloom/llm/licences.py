@@ -140,7 +140,7 @@ class _Scanner:
 
     def _spans(self, template: int, matches: list[_Match]) -> Iterator[_Span]:
         label, kind, _ = self._templates[template]
-        for start, end, covered in _chains(matches, self._max_gap):
+        for start, end, covered in _chains(sorted(matches), self._max_gap):
             coverage = covered / self._lengths[template]
             if coverage >= self._min_coverage:
                 yield _Span(label, kind, start, end, coverage)

@@ -8,10 +8,13 @@ The documents are read twice, and only one row per source and task is shuffled.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.texts import NOT_BLANK, whole_text
+from tallyloom.functions.numbers import count_total
+from tallyloom.llm.tasks import apply_in_pieces
+from tallyloom.llm.texts import Words, whole_text
 from tallyloom.operators.ordered import OrderedGroups, RunningSum
 from tallyloom.operators.skew import Lookup
 from tallyloom.storage.scratch import materialize
@@ -19,13 +22,13 @@ from tallyloom.storage.scratch import materialize
 
 def word_count() -> Column:
     """The number of runs of anything but ASCII white space in `text`; 0 for null."""
-    return F.regexp_count(whole_text(), F.lit(f"{NOT_BLANK}+")).cast("long")
+    return apply_in_pieces(lambda texts: np.diff(Words.of(texts).offsets), whole_text(), "long")
 
 
 def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Per `source`, null included, the sum of `size` as `source_size`; by default of the words."""
-    total = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
-    return materialize(docs.groupBy("source").agg(total.alias("source_size")))
+    sized = docs.select("source", (word_count() if size is None else size).alias("size"))
+    return materialize(sized.groupBy("source").agg(count_total("size").alias("source_size")))
 
 
 def weights_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:

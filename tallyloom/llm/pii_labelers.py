@@ -111,7 +111,6 @@ KINDS = {
         r"\b[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
         "card carte credit karte mastercard tarjeta visa",
         _is_card,
-        _matches("^(?:2[2-7]|35|4|5[1-5]|6[025])"),
     ),
     "phone": Kind(
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
