@@ -49,6 +49,23 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
+def slice_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of `content`: the sum of those of its parts of eight bytes."""
+    eight_at = np.ndarray(len(content), "<u8", content + bytes(8), strides=1)
+
+    def part_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        parts = eight_at[starts] & _FIRST_BYTES.take(left, mode="clip")
+        return scrambled(parts + left.view(np.uint64) * _ODD_CONSTANT)
+
+    lengths = ends - starts
+    hashes = part_hashes(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owners, done = np.repeat(longer, further), 8 + 8 * places_in_runs(further)
+    np.add.at(hashes, owners, part_hashes(starts[owners] + done, lengths[owners] - done))
+    return hashes
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of `length` consecutive word hashes."""
     count = max(len(words) - length + 1, 0)
@@ -89,15 +106,8 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word with A-Z in lower case, taken eight bytes at a time."""
-        lengths = self.ends - self.starts
-        parts = (lengths + 7) // 8
-        done = 8 * places_in_runs(parts)
-        left = np.repeat(lengths, parts) - done
-        eight_at = np.ndarray(len(self.content), "<u8", self.content.lower() + bytes(8), strides=1)
-        values = eight_at[np.repeat(self.starts, parts) + done] & _FIRST_BYTES[np.minimum(left, 8)]
-        hashed = scrambled(values + left.astype(np.uint64) * _ODD_CONSTANT)
-        return np.add.reduceat(hashed, offsets_of(parts)[:-1])
+        """A 64-bit hash of each word with A-Z in lower case."""
+        return slice_hashes(self.content.lower(), self.starts, self.ends)
 
 
 def matching_lines(texts: pa.Array, pattern: str) -> Iterator[tuple[int, int, str]]:

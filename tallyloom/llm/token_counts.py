@@ -3,17 +3,23 @@
 import hashlib
 import logging
 import os
-from collections.abc import Callable
-from functools import lru_cache, partial
+import re
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from importlib.metadata import version
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tasks import apply_in_pieces
+from tallyloom.llm.pre_tokens import pre_tokens
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of
 from tallyloom.llm.texts import whole_text
 from tallyloom.operators.skew import spread_join
 from tallyloom.storage.files import exists
@@ -25,8 +31,8 @@ logger = logging.getLogger(__name__)
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 _CACHE_LAYOUT = "digest string, n_tokens long"
-# The libraries take some hundred bytes per token while they encode.
-_ENCODED_BYTES = 2**18
+_REMEMBERED_WORDS = 2**19
+_REMEMBERED_LENGTH = 32
 
 
 def count_tokens(
@@ -83,23 +89,60 @@ def _cached(spark: SparkSession, folder: str) -> DataFrame:
 def _encode(texts: DataFrame, library: str, definition: bytes) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(definition)
     n_tokens = apply_in_pieces(
-        lambda some: _counter(library, shared.value)(some.to_pylist()),
-        F.col("text"),
-        "long",
-        _ENCODED_BYTES,
+        lambda some: _counter(library, shared.value)(some), F.col("text"), "long"
     )
     return texts.select("digest", n_tokens.alias("n_tokens"))
 
 
 @lru_cache(maxsize=1)
-def _counter(library: str, definition: bytes) -> Callable[[list[str]], list[int]]:
+def _counter(library: str, definition: bytes) -> Callable[[pa.Array], Sequence[int]]:
     """Load a tokenizer once per worker, to run on the one core that its task has."""
     if library == "sentencepiece":
         processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
+        return lambda texts: list(map(len, processor.encode(texts.to_pylist(), num_threads=1)))
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    return lambda texts: [len(encoding) for encoding in encode(texts)]
+    return _Counter(tokenizers.Tokenizer.from_buffer(definition)).count
+
+
+class _Counter:
+    """Counts with `tokenizers`; word by word with a memory, where that gives the same counts."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, splitter = tokenizer, tokenizer.pre_tokenizer
+        self._adds_up_words = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+        )
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added_token = "|".join(re.escape(token.content) for token in added)
+        self._known: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> Sequence[int]:
+        """The number of tokens in each text."""
+        if not self._adds_up_words:
+            return self._encoded_lengths(texts.to_pylist())
+        words = pre_tokens(texts)
+        coded = words.flatten().dictionary_encode()
+        per_word = self._remembered_lengths(coded.dictionary.to_numpy(zero_copy_only=False))
+        counts = np.diff(offsets_of(per_word[coded.indices])[words.offsets])
+        if self._added_token:
+            # These tokens are cut out before the text is split into words.
+            special = np.flatnonzero(pc.match_substring_regex(texts, self._added_token))
+            counts[special] = self._encoded_lengths(texts.take(special).to_pylist())
+        return counts
+
+    def _remembered_lengths(self, words: np.ndarray) -> np.ndarray:
+        lengths = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64)
+        new_words = words[lengths < 0].tolist()
+        lengths[lengths < 0] = new_lengths = self._encoded_lengths(new_words)
+        if len(self._known) < _REMEMBERED_WORDS:
+            learned = zip(new_words, new_lengths)
+            self._known.update(pair for pair in learned if len(pair[0]) <= _REMEMBERED_LENGTH)
+        return lengths
+
+    def _encoded_lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
