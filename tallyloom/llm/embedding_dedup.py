@@ -28,14 +28,9 @@ from tallyloom.llm.linking import (
     own_tiles,
 )
 from tallyloom.llm.pruned_graph import build_graph, medoids, range_search
-from tallyloom.llm.tasks import (
-    apply_in_pieces,
-    bounded_sample,
-    offsets_of,
-    row_slices,
-    ship_library,
-)
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of, row_slices, ship_library
 from tallyloom.llm.vectors import Vectors, is_usable, usual_length
+from tallyloom.operators.sampling import bounded_sample
 from tallyloom.storage.scratch import Store, materialize, workspace
 
 logger = logging.getLogger(__name__)

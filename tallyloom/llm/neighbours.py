@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.llm.tasks import bounded_sample, offsets_of, places_in_runs, row_slices, ship_library
+from tallyloom.llm.tasks import offsets_of, places_in_runs, row_slices, ship_library
 from tallyloom.llm.vectors import Vectors, is_usable, usual_length
 from tallyloom.operators.aggregates import append_by_name
+from tallyloom.operators.sampling import bounded_sample
 from tallyloom.session import shuffle_partitions
 from tallyloom.storage.scratch import materialize
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.pii_labelers import KINDS, LABELERS, LINE_FILTER, candidates, certain_spans
-from tallyloom.llm.tasks import apply_in_pieces, bounded_sample
+from tallyloom.llm.tasks import apply_in_pieces
 from tallyloom.llm.texts import matching_lines, whole_text
 from tallyloom.llm.weak_supervision import Classifier, LabelModel
+from tallyloom.operators.sampling import bounded_sample
 from tallyloom.storage.scratch import workspace
 
 SpanClassifiers = Mapping[str, Classifier]

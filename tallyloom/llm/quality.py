@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tasks import apply_in_pieces, bounded_sample, row_slices
+from tallyloom.llm.tasks import apply_in_pieces, row_slices
 from tallyloom.llm.texts import Words, byte_classes, raw_bytes, run_hashes, whole_text
+from tallyloom.operators.sampling import bounded_sample
 
 # A word's shape is its length and the classes of its first and last byte, with one for the rest.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", string.punctuation)

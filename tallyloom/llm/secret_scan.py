@@ -21,8 +21,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tasks import apply_in_pieces, bounded_sample
+from tallyloom.llm.tasks import apply_in_pieces
 from tallyloom.llm.texts import byte_classes, matching_lines, whole_text
+from tallyloom.operators.sampling import bounded_sample
 from tallyloom.storage.scratch import materialize
 
 # What a finding consists of, and so what a labelled one needs besides `is_secret`.

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -72,16 +72,6 @@ def apply_in_pieces(
     return in_pieces.asNondeterministic()(values)
 
 
-def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
-    """At most `size` rows, chosen and ordered by a hash of the columns `by`, so in every run alike.
-
-    `rows` is read twice. Counting it first lets each task drop nearly all of its rows.
-    """
-    total = max(rows.count(), 1)
-    draw = F.xxhash64(*by)
-    return rows.where(F.pmod(draw, total) < 2 * size).orderBy(draw, *rows.columns).limit(size)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
