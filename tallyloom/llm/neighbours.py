@@ -83,7 +83,7 @@ class MultiIndex:
             self._tables.append((sizes, offsets_of(sizes), np.argsort(keys)))
 
     def within(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a query's and a stored code's number that differ in at most `radius` bits."""
+        """The numbers of each query and stored code that differ in at most `radius` bits."""
         words, count = _words(queries), self._words.shape[1]
         pairs = []
         for number, (sizes, starts, members) in enumerate(self._tables):

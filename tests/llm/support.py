@@ -30,8 +30,8 @@ ODD_TEXTS = (
     " \t\r\n",
     "one",
     "Two\x0bwords",
-    "nul\x00inside and\x1fseparators\x85or\xa0wide　spaces",
-    "Ünïcode İstanbul 漢字 🙂🙂 é ½ ٣",
+    "nul\x00inside and\x1fseparators\x85or\xa0wide\u3000spaces",
+    "Ünïcode İstanbul 漢字 🙂🙂 e\u0301 ½ ٣",
     "it's   they'll  \n\n  end  ",
     "before <|endoftext|> after",
     "x" * 30_000,

@@ -1,4 +1,4 @@
-"""Each stage's decisions take effect in the next. The personal data here is made up for the test."""
+"""Each stage's decisions take effect in the next. The personal data is made up for the test."""
 
 import hashlib
 from collections import Counter

@@ -1,5 +1,6 @@
 """The join gives exactly the groups and link counts that comparing all pairs gives."""
 
+import itertools
 import random
 from fractions import Fraction
 from unittest.mock import patch
@@ -75,8 +76,8 @@ def test_trie_finds_exactly_the_similar_sets(sets, threshold):
     numbers = np.arange(len(sets))
     trie = SetTrie(RankedSets(owners, ranks, np.array(list(map(len, sets)))), numbers)
     found = [(a, b) for a, others in trie.join(numbers, Fraction(str(threshold))) for b in others]
-    expected = [(a, b) for a in numbers for b in numbers if are_similar(sets[a], sets[b], threshold)]
-    assert sorted(found) == expected
+    pairs = itertools.product(numbers, numbers)
+    assert sorted(found) == [(a, b) for a, b in pairs if are_similar(sets[a], sets[b], threshold)]
 
 
 def test_groups_and_link_counts_when_buckets_are_cut_into_blocks(spark, texts, as_if_huge):

@@ -13,7 +13,8 @@ SOURCES = "source string, source_size long, weight double"
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
-    rows = [("a", 10, 5), ("b", 70, 1), ("c", 420, 1), ("d", 400, 2), ("e", 0, 9), (None, 100, None)]
+    rows = [("a", 10, 5), ("b", 70, 1), ("c", 420, 1), ("d", 400, 2)]
+    rows += [("e", 0, 9), (None, 100, None)]
     rates = rows_of(repetition_rates(frame(spark, SOURCES, rows)), "source", "target", "rate")
     full = [(None, 0.0, 0.0), ("a", 30.0, 3.0), ("b", 210.0, 3.0), ("e", 0.0, 0.0)]
     assert_same_rows(rates, [*full, ("c", 760 / 3, 760 / 1260), ("d", 1520 / 3, 1520 / 1200)])
@@ -44,7 +45,7 @@ def test_documents_come_as_often_as_their_rate_says(spark):
 
 
 def test_report_matches_its_sql(spark, tmp_path, medium_tables):
-    sources = [None, "", "B", "a", "é", "￿", "🙂"]
+    sources = [None, "", "B", "a", "é", "\uffff", "🙂"]
     odd = [(n, text, sources[n % 7]) for n, text in enumerate(ODD_TEXTS * 2)]
     assert_matches_statement(spark, source_mix, write_corpus(tmp_path / "odd", documents=odd))
     assert_matches_statement(spark, source_mix, write_corpus(tmp_path / "empty"))

@@ -47,7 +47,7 @@ def test_recall_holds_for_queries_that_were_not_audited(spark, monkeypatch):
 
 
 def test_recall_on_the_stored_embeddings(spark, medium_tables):
-    vectors = [v for _, v in sorted(stored_rows(medium_tables, "embeddings", "vec_id", "embedding"))]
+    _, vectors = zip(*sorted(stored_rows(medium_tables, "embeddings", "vec_id", "embedding")))
     result = embedding_neighbours(spark, medium_tables)
     assert recall_of(result, vectors, range(0, len(vectors), 50)) >= 0.9
 

@@ -24,7 +24,7 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PARTS = ["a", "@", "b.c", ".", "-", " ", "+", "(", ")", "1", "0255", "256", "1.2.3", "4111" + "1" * 12]
+PARTS = [*"a@.- +()1", "b.c", "a@b.c", "0255", "256", "1.2.3", "+4930123456", "4111111111111111"]
 
 REDACTIONS = {
     "🙂\nWrite to ann@example.com or +1 (202) 555-0143.": "🙂\nWrite to <EMAIL> or <PHONE>.",
@@ -61,7 +61,7 @@ def plain_spans(text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PARTS, "+4930123456", "a@b.c"]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join))
 def test_linear_patterns_match_what_the_plain_ones_match(line):
     assert list(certain_spans(line)) == plain_spans(line)
 

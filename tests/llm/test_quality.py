@@ -41,7 +41,8 @@ def test_bounded_model_scores_odd_and_repeated_rows_without_a_shuffle(spark):
 
 def test_one_label_no_labels_and_no_documents(spark, tmp_path):
     def scores(**tables):
-        return rows_of(quality_scores(spark, write_corpus(tmp_path, **tables)), "score", "predicted")
+        scored = quality_scores(spark, write_corpus(tmp_path, **tables))
+        return rows_of(scored, "score", "predicted")
 
     texts = [(0, "some words"), (1, None)]
     assert scores(documents=texts, labels=[(0, 0)]) == [(0.0, 0)] * 2

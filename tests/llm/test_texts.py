@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tallyloom.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tallyloom.llm.texts import Words, matching_lines
 
-PARTS = [*" \n\t'sldA7.é漢🙂½\x00\x1f\x85\xa0　", "re", "abcdefgh"]
+PARTS = [*" \n\t'sldA7.é漢🙂½\x00\x1f\x85\xa0\u3000", "re", "abcdefgh"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1, max_size=5)
 
 

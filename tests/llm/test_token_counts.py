@@ -27,8 +27,9 @@ def test_report_has_the_tokenizers_own_counts(spark, tmp_path, as_if_huge):
 
 def test_cache_gains_only_the_distinct_misses_of_each_tokenizer(spark, tmp_path):
     def count(rows, name=BYTE_LEVEL, **options):
-        counts = count_tokens(documents(spark, rows), tokenizer_path(name), str(tmp_path), **options)
-        return rows_of(counts, "doc_id", "n_tokens"), spark.read.parquet(str(tmp_path)).count()
+        cache = str(tmp_path)
+        counts = count_tokens(documents(spark, rows), tokenizer_path(name), cache, **options)
+        return rows_of(counts, "doc_id", "n_tokens"), spark.read.parquet(cache).count()
 
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None), (3, "")]
     assert count(rows) == ([(None, 2), (1, 2), (1, 2), (2, 0), (3, 0)], 2)
