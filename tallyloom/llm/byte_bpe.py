@@ -10,40 +10,35 @@ Which words these are comes from a sample, and never affects a result.
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tasks import apply_in_pieces, offsets_of
-from tallyloom.llm.texts import row_key, whole_text
+from tallyloom.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of, pieces
+from tallyloom.llm.texts import raw_bytes, row_key, slice_hashes, whole_text
 from tallyloom.llm.varints import pack_varints, unpack_varints
 from tallyloom.operators.skew import spread_join
 from tallyloom.session import input_bytes
 from tallyloom.storage.scratch import scratch_folder, store_in, workspace
 
-# Contractions; letters, digits or other signs, each after an optional space; and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _SAMPLED_BYTES = 64 * 2**20
 _MAX_COMMON_WORD_BYTES = 32
-# Every lookup hashes the common words anew, so it should be given many words at once.
-_LOOKED_UP_BYTES = 32 * 2**20
+_COUNTED_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The bytes of each token with its id, which is also its rank among the merges.
-
-    `pattern` finds the words. Java runs it with the Unicode classes of its own version.
-    """
+    """Each token's bytes with its id, which is also its rank in merging, and what finds words."""
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -71,15 +66,14 @@ def encode_texts(
     word_ids = apply_in_pieces(
         lambda some: list(map(_merger(shared.value), some.to_pylist())), F.col("word"), "array<int>"
     )
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
-    common = _common_words(docs, words, max_common_words, word_ids)
-    common_words, common_ids = (
-        spark.sparkContext.broadcast(common[name].combine_chunks()) for name in ("word", "ids")
-    )
+    split = partial(pre_tokens, pattern=vocabulary.pattern)
+    common = _common_words(docs, split, max_common_words, word_ids)
+    common_words = spark.sparkContext.broadcast(_WordList(common["word"].combine_chunks()))
+    common_ids = spark.sparkContext.broadcast(common["ids"].combine_chunks())
 
     def looked_up(function: Callable, returns: str) -> Column:
         return apply_in_pieces(
-            lambda some: function(some, common_words.value), words, returns, _LOOKED_UP_BYTES
+            lambda texts: function(split(texts), common_words.value), whole_text(), returns
         )
 
     with workspace(spark) as store:
@@ -125,39 +119,60 @@ def _merger(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     return tiktoken.Encoding("one word", **settings).encode_ordinary
 
 
-def _common_words(docs: DataFrame, words: Column, count: int, word_ids: Column) -> pa.Table:
+def _common_words(docs: DataFrame, split: Callable, count: int, word_ids: Column) -> pa.Table:
     """The commonest short words of a sample with their `ids`, commonest first."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in pieces(batch["text"], _COUNTED_BYTES):
+                counts = split(texts).flatten().value_counts()
+                yield pa.record_batch(counts.flatten(), ["word", "n"])
+
     fraction = min(_SAMPLED_BYTES / max(input_bytes(docs), 1), 1.0)
     return (
         docs.sample(fraction, seed=0)
-        .select(F.explode(words).alias("word"))
-        .groupBy("word")
-        .count()
+        .select(whole_text().alias("text"))
+        .mapInArrow(count_words, "word string, n long")
         .where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "word")
         .limit(count)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .withColumn("ids", word_ids)
         .toArrow()
-        .sort_by([("count", "descending")])
+        .sort_by([("n", "descending")])
     )
 
 
-def _word_numbers(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For lists of words, each word's number among the common ones from 1, else 0; and offsets."""
-    numbers = pc.index_in(texts.flatten(), common).fill_null(-1).to_numpy() + 1
-    return numbers, offsets_of(texts.value_lengths())
+class _WordList:
+    """Words with their numbers from 1, in a hash table that lasts from one lookup to the next."""
+
+    def __init__(self, words: pa.Array):
+        hashes, firsts = np.unique(self._hashes(words), return_index=True)
+        self._table = pd.Index(hashes)
+        self._numbers = np.append(firsts + 1, 0).astype(np.int32)
+        self._words = pa.concat_arrays([pa.array([""], words.type), words])
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or 0 if it is not listed."""
+        numbers = self._numbers[self._table.get_indexer(self._hashes(words))]
+        return numbers * np.asarray(pc.equal(self._words.take(numbers), words))
+
+    @staticmethod
+    def _hashes(words: pa.Array) -> np.ndarray:
+        content, offsets = raw_bytes(words)
+        return slice_hashes(content.tobytes(), offsets[:-1], offsets[1:])
 
 
-def _outlines(texts: pa.Array, common: pa.Array) -> pa.Array:
-    """Each text as the packed numbers of its words, which takes a third of its size."""
-    numbers, offsets = _word_numbers(texts, common)
-    return pack_varints(pa.ListArray.from_arrays(offsets, numbers))
+def _outlines(texts: pa.ListArray, common: _WordList) -> pa.Array:
+    """Each list of words as their packed numbers, which takes a third of the text's size."""
+    return pack_varints(common.numbers(texts.flatten()), texts.offsets.to_numpy())
 
 
-def _rare_words(texts: pa.Array, common: pa.Array) -> pa.Array:
-    numbers, offsets = _word_numbers(texts, common)
-    rare = np.flatnonzero(numbers == 0)
+def _rare_words(texts: pa.ListArray, common: _WordList) -> pa.Array:
+    """Of each list of words, those that are not common with their positions."""
+    rare, offsets = np.flatnonzero(common.numbers(texts.flatten()) == 0), texts.offsets.to_numpy()
     rare_offsets = np.searchsorted(rare, offsets)
     positions = rare - np.repeat(offsets[:-1], np.diff(rare_offsets))
     places = pa.record_batch({"position": positions, "word": texts.flatten().take(rare)})

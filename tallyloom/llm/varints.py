@@ -3,19 +3,14 @@
 import numpy as np
 import pyarrow as pa
 
-from tallyloom.llm.tasks import offsets_of, pieces
+from tallyloom.llm.tasks import offsets_of
 from tallyloom.llm.texts import raw_bytes
 
 _MORE = 0x80
 
 
-def pack_varints(lists: pa.ListArray) -> pa.Array:
-    """One binary value per list of non-negative 32-bit numbers."""
-    return pa.concat_arrays([_pack(some) for some in pieces(lists)])
-
-
-def _pack(lists: pa.ListArray) -> pa.Array:
-    numbers = lists.flatten().to_numpy()
+def pack_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for the non-negative 32-bit numbers between each two offsets."""
     starts = offsets_of(1 + sum(numbers >= 1 << bits for bits in (7, 14, 21, 28)))
     content = np.empty(starts[-1], np.uint8)
     places = starts[:-1]
@@ -23,9 +18,8 @@ def _pack(lists: pa.ListArray) -> pa.Array:
         goes_on = numbers >= _MORE
         content[places] = (numbers & (_MORE - 1)) | (goes_on * np.uint8(_MORE))
         places, numbers = places[goes_on] + 1, numbers[goes_on] >> 7
-    offsets = starts[offsets_of(lists.value_lengths())].astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+    buffers = [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpack_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:

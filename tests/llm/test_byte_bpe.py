@@ -1,14 +1,16 @@
-"""Encoding word by word gives the ids of encoding whole texts, and decoding gives the texts back."""
+"""Encoding word by word gives the ids of encoding whole texts, and decoding the texts."""
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
+from tallyloom.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from tallyloom.llm.pre_tokens import SPLIT_PATTERN
 from tallyloom.llm.queries import encoding_round_trip
 from tallyloom.llm.varints import pack_varints, unpack_varints
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, tokenizer_path, write_corpus
@@ -58,5 +60,6 @@ def test_empty_table(spark, tmp_path):
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2**31 - 1)), min_size=1))
 def test_packed_numbers_come_back(lists):
-    numbers, offsets = unpack_varints(pack_varints(pa.array(lists, pa.list_(pa.int32()))))
+    laid = pa.array(lists, pa.list_(pa.int32()))
+    numbers, offsets = unpack_varints(pack_varints(np.array(laid.values), np.array(laid.offsets)))
     assert pa.ListArray.from_arrays(offsets, numbers).to_pylist() == lists
