@@ -29,7 +29,6 @@ from tallyloom.streaming.updates import LatestOrdersStream, UpdateMonitorStream
 logger = logging.getLogger("tallyloom")
 
 FOLDER_JOBS = {
-    "reconcile": reconcile_csv_folder,
     "import-exports": import_exports,
     "import-delivery": import_delivery,
 }
@@ -73,6 +72,10 @@ def _run_folder_job(job: Callable, options: argparse.Namespace) -> None:
     job(build_session(), options.input, options.output)
 
 
+def _reconcile(options: argparse.Namespace) -> None:
+    reconcile_csv_folder(build_session(), options.input, options.output, options.infer_types)
+
+
 def _write_sample(options: argparse.Namespace) -> None:
     """Write the five CSV exports of an invented, messy shop."""
     write_csv_exports(sample_exports(build_session(), options.orders), options.output)
@@ -127,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(folder, required=True, metavar="FOLDER")
         return command
 
+    reconcile = add("reconcile", _reconcile, reconcile_csv_folder, "--input", "--output")
+    reconcile.add_argument("--infer-types", action="store_true", help="of undeclared columns")
+
     for name, job in FOLDER_JOBS.items():
         add(name, partial(_run_folder_job, job), job, "--input", "--output")
 

@@ -13,6 +13,7 @@ class UnreadableSourceError(TallyloomError):
     def __init__(self, source: str, problem: str):
         super().__init__(f"cannot read source '{source}': {problem}")
         self.source = source
+        self.problem = problem
 
 
 class MissingColumnsError(TallyloomError):

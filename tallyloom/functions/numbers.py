@@ -27,18 +27,35 @@ def money(text: Column) -> Column:
 
     Money is decimal because sums of doubles change with the partitioning.
     """
+    return _castable(text).try_cast("decimal(18,2)")
+
+
+def whole_number(text: Column) -> Column:
+    """Read a number such as `2`, `2.0` or `2e3` as long; null unless it is whole and fits."""
+
+    def significant_digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, "[eE].*|[^0-9]", ""), F.lit("0"))
+
+    # The cast rounds a long fraction away, which comparing the digits brings to light.
+    value = _castable(text).try_cast("decimal(20)").try_cast("long")
+    spelled = value.cast("string")
+    is_usual = (text == spelled) | (text == F.concat(spelled, F.lit(".0")))
+    return F.when(is_usual | (significant_digits(text) == significant_digits(spelled)), value)
+
+
+def _castable(text: Column) -> Column:
+    """Text that the decimal cast takes if and only if `text` is a number, and with its value."""
     # Without padding, exponent or other scripts' digits, the cast accepts exactly the numbers, and
     # the pattern can be skipped. A failing cast is slow, so the usual junk is kept from it as well.
     is_plain = has_ends_between(text, "-", "9") & (F.octet_length(text) == F.length(text))
     for character in "eE,":
         is_plain &= ~text.contains(character)
-    digits = (
+    return (
         F.when(is_plain, text)
         .when(~is_number(text), None)
         .when(text.rlike(_ZERO_WITH_EXPONENT), "0")
         .otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
     )
-    return digits.try_cast("decimal(18,2)")
 
 
 def grand_total(amount: Column | str) -> Column:
@@ -51,10 +68,16 @@ def count_total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """`part` in percent of `whole`, half up to one decimal, and 0 if `whole` is 0.
+def blended(own: Column, general: Column, trust: Column) -> Column:
+    """A group's estimate as far as it is trusted, from 0 to 1, and for the rest the general one."""
+    return general + F.coalesce(trust * (own - general), F.lit(0))
+
+
+def percentage(part: Column, whole: Column, decimals: int = 1) -> Column:
+    """`part` in percent of `whole`, rounded half up, and 0 if `whole` is 0.
 
     Integer division keeps exact halves such as 1 of 16 clear of floating-point error.
     """
-    tenths = F.call_function("div", part * 2000 + whole, whole * 2)
-    return F.when(whole > 0, tenths / 10).otherwise(0.0)
+    steps = 10**decimals
+    rounded = F.call_function("div", part * (200 * steps) + whole, whole * 2)
+    return F.when(whole > 0, rounded / steps).otherwise(0.0)

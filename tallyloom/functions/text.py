@@ -36,6 +36,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names that Spark can tell apart. A repeated or empty one gets its position added."""
+    taken, distinct = {""}, []
+    for position, name in enumerate(names, 1):
+        while name.casefold() in taken:
+            name += f"_{position}"
+        taken.add(name.casefold())
+        distinct.append(name)
+    return distinct
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings, sent to the JVM in one call instead of one per element."""
     literals = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)

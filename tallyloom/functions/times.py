@@ -58,6 +58,12 @@ def first_fitting_time(text: Column, formats: Sequence[str]) -> Column:
     return F.coalesce(*(parse_time(text, time_format) for time_format in formats))
 
 
+def full_time_text(time: Column) -> Column:
+    """A time as text with all six fraction digits."""
+    text = time.cast("string")
+    return F.concat(F.left(text, F.lit(19)), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from `start` to `end` in seconds, with its fraction."""
     return (end - start).cast("decimal(18,6)")

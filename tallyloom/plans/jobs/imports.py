@@ -1,34 +1,97 @@
 """Turn CSV files into the input tables that the queries read, so that they are parsed only once."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
+from tallyloom.functions.numbers import whole_number
+from tallyloom.functions.text import distinct_names, is_present, quoted, text_array
+from tallyloom.functions.times import full_time_text, parse_time
+from tallyloom.operators.aggregates import append_labelled
 from tallyloom.session import concurrently
-from tallyloom.sources.csv_files import read_csv_exports, read_delivery_lines, refusals_as_errors_of
+from tallyloom.sources.catalog import SIDE_TABLES, SOURCES
+from tallyloom.sources.csv_files import (
+    csv_exports_named,
+    read_csv_exports,
+    read_delivery_lines,
+    refusals_as_errors_of,
+)
 from tallyloom.sources.spec import SourceSpec
+from tallyloom.storage.files import exists
 from tallyloom.storage.publish import publish
+from tallyloom.storage.scratch import Store, workspace
 
+logger = logging.getLogger(__name__)
 
-def _in_layout(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Give the usual columns their types. One that is absent, or a value that misfits, is null."""
-    columns = {}
-    for field in spec.layout:
-        value = F.col(field.name) if field.name in raw.columns else F.lit(None)
-        columns[field.name] = value.try_cast(field.dataType)
-    return raw.withColumns(columns)
 
+def import_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store a folder's five CSV exports, its category lookup and its feeds as uncleaned tables.
 
-def _import_export(raw: DataFrame, spec: SourceSpec, output: str) -> None:
+    Text stays as it is, and further columns pass through. Whole numbers may be written like `2.0`.
+    A record with a number or time that does not fit its column is not stored, but goes whole to
+    `import_quarantine.parquet`. All files are parsed before anything in `output` is replaced.
+
+    If the lookup or a feed is absent, its table in `output` stays, or is made empty if there is
+    none. Returns the imported rows as read back, as `table_name` and the text of their `cells`.
+
+    Raises:
+        UnreadableSourceError: An export is absent, badly quoted or has surplus fields.
+        MissingColumnsError: An export lacks required columns.
+    """
+    specs = [*SOURCES, *(spec for spec in SIDE_TABLES if csv_exports_named(spark, folder, spec))]
+    exports = read_csv_exports(spark, folder, specs).items()
+    with workspace(spark) as store:
+        readings = concurrently(spark, (partial(_read, raw, spec, store) for spec, raw in exports))
+        read = dict(zip(map(table_name, specs), readings))
+        tables = concurrently(spark, (partial(_store, *entry, output) for entry in read.items()))
+        misfits = {name: rows.where("misfits != ''").drop("row") for name, rows in read.items()}
+        publish(append_labelled("table_name", misfits), f"{output}/import_quarantine.parquet")
+    for spec in SIDE_TABLES:
+        if not exists(spark, path := f"{output}/{spec.name}.parquet"):
+            spark.range(0).to(spec.layout).write.parquet(path)
+    return append_labelled("table_name", dict(zip(read, map(_as_cells, tables))))
+
+
+def table_name(spec: SourceSpec) -> str:
+    """The name of the table into which an export is imported."""
+    return f"raw_{spec.name}" if spec in SOURCES else spec.name
+
+
+def _value(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return whole_number(text).try_cast(field.dataType)
+    return parse_time(text) if field.dataType == TimestampNTZType() else text
+
+
+def _read(raw: DataFrame, spec: SourceSpec, store: Store) -> DataFrame:
+    """Each record as a typed `row`; with the columns that are `misfits`, and then as `record`."""
+    texts = {name: F.col(quoted(name)) for name in raw.columns}
+    absent = F.lit(None).cast("string")
+    values = {field.name: _value(texts.get(field.name, absent), field) for field in spec.layout}
+    typed = [f.name for f in spec.layout if f.name in texts and f.dataType != StringType()]
+    misfits = (F.when(is_present(texts[name]) & values[name].isNull(), name) for name in typed)
+    values |= {name: text for name, text in texts.items() if name not in values}
+    row = F.struct(*(values[old].alias(new) for old, new in zip(values, distinct_names(values))))
+    record = F.map_from_arrays(text_array(texts), F.array(*texts.values()))
+    read = raw.select(row, F.concat_ws(",", *misfits), record).toDF("row", "misfits", "record")
     with refusals_as_errors_of(spec):
-        publish(_in_layout(raw, spec), f"{output}/raw_{spec.name}.parquet")
+        return store(read.withColumn("record", F.expr("if(misfits != '', record, NULL)")))
+
+
+def _store(name: str, read: DataFrame, output: str) -> DataFrame:
+    table = publish(read.where("misfits = ''").select("row.*"), f"{output}/{name}.parquet")
+    total, kept = read.count(), table.count()
+    logger.info("%s: read %d records, stored %d, quarantined %d", name, total, kept, total - kept)
+    return table
 
 
-def import_exports(spark: SparkSession, folder: str, output: str) -> None:
-    """Store the five CSV exports of a folder, uncleaned, as the tables `raw_<source name>`."""
-    exports = read_csv_exports(spark, folder).items()
-    concurrently(spark, (partial(_import_export, raw, spec, output) for spec, raw in exports))
+def _as_cells(table: DataFrame) -> DataFrame:
+    cells = ((F.col(quoted(name)), kind == "timestamp_ntz") for name, kind in table.dtypes)
+    texts = (full_time_text(cell) if is_time else cell.cast("string") for cell, is_time in cells)
+    return table.select(F.array(*texts).alias("cells"))
 
 
 def import_delivery(spark: SparkSession, folder: str, output: str) -> None:

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators.inferred_types import with_inferred_types
 from tallyloom.plans.loading.loads import loaded_sources
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import run_counters
-from tallyloom.plans.reporting.report import write_report
+from tallyloom.plans.reporting.report import report_figures, write_report
 from tallyloom.plans.reporting.sales import as_sales
 from tallyloom.sources.csv_files import read_csv_exports
 from tallyloom.storage.publish import publish
 
 
-def reconcile_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def reconcile_csv_folder(
+    spark: SparkSession, folder: str, output: str, infer_types: bool = False
+) -> DataFrame:
     """Clean and reconcile a folder of five CSV exports, and write the table and the report.
 
     Replaces `reconciled.parquet`, which is returned, `report_figures.parquet` and `report.md` in
@@ -19,12 +22,21 @@ def reconcile_csv_folder(spark: SparkSession, folder: str, output: str) -> DataF
     input leaves earlier output as it was. The result depends on the input alone: after a stop, just
     run the job again.
 
+    Args:
+        infer_types: Make undeclared columns that hold only numbers numeric, so that `1` repeats
+            `1.0`. This parses the files a second time.
+
     Raises:
-        UnreadableSourceError: An export is absent or cannot be opened.
+        UnreadableSourceError: An export is absent, badly quoted or has surplus fields.
         MissingColumnsError: An export lacks required columns.
     """
-    with loaded_sources(spark, read_csv_exports(spark, folder)) as sources:
+    exports = read_csv_exports(spark, folder)
+    if infer_types:
+        for spec, raw in exports.items():
+            exports[spec] = with_inferred_types(raw, spec.undeclared(raw.columns))
+    with loaded_sources(spark, exports) as sources:
         orders, items, payments, customers, _ = sources
         reconciled = publish(reconcile(*sources), f"{output}/reconciled.parquet")
-        write_report(run_counters(orders, items, payments, customers), as_sales(reconciled), output)
+        counters = run_counters(orders, items, payments, customers)
+        write_report(report_figures(counters, as_sales(reconciled)), output)
     return reconciled

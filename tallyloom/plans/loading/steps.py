@@ -68,5 +68,5 @@ def fill_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_case(spark: SparkSession, folder: str) -> DataFrame:
     """The typed customers with the city in lower and the state in upper case; none is filled."""
-    recased = {name: rule.case(F.col(name)) for name, rule in CUSTOMERS.rules.items()}
+    recased = {name: rule.case(F.col(name)) for name, rule in CUSTOMERS.rules.items() if rule.case}
     return _typed_export(spark, folder, CUSTOMERS).withColumns(recased)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, Row
 
@@ -19,57 +20,67 @@ OUTCOME = {
     "pct_reconciled": "Reconciled rows per 100 orders",
 }
 
-MAX_PAGE_CELLS = 10_000
+_MONTHLY = {"order_count": "Orders", "revenue": "Revenue"}
 
-Grid = dict[str, dict[str, Decimal]]
+# The figures that keep their two decimals.
+_WITH_DECIMALS = ("revenue", "pct_filled")
 
 
 def render_page(figures: DataFrame) -> Iterator[str]:
-    """The lines of the page for a table of report figures."""
-    # Apart from the cross-tab, which is checked, there are seven figures and two per month.
+    """The lines of the page for a stored table of report figures."""
+    # Apart from the cross-tab, which is streamed, there are seven figures and two per month.
     fixed = figures.where("section != 'state_category'").collect()
-    cells = figures.where("section = 'state_category'").take(MAX_PAGE_CELLS + 1)
     counters = {row.metric: row.value for row in fixed if row.section != "monthly"}
-    months = _grid(row for row in fixed if row.section == "monthly")
 
     yield "# Data-quality report"
-    yield from _heading("Source volumes", "Rows left in each export after cleaning.")
+    yield from heading("Source volumes", "Rows left in each export after cleaning.")
     yield from _counter_table(SOURCE_VOLUMES, counters)
-    yield from _heading("Outcome", "An order without items and payment counts under both causes.")
+    yield from heading("Outcome", "An order without items and payment counts under both causes.")
     yield from _counter_table(OUTCOME, counters)
-    yield from _heading("Orders and revenue by month", "Orders without a date are not shown.")
-    yield from _table(
-        ["Month", "Orders", "Revenue"],
-        ([month, f"{m['order_count']:,.0f}", f"{m['revenue']:,}"] for month, m in months.items()),
-    )
-    yield from _heading("Revenue by state and category", "The first states in alphabetical order.")
-    if len(cells) > MAX_PAGE_CELLS:
-        yield "There are too many categories for one page; see `report_figures.parquet`."
-    else:
-        categories = sorted({row.metric for row in cells})
-        amounts = ([s, *(f"{row[c]:,}" for c in categories)] for s, row in _grid(cells).items())
-        yield from _table(["State", *categories], amounts)
-
-
-def _grid(figures: Iterable[Row]) -> Grid:
-    grid: Grid = {}
-    for row in sorted(figures, key=lambda figure: figure.row_key):
-        grid.setdefault(row.row_key, {})[row.metric] = row.value
-    return grid
-
-
-def _heading(title: str, remark: str) -> list[str]:
+    yield from heading("Orders and revenue by month", "Orders without a date are not shown.")
+    yield from figure_table(fixed, "monthly", "Month", _MONTHLY)
+    yield from heading("Revenue by category and state", "The first states in alphabetical order.")
+    yield from _crosstab(figures.where("section = 'state_category'"))
+
+
+def _crosstab(cells: DataFrame) -> Iterator[str]:
+    """A line for each category, of which there may be any number, and a column for each state."""
+    states = sorted(row.row_key for row in cells.select("row_key").distinct().collect())
+    in_order = cells.orderBy("metric", "row_key").toLocalIterator()
+    lines = groupby(in_order, lambda cell: cell.metric)
+    amounts = ([category, *(f"{cell.value:,}" for cell in line)] for category, line in lines)
+    return _table(["Category", *states], amounts)
+
+
+def heading(title: str, remark: str) -> list[str]:
+    """The lines that start a section."""
     return ["", f"## {title}", "", remark, ""]
 
 
+def figure_table(
+    figures: Iterable[Row], section: str, corner: str, captions: Mapping[str, str]
+) -> Iterator[str]:
+    """A section's figures with a line per `row_key`, and a column per metric in `captions`."""
+    values = {(row.row_key, row.metric): row.value for row in figures if row.section == section}
+    keys = sorted({key for key, _ in values})
+    lines = ([key, *(_number(name, values[key, name]) for name in captions)] for key in keys)
+    return _table([corner, *captions.values()], lines)
+
+
+def _number(metric: str, value: Decimal | None) -> str:
+    if value is None:
+        return "-"
+    return f"{value if metric in _WITH_DECIMALS else value.normalize():,f}"
+
+
 def _counter_table(captions: Mapping[str, str], counters: Mapping[str, Decimal]) -> Iterator[str]:
-    rows = ([caption, f"{counters[name].normalize():,f}"] for name, caption in captions.items())
+    rows = ([caption, _number(name, counters[name])] for name, caption in captions.items())
     return _table(["Figure", "Value"], rows)
 
 
 def _table(header: list[str], rows: Iterable[list[str]]) -> Iterator[str]:
     alignment = ["---", *["---:"] * (len(header) - 1)]
-    for row in (header, alignment, *rows):
+    for row in chain([header, alignment], rows):
         yield f"| {' | '.join(map(_cell, row))} |"
 
 

@@ -18,7 +18,7 @@ from tallyloom.sources.catalog import PURCHASED_AT, SOURCES
 from tallyloom.sources.exports import open_sources
 from tallyloom.storage.files import write_lines
 from tallyloom.storage.publish import publish
-from tallyloom.storage.scratch import materialize, scratch_folder
+from tallyloom.storage.scratch import Store, materialize, scratch_folder, workspace
 
 REPORTED_STATES = 10
 
@@ -36,7 +36,8 @@ def first_crosstab_rows(revenue: DataFrame, states: int = REPORTED_STATES) -> Da
     return tally(["customer_state", "dominant_category"], filled, grid)
 
 
-def _section(name: str, rows: DataFrame, row_key: Column, metrics: list[str]) -> DataFrame:
+def section(name: str, rows: DataFrame, row_key: Column, metrics: list[str]) -> DataFrame:
+    """The columns `metrics` of some rows, as figures of the section `name`."""
     pairs = ", ".join(f"'{metric}', CAST({metric} AS DECIMAL(38, 2))" for metric in metrics)
     return rows.withColumn("row_key", row_key).selectExpr(
         f"'{name}' AS section", "row_key", f"stack({len(metrics)}, {pairs}) AS (metric, value)"
@@ -56,23 +57,23 @@ def report_figures(counters: DataFrame, sales: DataFrame) -> DataFrame:
     cells = first_crosstab_rows(revenue.dropna()).toDF("row_key", "metric", "value")
     return append_by_name(
         [
-            _section("source_volumes", counters, F.lit("all"), list(SOURCE_VOLUMES)),
-            _section("outcome", counters, F.lit("all"), list(OUTCOME)),
-            _section("monthly", months, month_label(F.col("month")), measures),
+            section("source_volumes", counters, F.lit("all"), list(SOURCE_VOLUMES)),
+            section("outcome", counters, F.lit("all"), list(OUTCOME)),
+            section("monthly", months, month_label(F.col("month")), measures),
             cells.withColumn("section", F.lit("state_category")),
         ]
     )
 
 
-def write_report(counters: DataFrame, sales: DataFrame, output: str) -> DataFrame:
+def write_report(figures: DataFrame, output: str) -> DataFrame:
     """Replace `report.md` and `report_figures.parquet` in `output`, and return the figures."""
-    figures = publish(report_figures(counters, sales), f"{output}/report_figures.parquet")
+    figures = publish(figures, f"{output}/report_figures.parquet")
     write_lines(figures.sparkSession, f"{output}/report.md", render_page(figures))
     return figures
 
 
-def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the report: source volumes, outcome, monthly series and the first cross-tab rows."""
+def figures_of_exports(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    """The `report_figures` of a folder of exports, without building the reconciled table."""
     orders, items, payments, customers, products = open_sources(spark, folder, *SOURCES)
     baskets = count_baskets(items, products.rows).select(
         "order_id", "item_rows", "dominant_category"
@@ -81,12 +82,16 @@ def quality_report(spark: SparkSession, folder: str, output: str | None = None)
         F.count("*").alias("payment_rows"), F.sum("payment_value").alias("total_paid")
     )
     # Counters and revenue share this summary, so the two largest exports are only cleaned once.
-    facts = materialize(baskets.join(paid, "order_id", "full"))
-    return write_report(
-        counters_from(orders, facts, customers),
-        sales_of(orders, facts.dropna(), customers),
-        output or scratch_folder(spark, "report"),
-    )
+    facts = store(baskets.join(paid, "order_id", "full"))
+    sales = sales_of(orders, facts.dropna(), customers)
+    return report_figures(counters_from(orders, facts, customers), sales)
+
+
+def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the report: source volumes, outcome, monthly series and the first cross-tab rows."""
+    output = output or scratch_folder(spark, "report")
+    with workspace(spark) as store:
+        return write_report(figures_of_exports(spark, folder, store), output)
 
 
 def pivot_first_rows(spark: SparkSession, folder: str, states: int = REPORTED_STATES) -> DataFrame:

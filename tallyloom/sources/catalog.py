@@ -86,6 +86,7 @@ CUSTOMERS = SourceSpec(
     ),
     required=("customer_id", "customer_city", "customer_state"),
     rules={
+        "customer_zip": Text(),
         "customer_city": Text(fill=UNKNOWN, case=F.lower),
         "customer_state": Text(fill=UNKNOWN, case=F.upper),
     },
@@ -119,5 +120,27 @@ ORDER_UPDATES_LAYOUT = StructType(
 # Payments that came in after the payments export was made.
 LATE_PAYMENTS_LAYOUT = StructType([*PAYMENTS.layout, *_layout(received_at=_TIME)])
 
+# What may be delivered beside the five exports: a lookup that is kept by hand, and the two feeds.
+SIDE_TABLES = (
+    SourceSpec(
+        name="category_translations",
+        key=CATEGORY,
+        layout=_layout(product_category_name=_TEXT, category_english=_TEXT),
+        required=(CATEGORY, "category_english"),
+    ),
+    SourceSpec(
+        name="order_updates",
+        key="order_id",
+        layout=ORDER_UPDATES_LAYOUT,
+        required=("update_id", *ORDERS.required, "changed_at", "received_at"),
+    ),
+    SourceSpec(
+        name="late_payments",
+        key="order_id",
+        layout=LATE_PAYMENTS_LAYOUT,
+        required=(*PAYMENTS.required, "received_at"),
+    ),
+)
+
 # A delivery of CSV files that is not parsed yet, one row per line.
 EXPORT_LINES_LAYOUT = _layout(file_name=_TEXT, source_name=_TEXT, line_no=_LONG, line_text=_TEXT)

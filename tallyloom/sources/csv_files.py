@@ -1,33 +1,25 @@
 """Headered UTF-8 CSV files, read and written so that no value changes on the way."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.errors import UnreadableSourceError
-from tallyloom.functions.csv_text import csv_fields, ends_inside_quotes, header_fields
-from tallyloom.functions.text import text_array
-from tallyloom.session import concurrently, input_bytes
-from tallyloom.sources.catalog import SOURCES, UNKNOWN
+from tallyloom.functions.csv_text import csv_fields
+from tallyloom.functions.text import distinct_names, text_array
+from tallyloom.session import concurrently
+from tallyloom.sources.catalog import SIDE_TABLES, SOURCES, UNKNOWN
 from tallyloom.sources.spec import SourceSpec
-from tallyloom.sources.text_lines import join_into_records, read_lines, without_carriage_return
+from tallyloom.sources.text_lines import read_lines, read_records
 from tallyloom.storage.files import list_names
 
-# Files up to this size are read by one task each anyway.
-SPLIT_FILES_OVER_BYTES = 128 * 2**20
-
-# Joining lines into records across tasks is about this many times the work of a plain read.
-_JOINING_COST = 8
-
-_IRREGULAR = "_irregular_record"
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
-_READING = {**_DIALECT, "enforceSchema": "false", "columnNameOfCorruptRecord": _IRREGULAR}
+_QUOTED_IN_ERRORS = 200
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,57 +35,45 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, with all columns as text.
 
-    A short record is padded with nulls. A record with surplus fields or a file with another header
-    fails the read, since its values would otherwise be lost or land in the wrong columns. A large
-    file is read by many tasks, even if its fields hold line feeds.
+    Records end with LF or CRLF, and blank lines are skipped. An empty field is null, and a short
+    record is padded with nulls. Files of every size are read by the same rules, and a large one by
+    many tasks, even if its fields hold line feeds.
+
+    Nothing is lost in silence. A quote that is never closed raises `UnreadableSourceError` at once.
+    A badly quoted record, surplus fields or a file with another header fail the action that meets
+    them; see `refusals_as_errors_of`.
     """
-    layout = spark.read.options(**_READING).csv(path, multiLine=True).schema
-    width = len(layout)
-    layout.add(_IRREGULAR, "string")
-    largest = _largest_file_bytes(spark, path)
-    if largest > SPLIT_FILES_OVER_BYTES and not _has_multi_line_record(spark, path):
-        rows = spark.read.options(**_READING).csv(path, layout)
-    elif largest > SPLIT_FILES_OVER_BYTES * _JOINING_COST:
-        rows = _parsed(join_into_records(read_lines(spark, path)), layout)
-    else:
-        rows = spark.read.options(**_READING).csv(path, layout, multiLine=True)
-    record = F.col(_IRREGULAR)
-    complaint = F.concat(F.lit(f"a record has more than {width} fields: "), record)
-    return _refusing(rows, F.array_size(csv_fields(record)) > width, complaint).drop(_IRREGULAR)
-
-
-def _largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the largest file, or of all together if even that is not worth splitting."""
-    files = spark.read.format("binaryFile").load(path)
-    total = input_bytes(files)
-    return total if total <= SPLIT_FILES_OVER_BYTES else files.select(F.max("length")).first()[0]
-
-
-def _has_multi_line_record(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
-
-
-def _parsed(records: DataFrame, layout: StructType) -> DataFrame:
-    text = F.col("line_text")
-    is_other_header = header_fields(text) != text_array(layout.names[:-1])
-    complaint = F.concat("file_path", F.lit(" has another header: "), text)
-    # Filters are not pushed through `inline`, so none ever sees a part of a record on its own.
-    return (
-        _refusing(records, (F.col("line_no") == 1) & is_other_header, complaint)
-        .where("line_no > 1 AND line_text != ''")
-        .select(F.inline(F.array(F.from_csv(text, layout.toDDL(), _READING))))
+    records = read_records(spark, path).withColumn("fields", csv_fields(F.col("record")))
+    first = records.where("is_header").first()
+    if first is None:
+        return records.select()
+    header = first.fields
+    if header is None or re.search("\r(?!\n)", first.record):
+        problem = f"the header is badly quoted or ended in {first.file_path}"
+        raise UnreadableSourceError(path.rpartition("/")[2], problem)
+
+    fields = F.col("fields")
+    problem = (
+        F.when(fields.isNull(), "a record is badly quoted")
+        .when(F.col("is_header") & (fields != text_array(header)), "there is another header")
+        .when(F.array_size(fields) > len(header), f"a record has more than {len(header)} fields")
     )
-
-
-def _refusing(rows: DataFrame, is_bad: Column, complaint: Column) -> DataFrame:
-    return rows.where(F.when(is_bad, F.raise_error(complaint)).otherwise(True))
+    shown = F.left("record", F.lit(_QUOTED_IN_ERRORS))
+    refusal = F.raise_error(F.format_string("%s in %s: %s", problem, "file_path", shown))
+    checked = F.when(problem.isNotNull(), refusal).when(~F.col("is_header"), F.array(fields))
+    # Unlike a column, what is exploded is computed for every record, and only once.
+    rows = records.select(F.explode(checked).alias("fields"))
+    values = (f"nullif(get(fields, {position}), '')" for position in range(len(header)))
+    return rows.selectExpr(*values).toDF(*distinct_names(header))
 
 
 @contextmanager
 def refusals_as_errors_of(spec: SourceSpec) -> Iterator[None]:
-    """Raise `UnreadableSourceError` if an action meets a record that `read_csv` refuses."""
+    """Raise an `UnreadableSourceError` that names the source for all that `read_csv` refuses."""
     try:
         yield
+    except UnreadableSourceError as error:
+        raise UnreadableSourceError(spec.name, error.problem) from error
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
@@ -106,15 +86,22 @@ def _file_name_pattern(spec: SourceSpec) -> str:
     return rf"(?i)(?<![a-z]){re.escape(spec.name)}(?![a-z]).*\.csv(\.\w+)?$"
 
 
-def locate_csv_export(spark: SparkSession, folder: str, spec: SourceSpec) -> str:
-    """The path of a source's export in a folder.
+def csv_exports_named(spark: SparkSession, folder: str, spec: SourceSpec) -> list[str]:
+    """The names in a folder that may be a source's export.
 
-    That is `orders.csv` or `orders` for the source "orders". Failing that, it is the one CSV file
-    with that word in its name, such as `shop_orders_2024.csv.gz`.
+    That is `orders.csv` or `orders` for the source "orders". Failing that, it is any CSV file with
+    that word in its name, such as `shop_orders_2024.csv.gz`, unless it is part of a feed's name.
     """
     names = [name for name in list_names(spark, folder) if not name.startswith((".", "_"))]
-    exact = [name for name in names if name in (spec.name, f"{spec.name}.csv")]
-    found = exact or [name for name in names if re.search(_file_name_pattern(spec), name)]
+    exact = [name for name in names if re.fullmatch(rf"(raw_)?{spec.name}(\.csv)?", name)]
+    others = "|".join(table.name for table in SIDE_TABLES if table is not spec)
+    unclaimed = (name for name in names if not re.search(others, name, re.IGNORECASE))
+    return exact or [name for name in unclaimed if re.search(_file_name_pattern(spec), name)]
+
+
+def locate_csv_export(spark: SparkSession, folder: str, spec: SourceSpec) -> str:
+    """The path of a source's one export in a folder."""
+    found = csv_exports_named(spark, folder, spec)
     if not found:
         raise UnreadableSourceError(spec.name, f"{folder} holds no CSV export with that name")
     if len(found) > 1:
@@ -133,10 +120,12 @@ def read_csv_export(spark: SparkSession, folder: str, spec: SourceSpec) -> DataF
     return raw
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> dict[SourceSpec, DataFrame]:
-    """The five CSV exports of a folder."""
-    reads = (partial(read_csv_export, spark, folder, spec) for spec in SOURCES)
-    return dict(zip(SOURCES, concurrently(spark, reads)))
+def read_csv_exports(
+    spark: SparkSession, folder: str, specs: Sequence[SourceSpec] = SOURCES
+) -> dict[SourceSpec, DataFrame]:
+    """Several CSV exports of a folder, by default the five sources."""
+    reads = (partial(read_csv_export, spark, folder, spec) for spec in specs)
+    return dict(zip(specs, concurrently(spark, reads)))
 
 
 def write_csv_exports(exports: Mapping[SourceSpec, DataFrame], folder: str) -> None:
@@ -157,5 +146,5 @@ def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
         name.alias("file_name"),
         F.coalesce(*sources, F.lit(UNKNOWN)).alias("source_name"),
         "line_no",
-        without_carriage_return(F.col("line_text")).alias("line_text"),
+        "line_text",
     )

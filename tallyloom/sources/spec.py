@@ -122,6 +122,10 @@ class SourceSpec:
         """The columns declared with a rule of this kind."""
         return [name for name, rule in self.rules.items() if isinstance(rule, kind)]
 
+    def undeclared(self, names: Iterable[str]) -> list[str]:
+        """Those of the columns that are neither required nor have a rule."""
+        return [name for name in names if name not in self.required and name not in self.rules]
+
     def with_rules(self, **rules: Rule) -> "SourceSpec":
         """A copy in which the named columns have other rules."""
         return replace(self, rules={**self.rules, **rules})

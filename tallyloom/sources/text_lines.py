@@ -1,90 +1,165 @@
 """Number the lines of text files and join them into CSV records, with many tasks to a file.
 
 Spark's own reader gives a whole file to one task as soon as a quoted field may hold a line feed.
+Here each *block* of a file that a task reads is first summed up in one row, which tells how it ends
+if it starts inside quotes and if it does not. That settles every block's start, and each task joins
+its own lines. Only the records that cross from one block into another are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.csv_text import ends_inside_quotes, is_well_quoted
-from tallyloom.operators.ordered import Following, OrderedGroups, Previous, RunningSum
+from tallyloom.errors import UnreadableSourceError
+from tallyloom.functions.csv_text import ends_inside_quotes
 from tallyloom.operators.skew import Lookup
-from tallyloom.storage.scratch import materialize
+
+_BLOCK = ["file_path", "block"]
+_IS_BLANK = "btrim(line_text, ' \t\r') = ''"
+
+# The place at which the record starts that is open at a block's end: null if none is open, and
+# _EARLIER if it started in an earlier block.
+_EARLIER = -1
+_OPEN_RECORD = """aggregate(turns, bigint({}), (start, turn) ->
+    if(start IS NULL, if(turn.opens, turn.place, NULL), if(turn.closes, NULL, start)))"""
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line_text` with its `file_path`, `block` and a `place` that counts up within that."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
+    # How Spark cuts files changes with the cluster's size. This fixes the cuts for all passes.
+    fixed = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
+    return DataFrame(fixed, spark)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or a folder of files, as `file_path`, `line_no` from 1 and `line_text`.
 
-    Only a line feed ends a line, so a carriage return before it is still part of the text.
+    A line ends with a line feed, with or without a carriage return before it.
     """
-    # How files are cut can change with the cluster's size, so both passes need the same reading.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
-        )
-    )
+    lines = _scan(spark, path)
     lines_before = "sum(count(*)) OVER (PARTITION BY file_path ORDER BY block) - count(*)"
-    shifts = lines.groupBy("file_path", "block").agg(
-        F.expr(f"{lines_before} + 1 - min(place) AS shift")
-    )
-    return (
-        Lookup(shifts, ["file_path", "block"])
-        .attach(lines)
-        .selectExpr("file_path", "place + shift AS line_no", "line_text")
+    shifts = lines.groupBy(*_BLOCK).agg(F.expr(f"{lines_before} + 1 - min(place) AS shift"))
+    text = _without_carriage_return(F.col("line_text")).alias("line_text")
+    numbered = Lookup(shifts, _BLOCK).attach(lines)
+    return numbered.select("file_path", F.expr("place + shift AS line_no"), text)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every CSV `record` that is not blank, with its `file_path` and whether it `is_header`.
+
+    Raises:
+        UnreadableSourceError: A file ends inside a quoted field.
+    """
+    lines = _scan(spark, path)
+    blocks = sorted(_summaries(lines).collect())
+    crossings = list(_crossings(blocks))
+    headers = {block.file_path: block.filled for block in blocks[::-1] if block.filled is not None}
+    records = lines
+    if any(block.has_opening for block in blocks):
+        records = _joined_within_blocks(lines, crossings)
+    if crossings:
+        records = records.unionByName(_joined_across_blocks(lines, crossings))
+    return records.where(f"NOT {_IS_BLANK}").select(
+        "file_path",
+        F.expr(f"place IN ({', '.join(map(str, [-1, *headers.values()]))}) AS is_header"),
+        _without_carriage_return(F.col("line_text")).alias("record"),
     )
 
 
-def without_carriage_return(text: Column) -> Column:
-    """A line or record without the carriage return that some systems put before its line feed."""
+def _without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def join_into_records(lines: DataFrame) -> DataFrame:
-    """Merge the lines that one CSV record spans into one row, under the number of the first."""
-    members = _spanning_records(lines).selectExpr(
-        "file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
-    )
-    lines = Lookup(members, ["line_no", "file_path"]).attach(lines)
-    joined = lines.where("first_line IS NOT NULL").groupBy("file_path", "first_line").agg(
-        F.expr("listagg(line_text, chr(10)) WITHIN GROUP (ORDER BY line_no)")
+def _turns() -> Mapping[str, Column]:
+    """A line `opens` if, begun outside quotes, it ends inside, and `closes` in the reverse case."""
+    text = F.col("line_text")
+    return {
+        "opens": text.contains('"') & ends_inside_quotes(text),
+        "closes": text.contains('"') & ~ends_inside_quotes(F.concat(F.lit('"'), text)),
+    }
+
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    """One row per block, and so about one per task of the scan."""
+    figures = {
+        "first": "min(place)",
+        "last": "max(place)",
+        "filled": f"min(place) FILTER (WHERE NOT {_IS_BLANK})",
+        "closing": "min(place) FILTER (WHERE closes)",
+        "has_opening": "any(opens)",
+    }
+    turns = "sort_array(collect_list((place, opens, closes)) FILTER (WHERE opens OR closes))"
+    return (
+        lines.withColumns(_turns())
+        .groupBy(*_BLOCK)
+        .agg(*(F.expr(sql).alias(name) for name, sql in (figures | {"turns": turns}).items()))
+        .withColumn("open_from_outside", F.expr(_OPEN_RECORD.format("NULL")))
+        .withColumn("open_from_inside", F.expr(_OPEN_RECORD.format(_EARLIER)))
+        .drop("turns")
     )
-    records = lines.where("first_line IS NULL").drop("first_line").union(joined)
-    return records.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
-def _spanning_records(lines: DataFrame) -> DataFrame:
-    """The `first_line` and `last_line` of each record that has several.
+def _crossings(blocks: Sequence[Row]) -> Iterator[Row]:
+    """The stretches of lines, `first` to `last`, whose record crosses the edge of their block."""
+    for file_path, own_blocks in groupby(blocks, lambda block: block.file_path):
+        record, lines_before = None, 0
+        for block in own_blocks:
+            where = {"file_path": file_path, "block": block.block}
+            start = block.open_from_outside
+            if record is not None:
+                start = block.open_from_inside
+                last = block.last if start == _EARLIER else block.closing
+                yield Row(**where, first=block.first, last=last, record=record)
+            if start != _EARLIER and (record := start) is not None:
+                line_no = lines_before + start - block.first + 1
+                yield Row(**where, first=start, last=block.last, record=record)
+            lines_before += block.last - block.first + 1
+        if record is not None:
+            problem = f"a quote in line {line_no} is never closed in {file_path}"
+            raise UnreadableSourceError(file_path.rpartition("/")[2], problem)
 
-    A line *opens* if, begun outside quotes, it ends inside them, and *closes* in the reverse case.
-    One that does only one of these settles the state after it, and one that does both flips it. So
-    the state anywhere is that after the last settling line, flipped as often as it was since.
-    """
-    text = without_carriage_return(F.col("line_text"))
-    turns = (
-        lines.where(F.col("line_text").contains('"'))
-        .select(
-            "file_path",
-            "line_no",
-            ends_inside_quotes(text).alias("opens"),
-            is_well_quoted(F.concat(F.lit('"'), text)).alias("closes"),
-        )
-        .where("opens OR closes")
-    )
-    flip = "int(opens AND closes)"
-    settled = "IF(opens != closes, int(opens) + flips, NULL)"
-    unclosed = "raise_error('a quote in line ' || line_no || ' is never closed in ' || file_path)"
+
+def _joined_within_blocks(lines: DataFrame, crossings: Sequence[Row]) -> DataFrame:
+    """The records that lie within one block, each at the place of its first line."""
+    edges = np.sort([edge for stretch in crossings for edge in (stretch.first, stretch.last + 1)])
+
+    # Defined in here so that it is sent by value, and executors need not have this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            is_own = np.searchsorted(edges, batch["place"], "right") % 2 == 0
+            rows = pa.concat_batches([*unfinished, batch.filter(is_own)])
+            opens, closes = np.array(rows["opens"]), np.array(rows["closes"])
+            flips, is_inside = np.zeros(len(rows), bool), False
+            for row in np.flatnonzero(opens | closes):
+                flips[row] = closes[row] if is_inside else opens[row]
+                is_inside ^= flips[row]
+            cuts = np.append(0, np.flatnonzero(~np.logical_xor.accumulate(flips)) + 1)
+            unfinished = [rows[cuts[-1] :]]
+            texts = pc.binary_join(pa.ListArray.from_arrays(cuts, rows["line_text"]), "\n")
+            starts = rows.select(["file_path", "place"]).take(cuts[:-1])
+            yield starts.append_column("line_text", texts)
+
+    layout = "file_path string, place long, line_text string"
+    return lines.drop("block").withColumns(_turns()).mapInArrow(join, layout)
+
+
+def _joined_across_blocks(lines: DataFrame, crossings: Sequence[Row]) -> DataFrame:
+    stretches = lines.sparkSession.createDataFrame(crossings)
     return (
-        OrderedGroups.of(materialize(turns), ["file_path"], ["line_no"])
-        .scan(flips=RunningSum(flip))
-        .scan(last_settled=Previous(settled))
-        .where(f"IF((coalesce(last_settled, 0) + flips - {flip}) % 2 = 1, closes, opens)")
-        .scan(turn_no=RunningSum("1"), next_turn=Following("line_no"))
-        .rows()
-        .where("turn_no % 2 = 1")
-        .selectExpr(
-            "file_path", "line_no AS first_line", f"coalesce(next_turn, {unclosed}) AS last_line"
-        )
+        lines.join(F.broadcast(stretches), _BLOCK)
+        .where("place BETWEEN first AND last")
+        .groupBy("file_path", F.col("record").alias("place"))
+        .agg(F.expr("listagg(line_text, chr(10)) WITHIN GROUP (ORDER BY place) AS line_text"))
     )

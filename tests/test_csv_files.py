@@ -5,31 +5,46 @@ import itertools
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tallyloom.errors import UnreadableSourceError
 from tallyloom.session import session_settings
-from tallyloom.sources import csv_files
 from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PRODUCTS
-from tallyloom.sources.csv_files import locate_csv_export, read_csv, read_delivery_lines, write_csv
-from tallyloom.sources.text_lines import join_into_records, read_lines
+from tallyloom.sources.csv_files import (
+    locate_csv_export,
+    read_csv,
+    read_delivery_lines,
+    refusals_as_errors_of,
+    write_csv,
+)
 from tests.support import assert_same_rows, frame, rows_of
 
 # The awkward values and the broken files below are made up for these tests.
 PIECES = ['"', ",", "\n", "a", " ", "\\", "é"]
 AWKWARD_VALUES = ["".join(p) for n in (1, 2, 3) for p in itertools.product(PIECES, repeat=n)]
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @pytest.fixture(params=["whole", "split"])
-def either_reader(request, spark, monkeypatch):
-    if request.param == "split":
-        monkeypatch.setattr(csv_files, "SPLIT_FILES_OVER_BYTES", 0)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+def either_reader(request, spark):
+    with in_blocks(spark, {"whole": 2**27, "split": 1000}[request.param]):
         yield request.param
 
 
+@pytest.fixture(params=[2**27, 9], ids=["whole", "split"])
+def read_file(request, spark, tmp_path):
+    """Reads a few lines as one block, or with about one line to a block."""
+
+    def read(content):
+        (tmp_path / "last.csv").write_bytes(content.encode())
+        with in_blocks(spark, request.param), refusals_as_errors_of(ORDERS):
+            return rows_of(read_csv(spark, str(tmp_path)))
+
+    return read
+
+
+def in_blocks(spark, size):
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
 def write_with_python(path, rows, **dialect):
     with path.open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, **dialect).writerows([("x", "y"), *rows])
@@ -46,28 +61,47 @@ def test_reads_what_python_writes(spark, tmp_path, either_reader, line_end):
     assert (read.rdd.getNumPartitions() > 2) == (either_reader == "split")
 
 
-def test_records_of_one_line_each(spark, tmp_path, either_reader):
-    (tmp_path / "1.csv").write_text('x,y\n5" nail,"a,b"\n\nshort\n')
-    assert rows_of(read_csv(spark, str(tmp_path))) == [('5" nail', "a,b"), ("short", None)]
-
-
-def test_stray_quote_does_not_join_lines(spark, tmp_path, either_reader):
-    (tmp_path / "1.csv").write_text('x,y\n1,5"\n2,"a\nb"\n3,6" nail\n')
-    assert rows_of(read_csv(spark, str(tmp_path))) == [("1", '5"'), ("2", "a\nb"), ("3", '6" nail')]
-
-
-@pytest.mark.parametrize("other_file", ["y,x\n1,2\n", "x,y\n1,2,3\n"])
-def test_values_never_land_in_the_wrong_column(spark, tmp_path, either_reader, other_file):
+@pytest.mark.parametrize(
+    "content, rows",
+    [
+        ('x,y\n5" nail,"a,b"\n\nshort\n', [('5" nail', "a,b"), ("short", None)]),
+        ('x,y\n1,5"\n2,"a\nb"\n3,6" nail\n', [("1", '5"'), ("2", "a\nb"), ("3", '6" nail')]),
+        ("x,y\n1,a\r\n2,NA\r\n3,\r\n", [("1", "a"), ("2", "NA"), ("3", None)]),
+        ("x,y\r\n1,a\n2,b\r\n3,c\n", [("1", "a"), ("2", "b"), ("3", "c")]),
+        ("\nx,y\n1,a\n   \n2,b\n", [("1", "a"), ("2", "b")]),
+        ('"x\n1",y\r\n"a\r\n\r\n","\n"\r\n"",b', [(None, "b"), ("a\r\n\r\n", "\n")]),
+    ],
+    ids=["short", "stray quotes", "CRLF records", "CRLF header", "blank lines", "quoted line ends"],
+)
+def test_records_read_alike_however_the_file_is_cut(read_file, content, rows):
+    assert read_file(content) == rows
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ('x,y\n1,a\n2,"open\n3,b\n4,c\n', "a quote in line 3 is never closed in .*last.csv"),
+        ('x,y\n2,"open\n3,"b"\n4,c\n', "a record is badly quoted"),
+        ('x,y\n1,"a"b,c,d\n', "a record is badly quoted"),
+        ("x,y\n1,2,3\n", "more than 2 fields"),
+        ("x,y\r1,2\r", "header is badly quoted or ended"),
+    ],
+    ids=["open quote", "closed by the next", "text after a quote", "surplus", "no line feeds"],
+)
+def test_damaged_file_is_refused_however_it_is_cut(read_file, content, complaint):
+    with pytest.raises(UnreadableSourceError, match=complaint):
+        read_file(content)
+
+
+def test_values_never_land_in_the_wrong_column(tmp_path, read_file):
     (tmp_path / "1.csv").write_text('x,y\n1,"two\nlines"\n')
-    (tmp_path / "2.csv").write_text(other_file)
-    with pytest.raises(SPARK_ERRORS, match="header|more than 2 fields"):
-        read_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(UnreadableSourceError, match="another header"):
+        read_file("y,x\n1,2\n")
 
 
-def test_quote_that_never_closes_is_reported(spark, tmp_path):
-    (tmp_path / "1.csv").write_text('x,y\n1,"open\n2,b\n')
-    with pytest.raises(SPARK_ERRORS, match="line 2 is never closed"):
-        join_into_records(read_lines(spark, str(tmp_path)))
+def test_repeated_and_empty_names_get_their_position(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a.b,,x,X,x\n")
+    assert read_csv(spark, str(tmp_path)).columns == ["a.b", "_2", "x", "X_4", "x_5"]
 
 
 def test_python_reads_what_is_written(spark, tmp_path):

@@ -6,7 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tallyloom.cli import main
+from tallyloom.plans.jobs.imports import import_exports
 from tallyloom.plans.jobs.reconcile_csv import reconcile_csv_folder
+from tallyloom.plans.reconciliation.orders import reconciled_orders
+from tallyloom.sources.catalog import ORDER_ITEMS, ORDER_UPDATES_LAYOUT
+from tallyloom.sources.exports import read_table
 from tests.support import rows_of
 
 EXPORTS = {
@@ -109,8 +113,8 @@ def test_report(spark, output):
     }
     page = (output / "report.md").read_text()
     assert "| 2024-01 | 1 | 128.00 |\n| 2024-02 | 0 | 0.00 |\n| 2024-03 | 2 | 21.00 |" in page
-    assert "| State | lamps | toys | uncategorized |" in page
-    assert "| VK | 0.00 | 128.00 | 0.00 |" in page
+    assert "| Category | LQ | UNKNOWN | VK |" in page
+    assert "| lamps | 5.00 | 0.00 | 0.00 |\n| toys | 0.00 | 0.00 | 128.00 |" in page
 
 
 def test_rerun_replaces_what_a_stopped_run_left(spark, output, tmp_path, caplog):
@@ -142,11 +146,54 @@ def test_header_only_exports_give_zero_counters(spark, tmp_path):
             "'payments' lacks required columns: payment_type, payment_value",
         ),
         (EXPORTS["payments"] + "o1,card,12,50\n", "'payments': a record has more than 3 fields"),
+        (EXPORTS["payments"].replace("o2,", 'o2,"'), "'payments': a quote in line 5 is never"),
     ],
-    ids=["absent", "empty", "columns absent", "surplus field"],
+    ids=["absent", "empty", "columns absent", "surplus field", "open quote"],
 )
-def test_bad_export_fails_before_anything_is_written(spark, tmp_path, caplog, payments, complaint):
+@pytest.mark.parametrize("job", ["reconcile", "import-exports"])
+def test_bad_export_fails_before_any_output(spark, tmp_path, caplog, job, payments, complaint):
     folder = write_exports(tmp_path / "in", payments=payments)
-    assert main(["reconcile", "--input", folder, "--output", str(tmp_path / "out")]) == 1
+    assert main([job, "--input", folder, "--output", str(tmp_path / "out")]) == 1
     assert complaint in caplog.text
     assert not (tmp_path / "out").exists()
+
+
+def test_inferred_types_make_equal_numbers_repeats(spark, tmp_path):
+    orders = "order_id,customer_id,order_status,order_purchase_timestamp,boxes\no1,c1,shipped,, 7\n"
+    items = "order_id,product_id,price,freight_value,unit\no1,p,5,0,1\no1,p,5,0,1.0\no1,p,5,0,2\n"
+    folder = write_exports(tmp_path / "in", orders=orders, order_items=items)
+    assert main(["reconcile", "--infer-types", f"--input={folder}", f"--output={tmp_path}"]) == 0
+    table = spark.read.parquet(f"{tmp_path}/reconciled.parquet")
+    assert rows_of(table, "boxes", "total_price") == [(7, 10)]
+
+
+def test_import_reads_whole_numbers_and_quarantines_what_does_not_fit(spark, tmp_path, caplog):
+    fitting, misfits = ["1.0", "2.0", " 3e1", "NA"], ["2.5", f"1.{'0' * 40}1", "3e9", " ", "x"]
+    items = "".join(f"{number},o1,p1,10,0\n" for number in fitting + misfits)
+    folder = write_exports(
+        tmp_path / "in",
+        order_items=f"item_number,order_id,product_id,price,freight_value\n{items}",
+        category_translations="category_english,product_category_name,by\n games ,toys,NA\n,,\n",
+        late_payments="order_id,payment_type,payment_value,received_at\n"
+        "o6,card,6,2024-03-10T02:30:00.5\no7,card,7,soon\n",
+    )
+    with caplog.at_level(logging.INFO, "tallyloom"):
+        cells = import_exports(spark, folder, str(tmp_path))
+
+    assert rows_of(cells.where("table_name NOT LIKE 'raw%'").selectExpr("to_json(cells)")) == [
+        ('["o6",null,"card",null,"6","2024-03-10 02:30:00.500000"]',),
+        ('["toys"," games ","NA"]',),
+        ("[null,null,null]",),
+    ]
+    stored = read_table(spark, str(tmp_path), "raw_order_items")
+    assert stored.schema == ORDER_ITEMS.layout
+    assert rows_of(stored, "item_number") == [(None,), (1,), (2,), (30,)]
+    assert rows_of(reconciled_orders(spark, str(tmp_path)), "total_price") == [(40,)]
+    quarantine = read_table(spark, str(tmp_path), "import_quarantine")
+    assert rows_of(quarantine.selectExpr("table_name", "misfits", "record[misfits]")) == [
+        ("late_payments", "received_at", "soon"),
+        *(("raw_order_items", "item_number", text) for text in sorted(misfits)),
+    ]
+    assert "raw_order_items: read 9 records, stored 4, quarantined 5" in caplog.text
+    absent = read_table(spark, str(tmp_path), "order_updates")
+    assert absent.schema == ORDER_UPDATES_LAYOUT and absent.isEmpty()
