@@ -121,7 +121,7 @@ def balanced_join(
     if not left_hot and not right_hot:
         return _left_columns_first(left.join(right, keys, how), left)
 
-    hot_on_left, hot_on_right = _is_among(keys[0], left_hot), _is_among(keys[0], right_hot)
+    hot_on_left, hot_on_right = is_among(keys[0], left_hot), is_among(keys[0], right_hot)
     if not right_hot:
         copied_right = _copied(right.withColumn(_SLICE, F.lit(0)), hot_on_left)
         joined = _sliced(left, hot_on_left, slice_by).join(copied_right, [*keys, _SLICE], how)
@@ -152,7 +152,8 @@ def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     return joined if names == joined.columns else joined.selectExpr(*map(quoted, names))
 
 
-def _is_among(key: str, hot: HotKeys) -> Column:
+def is_among(key: str, hot: HotKeys) -> Column:
+    """Whether a row's key is one of the hot ones; null may stand for no."""
     listed = F.col(key).cast("string").isin(sorted(hot - {None}))
     return listed | F.isnull(key) if None in hot else listed
 
@@ -193,7 +194,8 @@ class Lookup:
         row_bytes = f"{_BROADCAST_BYTES_PER_ROW} + octet_length(concat_ws('', {text}))"
         size = Observation()
         self.rows = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-        self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+        self.size = size.get["bytes"] or 0
+        self.is_small = self.size <= MAX_BROADCAST_BYTES
         self._keys = [on] if isinstance(on, str) else list(on)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:

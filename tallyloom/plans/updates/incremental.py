@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.cleaning import clean, packed_under_key, unpacked
-from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import assemble
 from tallyloom.plans.reconciliation.rollups import summarize_baskets, summarize_payments
 from tallyloom.plans.updates.feeds import read_feeds, split_by_arrival, touched_orders
@@ -16,24 +15,26 @@ from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS,
 from tallyloom.sources.exports import read_exports
 from tallyloom.sources.source import prepare_sources, stored_sources
 from tallyloom.sources.spec import SourceSpec
+from tallyloom.storage.keys import KeySet
 from tallyloom.storage.scratch import materialize, scratch_folder
-from tallyloom.storage.tables import AppendTable, KeyedTable
+from tallyloom.storage.tables import AppendTable, HistoryTable, KeyedTable
 
 
 class ReconciledStore:
     """A folder with the reconciled table and all that it takes to redo any one order.
 
     That is the order book, one summary of each order's items, the cleaned customers, and the raw
-    payments, against which late ones are recognized as repeats.
+    payments, against which late ones are recognized as repeats. All are laid out by their key, so
+    a delivery reads little more than the rows of its own orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._orders = OrderBook(spark, f"{folder}/orders")
-        self._baskets = AppendTable(spark, f"{folder}/baskets")
-        self._customers = AppendTable(spark, f"{folder}/customers")
-        self._payments = AppendTable(spark, f"{folder}/payments")
-        self._touched = AppendTable(spark, f"{folder}/touched_orders")
+        self._baskets = AppendTable(spark, f"{folder}/baskets", "order_id")
+        self._customers = AppendTable(spark, f"{folder}/customers", "customer_id")
+        self._payments = HistoryTable(spark, f"{folder}/payments", "order_id")
+        self._touched = AppendTable(spark, f"{folder}/touched_orders", "order_id")
         self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id")
 
     def create(self, exports: Mapping[SourceSpec, DataFrame]) -> None:
@@ -58,26 +59,24 @@ class ReconciledStore:
         """
         batch_id = max(self._touched.last_batch_id(), 0) + 1
         self._touched.append(batch_id, touched_orders(updates, late_payments))
+        pending = self._touched.batch_ids(after=self._reconciled.last_batch_id())
+        touched = self._touched.keys_of(pending)
         payments = packed_under_key(late_payments.drop("received_at"), PAYMENTS)
         writes = [
-            partial(self._orders.apply, updates),
+            partial(self._orders.apply, updates, touched),
             partial(self._payments.append, batch_id, payments),
         ]
         concurrently(self._spark, writes)
-
-        pending = self._touched.batch_ids(after=self._reconciled.last_batch_id())
-        touched = self._touched.keys_of(pending, "order_id")
         self._reconciled.upsert(batch_id, self._reconcile(touched), cleared=touched.rows)
+        self._touched.discard(self._touched.batch_ids()[:-1])
 
-    def _reconcile(self, only: Lookup | None = None) -> DataFrame:
-        order_rows, baskets = self._orders.read().drop("update_id"), self._baskets.read()
-        payments = self._payments.read()
+    def _reconcile(self, only: KeySet | None = None) -> DataFrame:
+        order_rows, accounts = self._orders.read(only).drop("update_id"), self._customers.read()
         if only:
-            order_rows = materialize(only.restrict(order_rows))
-            baskets, payments = only.restrict(baskets), only.restrict(payments)
-        orders, customers = stored_sources({ORDERS: order_rows, CUSTOMERS: self._customers.read()})
-        if only and only.is_small:
-            customers = customers.narrowed_to(orders.distinct_keys("customer_id"))
+            order_rows = materialize(order_rows)
+            accounts = self._customers.narrowed_to(order_rows)
+        orders, customers = stored_sources({ORDERS: order_rows, CUSTOMERS: accounts})
+        baskets, payments = self._baskets.read(only), self._payments.read(only)
         paid = summarize_payments(clean(unpacked(payments, PAYMENTS), PAYMENTS))
         return assemble(orders, baskets, paid, customers)
 

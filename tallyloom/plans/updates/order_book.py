@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import is_allowed
-from tallyloom.plans.updates.feeds import UPDATE_VERSION, newest_updates, split_by_arrival
+from tallyloom.plans.updates.feeds import (
+    UPDATE_VERSION,
+    cleaned_updates,
+    newest_updates,
+    split_by_arrival,
+)
 from tallyloom.sources.catalog import ORDERS
 from tallyloom.sources.exports import read_cleaned, read_table
+from tallyloom.storage.keys import KeySet
 from tallyloom.storage.scratch import scratch_folder
 from tallyloom.storage.tables import KeyedTable
 
@@ -26,17 +32,22 @@ class OrderBook:
         no_version = ("bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
         self._table.create(orders.selectExpr("*", *no_version))
 
-    def apply(self, updates: DataFrame) -> None:
-        """Merge in a delivery of raw updates. Only those newer than the stored order count."""
-        stored = self._table.history().where("update_id IS NOT NULL")
+    def apply(self, updates: DataFrame, touched: KeySet | None = None) -> None:
+        """Merge in a delivery of raw updates. Only those newer than the stored order count.
+
+        Args:
+            touched: At least the ids of the updated orders, if they are at hand.
+        """
+        touched = touched or KeySet(cleaned_updates(updates).select("order_id"))
+        stored = self._table.history(touched).where("update_id IS NOT NULL")
         stored = stored.selectExpr("order_id AS id", f"({', '.join(UPDATE_VERSION)}) AS version")
         is_outdated = F.expr(f"id = order_id AND version >= ({', '.join(UPDATE_VERSION)})")
         news = newest_updates(updates).join(stored, is_outdated, "left_anti")
         self._table.upsert(self._table.last_batch_id() + 1, news)
 
-    def read(self) -> DataFrame:
-        """The current orders, each with the `update_id` that it stems from, or null."""
-        return self._table.read().where(is_allowed(ORDERS)).drop("changed_at")
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current orders, or some, each with the `update_id` that it stems from, or null."""
+        return self._table.read(only).where(is_allowed(ORDERS)).drop("changed_at")
 
 
 def upsert_order_updates(

@@ -30,6 +30,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
     """Write a file piece by piece, replacing an earlier one."""
     file_system, location = _locate(spark, path)
@@ -47,13 +57,34 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> No
     write_bytes(spark, path, iter(lambda: b"".join(islice(ended, _LINES_PER_WRITE)), b""))
 
 
+class OwnFolders:
+    """Makes folders and can remove them again, but never one that was there before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, path: str) -> None:
+        """Make a folder, unless it exists."""
+        file_system, location = _locate(self._spark, path)
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
+            self._made.add(path)
+
+    def remove(self, path: str) -> None:
+        """Remove a folder with all that it holds, if `make` made it."""
+        if path in self._made:
+            self._made.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder inside `parent` and remove it, and only it, afterwards."""
-    folder = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    folder, own = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}", OwnFolders(spark)
+    own.make(folder)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        own.remove(folder)

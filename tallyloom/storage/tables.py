@@ -3,8 +3,14 @@
 A batch only counts once its marker file exists, and a committed batch is never written again. A job
 that stops at any point can therefore redo its last batch without losing or doubling rows, and
 readers never see half of one. Each table must have a single writer.
+
+A table removes the folders that it has replaced if it wrote them in the same run. Those of earlier
+runs are never read again, and are left to a retention policy.
 """
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,21 +18,28 @@ from pyspark.sql.types import StructType
 from tallyloom.errors import StorageError
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.skew import Lookup
-from tallyloom.storage.files import exists, list_names, write_lines
+from tallyloom.storage.files import OwnFolders, exists, list_names, read_text, write_lines
+from tallyloom.storage.keys import BUCKET, SLOT, KeySet, is_worth_skipping_in, writer_by_key
+from tallyloom.storage.scratch import materialize
 
 BATCH = "batch_id"
 
-_IS_TOMBSTONE = "is_tombstone"
+_IS_TOMBSTONE, _OWN_BATCH = "is_tombstone", "own_batch_id"
 
 
 class AppendTable:
-    """A table to which batches of rows are added. Batch ids must rise but may skip."""
+    """A table to which batches of rows are added. Batch ids must rise but may skip.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a `key`, the rows of some keys can be read without the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str | None = None):
         self._spark = spark
         self._folder = folder
-        self._schema: StructType | None = None
+        self._key = key
+        self._layout: dict | None = None
         self._committed: set[int] = set()
+        self._own = OwnFolders(spark)
 
     def _path(self, batch_id: int) -> str:
         return f"{self._folder}/{BATCH}={batch_id}"
@@ -50,35 +63,113 @@ class AppendTable:
         """The latest committed batch, or -1."""
         return max(self.batch_ids(), default=-1)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, batch_id: int, rows: DataFrame, may_be_large: bool = False) -> None:
         """Commit `rows` as this batch, unless it is committed already.
 
-        The first batch fixes the table's columns; those that a later one lacks read as null.
+        The first batch fixes the table's columns; those that a later one lacks read as null. Batch
+        0 is what a table starts from, and may always be large.
         """
         if self.has(batch_id):
             return
-        if self._schema is None and not self.batch_ids():
-            self._schema = rows.schema
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        path, is_bulk = self._path(batch_id), may_be_large or batch_id == 0
+        self._own.make(path)
+        writer = writer_by_key(rows, self._key, is_bulk) if self._key else rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        write_lines(self._spark, f"{path}/_COLUMNS", [rows.schema.json()])
         write_lines(self._spark, self._marker(batch_id))
 
-    def read_batches(self, batch_ids: list[int] | None = None) -> DataFrame:
-        """The rows of these batches, by default all, with their batch in the column `BATCH`."""
+    def discard(self, batch_ids: Iterable[int]) -> None:
+        """Remove those of these batches that were written in this run."""
+        for batch_id in batch_ids:
+            self._own.remove(self._path(batch_id))
+
+    def read_batches(
+        self, batch_ids: list[int] | None = None, only: KeySet | None = None
+    ) -> DataFrame:
+        """The rows of these batches and keys, by default all, with their batch as `BATCH`."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             raise StorageError(f"{self._folder} holds no committed batch")
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(self._path(self.batch_ids()[0])).schema
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
-        return reader.parquet(*map(self._path, batch_ids))
+        if self._layout is None:
+            first = self._path(self.batch_ids()[0])
+            self._layout = json.loads(read_text(self._spark, f"{first}/_COLUMNS"))
+        schema = StructType.fromJson(self._layout)
+        for name in (SLOT, BATCH, BUCKET) if self._key else (BATCH,):
+            schema.add(name, "integer")
+        reader = self._spark.read.schema(schema).option("basePath", self._folder)
+        rows = reader.parquet(*map(self._path, batch_ids))
+        return (only.fetch(rows) if only else rows).drop(SLOT, BUCKET)
+
+    def keys_of(self, batch_ids: list[int]) -> KeySet:
+        """The keys that occur in these batches."""
+        return KeySet(self.read_batches(batch_ids).select(self._key))
+
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """All committed rows, or only those with some keys."""
+        return self.read_batches(only=only).drop(BATCH)
+
+    def narrowed_to(self, referring: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in `referring`, ahead of a join to it."""
+        whole = self.read()
+        if not is_worth_skipping_in(whole):
+            return whole
+        return materialize(self.read(KeySet(referring.select(self._key))))
+
+
+class HistoryTable:
+    """All rows that have ever arrived under each key, in few folders however many batches came.
+
+    With `merge_every` at 16, every 16 batches are merged into one folder, every 16 of those into
+    another, and so on. A row is thus rewritten only a few times, and those of batch 0 never.
+    """
 
-    def keys_of(self, batch_ids: list[int], key: str) -> Lookup:
-        """The non-null values of `key` that occur in these batches."""
-        return Lookup(self.read_batches(batch_ids).select(key).dropna().distinct(), key)
+    def __init__(self, spark: SparkSession, folder: str, key: str, merge_every: int = 16):
+        self._merge_every = merge_every
+        self._single = AppendTable(spark, f"{folder}/single", key)
+        self._merged = AppendTable(spark, f"{folder}/merged", key)
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self.read_batches().drop(BATCH)
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Commit `rows` as this batch, unless it is committed already."""
+        last = batch_id - 1
+        if last > 0 and last % self._merge_every == 0 and not self._merged.has(last):
+            merged, single = self._folders(after=last - self._span(last))
+            if merged or single:
+                together = self._read(merged, single).withColumnRenamed(BATCH, _OWN_BATCH)
+                self._merged.append(last, together, may_be_large=True)
+                self._merged.discard(merged)
+                self._single.discard(single)
+        self._single.append(batch_id, rows)
+
+    def keys_of(self, batch_id: int) -> KeySet:
+        """The keys that occur in the latest batch."""
+        return self._single.keys_of([batch_id])
+
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """All rows, or only those with some keys, with their batch as `BATCH`."""
+        return self._read(*self._folders(after=-1), only)
+
+    def _span(self, last: int) -> int:
+        """The number of batches in the merged folder that ends with this one."""
+        span = self._merge_every
+        while last % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return span
+
+    def _folders(self, after: int) -> tuple[list[int], list[int]]:
+        """The merged and the single folders that hold each later batch once."""
+        spans: list[range] = []
+        for last in reversed(self._merged.batch_ids(after)):
+            if not spans or last not in spans[-1]:
+                spans.append(range(last - self._span(last) + 1, last + 1))
+        single = [n for n in self._single.batch_ids(after) if not any(n in s for s in spans)]
+        return [span[-1] for span in spans], single
+
+    def _read(self, merged: list[int], single: list[int], only: KeySet | None = None) -> DataFrame:
+        parts = [self._single.read_batches(single, only)] if single or not merged else []
+        if merged:
+            rows = self._merged.read_batches(merged, only).drop(BATCH)
+            parts.append(rows.withColumnRenamed(_OWN_BATCH, BATCH))
+        return append_by_name(parts)
 
 
 class KeyedTable:
@@ -86,14 +177,14 @@ class KeyedTable:
 
     A batch writes only its own rows, so its cost does not depend on the table's size; readers lay
     the batches over the latest snapshot. To keep that cheap, a new snapshot is written after every
-    `snapshot_every` batches. Older folders are then unused and may be left to a retention policy.
+    `snapshot_every` batches. The one before it stays for readers that are still at work.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, snapshot_every: int = 32):
         self._key = key
         self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots")
-        self._changes = AppendTable(spark, f"{folder}/changes")
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", key)
+        self._changes = AppendTable(spark, f"{folder}/changes", key)
 
     def last_batch_id(self) -> int:
         """The latest batch that the table reflects, or -1."""
@@ -111,26 +202,29 @@ class KeyedTable:
         if cleared is not None:
             changes.append(cleared.selectExpr(self._key, f"true AS {_IS_TOMBSTONE}"))
         self._changes.append(batch_id, append_by_name(changes))
-        pending = self._changes.batch_ids(after=self._snapshots.last_batch_id())
+        previous = self._snapshots.last_batch_id()
+        pending = self._changes.batch_ids(after=previous)
         if len(pending) >= self._snapshot_every:
-            self._snapshots.append(pending[-1], self.read())
+            self._snapshots.append(pending[-1], self.read(), may_be_large=True)
+            self._snapshots.discard(n for n in self._snapshots.batch_ids() if n < previous)
+            self._changes.discard(n for n in self._changes.batch_ids() if n <= previous)
 
-    def _parts(self) -> tuple[list[DataFrame], list[DataFrame]]:
+    def _parts(self, only: KeySet | None) -> tuple[list[DataFrame], list[DataFrame]]:
         """The latest snapshot and the changes made since, each as a list of at most one table."""
         snapshot_id = self._snapshots.last_batch_id()
         pending = self._changes.batch_ids(after=snapshot_id)
-        snapshot = [self._snapshots.read_batches([snapshot_id])] if snapshot_id >= 0 else []
-        changes = [self._changes.read_batches(pending)] if pending or not snapshot else []
+        snapshot = [self._snapshots.read_batches([snapshot_id], only)] if snapshot_id >= 0 else []
+        changes = [self._changes.read_batches(pending, only)] if pending or not snapshot else []
         return snapshot, changes
 
-    def history(self) -> DataFrame:
+    def history(self, only: KeySet | None = None) -> DataFrame:
         """The current rows along with some that they replaced, which is cheaper than `read`."""
-        snapshot, changes = self._parts()
+        snapshot, changes = self._parts(only)
         return append_by_name(snapshot + changes).drop(BATCH, _IS_TOMBSTONE)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, changes = self._parts()
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or only those with some keys."""
+        snapshot, changes = self._parts(only)
         if not changes:
             return snapshot[0].drop(BATCH)
         last_change = changes[0].groupBy(self._key).agg(F.expr(f"max({BATCH}) AS _last_change"))

@@ -10,7 +10,7 @@ from tallyloom.operators.time_join import join_within_days
 from tallyloom.plans.updates.feeds import cleaned_updates
 from tallyloom.sources.catalog import LATE_PAYMENTS_LAYOUT, ORDER_UPDATES_LAYOUT, PAYMENTS
 from tallyloom.storage.scratch import materialize
-from tallyloom.storage.tables import BATCH, AppendTable
+from tallyloom.storage.tables import BATCH, AppendTable, HistoryTable
 from tallyloom.streaming.job import Landing, StreamJob
 from tallyloom.streaming.repeats import first_arrivals
 
@@ -28,7 +28,7 @@ class PaidAfterCancelStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 30):
         super().__init__(spark, folder)
         self._days = days
-        self._events = AppendTable(spark, f"{folder}/events")
+        self._events = HistoryTable(spark, f"{folder}/events", "order_id")
         self._alerts = AppendTable(spark, f"{folder}/alerts")
 
     def stream(self, landing: Landing) -> DataFrame:
@@ -46,8 +46,7 @@ class PaidAfterCancelStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._events.append(batch_id, batch)
-        touched = self._events.keys_of([batch_id], "order_id")
-        events = materialize(touched.restrict(self._events.read_batches()))
+        events = materialize(self._events.read(self._events.keys_of(batch_id)))
         new, old = events.where(f"{BATCH} = {batch_id}"), events.where(f"{BATCH} < {batch_id}")
         hot = find_hot_keys((_cancellations(events), "order_id"), (_payments(events), "order_id"))
         times = ("canceled_at", "paid_at")

@@ -1,6 +1,6 @@
 """Keep reconciled figures current while the rows behind them are still arriving."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tallyloom.operators.cleaning import (
     typed_columns,
     unpacked,
 )
-from tallyloom.operators.skew import Lookup
 from tallyloom.plans.reconciliation.orders import reconcile
 from tallyloom.plans.reconciliation.outcome import with_fan_out
 from tallyloom.session import concurrently
@@ -29,12 +28,17 @@ from tallyloom.sources.catalog import (
     PURCHASED_AT,
 )
 from tallyloom.sources.exports import open_sources, read_export, read_exports, read_occurring
-from tallyloom.sources.source import Source, prepare_sources, stored_sources
+from tallyloom.sources.source import prepare_sources, stored_sources
+from tallyloom.storage.keys import KeySet
 from tallyloom.storage.scratch import materialize
-from tallyloom.storage.tables import BATCH, AppendTable, KeyedTable
+from tallyloom.storage.tables import BATCH, AppendTable, HistoryTable, KeyedTable
 from tallyloom.streaming.job import Landing, StreamJob
 
 _STREAMED = (ORDERS, ORDER_ITEMS, PAYMENTS)
+_STATIC = (CUSTOMERS, PRODUCTS)
+
+# Earlier versions of a series stay for a while, for readers that are still at work.
+_KEPT_SERIES = 16
 
 
 class ReconciledOrdersStream(StreamJob):
@@ -50,8 +54,8 @@ class ReconciledOrdersStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, static_folder: str):
         super().__init__(spark, folder)
         self._static_folder = static_folder
-        self._static = {s: AppendTable(spark, f"{folder}/{s.name}") for s in (CUSTOMERS, PRODUCTS)}
-        self._arrivals = AppendTable(spark, f"{folder}/arrivals")
+        self._static = {s: AppendTable(spark, f"{folder}/{s.name}", s.key) for s in _STATIC}
+        self._arrivals = HistoryTable(spark, f"{folder}/arrivals", "order_id")
         self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id")
 
     def prepare(self) -> None:
@@ -59,23 +63,18 @@ class ReconciledOrdersStream(StreamJob):
         writes = (partial(self._static[s].append, 0, clean(raw, s)) for s, raw in exports.items())
         concurrently(self.spark, writes)
 
-    @cached_property
-    def _dimensions(self) -> list[Source]:
-        return stored_sources({spec: table.read() for spec, table in self._static.items()})
-
     def stream(self, landing: Landing) -> DataFrame:
         feeds = (packed_under_key(landing.read_export(self.spark, s), s) for s in _STREAMED)
         return append_by_name(feeds)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch_id, batch)
-        touched = self._arrivals.keys_of([batch_id], "order_id")
-        arrived = materialize(touched.restrict(self._arrivals.read()))
+        arrived = materialize(self._arrivals.read(self._arrivals.keys_of(batch_id)))
         orders, items, payments = prepare_sources({s: unpacked(arrived, s) for s in _STREAMED})
-        customers, products = self._dimensions
-        if touched.is_small:
-            customers = customers.narrowed_to(orders.distinct_keys("customer_id"))
-            products = products.narrowed_to(items.distinct_keys("product_id"))
+        referring = zip(_STATIC, (orders.with_repeats().rows, items.with_repeats().rows))
+        customers, products = stored_sources(
+            {spec: self._static[spec].narrowed_to(rows) for spec, rows in referring}
+        )
         self._reconciled.upsert(batch_id, reconcile(orders, items, payments, customers, products))
 
     def result(self) -> DataFrame:
@@ -94,12 +93,12 @@ class MonthlyVolumeStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, static_folder: str):
         super().__init__(spark, folder)
         self._static_folder = static_folder
-        self._order_months = AppendTable(spark, f"{folder}/order_months")
-        self._payments = AppendTable(spark, f"{folder}/payments")
+        self._order_months = AppendTable(spark, f"{folder}/order_months", "order_id")
+        self._payments = HistoryTable(spark, f"{folder}/payments", "order_id")
         self._series = AppendTable(spark, f"{folder}/series")
 
     def prepare(self) -> None:
-        if self._series.has(0):
+        if self._series.batch_ids():
             return
         exported = _typed_under_order_id(read_export(self.spark, self._static_folder, PAYMENTS))
         writes = [
@@ -107,7 +106,7 @@ class MonthlyVolumeStream(StreamJob):
             partial(self._payments.append, 0, exported),
         ]
         concurrently(self.spark, writes)
-        self._restate(0, self._difference(self._payments.read_batches(), 0))
+        self._restate(0, self._difference(0))
 
     def _rows_if_paid(self) -> DataFrame:
         """Per order and `month`, its `n_rows` in the reconciled table once it is paid."""
@@ -127,15 +126,15 @@ class MonthlyVolumeStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._payments.append(batch_id, batch)
-        touched = self._payments.keys_of([batch_id], "order_id")
-        payments = touched.restrict(self._payments.read_batches())
-        self._restate(batch_id, self.result(), self._difference(payments, batch_id))
+        touched = self._payments.keys_of(batch_id)
+        self._restate(batch_id, self.result(), self._difference(batch_id, touched))
 
-    def _difference(self, payments: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch adds to each month, given all stored payments of its orders."""
+    def _difference(self, batch_id: int, touched: KeySet | None = None) -> DataFrame:
+        """What a batch adds to each month, by all stored payments of the orders that it touches."""
         amount = PAYMENTS.rules["payment_value"].cleaned(F.col("payment.payment_value"))
         per_order = (
-            payments.groupBy("order_id", "payment")
+            self._payments.read(touched)
+            .groupBy("order_id", "payment")
             .agg(F.expr(f"min({BATCH}) = {batch_id} AS is_new"))
             .groupBy("order_id")
             .agg(
@@ -144,8 +143,7 @@ class MonthlyVolumeStream(StreamJob):
             )
         )
         return (
-            Lookup(per_order, "order_id")
-            .attach(self._order_months.read(), "inner")
+            per_order.join(self._order_months.read(touched), "order_id")
             .groupBy(F.col("month").alias(PURCHASED_AT))
             .agg(
                 F.expr("sum(IF(was_unpaid, n_rows, 0)) AS order_count"),
@@ -155,6 +153,7 @@ class MonthlyVolumeStream(StreamJob):
 
     def _restate(self, batch_id: int, *parts: DataFrame) -> None:
         self._series.append(batch_id, fill_calendar(append_by_name(parts), PURCHASED_AT, "month"))
+        self._series.discard(self._series.batch_ids()[:-_KEPT_SERIES])
 
     def result(self) -> DataFrame:
         return self._series.read_batches([self._series.last_batch_id()]).drop(BATCH)

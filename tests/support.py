@@ -1,8 +1,10 @@
 """Build small input folders, and compare results with the SQL statements."""
 
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import FixtureRequest
 
 from tallyloom.session import session_settings
 from tallyloom.sources.catalog import (
@@ -118,6 +121,17 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(rows_of(result), rows, f"over {folder}")
 
 
+def run_side_by_side(request: FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """The outcome of `run` for the query of each selected test that uses the calling fixture.
+
+    On small tables Spark mostly waits, so the queries run side by side.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
@@ -139,11 +153,42 @@ def planned_as_if_huge(spark: SparkSession) -> Iterator[None]:
     with (
         patch.multiple("tallyloom.operators.skew", **thresholds),
         patch("tallyloom.sources.source.NARROW_OVER_BYTES", 0),
+        patch("tallyloom.storage.keys.SKIP_OVER_BYTES", 0),
         session_settings(spark, settings),
     ):
         yield
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the metrics of each task of the block, from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    tasks = []
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text(encoding="utf-8").split("\n")[:-1])
+    tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def rows_read(tasks: Iterable[dict]) -> int:
+    """The rows that these tasks took from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
@@ -152,10 +197,10 @@ class Stopped(Exception):
 def stop_before_commit(batch_folder: str) -> Iterator[None]:
     """Raise `Stopped` when the batch whose folder ends like this is written but not yet marked."""
 
-    def write_marker(spark: SparkSession, path: str) -> None:
-        if path.rpartition("/")[0].endswith(batch_folder):
+    def write_marker(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:
+        if path.endswith(f"{batch_folder}/_COMMITTED"):
             raise Stopped(path)
-        write_lines(spark, path)
+        write_lines(spark, path, lines)
 
     with patch("tallyloom.storage.tables.write_lines", write_marker):
         yield

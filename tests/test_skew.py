@@ -1,5 +1,7 @@
 """Balanced joins give the rows of plain joins, and really do spread a hot key."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallyloom.session import session_settings
 from tallyloom.sources.catalog import ORDER_ITEMS
 from tallyloom.sources.source import prepare_sources
 from tallyloom.storage.scratch import materialize
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, rows_read, task_metrics
 
 LEFT = [(key, n) for n, key in enumerate(["a"] * 9 + ["b", "b", "c", "lone", None, None])]
 RIGHT = [(key, n) for n, key in enumerate(["a", "a"] + ["b"] * 7 + ["c", "unused", None])]
@@ -52,6 +54,21 @@ def test_sample_finds_hot_keys_in_each_column_and_no_others(spark):
     assert find_hot_keys((rows, "key"), (rows, "id")) == [{"7", None}, set()]
 
 
+def test_many_hot_keys_of_one_column_do_not_crowd_out_anothers(spark, as_if_huge):
+    best_sellers = spark.range(0, 120_000, 1, 2).selectExpr("id % 1200 AS product")
+    orders = spark.range(0, 90, 1, 1).selectExpr("IF(id < 30, -1, id) AS customer")
+    with patch.multiple(skew, MIN_SAMPLED_ROWS=20, shuffle_partitions=lambda _: 20_000):
+        products, customers = find_hot_keys((best_sellers, "product"), (orders, "customer"))
+    assert len(products) == 1200 and customers == {"-1"}
+
+
+def test_all_columns_of_a_table_are_sampled_in_one_scan(spark, tmp_path, as_if_huge):
+    rows = spark.range(5000).selectExpr("id % 2 AS a", "id % 3 AS b")
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert list(map(len, find_hot_keys((rows, "a"), (rows, "b")))) == [2, 3]
+    assert rows_read(tasks) == 5000
+
+
 def test_small_lookup_is_broadcast(spark, mostly_one_key):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = Lookup(spark.range(10).toDF("key"), "key").attach(mostly_one_key)

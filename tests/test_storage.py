@@ -7,11 +7,13 @@ import pytest
 
 from tallyloom.errors import StorageError
 from tallyloom.session import session_settings
+from tallyloom.storage import keys
 from tallyloom.storage.files import temporary_folder, write_lines
+from tallyloom.storage.keys import KeySet
 from tallyloom.storage.publish import publish
 from tallyloom.storage.scratch import materialize, shared_folder
-from tallyloom.storage.tables import AppendTable, KeyedTable
-from tests.support import frame, rows_of
+from tallyloom.storage.tables import AppendTable, HistoryTable, KeyedTable
+from tests.support import frame, rows_of, rows_read, task_metrics
 
 
 def pairs(spark, *rows):
@@ -43,6 +45,51 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path, snapshot_ev
     assert rows_of(table.read()) == [(None, 0), ("a", 4), ("c", 6), ("d", 5), ("d", 5)]
 
 
+def batches_in(folder):
+    return sorted(int(path.name.partition("=")[2]) for path in folder.iterdir())
+
+
+def test_replaced_snapshots_go_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "key").create(pairs(spark, ("a", 0), ("b", 0)))
+    table = KeyedTable(spark, str(tmp_path), "key", snapshot_every=1)
+    for batch_id in (1, 2, 3):
+        table.upsert(batch_id, pairs(spark, ("a", batch_id)))
+    assert rows_of(table.read()) == [("a", 3), ("b", 0)]
+    assert batches_in(tmp_path / "snapshots") == [0, 2, 3]
+    assert batches_in(tmp_path / "changes") == [3]
+
+
+def test_history_merges_its_folders_and_keeps_each_row_once(spark, tmp_path):
+    for batch_ids in ([0, 1], [2, 3, 4, 5, 5]):
+        table = HistoryTable(spark, str(tmp_path), "key", merge_every=2)
+        for batch_id in batch_ids:
+            table.append(batch_id, pairs(spark, *[("a", batch_id), ("b", 0)][: batch_id % 3]))
+    assert batches_in(tmp_path / "merged") == [4] and batches_in(tmp_path / "single") == [0, 1, 5]
+    wanted = KeySet(pairs(spark, "b").select("key"))
+    assert rows_of(table.read(wanted)) == [("b", 0, 2), ("b", 0, 5)]
+    assert rows_of(table.read().where("key = 'a'")) == [("a", n, n) for n in (1, 2, 4, 5)]
+
+
+def test_keys_are_fetched_without_scanning_or_shuffling_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "BUCKET_OVER_BYTES", 0)
+    monkeypatch.setattr(keys, "SKIP_OVER_BYTES", 0)
+    monkeypatch.setattr(keys, "_SLOTS_PER_BUCKET", keys.SLOTS // 9 + 1)
+    table = AppendTable(spark, f"{tmp_path}/table", "key")
+    table.append(0, spark.range(200_000).selectExpr("id AS key", "-id AS value"))
+
+    def fetch(count):
+        wanted = KeySet(spark.range(count).toDF("key"))
+        with task_metrics(spark, tmp_path / f"log of {count}") as tasks:
+            assert rows_of(table.read(wanted)) == [(n, -n) for n in range(count)]
+        shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        assert shuffled <= count
+        return rows_read(tasks)
+
+    assert fetch(1) <= 2000
+    monkeypatch.setattr(keys, "KEY_BYTES_PER_PASS", 25_000)
+    assert fetch(1000) < 220_000
+
+
 def test_publishing_leaves_no_stale_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         publish(pairs(spark, ("old", 1), ("kept", 2)), str(tmp_path), ["key"])

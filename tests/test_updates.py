@@ -55,7 +55,7 @@ def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, messy_tables)
 
 
 def test_store_survives_a_stop_and_ignores_a_repeat(spark, messy_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.source.NARROW_OVER_BYTES", 0)
+    monkeypatch.setattr("tallyloom.storage.keys.SKIP_OVER_BYTES", 0)
     earlier, later = split_by_arrival(*read_feeds(spark, messy_tables), deliveries=2)
     ReconciledStore(spark, str(tmp_path)).create(read_exports(spark, messy_tables))
     with stop_before_commit("reconciled/changes/batch_id=1"), pytest.raises(Stopped):
