@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyloom.operators.aggregates import tally
+from tallyloom.session import shuffle_partitions
 from tallyloom.storage.scratch import materialize
 
 # By unit, the number of steps across a span of dates and the date at a given step.
@@ -12,6 +13,7 @@ _UNITS = {
     "day": ("datediff(_span.last, _span.first)", "date_add(_span.first, _step)"),
     "month": ("int(months_between(_span.last, _span.first))", "add_months(_span.first, _step)"),
 }
+_BLOCK_STEPS = 1024
 
 
 def fill_calendar(series: DataFrame, date: str, unit: str, by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +31,12 @@ def fill_calendar(series: DataFrame, date: str, unit: str, by: Sequence[str] = (
     span = series.selectExpr(f"struct(min({date}) AS first, max({date}) AS last) AS _span")
     if by:
         span = series.select(*by).distinct().withColumn("_span", span.scalar())
-    calendar = span.selectExpr("*", f"explode(sequence(0, {steps})) AS _step").selectExpr(
-        *by, f"{date_at_step} AS {date}"
+    # One date that is far off makes every series long, so the periods are made block by block.
+    blocks = span.selectExpr("*", f"explode(sequence(0, {steps}, {_BLOCK_STEPS})) AS _start")
+    block = f"sequence(_start, least(_start + {_BLOCK_STEPS - 1}, {steps}))"
+    calendar = (
+        blocks.repartition(shuffle_partitions(series.sparkSession), *by, "_start")
+        .selectExpr("*", f"explode({block}) AS _step")
+        .selectExpr(*by, f"{date_at_step} AS {date}")
     )
     return tally([*by, date], series, calendar)

@@ -2,8 +2,8 @@
 
 In each pass every node merges into the member of its neighbourhood with the smallest hash. That
 removes a constant share of the nodes whatever the graph's shape, so even a chain of length n takes
-only O(log n) passes, and each pass works on a smaller graph than the one before. The first pass goes
-by the ids themselves, which finishes at once every group that is linked to its smallest node.
+only O(log n) passes, and each pass works on a smaller graph than the one before. The first pass
+goes by the ids themselves, which at once finishes every group that is linked to its smallest node.
 """
 
 from pyspark.sql import DataFrame

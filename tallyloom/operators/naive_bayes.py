@@ -11,9 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# The model's size: it chooses among this many of the commonest labels.
-MAX_CLASSES = 1000
-
 # To steady rare classes, a variance is drawn towards the pooled one as if by this many rows.
 _PRIOR_ROWS = 5
 _MIN_VARIANCE = 1e-6
@@ -21,16 +18,18 @@ _MODEL_TYPE = "array<struct<label: string, prior: double, mean: array<double>, v
 
 
 def fit(training: DataFrame, label: str, features: Sequence[str]) -> list[dict]:
-    """Per class, its log prior and the mean and variance of each feature."""
+    """Per class, its log prior and the mean and variance of each feature.
+
+    Every label becomes a class, so the size of `training` is what bounds the model's.
+    """
     moments = (
         f"struct(count({f}) AS n, coalesce(avg({f}), 0) AS mean, coalesce(var_pop({f}), 0) AS var)"
         for f in features
     )
-    classes = (
+    classes = sorted(
         training.groupBy(label)
         .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(moments)})").alias("moments"))
-        .orderBy(F.desc("n"), label)
-        .take(MAX_CLASSES)
+        .collect()
     )
     by_feature = [_gaussians([row.moments[n] for row in classes]) for n in range(len(features))]
     model = []

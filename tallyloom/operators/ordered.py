@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
-from tallyloom.operators.skew import slice_count
+from tallyloom.operators.aggregates import append_by_name
+from tallyloom.operators.skew import HotKeys, is_among, slice_count
 from tallyloom.storage.scratch import materialize
 
+Order = Sequence[Column | str]
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -90,43 +93,27 @@ class Following(Previous):
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows whose order within their group is fixed. All scans over them share one shuffle."""
+class _Segments:
+    """Rows with their `_segment` and `_place`, and the groups that may span several segments."""
 
-    _rows: DataFrame
-    _group: tuple[str, ...]
-    _edge_groups: DataFrame | None
+    rows: DataFrame
+    group: tuple[str, ...]
+    cut_groups: DataFrame | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        group_by: Sequence[str],
-        order_by: Sequence[Column | str],
-        may_be_huge: bool = True,
-    ) -> "OrderedGroups":
-        """Sort `rows` into segments.
+    def of_whole_groups(cls, rows: DataFrame, group: tuple[str, ...], order: Order) -> "_Segments":
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return cls(rows.withColumns({"_segment": F.lit(0), "_place": place}), group, None)
 
-        Args:
-            group_by: Columns without nulls. If there are none, all rows are one group.
-            order_by: The order within a group.
-            may_be_huge: Pass false if the groups are known to have no hot key. Each is then one
-                segment, and scans are plain window functions.
-        """
-        if not group_by:
-            rows, group_by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
-        elif not may_be_huge:
-            place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-            whole_groups = rows.withColumns({"_segment": F.lit(0), "_place": place})
-            return cls(whole_groups, tuple(group_by), None)
-        order = [*group_by, *order_by]
+    @classmethod
+    def of_equal_size(cls, rows: DataFrame, group: tuple[str, ...], order: Order) -> "_Segments":
         size = Observation()
         # The incoming partition is the last sort key, so that even a run of ties is shared out. The
         # sort starts from a sample, and only materializing makes all later reads see the same one.
         placed = materialize(
             rows.withColumn("_place", F.spark_partition_id())
-            .repartitionByRange(*order, "_place")
-            .sortWithinPartitions(*order)
+            .repartitionByRange(*group, *order, "_place")
+            .sortWithinPartitions(*group, *order)
             .withColumn("_place", F.monotonically_increasing_id())
             .observe(size, F.expr("count(*) AS n"))
         )
@@ -135,39 +122,72 @@ class OrderedGroups:
         # A group that was cut is the first in some segment, so there are only a few per task.
         # Places are consecutive, but jump to a multiple of 2**33 at the start of each partition.
         starts = segments.where(f"_place % {segment_rows} = 0 OR _place % {2**33} = 0")
-        return cls(segments, tuple(group_by), starts.select(*group_by))
+        return cls(segments, group, materialize(starts.select(*group)))
 
-    def scan(self, **scans: Scan) -> "OrderedGroups":
-        """Add one column per scan. A later call may use the columns of an earlier one."""
-        over_rows = f"PARTITION BY {', '.join(self._group)}, _segment ORDER BY _place"
+    def scan(self, scans: dict[str, Scan]) -> "_Segments":
+        over_rows = f"PARTITION BY {', '.join(self.group)}, _segment ORDER BY _place"
         results = [f"{s.result(f'_{name}', over_rows)} AS {name}" for name, s in scans.items()]
-        scanned = self._with_carries(scans).selectExpr(*map(quoted, self._rows.columns), *results)
-        return replace(self, _rows=scanned)
+        scanned = self._with_carries(scans).selectExpr(*map(quoted, self.rows.columns), *results)
+        return replace(self, rows=scanned)
 
     def _with_carries(self, scans: dict[str, Scan]) -> DataFrame:
         """The rows with what their segment takes over for each scan, as `_<name of the scan>`."""
-        if self._edge_groups is None:
-            return self._rows.withColumns({f"_{name}": F.lit(None) for name in scans})
-        group = list(self._group)
+        if self.cut_groups is None:
+            return self.rows.withColumns({f"_{name}": F.lit(None) for name in scans})
+        group = list(self.group)
         over_segments = f"PARTITION BY {', '.join(group)} ORDER BY _segment"
         summaries = [F.expr(f"{s.summary()} AS _{name}") for name, s in scans.items()]
         carries = [f"{s.carry(f'_{name}', over_segments)} AS _{name}" for name, s in scans.items()]
         # At most two rows per segment, its first group and its last, whatever the data's size.
-        carried = (
-            self._rows.join(F.broadcast(self._edge_groups), group, "left_semi")
+        carried = materialize(
+            self.rows.join(F.broadcast(self.cut_groups), group, "left_semi")
             .groupBy(*group, "_segment")
             .agg(*summaries)
             .selectExpr(*group, "_segment", *carries)
         )
-        return self._rows.join(F.broadcast(carried), [*group, "_segment"], "left")
+        return self.rows.join(F.broadcast(carried), [*group, "_segment"], "left")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows whose order within their group is fixed. All scans over them share one shuffle."""
+
+    _parts: Sequence[_Segments]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, group_by: Sequence[str], order_by: Order, hot: HotKeys | None = None
+    ) -> "OrderedGroups":
+        """Sort `rows` into segments.
+
+        Args:
+            group_by: Columns without nulls. If there are none, all rows are one group.
+            order_by: The order within a group.
+            hot: The hot values of the first of `group_by`, if they are known. Only their groups are
+                then cut; each other one is a single segment, scanned by plain window functions.
+        """
+        if not group_by:
+            rows, group_by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
+        layout = tuple(group_by), order_by
+        if hot is None:
+            return cls([_Segments.of_equal_size(rows, *layout)])
+        is_hot = is_among(group_by[0], hot - {None})
+        parts = [_Segments.of_whole_groups(rows.where(~is_hot), *layout)]
+        if hot - {None}:
+            parts.append(_Segments.of_equal_size(rows.where(is_hot), *layout))
+        return cls(parts)
+
+    def scan(self, **scans: Scan) -> "OrderedGroups":
+        """Add one column per scan. A later call may use the columns of an earlier one."""
+        return OrderedGroups([part.scan(scans) for part in self._parts])
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows, in the same order, for the scans that follow."""
-        return replace(self, _rows=self._rows.where(condition))
+        return OrderedGroups([replace(p, rows=p.rows.where(condition)) for p in self._parts])
 
     def rows(self) -> DataFrame:
         """The rows with all scanned columns."""
-        return self._rows.drop("_whole", "_segment", "_place")
+        return append_by_name(p.rows.drop("_whole", "_segment", "_place") for p in self._parts)
 
 
 def interpolate(groups: OrderedGroups, column: str) -> DataFrame:
@@ -191,14 +211,14 @@ def interpolate(groups: OrderedGroups, column: str) -> DataFrame:
     )
 
 
-def lower_medians(rows: DataFrame, key: str, column: str, may_be_huge: bool = True) -> DataFrame:
+def lower_medians(rows: DataFrame, key: str, column: str, hot: HotKeys | None = None) -> DataFrame:
     """Per key, the exact lower median of `column` as `median` and its row count as `n_values`.
 
     Neither column may be null. Equal values are counted first, so only distinct ones are sorted.
     """
     counts = rows.groupBy(key, column).count()
     return (
-        OrderedGroups.of(counts, [key], [column], may_be_huge)
+        OrderedGroups.of(counts, [key], [column], hot)
         .scan(reached=RunningSum("count"), n_values=GroupSum("count"))
         .rows()
         .where("(n_values + 1) div 2 BETWEEN reached - count + 1 AND reached")

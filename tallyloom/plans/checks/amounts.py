@@ -81,7 +81,7 @@ def price_outliers(
     [items] = open_sources(spark, folder, ORDER_ITEMS)
     columns = ("order_id", "item_number", "product_id", "price")
     priced = materialize(items.rows.where("product_id IS NOT NULL AND price > 0").select(*columns))
-    medians = lower_medians(priced, "product_id", "price", bool(items.hot("product_id")))
+    medians = lower_medians(priced, "product_id", "price", items.hot("product_id"))
     return (
         items.with_rows(priced)
         .join(medians.where(f"n_values >= {min_prices}"), "product_id", "inner")

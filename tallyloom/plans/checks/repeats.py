@@ -61,9 +61,9 @@ def resubmitted_orders(spark: SparkSession, folder: str, max_gap_seconds: int =
         .dropna()
         .join(basket_fingerprints(items.rows), "order_id")
     )
-    may_be_huge = bool(orders.hot("customer_id"))
+    hot = orders.hot("customer_id")
     return (
-        OrderedGroups.of(purchases, ["customer_id", "basket"], ["time", "order_id"], may_be_huge)
+        OrderedGroups.of(purchases, ["customer_id", "basket"], ["time", "order_id"], hot)
         .scan(previous=Previous("struct(order_id, time)"))
         .rows()
         .withColumn("gap", seconds_between(F.col("previous.time"), F.col("time")))

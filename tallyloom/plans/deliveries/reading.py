@@ -28,8 +28,6 @@ ITEM_COLUMN_ALIASES = {
     "shipping": "freight_value",
 }
 
-MAX_LOGGED_FILES = 100
-
 
 def _files_of(
     spark: SparkSession, folder: str, spec: SourceSpec, aliases: Mapping[str, str] | None = None
@@ -43,15 +41,12 @@ def _typed_records(delivery: Delivery, spec: SourceSpec, *also: Column | str) ->
 
 
 def report_rejected_files(delivery: Delivery, output: str) -> None:
-    """Write all rejected files with their missing columns to `output`, and log the first ones."""
+    """Write all rejected files with their missing columns to `output`, and log each of them."""
     path = f"{output}/rejected_files.parquet"
     rejected = publish(delivery.files().where("NOT accepted").drop("accepted"), path)
-    shown = rejected.orderBy("source_name", "file_name").take(MAX_LOGGED_FILES + 1)
-    for file in shown[:MAX_LOGGED_FILES]:
+    for file in rejected.toLocalIterator():
         problem = f"lacks {file.missing_columns}" if file.missing_columns else "unknown source"
         logger.warning("rejected %s file %s: %s", file.source_name, file.file_name, problem)
-    if len(shown) > MAX_LOGGED_FILES:
-        logger.warning("further rejected files are listed in %s", path)
 
 
 def validate_export_headers(spark: SparkSession, folder: str) -> DataFrame:

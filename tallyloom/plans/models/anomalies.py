@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import blended
 from tallyloom.operators.aggregates import most_complete_rows
 from tallyloom.operators.ordered import OrderedGroups, RunningSum
 from tallyloom.operators.skew import Lookup
@@ -30,7 +31,8 @@ MEASURES = {
     "delivery_time": ("double(delivery_days)", 2.0),
 }
 
-MIN_ORDERS_PER_NORM = 100
+# A category's norm is drawn towards the general one as if by this many orders.
+PRIOR_ORDERS = 30
 REVIEW_SCORE = 6.0
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -38,7 +40,7 @@ _NORMAL_IQR = 1.349
 
 
 def fit_norms(orders: DataFrame) -> DataFrame:
-    """The quartiles of each measure per large category, and for all orders with `is_general` set.
+    """The quartiles of each measure per category, and for all orders with `is_general` set.
 
     Unlike mean and deviation, quartiles are not moved by the very orders that are being sought.
     """
@@ -46,31 +48,31 @@ def fit_norms(orders: DataFrame) -> DataFrame:
         f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000) AS {name}"
         for name, (value, _) in MEASURES.items()
     )
-    return (
-        orders.rollup("dominant_category")
-        .agg(
-            F.expr(f"struct({', '.join(quartiles)}) AS norm"),
-            F.expr("grouping(dominant_category) = 1 AS is_general"),
-            F.count("*").alias("n"),
-        )
-        .where(f"is_general OR n >= {MIN_ORDERS_PER_NORM}")
+    return orders.rollup("dominant_category").agg(
+        F.expr(f"struct({', '.join(quartiles)}) AS norm"),
+        F.expr("grouping(dominant_category) = 1 AS is_general"),
+        F.expr(f"count(*) / (count(*) + {PRIOR_ORDERS}) AS trust"),
     )
 
 
 def with_anomaly_score(orders: DataFrame, norms: DataFrame) -> DataFrame:
     """Add `anomaly_score`, the length of an order's robust z-scores, and its `main_reason`."""
-    by_category = norms.where("NOT is_general").select("dominant_category", "norm")
+    by_category = norms.where("NOT is_general").drop("is_general")
     general = norms.where("is_general").select("norm").scalar()
     deviations = {}
     for name, (value, least_spread) in MEASURES.items():
-        spread = f"greatest((norm.{name}[2] - norm.{name}[0]) / {_NORMAL_IQR}, {least_spread})"
-        deviations[name] = F.expr(f"coalesce(abs({value} - norm.{name}[1]) / {spread}, 0)")
+        low, middle, high = (
+            blended(F.col(f"norm.{name}")[n], F.col(f"general.{name}")[n], F.col("trust"))
+            for n in range(3)
+        )
+        spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(least_spread))
+        deviations[name] = F.coalesce(F.abs(F.expr(value) - middle) / spread, F.lit(0))
     squares = " + ".join(f"pow({name}, 2)" for name in MEASURES)
     reasons = ", ".join(f"struct({name} AS z, '{name}' AS name)" for name in MEASURES)
     return (
         Lookup(by_category, "dominant_category")
         .attach(orders)
-        .withColumn("norm", F.coalesce("norm", general))
+        .withColumn("general", general)
         .withColumns(deviations)
         .selectExpr(
             *orders.columns,

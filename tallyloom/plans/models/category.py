@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import in_holdout
 from tallyloom.operators import naive_bayes
+from tallyloom.operators.sampling import bounded_sample
 from tallyloom.sources.catalog import CATEGORY, ORDER_ITEMS, PRODUCT_SIZES, PRODUCTS, UNCATEGORIZED
 from tallyloom.sources.exports import read_occurring
 from tallyloom.storage.scratch import materialize
@@ -31,18 +32,25 @@ def product_features(products: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, folder: str, max_training_rows: int = 100_000
+) -> DataFrame:
     """A predicted category and a confidence for every product, to fill in the uncategorized ones.
 
     Products marked `held_out` have a known category that the model never saw, so comparing the two
     columns on them measures its accuracy.
+
+    Args:
+        max_training_rows: The bound on the sample of labelled products that the model learns from.
+            It chooses among all labels in that sample.
     """
     features = product_features(
         read_occurring(spark, folder, PRODUCTS), read_occurring(spark, folder, ORDER_ITEMS)
     )
     held_out = F.isnotnull("known_category") & in_holdout(F.col("product_id"))
     products = materialize(features.withColumn("held_out", held_out))
-    training = products.where("known_category IS NOT NULL AND NOT held_out")
+    labelled = products.where("known_category IS NOT NULL AND NOT held_out")
+    training = bounded_sample(labelled, max_training_rows, "product_id")
     model = naive_bayes.fit(training, "known_category", FEATURES)
     return naive_bayes.predict(products, model, FEATURES).selectExpr(
         "product_id", "known_category", "held_out", "prediction AS predicted_category", "confidence"

@@ -1,9 +1,10 @@
 """Estimate freight the way that carriers price it: by chargeable weight and by destination."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import in_holdout
+from tallyloom.functions.numbers import blended
 from tallyloom.operators.skew import Lookup
 from tallyloom.plans.repairs.customers import HAS_NO_STATE
 from tallyloom.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -15,7 +16,9 @@ ITEMS_WITH_FREIGHT_GAPS = ORDER_ITEMS.with_rules(freight_value=Money())
 
 # Parcel services charge a bulky item as if 6,000 cubic centimetres weighed a kilogram.
 CUBIC_CM_PER_KG = 6000
-MIN_ROWS_PER_TARIFF = 50
+
+# A state's tariff is drawn towards the general one as if by this many items.
+PRIOR_ITEMS = 20
 
 
 def _shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +53,7 @@ def _shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_tariffs(training: DataFrame) -> DataFrame:
-    """A `tariff` per state with enough rows, and one for all states, which has `is_general` set.
+    """A `tariff` per state with its `trust`, and one for all states, which has `is_general` set.
 
     A tariff is the least-squares line of log freight on log weight, with the mean for items of
     unknown weight and the range outside which it is not trusted.
@@ -63,23 +66,25 @@ def fit_tariffs(training: DataFrame) -> DataFrame:
         .agg(
             F.expr(tariff).alias("tariff"),
             F.expr("grouping(state) = 1 AS is_general"),
-            F.count("*").alias("n"),
+            F.expr(f"count(*) / (count(*) + {PRIOR_ITEMS}) AS trust"),
         )
-        .where(f"is_general OR (state IS NOT NULL AND n >= {MIN_ROWS_PER_TARIFF})")
     )
 
 
+def _log_freight(tariff: Column) -> Column:
+    estimate = F.coalesce(tariff.intercept + tariff.slope * F.log1p("kilograms"), tariff.mean)
+    return F.least(F.greatest(estimate, tariff.lowest), tariff.highest)
+
+
 def with_predicted_freight(shipments: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add `predicted_freight` by the tariff of the shipment's state, or else the general one."""
-    by_state = Lookup(tariffs.where("NOT is_general").select("state", "tariff"), "state")
-    general = tariffs.where("is_general").select("tariff").scalar()
-    estimate = "coalesce(tariff.intercept + tariff.slope * log1p(kilograms), tariff.mean)"
-    prediction = f"expm1(least(greatest({estimate}, tariff.lowest), tariff.highest))"
+    """Add `predicted_freight`, from the tariff of the shipment's state and the general one."""
+    by_state = Lookup(tariffs.where("NOT is_general").drop("is_general"), "state")
+    own, general = _log_freight(F.col("tariff")), _log_freight(F.col("general"))
     return (
         by_state.attach(shipments)
-        .withColumn("tariff", F.coalesce("tariff", general))
-        .withColumn("predicted_freight", F.expr(prediction))
-        .drop("tariff")
+        .withColumn("general", tariffs.where("is_general").select("tariff").scalar())
+        .withColumn("predicted_freight", F.expm1(blended(own, general, F.col("trust"))))
+        .drop("tariff", "trust", "general")
     )
 
 

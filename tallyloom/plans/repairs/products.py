@@ -54,6 +54,6 @@ def interpolate_values(spark: SparkSession, folder: str) -> DataFrame:
         sales.select("product_id", *order),
         ["product_id"],
         [F.asc_nulls_last(name) for name in order],
-        may_be_huge=bool(items.hot("product_id")),
+        items.hot("product_id"),
     )
     return interpolate(by_product, "price").select("product_id", "seq", *order, "interpolated")

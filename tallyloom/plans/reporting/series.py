@@ -1,12 +1,13 @@
 """Orders and revenue over time. Revenue is what was paid, canceled orders included."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import month_start
 from tallyloom.operators.calendar import fill_calendar
 from tallyloom.plans.reporting.sales import read_sales, volume_by
 from tallyloom.sources.catalog import PURCHASED_AT
+from tallyloom.storage.scratch import materialize
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,14 @@ def state_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     placed = read_sales(spark, folder, with_category=False).where(
         f"{PURCHASED_AT} IS NOT NULL AND customer_state IS NOT NULL"
     )
-    days = volume_by(placed, "customer_state", F.expr(f"date({PURCHASED_AT}) AS purchase_date"))
-    last_week = Window.partitionBy("customer_state").orderBy("purchase_date").rowsBetween(-6, 0)
-    series = fill_calendar(days, "purchase_date", "day", by=["customer_state"])
-    return series.withColumn("revenue_7d", F.sum("revenue").over(last_week))
+    days = materialize(volume_by(placed, "customer_state", F.expr(f"date({PURCHASED_AT}) AS day")))
+    # Adding each day to the seven that count it needs no window over a state's whole series.
+    weeks = days.selectExpr("*", "explode(sequence(0, 6)) AS later").selectExpr(
+        "customer_state",
+        "date_add(day, later) AS purchase_date",
+        "IF(later = 0, order_count, 0) AS order_count",
+        "IF(later = 0, revenue, 0) AS revenue",
+        "revenue AS revenue_7d",
+    )
+    in_span = weeks.where(F.col("purchase_date") <= days.select(F.max("day")).scalar())
+    return fill_calendar(in_span, "purchase_date", "day", by=["customer_state"])

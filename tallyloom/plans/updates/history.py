@@ -26,7 +26,7 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     )
     [hot] = find_hot_keys((updates, "order_id"))
     return (
-        OrderedGroups.of(updates.distinct(), ["order_id"], UPDATE_VERSION, may_be_huge=bool(hot))
+        OrderedGroups.of(updates.distinct(), ["order_id"], UPDATE_VERSION, hot)
         .scan(seq=RunningSum("1"), total=GroupSum("1"), status_before=Previous("order_status"))
         .where("order_status IS DISTINCT FROM status_before")
         .scan(run_no=RunningSum("1"), next_run=Following("struct(seq, changed_at)"))

@@ -1,6 +1,7 @@
 """The models are judged on rows that they never saw, and on defects planted for them."""
 
 import hashlib
+import itertools
 import math
 
 import pytest
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import MISSING_MARKERS
 from tallyloom.plans.models.anomalies import score_order_anomalies
 from tallyloom.plans.models.category import predict_missing_category
-from tallyloom.plans.models.freight import predict_missing_freight
+from tallyloom.plans.models.freight import (
+    fit_tariffs,
+    predict_missing_freight,
+    with_predicted_freight,
+)
 from tallyloom.sources.catalog import SOURCES
 from tallyloom.statements import statement
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 
 def is_held_out(key):
@@ -77,6 +82,27 @@ def test_every_messy_product_gets_a_trained_label(spark, messy_tables, as_if_hug
     assert all(row.predicted_category in trained and 0 < row.confidence <= 1 for row in products)
 
 
+def test_every_one_of_many_labels_can_be_predicted(spark, tmp_path):
+    sizes = [(2 ** (n % 11), 2 ** (n // 11 % 11), 2 ** (n // 121)) for n in range(1200)]
+    keys = (key for key in map(str, itertools.count()) if not is_held_out(key))
+    products = [(next(keys), f"label {n}", *own) for n, own in enumerate(sizes) for _ in range(2)]
+    folder = write_tables(tmp_path, raw_products=products)
+    predicted = rows_of(predict_missing_category(spark, folder), "product_id", "predicted_category")
+    assert predicted == sorted(row[:2] for row in products)
+    bounded = predict_missing_category(spark, folder, max_training_rows=50)
+    assert 25 <= bounded.select("predicted_category").distinct().count() <= 50
+
+
+def test_a_states_own_tariff_gains_weight_item_by_item(spark):
+    rows = [(f"state {n}", 1.0, 20.0) for n in range(1, 61) for _ in range(n)]
+    items = frame(spark, "state string, kilograms double, known_freight double", rows)
+    others = items.selectExpr("NULL", "kilograms", "1.0")
+    predicted = with_predicted_freight(items.distinct(), fit_tariffs(items.union(others)))
+    by_size = dict(rows_of(predicted, "state", "predicted_freight"))
+    steps = [by_size[f"state {n + 1}"] - by_size[f"state {n}"] for n in range(1, 60)]
+    assert 0 < min(steps) and max(steps) < 0.5
+
+
 def test_every_messy_item_gets_a_freight(spark, messy_tables, as_if_huge):
     items = rows_of(predict_missing_freight(spark, messy_tables))
     _, cleaned = run_sql(messy_tables, statement("clean_items"))

@@ -44,9 +44,9 @@ def as_rows(spark, series):
     return frame(spark, "name string, time int, value int", rows).repartition(5)
 
 
-@pytest.mark.parametrize("may_be_huge", [True, False])
-def test_scans_equal_a_walk_through_each_group(spark, series, may_be_huge, as_if_huge):
-    groups = OrderedGroups.of(as_rows(spark, series), ["name"], ["time"], may_be_huge)
+@pytest.mark.parametrize("hot", [None, set(), {"huge", "stale", None}])
+def test_scans_equal_a_walk_through_each_group(spark, series, hot, as_if_huge):
+    groups = OrderedGroups.of(as_rows(spark, series), ["name"], ["time"], hot)
     scanned = groups.scan(
         seq=RunningSum("1"), size=GroupSum("1"), before=Previous("value"), after=Following("value")
     )

@@ -1,6 +1,7 @@
 """The shape of the plans that matter most on a cluster."""
 
 import re
+from datetime import date
 from functools import partial
 
 import pytest
@@ -10,9 +11,11 @@ from tallyloom.plans.reconciliation.orders import reconciled_orders
 from tallyloom.plans.reconciliation.outcome import monthly_quality_trend, unreconciled_orders
 from tallyloom.plans.reconciliation.rollups import item_totals, payment_summary
 from tallyloom.plans.repairs.orders import resolve_key_conflicts
+from tallyloom.plans.repairs.products import interpolate_values
 from tallyloom.plans.reporting.sales import read_sales
+from tallyloom.plans.reporting.series import state_daily_volume
 from tallyloom.session import session_settings
-from tests.support import plan_of, rows_of, write_tables
+from tests.support import plan_of, rows_of, rows_read, task_metrics, write_tables
 
 
 @pytest.fixture
@@ -60,3 +63,32 @@ def test_reports_do_not_pair_a_guests_orders_with_its_conflicting_rows(spark, tm
     )
     sales = read_sales(spark, folder, with_category=True)
     assert rows_of(sales, "order_count", "revenue") == [(500, 1000)] * 300
+
+
+def test_only_the_hot_product_is_sorted_across_tasks(spark, tmp_path, as_if_huge):
+    items = [(f"o{n % 50}", n, "hot" if n < 1000 else f"p{n}", "1") for n in range(4000)]
+    orders = [(f"o{n}", "c", "shipped", "2024-01-01") for n in range(50)]
+    folder = write_tables(tmp_path / "in", raw_order_items=items, raw_orders=orders)
+    result = interpolate_values(spark, folder)
+    assert shuffles_in(result) == 4 and plan_of(result).count("FileScan") == 2
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert len(result.collect()) == 4000
+    # Both exports and the hot product's rows once each, and a row per segment for each scan.
+    assert rows_read(tasks) < 4000 + 50 + 1000 + 100
+
+
+def test_far_off_date_gives_a_whole_series_from_many_tasks(spark, tmp_path, as_if_huge):
+    folder = write_tables(
+        tmp_path / "in",
+        raw_orders=[("a", "c", "shipped", "2024-01-01"), ("b", "c", "shipped", "2224-01-01")],
+        raw_order_items=["a", "b"],
+        raw_payments=[(order_id, 1, "card", 1, "2") for order_id in "ab"],
+        raw_customers=["c"],
+    )
+    days = (date(2224, 1, 1) - date(2024, 1, 1)).days + 1
+    totals = ("count(DISTINCT purchase_date)", "count(*)", "sum(revenue)", "sum(revenue_7d)")
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        series = state_daily_volume(spark, folder)
+        assert rows_of(series.selectExpr(*totals)) == [(days, days, 4, 7 * 2 + 2)]
+    assert "Window" not in plan_of(series)
+    assert max(t["Shuffle Write Metrics"]["Shuffle Records Written"] for t in tasks) < 0.4 * days

@@ -107,4 +107,26 @@ def test_labels_cannot_break_the_report_page(spark, tmp_path):
     )
     quality_report(spark, folder, str(tmp_path))
     page = (tmp_path / "report.md").read_text()
-    assert page.endswith("| State | a\\|b \\<i> |\n| --- | ---: |\n| (blank) | 1,234.50 |\n")
+    assert page.endswith("| Category | (blank) |\n| --- | ---: |\n| a\\|b \\<i> | 1,234.50 |\n")
+
+
+def test_page_shows_every_cell_of_a_large_crosstab(spark, tmp_path):
+    ids = [f"{number:04}" for number in range(1001)]
+    folder = write_tables(
+        tmp_path / "in",
+        raw_orders=[(n, n[-1], "shipped") for n in ids],
+        raw_order_items=[(n, 1, n) for n in ids],
+        raw_payments=[(n, 1, "card", 1, "1") for n in ids],
+        raw_customers=[(digit, None, None, None, None, digit) for digit in "0123456789"],
+        raw_products=zip(ids, ids),
+    )
+    quality_report(spark, folder, str(tmp_path))
+    cells = {n: " | ".join(f"{n[-1] == digit:.2f}" for digit in "0123456789") for n in ids}
+    lines = (tmp_path / "report.md").read_text().splitlines()
+    assert lines[-1001:] == [f"| {n} | {cells[n]} |" for n in ids]
+
+
+def test_every_rejected_file_is_logged(spark, tmp_path, caplog):
+    lines = [(f"{number}.csv", "order_items", 1, "sku") for number in range(101)]
+    remap_export_columns(spark, write_tables(tmp_path / "in", export_lines=lines), str(tmp_path))
+    assert all(f"file {name}: lacks order_id," in caplog.text for name, *_ in lines)
