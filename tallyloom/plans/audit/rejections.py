@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import count_total
 from tallyloom.functions.text import quoted
 from tallyloom.operators.aggregates import append_labelled, tally
 from tallyloom.operators.cleaning import (
@@ -17,12 +18,21 @@ from tallyloom.operators.cleaning import (
 from tallyloom.operators.repeat import repeat_rows
 from tallyloom.operators.skew import Lookup
 from tallyloom.session import concurrently
-from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyloom.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, VALID_STATUSES
 from tallyloom.sources.exports import read_exports
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.publish import publish
 from tallyloom.storage.scratch import scratch_folder
 
+EXPLANATIONS = {
+    "duplicate": "The row is a copy of another one, which is used in its place.",
+    "invalid_status": f"The order's status is none of these: {', '.join(VALID_STATUSES)}.",
+    "no_items": "The order has no id, or no item was exported for it.",
+    "no_payment": "The order has no id, or no payment was exported for it.",
+    "no_parent_order": "The item or payment names no order, or none with a valid status.",
+    "parent_dropped": "The item's order has no payment, or the payment's order has no items.",
+}
+
 # By source, when a distinct row is discarded. The counts are null for an order that reconciles.
 _CHILD_REASONS = {
     "no_parent_order": "key_value IS NULL OR _orders = 0",
@@ -56,12 +66,32 @@ def _incomplete_orders(exports: dict[SourceSpec, DataFrame]) -> DataFrame:
     return tally("key_value", *presence).where("least(_orders, _order_items, _payments) = 0")
 
 
-def _discarded(raw: DataFrame, spec: SourceSpec, incomplete: Lookup) -> DataFrame:
+def _judged(
+    raw: DataFrame, spec: SourceSpec, incomplete: Lookup
+) -> tuple[DataFrame, dict[str, str]]:
+    """The distinct typed rows, and by reason the SQL for how often one is discarded for it."""
     rows = _with_key_and_verdict(with_copy_counts(raw, spec), spec)
     times = {"duplicate": f"{COPIES} - 1"}
     if spec in _REASONS:
         rows = incomplete.attach(rows)
         times |= {reason: f"bigint({applies})" for reason, applies in _REASONS[spec].items()}
+    return rows, times
+
+
+def count_rejections(exports: dict[SourceSpec, DataFrame]) -> DataFrame:
+    """Per source, its rows under each reason, and as `rows_rejected` those under any."""
+    incomplete, counts = Lookup(_incomplete_orders(exports), "key_value"), {}
+    for spec, raw in exports.items():
+        rows, times = _judged(raw, spec, incomplete)
+        is_dropped = " OR ".join(["false", *_REASONS.get(spec, {}).values()])
+        times["rows_rejected"] = f"{COPIES} - IF({is_dropped}, 0, 1)"
+        sums = (dict.fromkeys(EXPLANATIONS, "0") | times).items()
+        counts[spec.name] = rows.agg(*(count_total(F.expr(sql)).alias(name) for name, sql in sums))
+    return append_labelled("source_name", counts)
+
+
+def _discarded(raw: DataFrame, spec: SourceSpec, incomplete: Lookup) -> DataFrame:
+    rows, times = _judged(raw, spec, incomplete)
     pairs = ", ".join(f"'{reason}', {count}" for reason, count in times.items())
     reasons = F.expr(f"stack({len(times)}, {pairs}) AS (reason, _times)")
     return repeat_rows(rows.select(*map(quoted, raw.columns), "key_value", reasons), "_times")

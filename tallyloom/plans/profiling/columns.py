@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import is_missing, null_if_missing, quoted, text_array, trimmed
+from tallyloom.functions.text import (
+    is_missing,
+    null_if_missing,
+    quoted,
+    text_array,
+    tidied,
+    trimmed,
+)
 from tallyloom.operators.aggregates import append_by_name, most_voted
 from tallyloom.sources.exports import read_exports
 
+_NAMES = ("source_name", "column_name")
+
 
 def _cells(raw: DataFrame, names: Sequence[str], first_number: int) -> DataFrame:
     """Each cell of these columns as `text`, under a `column_no` that is cheap to shuffle."""
@@ -28,14 +37,13 @@ class _AllCells:
             self.columns += [(spec.name, name) for name in names]
         self.rows = append_by_name(parts)
 
-    def named(self, result: DataFrame) -> DataFrame:
-        """Replace `column_no` by `source_name` and `column_name`."""
-        sources, names = zip(*self.columns)
-        return result.select(
-            F.get(text_array(sources), "column_no").alias("source_name"),
-            F.get(text_array(names), "column_no").alias("column_name"),
-            "*",
-        ).drop("column_no")
+    def named(
+        self, result: DataFrame, number: str = "column_no", names: Sequence[str] = _NAMES
+    ) -> DataFrame:
+        """Replace a column's `number` by the `names` of its source and itself, which come first."""
+        lists = map(text_array, zip(*self.columns))
+        spelled = (F.get(listed, number).alias(name) for listed, name in zip(lists, names))
+        return result.select(*spelled, "*").drop(number)
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +85,41 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("coalesce(max(count) FILTER (WHERE text IS NOT NULL), 0) AS top_count"),
         )
     )
+
+
+def discover_join_keys(spark: SparkSession, folder: str, min_percent: int = 90) -> DataFrame:
+    """Every two columns of different exports that share values, and whether they look like a link.
+
+    Names play no part. A pair `is_link` if the parent has `min_percent` of the child's distinct
+    values, and its own distinct values are that share of its filled cells. Values are compared
+    trimmed, and each is shuffled once, with a bit for every column that has it.
+    """
+    cells = _AllCells(spark, folder, text_only=False)
+    filled = cells.rows.withColumn("text", tidied(F.col("text"))).where("text != ''")
+    sides, last = ("child", "parent"), len(cells.columns) - 1
+    words = (
+        f"bit_or(IF(column_no div 64 = {word}, shiftleft(1L, column_no % 64), 0))"
+        for word in range(last // 64 + 1)
+    )
+    holders = f"filter(sequence(0, {last}), n -> bit_get(bits[n div 64], n % 64) = 1)"
+    own_values = "max(IF(child = parent, shared_values, 0)) OVER (PARTITION BY {0}) AS {0}_values"
+    sizes = filled.groupBy("column_no").count().toDF("parent", "parent_cells")
+    is_link = (
+        f"100 * shared_values >= {min_percent} * child_values"
+        f" AND 100 * parent_values >= {min_percent} * parent_cells"
+    )
+    pairs = (
+        filled.groupBy("text")
+        .agg(F.expr(f"array({', '.join(words)}) AS bits"))
+        .groupBy("bits")
+        .count()
+        .selectExpr("count", *(f"explode({holders}) AS {side}" for side in sides))
+        .groupBy(*sides)
+        .agg(F.expr("sum(count) AS shared_values"))
+        .selectExpr(*sides, *map(own_values.format, sides), "shared_values")
+        .join(sizes, "parent")
+        .withColumn("is_link", F.expr(is_link))
+    )
+    for side in reversed(sides):
+        pairs = cells.named(pairs, side, [f"{side}_source", f"{side}_column"])
+    return pairs.where("child_source != parent_source")

@@ -1,6 +1,6 @@
 """Every query that has an exact result against its restatement in SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +12,7 @@ from tests.support import (
     plan_of,
     planned_as_if_huge,
     rows_of,
+    run_side_by_side,
     run_sql,
     write_scattered,
 )
@@ -22,29 +23,25 @@ SIZE_BLIND_PACKAGES = ("tallyloom.plans.loading", "tallyloom.plans.synthetic")
 SIZE_AWARE = [
     name for name, query in QUERIES.items() if not query.__module__.startswith(SIZE_BLIND_PACKAGES)
 ]
+PINNED = Path(__file__).with_name("column_types.txt").read_text()
+COLUMN_TYPES = dict(line.split(": ") for line in PINNED.splitlines())
+
+
+def typed_columns(result):
+    return ", ".join(map(" ".join, result.dtypes))
 
 
 def check(spark, name, folder, needs_rows=False):
     result = QUERIES[name](spark, folder)
     columns, rows = run_sql(folder, statement(name))
     assert result.columns == columns
+    assert typed_columns(result) == COLUMN_TYPES[name]
     assert_same_rows(rows_of(result), rows, f"over {folder}")
     assert rows or not needs_rows
     plan = plan_of(result)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def check_all(request, run):
-    """The outcome of `run` for the query of each selected test that uses the calling fixture.
-
-    On small tables Spark mostly waits, so the queries run side by side.
-    """
-    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def ordinary_plans(request, spark, small_tables, messy_tables, empty_tables):
     def run(name):
@@ -52,14 +49,14 @@ def ordinary_plans(request, spark, small_tables, messy_tables, empty_tables):
         check(spark, name, small_tables)
         check(spark, name, empty_tables)
 
-    return check_all(request, run)
+    return run_side_by_side(request, run)
 
 
 @pytest.fixture(scope="module")
 def huge_plans(request, spark, tmp_path_factory):
     folder = write_scattered(tmp_path_factory.mktemp("scattered"), 3, **messy_rows())
     with planned_as_if_huge(spark):
-        return check_all(request, lambda name: check(spark, name, folder))
+        return run_side_by_side(request, lambda name: check(spark, name, folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -67,6 +64,11 @@ def test_query_matches_its_statement(name, ordinary_plans):
     ordinary_plans[name].result()
 
 
+@pytest.mark.parametrize("name", sorted(find_queries().keys() - QUERIES.keys()))
+def test_query_without_a_statement_has_its_column_types(spark, name, empty_tables):
+    assert typed_columns(find_queries()[name](spark, empty_tables)) == COLUMN_TYPES[name]
+
+
 @pytest.mark.parametrize("name", SIZE_AWARE)
 def test_plan_for_huge_tables_gives_the_same_rows(name, huge_plans):
     huge_plans[name].result()
