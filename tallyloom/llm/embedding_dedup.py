@@ -139,18 +139,30 @@ def _count_links_exactly(nodes: DataFrame, threshold: float, sample_size: int) -
 
 
 def _search(nodes: DataFrame, threshold: float, index: GraphIndex, store: Store) -> DataFrame:
-    nearest_shards = partial(_nearest_shards, _fit_centres(nodes, index), index.overlap)
-    shards = apply_in_pieces(nearest_shards, F.col("embedding"), "array<long>").alias("buckets")
-    placed = store(nodes.select("node", "fingerprint", "copies", "embedding", shards))
-    members = placed.withColumn("bucket", F.explode("buckets"))
-    blocks = cut_into_blocks(members, f"1 / {2 * index.shard_size}", store, by="fingerprint")
+    """Each vector is copied into its shards only for the shuffles that feed the graph's tasks."""
+    placed = store(nodes.join(_places(nodes, index, store), "node"))
+    blocks = placed.select("node", "embedding", F.inline("places"))
     neighbours = (
         apply_to_tiles(own_tiles(blocks), partial(_edges, index), "node long, ends array<long>")
         .groupBy("node")
         .agg(F.expr("array_distinct(flatten(collect_list(ends))) AS neighbours"))
     )
-    tiles = all_tiles(blocks.join(neighbours, "node"))
-    return link_tiles(tiles, partial(_search_tile, threshold=threshold, index=index))
+    united = placed.join(neighbours, "node").selectExpr(
+        "node", "copies", "embedding", "neighbours", "places.bucket AS buckets", "inline(places)"
+    )
+    return link_tiles(all_tiles(united), partial(_search_tile, threshold=threshold, index=index))
+
+
+def _places(nodes: DataFrame, index: GraphIndex, store: Store) -> DataFrame:
+    """Per node, its `places`: the shard, as `bucket`, and the block of it that each lies in."""
+    nearest_shards = partial(_nearest_shards, _fit_centres(nodes, index), index.overlap)
+    shards = apply_in_pieces(nearest_shards, F.col("embedding"), "array<long>").alias("shards")
+    members = store(nodes.select("node", "fingerprint", shards)).selectExpr(
+        "node", "fingerprint", "explode(shards) AS bucket"
+    )
+    blocks = cut_into_blocks(members, f"1 / {2 * index.shard_size}", store, by="fingerprint")
+    place = F.struct("bucket", "block", "n_open", "n_blocks")
+    return blocks.groupBy("node").agg(F.collect_list(place).alias("places"))
 
 
 def _fit_centres(nodes: DataFrame, index: GraphIndex) -> list[np.ndarray]:

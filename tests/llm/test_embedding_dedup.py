@@ -62,7 +62,7 @@ def test_audit_widens_an_index_that_misses_links(spark, caplog):
     base = directions(1, 300)
     vectors = np.vstack([base, turned(base, 0.905)]).tolist()
     with caplog.at_level(logging.INFO, "tallyloom.llm"):
-        index = GraphIndex(shard_size=64, overlap=2)
+        index = GraphIndex(shard_size=64, overlap=1)
         groups = embedding_groups(embeddings(spark, enumerate(vectors)), index=index)
     assert len(caplog.records) > 1
     counts = np.array([count for _, count in rows_of(groups, "vec_id", "n_links")])
