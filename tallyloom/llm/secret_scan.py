@@ -190,7 +190,8 @@ def train_secret_model(
     ordered = examples.sortWithinPartitions(*examples.columns)
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
     forest = learner.fit(materialize(ordered.select("label", describer.features())))
-    return SecretModel(describer, forest)
+    # A copy lacks the training summary, whose session cannot always be sent to the executors.
+    return SecretModel(describer, forest.copy())
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel | None, path: str = "path") -> DataFrame:

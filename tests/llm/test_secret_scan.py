@@ -8,6 +8,8 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyloom.llm.queries import secret_findings
 from tallyloom.llm.secret_scan import find_candidates, scan_secrets, train_secret_model
@@ -69,6 +71,11 @@ def test_odd_and_repeated_rows_and_an_empty_table(spark, model):
     assert scan_secrets(documents(spark, []), model).collect() == []
 
 
+def test_model_works_in_a_session_that_has_observed_a_query(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(scan_secrets(documents(spark, [(1, "name=harmless")]), model).collect()) == 1
+
+
 def test_without_both_verdicts_to_learn_from_nothing_is_removed(spark):
     docs = documents(spark, [(1, "name=harmless")])
     for labelled in ([], [finding(2)]):
