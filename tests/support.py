@@ -91,7 +91,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(rows, key=_nulls_first)
+
+
+def _nulls_first(values: Sequence) -> list[tuple]:
+    return [(v is not None, _nulls_first(v) if isinstance(v, list) else v) for v in values]
 
 
 def _is_close(first: object, second: object) -> bool:
