@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
-from tallyloom.llm.tasks import apply_in_pieces, offsets_of, pieces
+from tallyloom.llm.tasks import BATCH_BYTES, apply_in_pieces, offsets_of, pieces
 from tallyloom.llm.texts import raw_bytes, row_key, slice_hashes, whole_text
 from tallyloom.llm.varints import pack_varints, unpack_varints
 from tallyloom.operators.skew import spread_join
@@ -33,7 +33,6 @@ from tallyloom.storage.scratch import scratch_folder, store_in, workspace
 
 _SAMPLED_BYTES = 64 * 2**20
 _MAX_COMMON_WORD_BYTES = 32
-_COUNTED_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,7 +123,7 @@ def _common_words(docs: DataFrame, split: Callable, count: int, word_ids: Column
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in pieces(batch["text"], _COUNTED_BYTES):
+            for texts in pieces(batch["text"], BATCH_BYTES):
                 counts = split(texts).flatten().value_counts()
                 yield pa.record_batch(counts.flatten(), ["word", "n"])
 

@@ -28,7 +28,7 @@ from tallyloom.llm.linking import (
     own_tiles,
 )
 from tallyloom.llm.pruned_graph import build_graph, medoids, range_search
-from tallyloom.llm.tasks import apply_in_pieces, offsets_of, row_slices, ship_library
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of, row_slices, prepare_workers
 from tallyloom.llm.vectors import Vectors, is_usable, usual_length
 from tallyloom.operators.sampling import bounded_sample
 from tallyloom.storage.scratch import Store, materialize, workspace
@@ -133,7 +133,7 @@ def _count_links_exactly(nodes: DataFrame, threshold: float, sample_size: int) -
                 totals += ((cosines >= threshold) & is_other) @ some["copies"].to_numpy()
         yield pa.record_batch({"node": audited, "n": totals}).filter(totals > 0)
 
-    ship_library(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     counts = nodes.select("node", "copies", "embedding").mapInArrow(count, "node long, n long")
     return dict(counts.groupBy("node").sum("n").collect())
 

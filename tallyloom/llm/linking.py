@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tasks import ship_library
+from tallyloom.llm.tasks import prepare_workers
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.skew import spread_join
 from tallyloom.session import shuffle_partitions
@@ -72,7 +72,7 @@ def all_tiles(blocks: DataFrame) -> DataFrame:
 
 def apply_to_tiles(tiles: DataFrame, function: Callable, returns: str) -> DataFrame:
     """Run `function` on the rows of each tile, which it gets as a table in order of `node`."""
-    ship_library(tiles.sparkSession)
+    prepare_workers(tiles.sparkSession)
 
     def in_order(tile: pa.Table) -> pa.Table:
         return function(tile.sort_by("node").combine_chunks())

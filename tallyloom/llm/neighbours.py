@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.llm.tasks import offsets_of, places_in_runs, row_slices, ship_library
+from tallyloom.llm.tasks import offsets_of, places_in_runs, row_slices, prepare_workers
 from tallyloom.llm.vectors import Vectors, is_usable, usual_length
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.operators.sampling import bounded_sample
@@ -146,7 +146,7 @@ def nearest_neighbours(
     if not len(audited):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    ship_library(spark)
+    prepare_workers(spark)
     training = bounded_sample(indexed, max_training_rows, "vec_id").toArrow()
     coder = BinaryCoder.fit(Vectors.of(training["embedding"]), bits)
     truth = _ranked(indexed.mapInArrow(partial(_scan, audited, coder, k), _FOUND), k).collect()

@@ -19,11 +19,22 @@ from tallyloom.storage.scratch import scratch_folder
 # Working on a piece takes some tens of times its size in temporary arrays.
 PIECE_BYTES = 2**20
 
+# A batch on its way to a worker is held several times over, all of it outside the JVM's heap.
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MATRIX_CELLS = 2**20
 _ARCHIVE = "tallyloom-tasks.zip"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this library, and small batches unless the session names their size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it."""
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -59,7 +70,7 @@ def apply_in_pieces(
     function: Callable[[pa.Array], Sequence], values: Column, returns: str, limit: int = PIECE_BYTES
 ) -> Column:
     """The column of type `returns` that `function` makes of `values`, given a few at a time."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -67,6 +78,7 @@ def apply_in_pieces(
         for batch in batches:
             for piece in pieces(batch, limit):
                 yield pa.array(function(piece), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run it a second time for a filter on its result.
     return in_pieces.asNondeterministic()(values)
