@@ -47,10 +47,14 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return distinct
 
 
+def text_literals(values: Iterable[str]) -> str:
+    """Strings as a list in SQL, which reaches the JVM in one call instead of one per element."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in values)
+
+
 def text_array(values: Iterable[str]) -> Column:
-    """A constant array of strings, sent to the JVM in one call instead of one per element."""
-    literals = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return F.expr(f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)")
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({text_literals(values)}) AS ARRAY<STRING>)")
 
 
 def is_present(text: Column) -> Column:

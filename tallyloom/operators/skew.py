@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import quoted
+from tallyloom.functions.text import quoted, text_literals
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.session import input_bytes, shuffle_partitions
 from tallyloom.storage.scratch import materialize
@@ -154,7 +154,8 @@ def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
 
 def is_among(key: str, hot: HotKeys) -> Column:
     """Whether a row's key is one of the hot ones; null may stand for no."""
-    listed = F.col(key).cast("string").isin(sorted(hot - {None}))
+    literals = text_literals(sorted(hot - {None}))
+    listed = F.expr(f"string({quoted(key)}) IN ({literals})" if literals else "false")
     return listed | F.isnull(key) if None in hot else listed
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import UnreadableSourceError
-from tallyloom.functions.csv_text import csv_fields
 from tallyloom.functions.text import distinct_names, text_array
 from tallyloom.session import concurrently
 from tallyloom.sources.catalog import SIDE_TABLES, SOURCES, UNKNOWN
@@ -43,8 +42,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     A badly quoted record, surplus fields or a file with another header fail the action that meets
     them; see `refusals_as_errors_of`.
     """
-    records = read_records(spark, path).withColumn("fields", csv_fields(F.col("record")))
-    first = records.where("is_header").first()
+    first, records = read_records(spark, path)
     if first is None:
         return records.select()
     header = first.fields

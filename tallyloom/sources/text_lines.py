@@ -6,7 +6,7 @@ if it starts inside quotes and if it does not. That settles every block's start,
 its own lines. Only the records that cross from one block into another are shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import UnreadableSourceError
-from tallyloom.functions.csv_text import ends_inside_quotes
+from tallyloom.functions.csv_text import csv_fields, ends_inside_quotes
 from tallyloom.operators.skew import Lookup
 
 _BLOCK = ["file_path", "block"]
-_IS_BLANK = "btrim(line_text, ' \t\r') = ''"
+_IS_BLANK = "(line_text < '!' AND btrim(line_text, ' \t\r') = '')"
 
 # The place at which the record starts that is open at a block's end: null if none is open, and
 # _EARLIER if it started in an earlier block.
@@ -55,8 +55,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", F.expr("place + shift AS line_no"), text)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV `record` that is not blank, with its `file_path` and whether it `is_header`.
+def read_records(spark: SparkSession, path: str) -> tuple[Row | None, DataFrame]:
+    """The header of one file, if there is any, and all CSV records that are not blank.
+
+    Each has its `file_path`, whether it `is_header`, its text as `record`, and its `fields`, which
+    are null if it is badly quoted.
 
     Raises:
         UnreadableSourceError: A file ends inside a quoted field.
@@ -70,10 +73,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         records = _joined_within_blocks(lines, crossings)
     if crossings:
         records = records.unionByName(_joined_across_blocks(lines, crossings))
-    return records.where(f"NOT {_IS_BLANK}").select(
-        "file_path",
-        F.expr(f"place IN ({', '.join(map(str, [-1, *headers.values()]))}) AS is_header"),
-        _without_carriage_return(F.col("line_text")).alias("record"),
+    parsed_lines, parsed = (_parsed(rows, headers.values()) for rows in (lines, records))
+    header = parsed_lines.where("is_header").first()
+    if header and header.fields is None:
+        header = parsed.where("is_header").first()
+    return header, parsed
+
+
+def _parsed(records: DataFrame, header_places: Iterable[int]) -> DataFrame:
+    listed = ", ".join(map(str, [-1, *header_places]))
+    return (
+        records.where(f"NOT {_IS_BLANK}")
+        .withColumn("record", _without_carriage_return(F.col("line_text")))
+        .selectExpr("file_path", f"place IN ({listed}) AS is_header", "record")
+        .withColumn("fields", csv_fields(F.col("record")))
     )
 
 
