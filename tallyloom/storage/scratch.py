@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import StorageError
-from tallyloom.session import session_settings, shuffle_partitions
+from tallyloom.session import shuffle_partitions
 from tallyloom.storage.files import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,21 +52,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.coalesce(files).checkpoint()
 
 
-def store_in(folder: str, frame: DataFrame) -> DataFrame:
+def store_in(folder: str, frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute `frame` once into a new Parquet table in `folder`, and return it as read back.
 
-    This suits large results better than `materialize`: they are compressed, later plans know their
-    size and read only the columns that they need, and the shuffles that made them are freed.
+    This suits large results better than `materialize`: they are compressed, and later plans know
+    their size and read only the columns that they need.
+
+    Args:
+        free_shuffles: Have Spark drop the shuffle files behind it at once, and not at some later
+            garbage collection, unless the session has its own setting for that.
     """
     spark = frame.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}"
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    is_set_here = free_shuffles and spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None
+    if is_set_here:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, True)
+    try:
         frame.write.parquet(path, compression="zstd")
+    finally:
+        if is_set_here:
+            spark.conf.unset(_FREE_SHUFFLES_SETTING)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """A function that stores tables in the shared folder until the end of the `with` block."""
+def workspace(spark: SparkSession, free_shuffles: bool = False) -> Iterator[Store]:
+    """A function like `store_in`, whose tables last until the end of the `with` block."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        yield partial(store_in, folder)
+        yield partial(store_in, folder, free_shuffles=free_shuffles)
