@@ -81,7 +81,7 @@ def encode_texts(
         places = stored.select("row.*", F.inline("rare"))
         encoded = places.select("word").distinct().withColumn("ids", word_ids)
         joined = spread_join(places, encoded, "word", "inner").drop("word")
-        rare_ids = store_in(scratch_folder(spark, "rare-words"), joined)
+        rare_ids = store_in(scratch_folder(spark, "rare-words"), joined, free_shuffles=True)
 
     by_text = rare_ids.groupBy("id", "text").agg(F.expr("collect_set((position, ids)) AS rare"))
     outline = looked_up(_outlines, "binary").alias("outline")

@@ -84,7 +84,7 @@ def embedding_groups(
     length, _ = usual_length(embeddings)
     digest = "concat_ws(':', hex(xxhash64(embedding)), hex(xxhash64(1, embedding)))"
     fingerprint = F.when(is_usable(length), F.expr(digest)).alias("fingerprint")
-    with workspace(embeddings.sparkSession) as store:
+    with workspace(embeddings.sparkSession, free_shuffles=True) as store:
         rows = store(embeddings.select(F.expr("bigint(vec_id) AS id"), "embedding", fingerprint))
         summary = ["first(embedding) AS embedding", "count(*) AS copies", "min(id) AS first_id"]
         equal_vectors = rows.dropna(subset="fingerprint").groupBy("fingerprint")

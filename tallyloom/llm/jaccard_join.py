@@ -61,7 +61,7 @@ def jaccard_groups(
     if not 0 < least <= 1 or words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and words at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession, free_shuffles=True) as store:
         profiles = store(_profiles(texts, words, least))
         nodes = store(_nodes(profiles))
         hopeful = nodes.where(f"n_unshared <= {_slack(least)}").select("row", "node", "copies")
@@ -89,6 +89,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 
 def _slack(least: Fraction) -> str:
+    """SQL for the most shingles of a set that a similar one can lack."""
     return f"size * {least.denominator - least.numerator} div {least.denominator}"
 
 
@@ -213,6 +214,7 @@ def _in_global_order(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _load() -> str:
+    """SQL for the share of a block that a set fills."""
     return f"greatest(1 / {BLOCK_SETS}, size / {BLOCK_SHINGLES})"
 
 
@@ -262,8 +264,9 @@ def _connecting_links(members: DataFrame, least: Fraction, store: Store) -> Data
 
 
 def _compare(tile: pa.Table, stored: np.ndarray, probes: np.ndarray, least: Fraction) -> np.ndarray:
+    """Rank the shingles that are shared within the tile, and let one block probe the other."""
     shingles, holders = (pc.list_flatten(tile[name]).to_numpy() for name in ("shingles", "holders"))
-    _, firsts, which, counts = np.unique(shingles, True, True, True)
+    _, firsts, which, counts = np.unique_all(shingles)
     ranks = np.argsort(np.lexsort([holders[firsts], counts == 1]))
     is_shared = counts[which] > 1
     owners = pc.list_parent_indices(tile["shingles"]).to_numpy()

@@ -8,7 +8,6 @@ apart by the value's length, characters and dictionary words, and by its path an
 import re
 import string
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise

@@ -1,6 +1,7 @@
 """Run NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -25,13 +26,15 @@ BATCH_BYTES = 4 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MATRIX_CELLS = 2**20
 _ARCHIVE = "tallyloom-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Give the executors this library, and small batches unless the session names their size."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    _ship(spark)
+    with _SHIPPING:
+        _ship(spark)
 
 
 def _ship(spark: SparkSession) -> None:

@@ -16,7 +16,6 @@ from tallyloom.llm.pii_labelers import certain_spans
 from tallyloom.llm.queries import personal_data_report
 from tallyloom.llm.weak_supervision import Classifier, LabelModel
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, write_corpus
-from tests.support import rows_of
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
