@@ -93,11 +93,18 @@ class _Scanner:
             for length, (_, kind, _) in zip(self._lengths, self._templates)
         ]
         self._automaton = SuffixAutomaton(sequences, shortest)
-        # Every match that counts starts with one of these pairs of tokens.
-        self._opens = np.zeros((len(self._vocabulary) + 1,) * 2, bool)
-        for sequence, needed in zip(sequences, shortest):
-            for start in range(len(sequence) - max(needed, 1) + 1):
-                self._opens[tuple(sequence[start : start + min(needed, 2)])] = True
+        # Every match that counts starts with one of these pairs of tokens, or is one such token.
+        self._first_pairs = np.unique(
+            [
+                self._pair(*sequence[start : start + 2])
+                for sequence, needed in zip(sequences, shortest)
+                for start in range(len(sequence) - max(needed, 2) + 1)
+            ]
+        )
+        self._lone_tokens = [token for s, n in zip(sequences, shortest) if n == 1 for token in s]
+
+    def _pair(self, first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int:
+        return first * (len(self._vocabulary) + 1) + second
 
     def scan(self, texts: pa.Array) -> list[tuple[int, list[_Span]]]:
         """The number of words and the spans of each text."""
@@ -117,10 +124,11 @@ class _Scanner:
         """
         unknown = len(self._vocabulary)
         tokens = pc.index_in(words.hashes(), pa.array(self._vocabulary)).fill_null(unknown)
-        tokens = np.insert(tokens.to_numpy(), words.offsets[1:], unknown)
+        tokens = np.insert(np.asarray(tokens, np.int64), words.offsets[1:], unknown)
         text_starts = words.offsets + np.arange(len(words.offsets))
-        breaks = np.flatnonzero(tokens == unknown)
-        openings = np.flatnonzero(self._opens[tokens[:-1], tokens[1:]])
+        breaks, known = np.flatnonzero(tokens == unknown), np.flatnonzero(tokens != unknown)
+        starts_pair = np.isin(self._pair(tokens[known], tokens[known + 1]), self._first_pairs)
+        openings = known[starts_pair | np.isin(tokens[known], self._lone_tokens)]
         ends, first = np.unique(breaks[np.searchsorted(breaks, openings)], return_index=True)
         starts = openings[first]
         numbers = np.searchsorted(text_starts, starts, "right") - 1
