@@ -447,6 +447,9 @@ EXAMPLES["revenue_subtotals"] = Example(
     ],
     where="grouped_by IN ('---', 'm--', '-sc')",
 )
+EXAMPLES["category_revenue_allocated"] = Example(
+    UNEVEN, [("toys", 1, 1, 7.5), ("lamps", 1, 1, 2.5), ("unknown", 1, 1, 100)]
+)
 CELLS = [("LQ", "toys", 0), ("VK", "lamps", 10), ("VK", "toys", 10)]
 EXAMPLES |= {
     "monthly_volume": Example(
@@ -491,6 +494,9 @@ UPDATED = shop(
         late("raised", "32", "04-30", 2),
     ],
 )
+EXAMPLES["upsert_order_updates"] = Example(
+    UPDATED, [("same", 1), ("raised", 6), ("rescued", None), ("new", 2)], "order_id update_id"
+)
 EXAMPLES["reconciled_diff"] = Example(
     UPDATED,
     [
@@ -537,6 +543,13 @@ EXAMPLES["validate_export_headers"] = Example(
     [("", True, 2), ("order_id,product_id,price,freight_value", False, 1)],
     "missing_columns accepted n_records",
 )
+EXAMPLES["header_variants"] = Example(
+    ITEM_FILES, [("order_items", "a", 1, True, "item_number", "", True)], where="accepted"
+)
+EXAMPLES["csv_sink"] = Example(
+    shop([order("NA", "", note=' "a",\r\nb ')]),
+    [("NA", None, "shipped", "2024-01-01", None, ' "a",\r\nb ')],
+)
 EXAMPLES["infer_column_types"] = Example(
     delivery("products", a="i,d,s,e\n" + "1,1,1,\n" * 8 + "1,1.5,x,\nx,x,x,NA"),
     [("i", "long"), ("d", "double"), ("s", "string"), ("e", "string")],
@@ -569,6 +582,26 @@ EXAMPLES["load_inferred_types"] = Example(
     ],
 )
 
+# Test data
+
+# These ids fall into the buckets 0, 9, 10, 20, 29, 30 and 32.
+IDS = ("k1135", "k267", "k193", "k97", "k260", "k564", "k870")
+BUCKETED = shop([order(key, key) for key in (*IDS, None)], [item(key) for key in (*IDS, None)])
+EXAMPLES |= {
+    "inject_duplicates": Example(BUCKETED, list(zip([*IDS, None, *IDS[:2]])), "order_id"),
+    "inject_bad_values": Example(
+        BUCKETED,
+        [("p", None, 0), ("  p  ", 1, 0), *[("p", 1, -5), ("P", 1, 0), ("p", 1, 0)] * 2],
+        "product_id price freight_value",
+    ),
+    "expand_children": Example(BUCKETED, [("k564", 1, 1), *(("k870", n, 3) for n in (1, 2, 3))]),
+    "derive_dimension": Example(
+        BUCKETED,
+        [("k870", "velodrim", "vk"), ("k97", "velodrim", None)],
+        where="customer_id > 'k6' OR customer_id IS NULL",
+    ),
+}
+
 
 def plain(value):
     if isinstance(value, Decimal):
