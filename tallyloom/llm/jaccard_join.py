@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.linking import all_tiles, cut_into_blocks, label_groups, link_tiles, own_tiles
 from tallyloom.llm.set_trie import RankedSets, SetTrie
-from tallyloom.llm.tasks import apply_in_pieces, offsets_of, pieces
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of
 from tallyloom.llm.texts import Words, row_key, run_hashes, whole_text
 from tallyloom.operators.skew import spread_join
-from tallyloom.session import input_bytes, shuffle_partitions
 from tallyloom.storage.scratch import Store, materialize, workspace
 
 # What one block of a bucket holds, which bounds the memory of a task.
@@ -36,7 +35,6 @@ BLOCK_SHINGLES = 2**18
 
 # Step 2 counts this many times the slack, so that it also rules out sets that are half shared.
 _COUNTED_SLACKS = 2
-_COUNTING_BYTES = 4 * 2**20
 
 
 def jaccard_groups(
@@ -135,58 +133,25 @@ def _profiles(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
 
 def _nodes(profiles: DataFrame) -> DataFrame:
     """The distinct non-empty sets, each with a `row` that has it and a lower bound `n_unshared`."""
-    sets = profiles.where("size > 0").withColumn("owner", F.expr("xxhash64(fingerprint) | 1"))
+    sets = profiles.where("size > 0").withColumn("owner", F.xxhash64("fingerprint"))
+    unshared = (
+        sets.select("owner", F.explode("counted").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.expr("min(owner) AS owner"), F.expr("max(owner) AS last_owner"))
+        .where("owner = last_owner")
+        .groupBy("owner")
+        .agg(F.expr("count(*) AS n_unshared"))
+    )
     summary = ["count(*) AS copies", "min(doc_id) AS first_id", "min(row) AS row"]
     return (
         sets.groupBy("owner", "fingerprint", "size")
         .agg(*map(F.expr, summary))
-        .join(_count_unshared(sets.select("owner", "counted")), "owner", "left")
+        .join(unshared, "owner", "left")
         .fillna({"n_unshared": 0})
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _count_unshared(sets: DataFrame) -> DataFrame:
-    """Per owner, how many of its counted shingles no other owner has.
-
-    Shingles travel in arrays, one per range of hashes, as a row each would double the shuffle. They
-    are merged before they are sent, so that a very common one does not weigh on its range.
-    """
-    n_ranges = max(input_bytes(sets) // _COUNTING_BYTES, 2 * shuffle_partitions(sets.sparkSession))
-
-    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in pieces(batch, _COUNTING_BYTES)):
-            owners = np.repeat(piece["owner"].to_numpy(), piece["counted"].value_lengths())
-            shingles, owners = _sole_owners(piece["counted"].flatten().to_numpy(), owners)
-            order = np.lexsort([owners, shingles % n_ranges])
-            ranges, counts = np.unique(shingles % n_ranges, return_counts=True)
-            as_lists = partial(pa.ListArray.from_arrays, offsets_of(counts))
-            lists = as_lists(shingles[order]), as_lists(owners[order])
-            yield pa.record_batch([ranges, *lists], ["range", "shingles", "owners"])
-
-    def count(dealt: pa.Table) -> pa.Table:
-        lists = (pc.list_flatten(dealt[name]).to_numpy() for name in ("shingles", "owners"))
-        _, owners = _sole_owners(*lists)
-        return pa.table(list(np.unique(owners[owners != 0], return_counts=True)), ["owner", "n"])
-
-    return (
-        sets.mapInArrow(deal_out, "range long, shingles array<long>, owners array<long>")
-        .groupBy("range")
-        .applyInArrow(count, "owner long, n long")
-        .groupBy("owner")
-        .agg(F.expr("sum(n) AS n_unshared"))
-    )
-
-
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct shingle with its only owner, which is odd, or with 0 if it has several."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    firsts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
-    is_sole = np.minimum.reduceat(owners, firsts) == np.maximum.reduceat(owners, firsts)
-    return shingles[firsts], np.where(is_sole, owners[firsts], 0)
-
-
 def _in_global_order(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each set's shared `shingles`, rarest first, with their `holders`, and its `buckets`."""
     sized = sets.withColumn("size", F.expr("bigint(size(set))"))
