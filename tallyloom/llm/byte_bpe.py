@@ -31,7 +31,8 @@ from tallyloom.operators.skew import spread_join
 from tallyloom.session import input_bytes
 from tallyloom.storage.scratch import scratch_folder, store_in, workspace
 
-_SAMPLED_BYTES = 64 * 2**20
+# A sample of the whole would make every word of a small corpus common, and cost a third pass.
+_SAMPLED_BYTES, _SAMPLED_SHARE = 64 * 2**20, 0.25
 _MAX_COMMON_WORD_BYTES = 32
 
 
@@ -127,7 +128,7 @@ def _common_words(docs: DataFrame, split: Callable, count: int, word_ids: Column
                 counts = split(texts).flatten().value_counts()
                 yield pa.record_batch(counts.flatten(), ["word", "n"])
 
-    fraction = min(_SAMPLED_BYTES / max(input_bytes(docs), 1), 1.0)
+    fraction = min(_SAMPLED_BYTES / max(input_bytes(docs), 1), _SAMPLED_SHARE)
     return (
         docs.sample(fraction, seed=0)
         .select(whole_text().alias("text"))
