@@ -4,27 +4,45 @@ Plain `dropDuplicates` would send every copy of a row to the same task, and a pr
 in a retry loop can fill much of a batch with one row.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted
 
+_BATCH_NUMBER_PROPERTY = "streaming.sql.batchId"
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs update mode.
 
-    As an aggregation, it collapses copies before the shuffle. The current time is fixed per batch,
-    also when one is replayed, so a row is new exactly if it was only ever seen at one such time.
+    As an aggregation, it collapses copies before the shuffle. A row is new exactly if it was only
+    ever seen in one batch.
     """
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
+        stream.withColumn("_batch", _batch_number())
         .groupBy(*map(quoted, stream.columns))
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
 
 
+def _batch_number() -> Column:
+    """The number of the running batch, which a replay keeps and no other batch can have.
+
+    Spark tells it to tasks but not to SQL. No column of the stream is sent to Python for it.
+    """
+
+    @F.arrow_udf("long")
+    def batch_number(marks: pa.Array) -> pa.Array:
+        number = int(TaskContext.get().getLocalProperty(_BATCH_NUMBER_PROPERTY))
+        return pa.repeat(number, len(marks))
+
+    return batch_number(F.lit(True))
+
+
 def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """One row per id, for rows that are copies if their ids are equal.
 

@@ -1,6 +1,8 @@
 """Each stream ends with the rows of its batch counterpart, though it is stopped on the way."""
 
+import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.errors import UnreadableSourceError
 from tallyloom.sources.catalog import ORDER_ITEMS, PRODUCTS
 from tallyloom.statements import statement
+from tallyloom.storage.files import write_lines
 from tallyloom.storage.tables import AppendTable
 from tallyloom.streaming.alerts import PaidAfterCancelStream
 from tallyloom.streaming.intake import CleaningStream, ExportIntakeStream
@@ -80,6 +83,20 @@ def test_batch_that_is_stored_but_replayed_still_counts_as_seen(spark, tmp_path)
     assert rows_of(result, "product_id") == [("a",), ("b",), ("c",)]
 
 
+def test_two_batches_with_the_same_clock_time_are_told_apart(spark, tmp_path):
+    def with_clock_set_back(folder):
+        first, second = (Path(f"{folder}/checkpoint/offsets/{number}") for number in (0, 1))
+        if second.exists():
+            clock = re.compile(r'"batchTimestampMs":\d+')
+            planned = clock.sub(clock.search(first.read_text())[0], second.read_text())
+            write_lines(spark, str(second), planned.splitlines())
+        return CleaningStream(spark, folder, PRODUCTS)
+
+    batches = [["a"], ["a", "b"], ["b", "c"]]
+    result = stopped_and_resumed(with_clock_set_back, tmp_path, "products", raw_products=batches)
+    assert rows_of(result, "product_id") == [("a",), ("b",), ("c",)]
+
+
 def test_export_intake(spark, messy_tables, tmp_path):
     lines = messy_rows()["export_lines"]
     batches = [[line for line in lines if len(line[0]) % 3 == n] for n in range(3)]
