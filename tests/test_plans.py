@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from functools import partial
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -12,9 +13,11 @@ from tallyloom.plans.reconciliation.outcome import monthly_quality_trend, unreco
 from tallyloom.plans.reconciliation.rollups import item_totals, payment_summary
 from tallyloom.plans.repairs.orders import resolve_key_conflicts
 from tallyloom.plans.repairs.products import interpolate_values
+from tallyloom.plans.reporting.report import figures_of_exports
 from tallyloom.plans.reporting.sales import read_sales
 from tallyloom.plans.reporting.series import state_daily_volume
 from tallyloom.session import session_settings
+from tallyloom.storage.scratch import store_in
 from tests.support import plan_of, rows_of, rows_read, task_metrics, write_tables
 
 
@@ -39,6 +42,16 @@ def test_each_export_is_shuffled_once_per_join_key(spark, small_tables, without_
     assert "Python" not in plan_of(reconciled)
 
 
+def test_report_scans_items_and_payments_once(spark, small_tables, tmp_path, without_broadcasts):
+    store = Mock(side_effect=partial(store_in, str(tmp_path)))
+    with patch("tallyloom.plans.reporting.report.report_figures") as figures:
+        figures_of_exports(spark, small_tables, store)
+    facts, counters, sales = steps = (*store.call_args.args, *figures.call_args.args)
+    shapes = [(plan_of(step).count("FileScan"), shuffles_in(step)) for step in steps]
+    assert shapes == [(3, 4), (3, 4), (3, 4)]
+    assert set(facts.inputFiles()).isdisjoint([*counters.inputFiles(), *sales.inputFiles()])
+
+
 @pytest.mark.parametrize(
     "query", [partial(read_sales, with_category=False), unreconciled_orders, monthly_quality_trend]
 )
