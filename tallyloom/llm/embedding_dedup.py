@@ -3,13 +3,12 @@
 1. Equal vectors become one node, and each node joins the shards of its nearest cluster centres.
 2. Every shard builds a robustly pruned graph, and a node's lists from all its shards are united.
 3. Every node is searched for in its shards, from their medoids, and each find is verified.
-4. A sample of nodes is compared with all others. While too few of their links were found, the
-   shards overlap more and the searches widen.
+4. A sample of nodes is compared with all others, and given probes at the threshold (`link_audit`).
+   While too few of their links or probes are found, the shards overlap more and the searches widen.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.link_audit import PROBE, Audit
 from tallyloom.llm.linking import (
     all_tiles,
     apply_to_tiles,
@@ -28,7 +28,7 @@ from tallyloom.llm.linking import (
     own_tiles,
 )
 from tallyloom.llm.pruned_graph import build_graph, medoids, range_search
-from tallyloom.llm.tasks import apply_in_pieces, offsets_of, row_slices, prepare_workers
+from tallyloom.llm.tasks import apply_in_pieces, offsets_of, row_slices
 from tallyloom.llm.vectors import Vectors, is_usable, usual_length
 from tallyloom.operators.sampling import bounded_sample
 from tallyloom.storage.scratch import Store, materialize, workspace
@@ -46,13 +46,13 @@ class GraphIndex:
 
     Attributes:
         shard_size: The average number of nodes in a shard. One twice as large is cut into blocks.
-        overlap: The number of shards that a node joins.
+        overlap: The number of shards that a node joins, unless the audit calls for more.
         degree: The most edges that a node gets in one shard.
         alpha: Above 1, pruning leaves more long edges.
         entry_points: The number of medoids from which a search starts.
         beam: How many of the best nodes a search follows outside its range.
         max_training_rows: The bound on the sample to which the cluster centres are fitted.
-        audited_rows: The bound on the sample whose links are counted by brute force.
+        audited_rows: About how many nodes at a time have their links counted by brute force.
     """
 
     shard_size: int = 512
@@ -76,9 +76,10 @@ def embedding_groups(
     Returns for every row its `vec_id`, the other rows linked to it directly as `n_links`, the
     smallest id that it can reach as `component_id`, and whether that is its own as `kept`.
 
-    No link is below the threshold, and the audited vectors get on average at least `min_recall` of
-    theirs. A vector links with nothing if it is null or zero, has a null or non-finite component,
-    or is not of the commonest length. Repeated rows link with each other. A null id is never a
+    No link is below the threshold. The audited vectors get on average at least `min_recall` of
+    theirs, and of made-up links right at the threshold; so do those outside crowds of near copies.
+    A vector links with nothing if it is null or zero, has a null or non-finite component, or is not
+    of the commonest length. Repeated rows link with each other. A null id is never a
     `component_id`, unless no other exists.
     """
     length, _ = usual_length(embeddings)
@@ -103,44 +104,43 @@ def _numbered(nodes: DataFrame) -> DataFrame:
 def _audited_links(
     nodes: DataFrame, threshold: float, min_recall: float, index: GraphIndex, store: Store
 ) -> DataFrame:
-    expected = _count_links_exactly(nodes, threshold, index.audited_rows)
+    if nodes.isEmpty():
+        return nodes.selectExpr("node", "node AS root", "0L AS n_links")
+    audit, centres = Audit.of(nodes, threshold, index.audited_rows), _fit_centres(nodes, index)
+    # The shards may lose half of the links that can be spared, which leaves half to the searches.
+    index = _with_enough_overlap(index, centres, audit, (1 + min_recall) / 2)
+    probed = audit.with_probes(nodes)
     while True:
-        links = store(_search(nodes, threshold, index, store))
-        found = links.where(F.col("node").isin(list(expected))).groupBy("node").sum("n_links")
-        shares = [count / expected[node] for node, count in found.collect()]
-        recall = sum(shares) / len(expected) if expected else 1.0
-        logger.info("recall is %.3f on %d audited vectors that have links", recall, len(expected))
-        is_exhaustive = min(index.shard_size, index.beam) >= nodes.count()
-        if recall >= min_recall or is_exhaustive:
-            return links
+        links = store(_search(probed, centres, threshold, index, store))
+        recall = audit.recall(links)
+        logger.info("recall is at least %.3f on %d audited vectors", recall, len(audit.sample))
+        if recall >= min_recall or min(index.shard_size, index.beam) >= probed.count():
+            return links.where(F.col("node") < PROBE)
         wider = {name: 2 * getattr(index, name) for name in ("shard_size", "overlap", "beam")}
         index = replace(index, entry_points=2 * index.entry_points, **wider)
 
 
-def _count_links_exactly(nodes: DataFrame, threshold: float, sample_size: int) -> dict[int, int]:
-    """For the sampled nodes that have links, the number of rows at their other ends."""
-    sample = bounded_sample(nodes, sample_size, "fingerprint").toArrow()
-    if not len(sample):
-        return {}
-    audited, directions = sample["node"].to_numpy(), Vectors.of(sample["embedding"]).directions()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(audited), np.int64)
-        for batch in batches:
-            for some in row_slices(batch, len(audited)):
-                cosines = directions @ Vectors.of(some["embedding"]).directions().T
-                is_other = audited[:, None] != some["node"].to_numpy()
-                totals += ((cosines >= threshold) & is_other) @ some["copies"].to_numpy()
-        yield pa.record_batch({"node": audited, "n": totals}).filter(totals > 0)
-
-    prepare_workers(nodes.sparkSession)
-    counts = nodes.select("node", "copies", "embedding").mapInArrow(count, "node long, n long")
-    return dict(counts.groupBy("node").sum("n").collect())
-
-
-def _search(nodes: DataFrame, threshold: float, index: GraphIndex, store: Store) -> DataFrame:
+def _with_enough_overlap(
+    index: GraphIndex, centres: list[np.ndarray], audit: Audit, least: float
+) -> GraphIndex:
+    """Widen the shards until this share of the probes meet their nodes, which takes no search."""
+    while True:
+        shards = partial(_nearest_shards, centres, index.overlap)
+        pairs = zip(shards(audit.sample["embedding"]), shards(audit.probes))
+        share = audit.least_share(np.array([bool(set(one) & set(other)) for one, other in pairs]))
+        logger.info("at least %.3f of the probes are met with overlap %d", share, index.overlap)
+        if share >= least or index.overlap >= math.prod(map(len, centres)):
+            return index
+        overlap = index.overlap + max(index.overlap // 8, 1)
+        shard_size = math.ceil(index.shard_size * overlap / index.overlap)
+        index = replace(index, overlap=overlap, shard_size=shard_size)
+
+
+def _search(
+    nodes: DataFrame, centres: list[np.ndarray], threshold: float, index: GraphIndex, store: Store
+) -> DataFrame:
     """Each vector is copied into its shards only for the shuffles that feed the graph's tasks."""
-    placed = store(nodes.join(_places(nodes, index, store), "node"))
+    placed = store(nodes.join(_places(nodes, centres, index, store), "node"))
     blocks = placed.select("node", "embedding", F.inline("places"))
     neighbours = (
         apply_to_tiles(own_tiles(blocks), partial(_edges, index), "node long, ends array<long>")
@@ -153,9 +153,11 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, store: Store)
     return link_tiles(all_tiles(united), partial(_search_tile, threshold=threshold, index=index))
 
 
-def _places(nodes: DataFrame, index: GraphIndex, store: Store) -> DataFrame:
+def _places(
+    nodes: DataFrame, centres: list[np.ndarray], index: GraphIndex, store: Store
+) -> DataFrame:
     """Per node, its `places`: the shard, as `bucket`, and the block of it that each lies in."""
-    nearest_shards = partial(_nearest_shards, _fit_centres(nodes, index), index.overlap)
+    nearest_shards = partial(_nearest_shards, centres, index.overlap)
     shards = apply_in_pieces(nearest_shards, F.col("embedding"), "array<long>").alias("shards")
     members = store(nodes.select("node", "fingerprint", shards)).selectExpr(
         "node", "fingerprint", "explode(shards) AS bucket"
@@ -173,8 +175,6 @@ def _fit_centres(nodes: DataFrame, index: GraphIndex) -> list[np.ndarray]:
     count = math.ceil(math.sqrt(nodes.count() * index.overlap / index.shard_size))
     size = min(count * _SAMPLED_PER_CENTRE, index.max_training_rows)
     sample = bounded_sample(nodes, size, "fingerprint").select("embedding").toArrow()
-    if not len(sample):
-        return []
     points, levels = Vectors.of(sample["embedding"]).directions(np.float32), []
     for _ in range(2):
         centres = points[:count].copy()
@@ -234,4 +234,8 @@ def _search_tile(
     rows, columns = np.nonzero(seen.T >= threshold - _SINGLE_PRECISION_ERROR)
     linked = np.zeros((len(stored), len(queries)), bool)
     linked[rows, columns] = exact.cosines(stored[rows], exact, queries[columns]) >= threshold
-    return linked
+    # A probe links with its own node only, so that it never joins two groups.
+    nodes = tile["node"].to_numpy()
+    is_real = nodes < PROBE
+    is_own_probe = (nodes[stored, None] ^ PROBE) == nodes[queries]
+    return linked & is_real[stored, None] & is_real[queries] | is_own_probe & np.isfinite(seen.T)

@@ -1,10 +1,12 @@
 """The graph search finds the links that brute force finds, and never one below the threshold."""
 
 import logging
+from unittest.mock import patch
 
 import numpy as np
 
 from tallyloom.llm.embedding_dedup import GraphIndex, embedding_groups
+from tallyloom.llm.link_audit import Audit
 from tallyloom.llm.pruned_graph import build_graph, medoids, range_search
 from tallyloom.llm.queries import embedding_duplicates
 from tests.llm.support import (
@@ -69,6 +71,40 @@ def test_audit_widens_an_index_that_misses_links(spark, caplog):
     assert counts.max() == 1 and counts.mean() >= 0.95
 
 
+def link_counts(spark, vectors, index):
+    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), index=index)
+    return np.array([count for _, count in rows_of(groups, "vec_id", "n_links")])
+
+
+def test_links_too_rare_for_a_sample_are_found(spark):
+    base = directions(2, 6000, 64)
+    vectors = np.vstack([turned(base[:20], 0.901), base])
+    counts = link_counts(spark, vectors, GraphIndex(shard_size=64, overlap=1, audited_rows=64))
+    assert counts[:40].mean() >= 0.95 and counts.max() == 1 and not counts[40:].any()
+
+
+def test_crowd_does_not_hide_the_lost_links_of_other_vectors(spark):
+    base = directions(1, 400, 64)
+    crowd = turned(np.repeat(base[-1:], 1200, axis=0), 0.9999)
+    vectors = np.vstack([turned(base[:20], 0.901), base, crowd])
+    with patch("tallyloom.llm.embedding_dedup._fit_centres") as fit:
+        # Centres that leave the crowd in one shard, where all its links are found at once.
+        fit.return_value = [base[-8:], 0.1 * base[-16:-8]]
+        counts = link_counts(spark, vectors, GraphIndex(overlap=1))
+    assert counts[:40].mean() >= 0.95 and (counts[-1201:] == 1200).all()
+
+
+def test_audit_grows_until_enough_of_it_lies_outside_crowds(spark):
+    base = directions(1, 60)
+    vectors = np.vstack([base, turned(np.repeat(base[:1], 540, axis=0), 0.99)]).tolist()
+    nodes = embeddings(spark, enumerate(vectors)).selectExpr(
+        "vec_id AS node", "string(vec_id) AS fingerprint", "1L AS copies", "embedding"
+    )
+    audit = Audit.of(nodes, 0.9, 64)
+    assert audit.sample["is_crowded"].to_pylist().count(False) >= 32
+    assert audit.recall(nodes.selectExpr("node", "540L AS n_links")) == 0
+
+
 def test_empty_table(spark, tmp_path):
     result = embedding_duplicates(spark, write_corpus(tmp_path))
     assert result.columns == ["vec_id", "n_links", "component_id", "kept"] and result.isEmpty()
