@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.linking import all_tiles, cut_into_blocks, label_groups, link_tiles, own_tiles
@@ -55,10 +55,31 @@ def jaccard_groups(
         count_links: Counting takes comparing all near copies of one text with each other. Without
             it, sets that are known to be connected are not compared, and `n_links` is left out.
     """
+    return _groups(docs, F.col("doc_id").cast("long"), words, threshold, count_links)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each group that `jaccard_groups` finds: one with the smallest `doc_id`.
+
+    Null ids come last, and the text's hash settles ties. Texts that nothing links all stay, even if
+    their id is null or shared. Rows equal in both id and text are repeats, of which one stays.
+    """
+    key = F.struct(F.isnull("doc_id").alias("lacks_id"), row_key().alias("row"))
+    groups = _groups(docs, key, words, threshold, count_links=False)
+    kept = groups.where("doc_id = component_id").selectExpr("doc_id AS id")
+    rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
+    one_each = rows.groupBy("id").agg(F.expr("first(row) AS row"))
+    return one_each.join(kept, "id", "left_semi").select("row.*")
+
+
+def _groups(
+    docs: DataFrame, doc_id: Column, words: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """The result of `jaccard_groups`, with rows named by a `doc_id` of any type that sorts."""
     least = Fraction(str(threshold))
     if not 0 < least <= 1 or words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and words at least 1")
-    texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
+    texts = docs.select(doc_id.alias("doc_id"), row_key().alias("row"), "text")
     with workspace(docs.sparkSession, free_shuffles=True) as store:
         profiles = store(_profiles(texts, words, least))
         nodes = store(_nodes(profiles))
@@ -74,18 +95,6 @@ def jaccard_groups(
         return materialize(groups if count_links else groups.drop("n_links"))
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each group that `jaccard_groups` finds: one with the smallest `doc_id`.
-
-    An id names one document, so of rows that share one, null included, only one stays.
-    """
-    groups = jaccard_groups(docs, words, threshold, count_links=False)
-    kept = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("id"))
-    rows = docs.select(F.expr("struct(bigint(doc_id) AS doc_id) AS id"), F.struct("*").alias("row"))
-    one_each = rows.groupBy("id").agg(F.expr("min_by(row, xxhash64(row.text)) AS row"))
-    return one_each.join(kept, "id", "left_semi").select("row.*")
-
-
 def _slack(least: Fraction) -> str:
     """SQL for the most shingles of a set that a similar one can lack."""
     return f"size * {least.denominator - least.numerator} div {least.denominator}"

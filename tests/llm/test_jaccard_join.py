@@ -20,7 +20,7 @@ from tests.llm.support import (
     prose,
     smallest_reachable,
 )
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def are_similar(one, other, threshold):
@@ -105,6 +105,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "source") == [(3, "b"), (8, "d"), (9, "e")]
 
 
+def test_unlinked_texts_stay_although_their_id_is_null_or_shared(spark):
+    ids = [None, None, None, -1, 4, 4, 4]
+    distinct = [(doc_id, prose(seed, 99)) for seed, doc_id in enumerate(ids)]
+    copies = [(9, f"{text} more") for _, text in distinct[4:]] + [(None, distinct[3][1])]
+    kept = drop_near_duplicates(documents(spark, [*distinct, *copies, distinct[0]]))
+    assert_same_rows(rows_of(kept, "doc_id", "text"), distinct)
+
+
+def test_near_copies_under_one_id_leave_one_row_per_group(spark):
+    groups = list(enumerate([None, None, 4, 4]))
+    rows = [(doc_id, prose(n, 99) + end, str(n)) for n, doc_id in groups for end in ("", " more")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert rows_of(kept, "source", "doc_id") == [(str(n), doc_id) for n, doc_id in groups]
+
+
 def test_senseless_parameters_are_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_groups(documents(spark, []), threshold=0)
