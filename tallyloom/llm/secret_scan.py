@@ -31,7 +31,7 @@ EVIDENCE = ("path", "before", "value", "after")
 # In order of precedence, where their values overlap. The group is the value.
 PATTERNS = {
     "url_password": r"://[^\s:/@]{1,64}:([^\s:/@]{4,})@",
-    "assignment": r"""\w["']? {0,4}(?::=|=>|[:=]) {0,4}["']?([^\s"'`,;/:=][^\s"'`,;]{5,})""",
+    "assignment": r"""\b["']?[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"'`,;/:=][^\s"'`,;]{5,})""",
     "token": r"([A-Za-z0-9+/_-]{20,}={0,2})",
 }
 
@@ -50,6 +50,8 @@ _TRAINING_TASKS = 4
 
 _CLASS_OF_BYTE = byte_classes(_CHARACTER_CLASSES)
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+# A run of padding counts as one character, so that it cannot push a value's name out of view.
+_LEADING_CONTEXT = re.compile(rf"(?:[ \t]+|.){{0,{_CONTEXT_CHARACTERS}}}")
 _CANDIDATE = "kind: string, start: long, end: long, before: string, value: string, after: string"
 
 
@@ -72,8 +74,10 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
 def _candidates(texts: pa.Array) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
     for number, offset, line in matching_lines(texts, "|".join(PATTERNS.values())):
+        backwards = line[::-1]
         for start, end, kind in sorted(_line_candidates(line)):
-            cuts = (max(start - _CONTEXT_CHARACTERS, 0), start, end, end + _CONTEXT_CHARACTERS)
+            context = _LEADING_CONTEXT.match(backwards, len(line) - start)
+            cuts = (len(line) - context.end(), start, end, end + _CONTEXT_CHARACTERS)
             parts = (line[first:last] for first, last in pairwise(cuts))
             found[number].append((kind, offset + start, offset + end, *parts))
     return found
@@ -114,7 +118,7 @@ class Describer:
             *self._characters(value),
             self._coverage(value),
             any(word in value.lower() for word in PLACEHOLDER_WORDS.split()),
-            before.rstrip(" \"'")[-1:] in ("=", ":", ">"),
+            before.rstrip(" \t\"'")[-1:] in ("=", ":", ">"),
             *_flags(name, CREDENTIAL_WORDS, CHECKSUM_WORDS),
             *_flags(near, CREDENTIAL_WORDS, CHECKSUM_WORDS, PLACEHOLDER_WORDS),
             *_flags(_words(path), SETTINGS_FILES, GENERATED_FILES, EXPLANATORY_FILES),

@@ -53,6 +53,30 @@ def test_candidates_have_exact_places_and_do_not_overlap(spark):
     assert (rows[0].before, rows[2].after, rows[2].path) == ("url db://me:", " end", "")
 
 
+def test_aligned_settings_are_candidates_however_wide_the_padding(spark):
+    # A settings file with passwords that are made up for the test.
+    lines = [
+        "password        = hunter20",
+        "password\t=\thunter21",
+        f"password:{' ' * 300}'hunter22'",
+        '"password" \t => \t "hunter23"',
+        "production:      password = hunter24",
+    ]
+    text = "\n".join(lines)
+    rows = find_candidates(documents(spark, [(1, text)])).where("value LIKE 'hunter%'").collect()
+    assert sorted(row.value for row in rows) == [f"hunter2{n}" for n in range(5)]
+    assert all(text[row.start : row.end] == row.value and "password" in row.before for row in rows)
+
+
+def test_padding_does_not_change_the_verdict(spark, model):
+    path, _, value, *_ = finding(5000)
+    paddings = ["", "\t", " " * 60, " \t" * 200]
+    files = [(n, f"api_key{pad}={pad}{value}", path) for n, pad in enumerate(paddings)]
+    scanned = scan_secrets(documents(spark, files), model, path="source")
+    verdicts = rows_of(scanned, "kind", "is_secret", "probability")
+    assert verdicts == [("assignment", True, verdicts[0][2])] * len(paddings)
+
+
 def test_forest_judges_unseen_findings_by_value_neighbours_and_path(spark, model):
     unseen = [finding(seed) for seed in range(1000, 1200)]
     files = [(n, "".join(parts), path) for n, (path, *parts, _) in enumerate(unseen)]
