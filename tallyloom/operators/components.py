@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import Lookup
-from tallyloom.storage.scratch import materialize
+from tallyloom.storage.scratch import Store, materialize, workspace
 
 _BOTH_WAYS = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
 
@@ -22,17 +22,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's nodes, the same one in every run.
     """
     edges = links.toDF("node", "neighbour").where("node != neighbour").selectExpr(_BOTH_WAYS)
-    edges = materialize(edges)
-    merges = [Lookup(_merge_targets(edges, seed=0), "node")]
-    while not (edges := materialize(_contracted(edges, merges[-1]))).isEmpty():
-        merges.append(Lookup(_merge_targets(edges, seed=len(merges)), "node"))
+    # Stored tables have a true size. A checkpoint keeps Spark's estimate, which each join
+    # multiplies, so that after a few passes it has thousands of digits.
+    with workspace(links.sparkSession) as store:
+        return materialize(_labels(store(edges), store))
+
+
+def _labels(edges: DataFrame, store: Store) -> DataFrame:
+    merges = [Lookup(_merge_targets(edges, seed=0), "node", store)]
+    while not (edges := store(_contracted(edges, merges[-1]))).isEmpty():
+        merges.append(Lookup(_merge_targets(edges, seed=len(merges)), "node", store))
 
     # Going back from the smallest graph, a node takes the label of the one that it merged into.
     labels = merges.pop()
     for merge in reversed(merges):
         merged = labels.attach(merge.rows.toDF("member", "node"))
         inherited = merged.selectExpr("member AS node", "coalesce(component, node) AS component")
-        labels = Lookup(inherited, "node")
+        labels = Lookup(inherited, "node", store)
     return labels.rows
 
 

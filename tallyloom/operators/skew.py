@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import quoted, text_literals
 from tallyloom.operators.aggregates import append_by_name
 from tallyloom.session import input_bytes, shuffle_partitions
-from tallyloom.storage.scratch import materialize
+from tallyloom.storage.scratch import Store, materialize
 
 HotKeys = frozenset[str | None]
 
@@ -190,11 +190,11 @@ class Lookup:
     balanced. That side is then read twice, and should be stored or materialized.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], store: Store = materialize):
         text = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in table.columns)
         row_bytes = f"{_BROADCAST_BYTES_PER_ROW} + octet_length(concat_ws('', {text}))"
         size = Observation()
-        self.rows = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+        self.rows = store(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
         self.size = size.get["bytes"] or 0
         self.is_small = self.size <= MAX_BROADCAST_BYTES
         self._keys = [on] if isinstance(on, str) else list(on)
