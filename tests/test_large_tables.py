@@ -1,10 +1,18 @@
 """What jobs do, and what it costs, once their tables are too large to broadcast."""
 
 from tallyloom.operators.components import connected_components
+from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
+from tests.support import rows_of, write_tables
 
 
 def test_components_know_their_size_after_many_passes(spark):
     labelled = connected_components(spark.range(20).selectExpr("id", "id + 1"))
     assert input_bytes(labelled) < 100_000
     assert labelled.groupBy("component").count().first()["count"] == 21
+
+
+def test_long_chain_of_accounts_becomes_one_master_record(spark, tmp_path, as_if_huge):
+    accounts = [(f"c{n:04}", f"person {n // 2}", f"contact {(n + 1) // 2}") for n in range(1500)]
+    master = customer_master(spark, write_tables(tmp_path, raw_customers=accounts))
+    assert rows_of(master, "master_id", "n_accounts") == [("c0000", 1500)]
