@@ -177,7 +177,7 @@ def _fit_centres(nodes: DataFrame, index: GraphIndex) -> list[np.ndarray]:
     sample = bounded_sample(nodes, size, "fingerprint").select("embedding").toArrow()
     points, levels = Vectors.of(sample["embedding"]).directions(np.float32), []
     for _ in range(2):
-        centres = points[:count].copy()
+        centres = _seeds(points[:count])
         for _ in range(_CLUSTERING_PASSES):
             parts = row_slices(points, len(centres))
             nearest = np.concatenate([_distances(part, centres).argmin(axis=1) for part in parts])
@@ -188,6 +188,16 @@ def _fit_centres(nodes: DataFrame, index: GraphIndex) -> list[np.ndarray]:
     return levels
 
 
+def _seeds(points: np.ndarray) -> np.ndarray:
+    """First centres of one length, so that the first pass goes by direction alone.
+
+    In many dimensions a much shorter centre, such as what is left over of a crowd's member, is the
+    nearest to almost every point. It would keep them all, in shards that grow with the table.
+    """
+    seeds = np.where(points.any(axis=1, keepdims=True), points, 1).astype(np.float64)
+    return (seeds / np.linalg.norm(seeds, axis=1, keepdims=True)).astype(points.dtype)
+
+
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, with one centre per position of the last axis."""
     own = (points * points).sum(axis=-1, keepdims=True)

@@ -5,7 +5,12 @@ from unittest.mock import patch
 
 import numpy as np
 
-from tallyloom.llm.embedding_dedup import GraphIndex, embedding_groups
+from tallyloom.llm.embedding_dedup import (
+    GraphIndex,
+    _fit_centres,
+    _nearest_shards,
+    embedding_groups,
+)
 from tallyloom.llm.link_audit import Audit
 from tallyloom.llm.pruned_graph import build_graph, medoids, range_search
 from tallyloom.llm.queries import embedding_duplicates
@@ -105,6 +110,17 @@ def test_audit_grows_until_enough_of_it_lies_outside_crowds(spark):
     assert audit.recall(nodes.selectExpr("node", "540L AS n_links")) == 0
 
 
+def test_crowds_leave_the_other_vectors_evenly_sharded(spark):
+    base, index = directions(1, 6000, 64), GraphIndex(shard_size=64)
+    vectors = np.vstack([base, turned(np.repeat(base[:4], 400, axis=0), 0.999)]).tolist()
+    nodes = embeddings(spark, enumerate(vectors)).selectExpr(
+        "vec_id", "string(vec_id) AS fingerprint", "embedding"
+    )
+    others = nodes.where("vec_id < 6000").toArrow()["embedding"]
+    sizes = np.bincount(np.ravel(_nearest_shards(_fit_centres(nodes, index), 6, others)))
+    assert np.average(sizes, weights=sizes) < 2 * index.shard_size
+
+
 def test_empty_table(spark, tmp_path):
     result = embedding_duplicates(spark, write_corpus(tmp_path))
     assert result.columns == ["vec_id", "n_links", "component_id", "kept"] and result.isEmpty()
