@@ -5,6 +5,7 @@ stale list of them can make a join slower, but never changes its result.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ SMALL_TABLE_BYTES = 4 * 2**20
 # Slices are hashed to tasks, so it takes several per task for all tasks to get about as many.
 SLICES_PER_TASK = 8
 
+# Keys that are too many to broadcast are summed up in this many words of 64 bits.
+SCREEN_WORDS = 2**20
+
 _BROADCAST_BYTES_PER_ROW = 64
 _SLICE, _SPLIT, _MATCHED = "_slice", "_split", "_matched"
+_WORD, _BITS, _MAY_MATCH = "_screen_word", "_screen_bits", "_may_match"
 
 
 def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
@@ -208,3 +213,33 @@ class Lookup:
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
         return self.attach(rows, "left_semi")
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add `flag`, which is true if a row's key is in the table. The rows are never shuffled.
+
+        With a large table it is true for some other keys too, and then for all of their rows.
+        """
+        if self.is_small:
+            marks = F.broadcast(self.rows.select(*self._keys, F.lit(True).alias(flag)))
+            marked = balanced_join(rows, marks, self._keys, "left", NO_HOT_KEYS)
+            return marked.withColumn(flag, F.isnotnull(flag))
+        word, bits = self._signature()
+        marked = rows.join(F.broadcast(self._screen), word == F.col(_WORD), "left")
+        has_bits = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
+        return marked.withColumn(flag, has_bits).drop(_WORD, _BITS)
+
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows that `mark` marks, and the others, whose key is certainly not in the table."""
+        marked, may_match = self.mark(rows, _MAY_MATCH), F.col(_MAY_MATCH)
+        return [marked.where(side).drop(_MAY_MATCH) for side in (may_match, ~may_match)]
+
+    def _signature(self) -> tuple[Column, Column]:
+        """The word that a key hashes to, and the two bits that it sets there."""
+        key = ", ".join(f"string({quoted(name)})" for name in self._keys)
+        bits = " | ".join(f"shiftleft(1L, int(xxhash64({seed}, {key}) & 63))" for seed in (1, 2))
+        return F.expr(f"pmod(xxhash64(0, {key}), {SCREEN_WORDS})"), F.expr(bits)
+
+    @cached_property
+    def _screen(self) -> DataFrame:
+        word, bits = self._signature()
+        return materialize(self.rows.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))

@@ -27,7 +27,11 @@ SKIP_OVER_BYTES = 16 * 2**20
 KEY_BYTES_PER_PASS = 48 * 2**20
 MAX_LISTED_SLOTS = 2**15
 
+# Passes run one after another and each scans all keys, so beyond this many a join is faster.
+MAX_PASSES = 3
+
 _ANY_BUCKET = -1
+_BULK_SHARE = 1 / 8
 _SLOTS_PER_BUCKET = SLOTS // BUCKETS
 _SMALL_PIECES = {"parquet.block.size": 16 * 2**20, "parquet.page.row.count.limit": 2000}
 
@@ -63,20 +67,31 @@ class KeySet:
         self.rows = self._lookup.rows
 
     def fetch(self, stored: DataFrame) -> DataFrame:
-        """The rows with these keys, of a table that `writer_by_key` wrote. It is never shuffled.
+        """The rows with these keys, of a table that `writer_by_key` wrote.
 
         Keys that are too many to broadcast go one range of slots at a time. Each pass reads only
-        its own range, so together they still read the table once at most.
+        its own range, so together they still read the table once at most. Still more keys are
+        joined to the rows that `sift` leaves, and only those rows are ever shuffled.
         """
         passes = math.ceil(self._lookup.size / KEY_BYTES_PER_PASS)
         if passes <= 1:
             if is_worth_skipping_in(stored):
                 stored = stored.where(self._in_own_slots)
             return self._lookup.restrict(stored)
+        if passes > MAX_PASSES:
+            return self._lookup.restrict(self.sift(stored))
         step = math.ceil(SLOTS / passes)
         ranges = ((first, first + step - 1) for first in range(0, SLOTS, step))
         return append_by_name(materialize(self._fetch_between(stored, *ends)) for ends in ranges)
 
+    def sift(self, stored: DataFrame) -> DataFrame:
+        """All rows of these keys and perhaps of some others, from one scan without a shuffle."""
+        return self._lookup.split(stored)[0]
+
+    def is_bulk_for(self, stored: DataFrame) -> bool:
+        """Whether the keys are so many that fetching their rows costs more than whole scans."""
+        return self._lookup.size >= _BULK_SHARE * input_bytes(stored)
+
     def _fetch_between(self, stored: DataFrame, first: int, last: int) -> DataFrame:
         buckets = range(first // _SLOTS_PER_BUCKET, last // _SLOTS_PER_BUCKET + 1)
         is_within = F.col(BUCKET).isin(_ANY_BUCKET, *buckets) & F.col(SLOT).between(first, last)

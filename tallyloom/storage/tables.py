@@ -227,7 +227,14 @@ class KeyedTable:
         snapshot, changes = self._parts(only)
         if not changes:
             return snapshot[0].drop(BATCH)
-        last_change = changes[0].groupBy(self._key).agg(F.expr(f"max({BATCH}) AS _last_change"))
+        last_change = (
+            changes[0]
+            .groupBy(self._key)
+            .agg(F.min(BATCH).alias("_first_change"), F.max(BATCH).alias("_last_change"))
+            # Without a snapshot, a key that only one batch touched has nothing to replace.
+            .where("true" if snapshot else "_first_change < _last_change")
+            .drop("_first_change")
+        )
         return (
             Lookup(last_change, self._key)
             .attach(append_by_name(snapshot + changes))

@@ -69,18 +69,31 @@ class ReconciledOrdersStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch_id, batch)
-        arrived = materialize(self._arrivals.read(self._arrivals.keys_of(batch_id)))
+        touched = self._arrivals.keys_of(batch_id)
+        arrived = self._arrived_for(touched)
         orders, items, payments = prepare_sources({s: unpacked(arrived, s) for s in _STREAMED})
         referring = zip(_STATIC, (orders.with_repeats().rows, items.with_repeats().rows))
         customers, products = stored_sources(
-            {spec: self._static[spec].narrowed_to(rows) for spec, rows in referring}
+            {spec: _referred(self._static[spec], rows, touched) for spec, rows in referring}
         )
         self._reconciled.upsert(batch_id, reconcile(orders, items, payments, customers, products))
 
+    def _arrived_for(self, touched: KeySet) -> DataFrame:
+        """All rows of at least these orders. Any other order just gets the same result again."""
+        history = self._arrivals.read()
+        if touched.is_bulk_for(history):
+            return touched.sift(history)
+        return materialize(self._arrivals.read(touched))
+
     def result(self) -> DataFrame:
         return self._reconciled.read()
 
 
+def _referred(table: AppendTable, referring: DataFrame, touched: KeySet) -> DataFrame:
+    whole = table.read()
+    return whole if touched.is_bulk_for(whole) else table.narrowed_to(referring)
+
+
 class MonthlyVolumeStream(StreamJob):
     """Restates the monthly order count and revenue as the feed `late_payments` comes in.
 

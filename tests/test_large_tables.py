@@ -1,9 +1,18 @@
 """What jobs do, and what it costs, once their tables are too large to broadcast."""
 
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+
+from tallyloom.operators import skew
 from tallyloom.operators.components import connected_components
 from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
-from tests.support import rows_of, write_tables
+from tallyloom.storage import keys
+from tallyloom.storage.tables import AppendTable
+from tallyloom.streaming.job import Landing
+from tallyloom.streaming.reconciliation import ReconciledOrdersStream
+from tests.support import LAYOUTS, arrow_table, rows_of, write_tables
 
 
 def test_components_know_their_size_after_many_passes(spark):
@@ -16,3 +25,35 @@ def test_long_chain_of_accounts_becomes_one_master_record(spark, tmp_path, as_if
     accounts = [(f"c{n:04}", f"person {n // 2}", f"contact {(n + 1) // 2}") for n in range(1500)]
     master = customer_master(spark, write_tables(tmp_path, raw_customers=accounts))
     assert rows_of(master, "master_id", "n_accounts") == [("c0000", 1500)]
+
+
+def test_very_many_keys_are_fetched_exactly_without_passes(spark, tmp_path, as_if_huge):
+    table = AppendTable(spark, str(tmp_path), "key")
+    table.append(0, spark.range(5000).selectExpr("id AS key", "-id AS value"))
+    wanted = keys.KeySet(spark.range(500).toDF("key"))
+    with (
+        patch.object(skew, "SCREEN_WORDS", 16),
+        patch.object(keys, "KEY_BYTES_PER_PASS", 5000),
+        patch.object(keys, "materialize", wraps=keys.materialize) as passes,
+    ):
+        assert rows_of(table.read(wanted)) == [(n, -n) for n in range(500)]
+    assert not passes.called
+
+
+def test_bulk_batches_revise_orders_without_fetching_them(spark, tmp_path, as_if_huge):
+    ids = [f"o{n}" for n in range(300)]
+    files = {
+        "raw_orders/a": [(key, "c", "shipped") for key in ids],
+        "raw_order_items/a": zip(ids),
+        "raw_payments/a": [(key, 1, "card", 1, "2") for key in ids[:200]],
+        "raw_payments/b": [(key, 2, "card", 1, "3") for key in ids[100:]],
+    }
+    for name, rows in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(LAYOUTS[path.parent.name], rows), path)
+    stream = ReconciledOrdersStream(spark, f"{tmp_path}/job", write_tables(tmp_path / "static"))
+    with patch.object(skew, "SCREEN_WORDS", 8), patch.object(keys.KeySet, "fetch", None):
+        result = stream.catch_up(Landing(str(tmp_path), files_per_batch=1))
+    paid = [2] * 100 + [5] * 100 + [3] * 100
+    assert rows_of(result, "order_id", "total_paid") == sorted(zip(ids, paid))
