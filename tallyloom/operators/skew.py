@@ -60,6 +60,11 @@ def find_hot_keys(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
     ]
 
 
+def is_small_table(table: DataFrame) -> bool:
+    """Whether shuffling a whole table costs less than any job that could avoid it."""
+    return input_bytes(table) <= SMALL_TABLE_BYTES
+
+
 def _sample_fraction(table_bytes: int) -> float:
     """About a gigabyte's worth of rows, but between 0.01% and 1% of them."""
     return min(max(2**30 / table_bytes, 0.0001), 0.01)

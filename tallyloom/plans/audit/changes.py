@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import is_missing, quoted, text_array, trimmed
 from tallyloom.operators.aggregates import append_labelled
 from tallyloom.operators.cleaning import cleaned_columns, is_allowed, typed, typed_columns
+from tallyloom.operators.copies import merge_copies
 from tallyloom.sources.exports import read_exports
 from tallyloom.sources.spec import Money, Rule, SourceSpec, Time
 
@@ -21,15 +22,9 @@ def audit_columns(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The rows of `cleaning_audit` for one export, counted in the pass that drops its repeats."""
     names = [quoted(name) for name in raw.columns]
     numbers = range(len(names))
-    missing = (is_missing(F.expr(f"string({names[n]})")).alias(f"_missing_{n}") for n in numbers)
-    distinct = (
-        raw.select(*typed_columns(raw, spec), *missing)
-        .groupBy(*names)
-        .agg(
-            F.expr("count(*) AS _copies"),
-            *(F.expr(f"count_if(_missing_{n}) AS _missing_{n}") for n in numbers),
-        )
-    )
+    missing = (is_missing(F.expr(f"string({name})")).cast("long") for name in names)
+    counts = [F.expr("1L AS _copies"), *(m.alias(f"_missing_{n}") for n, m in enumerate(missing))]
+    distinct = merge_copies(raw.select(*typed_columns(raw, spec), *counts), raw.columns)
     per_column = (
         f"""struct(
             coalesce(sum(_copies), 0) AS rows_before,

@@ -1,18 +1,49 @@
 """What jobs do, and what it costs, once their tables are too large to broadcast."""
 
+import random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyloom.operators import skew
 from tallyloom.operators.components import connected_components
+from tallyloom.plans.audit.changes import cleaning_audit
 from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
+from tallyloom.statements import statement
 from tallyloom.storage import keys
 from tallyloom.storage.tables import AppendTable
 from tallyloom.streaming.job import Landing
 from tallyloom.streaming.reconciliation import ReconciledOrdersStream
-from tests.support import LAYOUTS, arrow_table, rows_of, write_tables
+from tests.support import (
+    LAYOUTS,
+    arrow_table,
+    assert_matches_sql,
+    rows_of,
+    task_metrics,
+    write_tables,
+)
+
+NOTE_BYTES = 4_000_000
+
+
+@pytest.fixture(scope="module")
+def long_notes(spark, tmp_path_factory):
+    """A shop with a few repeated and unpaid orders. Made-up notes are almost all of its bytes."""
+    ids, noise = [f"o{n}" for n in range(1000)], random.Random(0)
+    notes = (noise.randbytes(NOTE_BYTES // len(ids) // 2).hex() for _ in ids)
+    orders = [(key, key, "shipped", "2024-01-01", None, note) for key, note in zip(ids, notes)]
+    return write_tables(
+        tmp_path_factory.mktemp("notes"),
+        raw_orders=orders + orders[5:15],
+        raw_order_items=zip(ids),
+        raw_payments=[(key, 1, "card", 1, "2") for key in ids[10:]],
+    )
+
+
+def bytes_shuffled(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
 def test_components_know_their_size_after_many_passes(spark):
@@ -57,3 +88,10 @@ def test_bulk_batches_revise_orders_without_fetching_them(spark, tmp_path, as_if
         result = stream.catch_up(Landing(str(tmp_path), files_per_batch=1))
     paid = [2] * 100 + [5] * 100 + [3] * 100
     assert rows_of(result, "order_id", "total_paid") == sorted(zip(ids, paid))
+
+
+def test_audit_shuffles_only_rows_that_may_be_copies(spark, long_notes, tmp_path, as_if_huge):
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        audit = cleaning_audit(spark, long_notes)
+        assert_matches_sql(audit, long_notes, statement("cleaning_audit"))
+    assert bytes_shuffled(tasks) < NOTE_BYTES / 4
