@@ -215,6 +215,13 @@ class Lookup:
             return balanced_join(rows, F.broadcast(self.rows), self._keys, how, NO_HOT_KEYS)
         return spread_join(rows, self.rows.hint("merge"), self._keys, how)
 
+    def attach_to_few(self, rows: DataFrame) -> DataFrame:
+        """A left `attach` for stored rows of which most have no match, and are not shuffled."""
+        if self.is_small:
+            return self.attach(rows)
+        candidates, others = self.split(rows)
+        return append_by_name([self.attach(candidates), others])
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
         return self.attach(rows, "left_semi")

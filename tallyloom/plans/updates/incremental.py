@@ -35,7 +35,7 @@ class ReconciledStore:
         self._customers = AppendTable(spark, f"{folder}/customers", "customer_id")
         self._payments = HistoryTable(spark, f"{folder}/payments", "order_id")
         self._touched = AppendTable(spark, f"{folder}/touched_orders", "order_id")
-        self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id")
+        self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id", read_whole=True)
 
     def create(self, exports: Mapping[SourceSpec, DataFrame]) -> None:
         """Fill the store from the five raw exports, unless that has been done."""
@@ -76,9 +76,9 @@ class ReconciledStore:
             order_rows = materialize(order_rows)
             accounts = self._customers.narrowed_to(order_rows)
         orders, customers = stored_sources({ORDERS: order_rows, CUSTOMERS: accounts})
-        baskets, payments = self._baskets.read(only), self._payments.read(only)
-        paid = summarize_payments(clean(unpacked(payments, PAYMENTS), PAYMENTS))
-        return assemble(orders, baskets, paid, customers)
+        [payments] = prepare_sources({PAYMENTS: unpacked(self._payments.read(only), PAYMENTS)})
+        paid = summarize_payments(payments.by_key())
+        return assemble(orders, self._baskets.read(only), paid, customers)
 
     def read(self) -> DataFrame:
         """The current reconciled table."""

@@ -30,13 +30,17 @@ _IS_TOMBSTONE, _OWN_BATCH = "is_tombstone", "own_batch_id"
 class AppendTable:
     """A table to which batches of rows are added. Batch ids must rise but may skip.
 
-    With a `key`, the rows of some keys can be read without the others.
+    With a `key`, the rows of some keys can be read without the others. To that end a large batch is
+    shuffled into buckets, unless the table is usually `read_whole`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str | None = None, read_whole: bool = False
+    ):
         self._spark = spark
         self._folder = folder
         self._key = key
+        self._read_whole = read_whole
         self._layout: dict | None = None
         self._committed: set[int] = set()
         self._own = OwnFolders(spark)
@@ -73,7 +77,10 @@ class AppendTable:
             return
         path, is_bulk = self._path(batch_id), may_be_large or batch_id == 0
         self._own.make(path)
-        writer = writer_by_key(rows, self._key, is_bulk) if self._key else rows.write
+        in_buckets = is_bulk and not self._read_whole
+        writer = writer_by_key(rows, self._key, in_buckets) if self._key else rows.write
+        if is_bulk:
+            writer = writer.option("compression", "zstd")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         write_lines(self._spark, f"{path}/_COLUMNS", [rows.schema.json()])
         write_lines(self._spark, self._marker(batch_id))
@@ -177,13 +184,21 @@ class KeyedTable:
 
     A batch writes only its own rows, so its cost does not depend on the table's size; readers lay
     the batches over the latest snapshot. To keep that cheap, a new snapshot is written after every
-    `snapshot_every` batches. The one before it stays for readers that are still at work.
+    `snapshot_every` batches. The one before it stays for readers that are still at work. The
+    snapshots of a table that is usually `read_whole` are not shuffled into buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, snapshot_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        snapshot_every: int = 32,
+        read_whole: bool = False,
+    ):
         self._key = key
         self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", key)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", key, read_whole)
         self._changes = AppendTable(spark, f"{folder}/changes", key)
 
     def last_batch_id(self) -> int:
@@ -237,7 +252,7 @@ class KeyedTable:
         )
         return (
             Lookup(last_change, self._key)
-            .attach(append_by_name(snapshot + changes))
+            .attach_to_few(append_by_name(snapshot + changes))
             .where(f"{BATCH} >= coalesce(_last_change, 0) AND {_IS_TOMBSTONE} IS NOT TRUE")
             .drop(BATCH, _IS_TOMBSTONE, "_last_change")
         )

@@ -56,7 +56,7 @@ class ReconciledOrdersStream(StreamJob):
         self._static_folder = static_folder
         self._static = {s: AppendTable(spark, f"{folder}/{s.name}", s.key) for s in _STATIC}
         self._arrivals = HistoryTable(spark, f"{folder}/arrivals", "order_id")
-        self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id")
+        self._reconciled = KeyedTable(spark, f"{folder}/reconciled", "order_id", read_whole=True)
 
     def prepare(self) -> None:
         exports = read_exports(self.spark, self._static_folder, list(self._static))

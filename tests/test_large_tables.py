@@ -13,7 +13,7 @@ from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
 from tallyloom.statements import statement
 from tallyloom.storage import keys
-from tallyloom.storage.tables import AppendTable
+from tallyloom.storage.tables import AppendTable, KeyedTable
 from tallyloom.streaming.job import Landing
 from tallyloom.streaming.reconciliation import ReconciledOrdersStream
 from tests.support import (
@@ -95,3 +95,15 @@ def test_audit_shuffles_only_rows_that_may_be_copies(spark, long_notes, tmp_path
         audit = cleaning_audit(spark, long_notes)
         assert_matches_sql(audit, long_notes, statement("cleaning_audit"))
     assert bytes_shuffled(tasks) < NOTE_BYTES / 4
+
+
+def test_unchanged_rows_of_a_table_are_not_shuffled(spark, long_notes, tmp_path, as_if_huge):
+    orders = spark.read.parquet(f"{long_notes}/raw_orders.parquet").select("order_id", "note")
+    changed = orders.where("order_id = 'o1'").selectExpr("order_id", "'new' AS note")
+    table = KeyedTable(spark, f"{tmp_path}/table", "order_id", read_whole=True)
+    with task_metrics(spark, tmp_path / "log") as tasks, patch.object(keys, "BUCKET_OVER_BYTES", 0):
+        table.create(orders)
+        table.upsert(1, changed, cleared=orders.where("order_id = 'o7'"))
+        current = rows_of(table.read())
+    assert current == rows_of(orders.where("order_id NOT IN ('o1', 'o7')").union(changed))
+    assert bytes_shuffled(tasks) < NOTE_BYTES / 4
