@@ -209,11 +209,18 @@ class Lookup:
         self.is_small = self.size <= MAX_BROADCAST_BYTES
         self._keys = [on] if isinstance(on, str) else list(on)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to the table, keeping their columns first and in order."""
+    def attach(
+        self, rows: DataFrame, how: str = "left", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows` to the table, keeping their columns first and in order.
+
+        Args:
+            origin: The table that `rows` stem from, to be sampled for hot keys in their place.
+        """
         if self.is_small:
             return balanced_join(rows, F.broadcast(self.rows), self._keys, how, NO_HOT_KEYS)
-        return spread_join(rows, self.rows.hint("merge"), self._keys, how)
+        [hot] = find_hot_keys((rows if origin is None else origin, self._keys[0]))
+        return balanced_join(rows, self.rows.hint("merge"), self._keys, how, hot)
 
     def attach_to_few(self, rows: DataFrame) -> DataFrame:
         """A left `attach` for stored rows of which most have no match, and are not shuffled."""

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import count_total
 from tallyloom.functions.text import quoted
 from tallyloom.operators.aggregates import append_labelled, tally
-from tallyloom.operators.cleaning import (
-    COPIES,
-    cleaned_columns,
-    is_allowed,
-    typed,
-    with_copy_counts,
-)
+from tallyloom.operators.cleaning import COPIES, cleaned_columns, is_allowed, typed
+from tallyloom.operators.copies import MAY_REPEAT, mark_copies
 from tallyloom.operators.repeat import repeat_rows
 from tallyloom.operators.skew import Lookup
 from tallyloom.session import concurrently
@@ -66,14 +61,28 @@ def _incomplete_orders(exports: dict[SourceSpec, DataFrame]) -> DataFrame:
     return tally("key_value", *presence).where("least(_orders, _order_items, _payments) = 0")
 
 
+def _suspects(rows: DataFrame, spec: SourceSpec, incomplete: Lookup) -> DataFrame:
+    """At least the typed rows to which any reason applies, picked without shuffling the others."""
+    marked = _with_key_and_verdict(mark_copies(rows, rows.columns), spec)
+    if spec not in _REASONS:
+        return marked.where(MAY_REPEAT).drop(MAY_REPEAT)
+    return (
+        incomplete.mark(marked, "_may_be_incomplete")
+        .where(f"{MAY_REPEAT} OR _may_be_incomplete OR key_value IS NULL OR NOT _kept")
+        .drop(MAY_REPEAT, "_may_be_incomplete")
+    )
+
+
 def _judged(
     raw: DataFrame, spec: SourceSpec, incomplete: Lookup
 ) -> tuple[DataFrame, dict[str, str]]:
-    """The distinct typed rows, and by reason the SQL for how often one is discarded for it."""
-    rows = _with_key_and_verdict(with_copy_counts(raw, spec), spec)
+    """The distinct `_suspects`, and by reason the SQL for how often one is discarded for it."""
+    exported = typed(raw, spec)
+    suspects = _suspects(exported, spec, incomplete)
+    rows = suspects.groupBy(*map(quoted, suspects.columns)).agg(F.count("*").alias(COPIES))
     times = {"duplicate": f"{COPIES} - 1"}
     if spec in _REASONS:
-        rows = incomplete.attach(rows)
+        rows = incomplete.attach(rows, origin=_with_key_and_verdict(exported, spec))
         times |= {reason: f"bigint({applies})" for reason, applies in _REASONS[spec].items()}
     return rows, times
 

@@ -9,6 +9,7 @@ import pytest
 from tallyloom.operators import skew
 from tallyloom.operators.components import connected_components
 from tallyloom.plans.audit.changes import cleaning_audit
+from tallyloom.plans.audit.rejections import rejected_rows
 from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
 from tallyloom.statements import statement
@@ -107,3 +108,10 @@ def test_unchanged_rows_of_a_table_are_not_shuffled(spark, long_notes, tmp_path,
         current = rows_of(table.read())
     assert current == rows_of(orders.where("order_id NOT IN ('o1', 'o7')").union(changed))
     assert bytes_shuffled(tasks) < NOTE_BYTES / 4
+
+
+def test_only_rows_that_may_be_rejected_are_shuffled(spark, long_notes, tmp_path, as_if_huge):
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        rejected = rejected_rows(spark, long_notes)
+    assert_matches_sql(rejected, long_notes, statement("rejected_rows"))
+    assert bytes_shuffled(tasks) < NOTE_BYTES / 4
