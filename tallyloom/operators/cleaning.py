@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import quoted, text_array, tidied
+from tallyloom.operators.copies import merge_copies
 from tallyloom.sources.spec import Rule, SourceSpec, Text
+from tallyloom.storage.scratch import Store
 
 COPIES = "_copies"
 _CLEAN_KEY = "_clean_key"
@@ -94,9 +96,14 @@ def _filtered(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     return rows
 
 
-def with_copy_counts(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The distinct typed rows, with the number of times that each was exported in `COPIES`."""
+def with_copy_counts(raw: DataFrame, spec: SourceSpec, store: Store | None = None) -> DataFrame:
+    """The distinct typed rows, with the number of times that each was exported in `COPIES`.
+
+    Given a `store` for the typed rows, only those that may have a copy are shuffled.
+    """
     rows = typed(raw, spec)
+    if store:
+        return merge_copies(store(rows).withColumn(COPIES, F.expr("1L")), rows.columns)
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(COPIES))
 
 

@@ -18,18 +18,27 @@ from tallyloom.sources.source import Source, stored_sources
 from tallyloom.sources.spec import SourceSpec
 from tallyloom.storage.files import temporary_folder
 from tallyloom.storage.publish import publish
-from tallyloom.storage.scratch import scratch_folder, shared_folder
+from tallyloom.storage.scratch import Store, scratch_folder, shared_folder, workspace
 
 logger = logging.getLogger(__name__)
 
 
-def load(raw: DataFrame, spec: SourceSpec, output: str | None = None) -> DataFrame:
-    """Clean an export into the table `<source name>.parquet`, counting its repeats on the way."""
+def load(
+    raw: DataFrame, spec: SourceSpec, output: str | None = None, store: Store | None = None
+) -> DataFrame:
+    """Clean an export into the table `<source name>.parquet`, counting its repeats on the way.
+
+    Args:
+        store: Holds the typed rows meanwhile, so that only possible repeats need to be shuffled.
+            The table is then compressed as tightly as stored ones are.
+    """
     repeats = Observation()
-    distinct = with_copy_counts(raw, spec).observe(repeats, F.expr(f"sum({COPIES} - 1) AS n"))
     output = output or scratch_folder(raw.sparkSession, "cleaned")
+    path, compression = f"{output}/{spec.name}.parquet", "zstd" if store else None
     with refusals_as_errors_of(spec):
-        cleaned = publish(finished(distinct.drop(COPIES), spec), f"{output}/{spec.name}.parquet")
+        distinct = with_copy_counts(raw, spec, store)
+        distinct = distinct.observe(repeats, F.expr(f"sum({COPIES} - 1) AS n")).drop(COPIES)
+        cleaned = publish(finished(distinct, spec), path, compression=compression)
     logger.info("%s: dropped %d repeated rows", spec.name, repeats.get["n"] or 0)
     return cleaned
 
@@ -40,8 +49,10 @@ def loaded_sources(
 ) -> Iterator[list[Source]]:
     """Load exports that are costly to parse into tables that last for the `with` block."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        loads = (partial(load, raw, spec, folder) for spec, raw in exports.items())
-        yield stored_sources(dict(zip(exports, concurrently(spark, loads))))
+        with workspace(spark) as store:
+            loads = (partial(load, raw, spec, folder, store) for spec, raw in exports.items())
+            cleaned = concurrently(spark, loads)
+        yield stored_sources(dict(zip(exports, cleaned)))
 
 
 def clean_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -51,13 +51,14 @@ def count_baskets(items: Source, products: DataFrame) -> DataFrame:
         .selectExpr("*", f"{is_further} AS _is_further_label")
     )
     once = "FILTER (WHERE _is_further_label IS NOT TRUE)"
+    needed = ["order_id", "price", "freight_value", "product_id IS NOT NULL AS _has_product"]
     return (
-        items.join_by_key(labels, "product_id")
+        items.join_by_key(labels, "product_id", [*needed, "_label", "_votes", "_is_further_label"])
         .groupBy("order_id", "_label")
         .agg(
             F.expr(f"sum(price) {once} AS price"),
             F.expr(f"sum(freight_value) {once} AS freight"),
-            F.expr(f"count(product_id) {once} AS items"),
+            F.expr(f"count_if(_has_product) {once} AS items"),
             F.expr(f"count(*) {once} AS item_rows"),
             F.expr("sum(_votes) AS votes"),
         )

@@ -95,19 +95,22 @@ class Source:
         """Join the rows to a table that has few rows per key, spreading out the hot keys."""
         return balanced_join(self.rows, table, on, how, self.hot(on), slice_by=self.spec.required)
 
-    def join_by_key(self, table: DataFrame, on: str) -> DataFrame:
+    def join_by_key(self, table: DataFrame, on: str, columns: Iterable[str] = ("*",)) -> DataFrame:
         """A left `join` to a table of distinct rows, with the result partitioned as in `by_key`.
 
         Where it can, this joins before it drops repeats. That step then needs no shuffle of its
         own, as it shares the one that follows the join.
+
+        Args:
+            columns: SQL for the columns of the result, which must include the key.
         """
         if self.raw is None or self.hot(self.spec.key) or self.spec.extra_steps:
-            return self.with_rows(self.join(table, on)).by_key()
+            return self.with_rows(self.join(table, on).selectExpr(*columns)).by_key()
         referring = self.raw.withColumn(_JOIN_KEY, cleaned_key(self.raw, self.spec, on))
         referred = table.withColumnRenamed(on, _JOIN_KEY)
         joined = balanced_join(referring, referred, _JOIN_KEY, "left", self.hot(on))
         spec = self.spec.with_rules(**dict.fromkeys(referred.columns, Rule()))
-        return clean_clustered(joined.drop(_JOIN_KEY), spec)
+        return clean_clustered(joined.drop(_JOIN_KEY), spec).selectExpr(*columns)
 
     def attach(self, parent: "Source", keep: Iterable[str] = ()) -> DataFrame:
         """Add all columns of the parent rows that each row refers to, or nulls if there are none.

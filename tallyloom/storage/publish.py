@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 logger = logging.getLogger(__name__)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write `rows` as Parquet in place of all that `path` holds, and return them as read back.
 
     With `partition_by`, rows are rebalanced first: small folders get few files, and a huge folder
@@ -19,6 +21,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     writer = rows.observe(written, F.expr("count(*) AS n")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, compression=compression)
     logger.info("wrote %d rows to %s", written.get["n"], path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,8 +10,10 @@ from tallyloom.operators import skew
 from tallyloom.operators.components import connected_components
 from tallyloom.plans.audit.changes import cleaning_audit
 from tallyloom.plans.audit.rejections import rejected_rows
+from tallyloom.plans.loading.loads import loaded_sources
 from tallyloom.plans.repairs.master import customer_master
 from tallyloom.session import input_bytes
+from tallyloom.sources.exports import read_exports
 from tallyloom.statements import statement
 from tallyloom.storage import keys
 from tallyloom.storage.tables import AppendTable, KeyedTable
@@ -115,3 +117,14 @@ def test_only_rows_that_may_be_rejected_are_shuffled(spark, long_notes, tmp_path
         rejected = rejected_rows(spark, long_notes)
     assert_matches_sql(rejected, long_notes, statement("rejected_rows"))
     assert bytes_shuffled(tasks) < NOTE_BYTES / 4
+
+
+def test_loading_shuffles_only_possible_copies(spark, long_notes, tmp_path, as_if_huge, caplog):
+    with (
+        caplog.at_level("INFO", "tallyloom"),
+        task_metrics(spark, tmp_path / "log") as tasks,
+        loaded_sources(spark, read_exports(spark, long_notes)) as (orders, *_),
+    ):
+        assert_matches_sql(orders.rows, long_notes, statement("clean_orders"))
+    assert "orders: dropped 10 repeated rows" in caplog.messages
+    assert bytes_shuffled(tasks) < NOTE_BYTES / 4
