@@ -131,13 +131,14 @@ def clean_with_repeats(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return _filtered(cleaned_values(raw, spec), spec)
 
 
-def clean_clustered(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The rows of `clean`, partitioned by the cleaned key.
+def clean_clustered(raw: DataFrame, spec: SourceSpec, tasks: int | None = None) -> DataFrame:
+    """The rows of `clean`, partitioned by the cleaned key, over so many `tasks` if that is given.
 
     One shuffle then serves the dropping of repeats and every later roll-up and join on that key.
     All rows of a key meet in one task, so this is only for sources that have no hot key.
     """
-    clustered = raw.withColumn(_CLEAN_KEY, cleaned_key(raw, spec, spec.key)).repartition(_CLEAN_KEY)
+    keyed = raw.withColumn(_CLEAN_KEY, cleaned_key(raw, spec, spec.key))
+    clustered = keyed.repartition(tasks, _CLEAN_KEY) if tasks else keyed.repartition(_CLEAN_KEY)
     distinct = clustered.select(*typed_columns(raw, spec), _CLEAN_KEY).distinct()
     columns = cleaned_columns(raw, spec) | {spec.key: F.col(_CLEAN_KEY).alias(spec.key)}
     return _filtered(distinct.select(*columns.values()), spec)

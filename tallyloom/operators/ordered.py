@@ -156,7 +156,12 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group_by: Sequence[str], order_by: Order, hot: HotKeys | None = None
+        cls,
+        rows: DataFrame,
+        group_by: Sequence[str],
+        order_by: Order,
+        hot: HotKeys | None = None,
+        tasks: int | None = None,
     ) -> "OrderedGroups":
         """Sort `rows` into segments.
 
@@ -165,6 +170,7 @@ class OrderedGroups:
             order_by: The order within a group.
             hot: The hot values of the first of `group_by`, if they are known. Only their groups are
                 then cut; each other one is a single segment, scanned by plain window functions.
+            tasks: How many tasks share those other groups, if that is not left to Spark.
         """
         if not group_by:
             rows, group_by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
@@ -172,7 +178,10 @@ class OrderedGroups:
         if hot is None:
             return cls([_Segments.of_equal_size(rows, *layout)])
         is_hot = is_among(group_by[0], hot - {None})
-        parts = [_Segments.of_whole_groups(rows.where(~is_hot), *layout)]
+        whole = rows.where(~is_hot)
+        if tasks:
+            whole = whole.repartition(tasks, *group_by)
+        parts = [_Segments.of_whole_groups(whole, *layout)]
         if hot - {None}:
             parts.append(_Segments.of_equal_size(rows.where(is_hot), *layout))
         return cls(parts)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tidied
 from tallyloom.operators.ordered import OrderedGroups, interpolate
-from tallyloom.operators.skew import Lookup
+from tallyloom.operators.skew import Lookup, find_hot_keys
+from tallyloom.session import tasks_for
 from tallyloom.sources.catalog import CATEGORY, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASED_AT
 from tallyloom.sources.exports import open_sources, read_cleaned, read_occurring, read_table
 from tallyloom.sources.spec import Money
@@ -42,9 +43,13 @@ def interpolate_values(spark: SparkSession, folder: str) -> DataFrame:
     Gives every item that has a product and a dated order, numbered by `seq` in order of purchase.
     """
     [items] = open_sources(spark, folder, ITEMS_WITH_PRICE_GAPS)
+    tasks = tasks_for(spark, items.raw.count())
+    items = items.spread_over(tasks)
+    purchases = read_occurring(spark, folder, ORDERS)
+    if tasks and not any(find_hot_keys((purchases, "order_id"))):
+        purchases = purchases.repartition(tasks, "order_id")
     purchase_times = (
-        read_occurring(spark, folder, ORDERS)
-        .groupBy("order_id")
+        purchases.groupBy("order_id")
         .agg(F.min(PURCHASED_AT).alias("purchase_time"))
         .where("purchase_time IS NOT NULL")
     )
@@ -55,5 +60,6 @@ def interpolate_values(spark: SparkSession, folder: str) -> DataFrame:
         ["product_id"],
         [F.asc_nulls_last(name) for name in order],
         items.hot("product_id"),
+        tasks,
     )
     return interpolate(by_product, "price").select("product_id", "seq", *order, "interpolated")

@@ -1,5 +1,6 @@
 """Start a Spark session, ask it about sizes, and run independent jobs side by side in it."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# This many narrow rows take a few hundred megabytes while a task sorts or groups them.
+ROWS_PER_TASK = 400_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on whatever master Spark is configured for."""
@@ -61,6 +65,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks for each to get at most `ROWS_PER_TASK`, or None if Spark's own choice does."""
+    needed, usual = math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, usual)
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The size of all that `frame` reads: exact for files, else Spark's estimate. Runs no job."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -77,6 +77,12 @@ class Source:
             return self.rows
         return self.rows.repartition(self.spec.key)
 
+    def spread_over(self, tasks: int | None) -> "Source":
+        """The same source, cleaned and joined by key in so many tasks, unless a key is hot."""
+        if self.raw is None or self.hot(self.spec.key):
+            return self
+        return replace(self, rows=clean_clustered(self.raw, self.spec, tasks))
+
     def narrowed_to(self, keys: DataFrame) -> "Source":
         """At least the rows with one of these distinct keys, ahead of a join to them.
 

@@ -12,6 +12,7 @@ from tallyloom.plans.audit.changes import cleaning_audit
 from tallyloom.plans.audit.rejections import rejected_rows
 from tallyloom.plans.loading.loads import loaded_sources
 from tallyloom.plans.repairs.master import customer_master
+from tallyloom.plans.repairs.products import interpolate_values
 from tallyloom.session import input_bytes
 from tallyloom.sources.exports import read_exports
 from tallyloom.statements import statement
@@ -128,3 +129,14 @@ def test_loading_shuffles_only_possible_copies(spark, long_notes, tmp_path, as_i
         assert_matches_sql(orders.rows, long_notes, statement("clean_orders"))
     assert "orders: dropped 10 repeated rows" in caplog.messages
     assert bytes_shuffled(tasks) < NOTE_BYTES / 4
+
+
+def test_more_items_are_interpolated_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyloom.session.ROWS_PER_TASK", 250)
+    items = [(f"o{n % 701}", n, f"p{n % 500}", str(n) if n % 7 else None) for n in range(5000)]
+    orders = [(f"o{n}", "c", "shipped", "2024-01-01") for n in range(701)]
+    folder = write_tables(tmp_path / "in", raw_order_items=items, raw_orders=orders)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        result = interpolate_values(spark, folder)
+        assert_matches_sql(result, folder, statement("interpolate_values"))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 500
