@@ -1,6 +1,8 @@
-"""One trusted record for each customer, however many accounts and rows they have."""
+"""One trusted record for each customer, however many accounts and rows they have.
 
-from functools import partial
+Tables with a row per order or account are joined by merging. Spark judges them by the size of the
+compressed files behind them, and would otherwise broadcast some that are far too large for that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from tallyloom.plans.repairs.customers import (
     customer_identity_clusters,
     standardize_cities,
 )
-from tallyloom.session import concurrently
 from tallyloom.sources.catalog import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -54,8 +55,8 @@ def _purchases(orders: Source, items: Source, payments: Source) -> DataFrame:
     """Per account, the totals of its reconciled orders, each taken once by its best row."""
     return (
         most_complete_rows(orders.rows, "order_id")
-        .join(items.distinct_keys(), "order_id")
-        .join(sum_payments(payments.rows), "order_id")
+        .join(items.distinct_keys().hint("merge"), "order_id")
+        .join(sum_payments(payments.rows).hint("merge"), "order_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_orders"),
@@ -73,14 +74,11 @@ def customer_master(spark: SparkSession, folder: str, output: str | None = None)
     orders count too.
     """
     output = output or scratch_folder(spark, "customer-master")
-    steps = [
-        partial(customer_identity_clusters, spark, folder),
-        lambda: Lookup(standardize_cities(spark, folder), ["customer_city", "customer_state"]),
-        partial(open_sources, spark, folder, CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS),
-    ]
-    clusters, spellings, (customers, *sales) = concurrently(spark, steps)
+    customers, *sales = open_sources(spark, folder, CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS)
+    spellings = Lookup(standardize_cities(spark, folder), ["customer_city", "customer_state"])
+    clusters = customer_identity_clusters(spark, folder)
     accounts = clusters.selectExpr("customer_id", "cluster_id AS master_id")
-    mapping = publish(accounts, f"{output}/customer_mapping.parquet")
+    mapping = publish(accounts, f"{output}/customer_mapping.parquet").hint("merge")
 
     spelled = spellings.attach(customers.rows.select("customer_id", *ADDRESS))
     offers = customers.with_rows(spelled.withColumn("customer_city", F.col("standard_city")))
@@ -94,6 +92,7 @@ def customer_master(spark: SparkSession, folder: str, output: str | None = None)
             F.max("last_purchase").alias("last_purchase"),
         )
     )
-    master = totals.join(_best_addresses(offers.join(mapping, "customer_id", "inner")), "master_id")
+    addresses = _best_addresses(offers.join(mapping, "customer_id", "inner"))
+    master = totals.join(addresses.hint("merge"), "master_id")
     columns = [*totals.columns[:2], *ADDRESS, *totals.columns[2:]]
     return publish(master.select(*columns), f"{output}/customer_master.parquet")

@@ -17,6 +17,7 @@ from tallyloom.session import input_bytes
 from tallyloom.sources.exports import read_exports
 from tallyloom.statements import statement
 from tallyloom.storage import keys
+from tallyloom.storage.publish import publish
 from tallyloom.storage.tables import AppendTable, KeyedTable
 from tallyloom.streaming.job import Landing
 from tallyloom.streaming.reconciliation import ReconciledOrdersStream
@@ -24,6 +25,7 @@ from tests.support import (
     LAYOUTS,
     arrow_table,
     assert_matches_sql,
+    plan_of,
     rows_of,
     task_metrics,
     write_tables,
@@ -62,6 +64,27 @@ def test_long_chain_of_accounts_becomes_one_master_record(spark, tmp_path, as_if
     assert rows_of(master, "master_id", "n_accounts") == [("c0000", 1500)]
 
 
+@pytest.mark.parametrize("hot", [skew.NO_HOT_KEYS, frozenset({"c1", "o1"})])
+def test_master_records_broadcast_no_table_of_orders_or_accounts(spark, tmp_path, hot):
+    ids = [f"o{n}" for n in range(6)]
+    folder = write_tables(
+        tmp_path,
+        raw_customers=[("c0", "p0"), ("c1", "p0"), ("c2", "p2")],
+        raw_orders=[(key, f"c{n % 3}", "shipped", "2024-01-01") for n, key in enumerate(ids)],
+        raw_order_items=zip(ids),
+        raw_payments=[(key, 1, "card", 1, "2") for key in ids],
+    )
+    with (
+        patch.object(skew.KeyProfile, "hot", return_value=hot),
+        patch("tallyloom.plans.repairs.master.publish", wraps=publish) as written,
+    ):
+        master = customer_master(spark, folder)
+    assert rows_of(master, "master_id", "n_orders", "revenue") == [("c0", 4, 8), ("c2", 2, 4)]
+    plan = plan_of(written.call_args.args[0])
+    [broadcast] = [step for step in plan.splitlines() if "BroadcastHashJoin" in step]
+    assert "customer_city" in broadcast
+
+
 def test_very_many_keys_are_fetched_exactly_without_passes(spark, tmp_path, as_if_huge):
     table = AppendTable(spark, str(tmp_path), "key")
     table.append(0, spark.range(5000).selectExpr("id AS key", "-id AS value"))
